@@ -1,0 +1,30 @@
+"""Text expressions, and helpers that spell declarations of the model as SQL."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def lower_ascii(text: str | Column) -> Column:
+    """Lower-case A to Z and nothing else, whatever the locale."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
+def sql_matches(text: str, pattern: str) -> str:
+    """SQL that is true if the whole text matches; unlike ``$`` it allows no final line break."""
+    return rf"({text} RLIKE r'^(?:{pattern})\z')"
+
+
+def sql_names(names: Iterable[str]) -> str:
+    """Table or column names as a comma-separated list of SQL literals."""
+    return ", ".join(f"'{name}'" for name in names)
+
+
+def sql_lookup(subject: str, cases: Mapping[str, str]) -> str:
+    """SQL that picks an expression by the name in ``subject``; null for any other name."""
+    branches = " ".join(f"WHEN '{name}' THEN {value}" for name, value in cases.items())
+    return f"CASE {subject} {branches} END"

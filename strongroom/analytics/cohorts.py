@@ -6,51 +6,49 @@ to one row per customer, or per customer and month, so a reseller weighs no more
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.measures import (
-    delivered_late,
+    DELIVERED_LATE,
+    money_sum,
     month_number,
     month_start,
     percentage,
     rounded_ratio,
 )
+from strongroom.functions.sql import instant
 from strongroom.operators.frames import union_all
 
 CUSTOMER = "user_external_id"
 MONTHS = 12
 
+_ORDER_MONTH = month_number("order_date")
+_COHORT_MONTH = f"{month_start('cohort')} AS cohort_month"
 _FIRST_ORDER = "min(struct(order_date, order_external_id))"
 
 
-def _in_year(year: int) -> str:
-    return f"order_date >= TIMESTAMP_NTZ '{year}-01-01' AND {_until_year_end(year)}"
-
-
-def _until_year_end(year: int) -> str:
-    return f"order_date < TIMESTAMP_NTZ '{year + 1}-01-01'"
+def _before(year: int) -> str:
+    return f"order_date < {instant(date(year, 1, 1))}"
 
 
 def _active_months(year: int) -> Column:
-    """One bit per month of the year with an order; January is the lowest."""
-    return F.expr(f"bit_or(IF({_in_year(year)}, shiftleft(1, month(order_date) - 1), 0)) AS months")
-
-
-def _revenue(amount: str) -> Column:
-    return F.sum(amount).cast("decimal(38,2)")
+    """For orders up to the year's end: one bit per month of it with an order, January lowest."""
+    return F.expr(f"bit_or(IF({_before(year)}, 0, shiftleft(1, month(order_date) - 1))) AS months")
 
 
 def _latest_month(orders: DataFrame) -> Column:
-    return orders.agg(F.max("order_date").alias("latest")).select(month_number("latest")).scalar()
+    return orders.selectExpr(month_number("max(order_date)")).scalar()
 
 
 def yearly_activity(orders: DataFrame, year: int) -> DataFrame:
     """Per customer, the ``cohort`` as a month number and the year's active ``months`` as bits."""
     return (
-        orders.where(_until_year_end(year))
+        orders.where(_before(year + 1))
         .groupBy(CUSTOMER)
-        .agg(F.min(month_number("order_date")).alias("cohort"), _active_months(year))
+        .agg(F.expr(f"min({_ORDER_MONTH}) AS cohort"), _active_months(year))
     )
 
 
@@ -65,11 +63,15 @@ def active_periods(activity: DataFrame, year: int) -> DataFrame:
 
 def with_retention(cells: DataFrame, *within: str, size: str = "cohort_size") -> DataFrame:
     """Add the cohort's size, which is its activity in period 0, to counts of active customers."""
-    group = Window.partitionBy("cohort", *within)
-    return cells.withColumn(size, F.max("active_customers").over(group)).select(
-        month_start("cohort").alias("cohort_month"),
-        *(*within, "period", size, "active_customers"),
-        percentage("active_customers", size).alias("retention_pct"),
+    group = ", ".join(["cohort", *within])
+    sized = cells.selectExpr("*", f"max(active_customers) OVER (PARTITION BY {group}) AS {size}")
+    return sized.selectExpr(
+        _COHORT_MONTH,
+        *within,
+        "period",
+        size,
+        "active_customers",
+        f"{percentage('active_customers', size)} AS retention_pct",
     )
 
 
@@ -79,57 +81,58 @@ def report(orders: DataFrame, year: int) -> DataFrame:
     Only the year's orders count as activity, and a period without any is null. The revenue is
     that of all orders in the cohort's calendar month; :func:`own_revenue` gives the cohort's own.
     """
-    customers = yearly_activity(orders, year).selectExpr(
-        "cohort", f"shiftright(months, cohort % {MONTHS}) AS periods"
+    members = (
+        yearly_activity(orders, year)
+        .where(f"cohort >= {year * MONTHS}")
+        .selectExpr("cohort", f"shiftright(months, cohort % {MONTHS}) AS periods")
     )
-    sales = orders.where(_in_year(year)).select(
-        month_number("order_date").alias("cohort"), "total_amount"
+    sales = orders.where(f"{_before(year + 1)} AND NOT {_before(year)}").selectExpr(
+        f"{_ORDER_MONTH} AS cohort", "total_amount"
     )
+    active = [f"sum(IF(getbit(periods, {n}) = 1, 1, NULL)) AS active_{n}" for n in range(MONTHS)]
+    shares = [f"{percentage(f'active_{n}', 'cohort_size')} period_{n}_pct" for n in range(MONTHS)]
     return (
-        union_all([customers.where(f"cohort >= {year * MONTHS}"), sales])
+        union_all([members, sales])
         .groupBy("cohort")
         .agg(
-            F.count("periods").alias("cohort_size"),
-            _revenue("total_amount").alias("total_cohort_revenue"),
-            *(
-                F.expr(f"sum(IF(getbit(periods, {n}) = 1, 1, NULL)) AS active_{n}")
-                for n in range(MONTHS)
-            ),
+            F.expr("count(periods) AS cohort_size"),
+            F.expr(f"{money_sum('total_amount')} AS total_cohort_revenue"),
+            *map(F.expr, active),
         )
         .where("cohort_size > 0")
-        .select(
-            month_start("cohort").alias("cohort_month"),
+        .selectExpr(
+            _COHORT_MONTH,
             "cohort_size",
-            *(
-                percentage(f"active_{n}", "cohort_size").alias(f"period_{n}_pct")
-                for n in range(MONTHS)
-            ),
+            *shares,
             "total_cohort_revenue",
-            rounded_ratio("total_cohort_revenue", "cohort_size").alias("avg_revenue_per_customer"),
+            f"{rounded_ratio('total_cohort_revenue', 'cohort_size')} AS avg_revenue_per_customer",
         )
     )
 
 
+def _customer_months(orders: DataFrame) -> DataFrame:
+    return orders.groupBy(CUSTOMER, F.expr(f"{_ORDER_MONTH} AS month")).agg(
+        F.expr(f"{_FIRST_ORDER} AS first"),
+        F.expr("max(order_date) AS last"),
+        F.expr("count(*) AS orders"),
+        F.expr("sum(total_amount) AS revenue"),
+    )
+
+
 def customers(orders: DataFrame) -> DataFrame:
     """One row per customer: their cohort, first and last order, activity and revenue."""
     return (
-        orders.groupBy(CUSTOMER, month_number("order_date").alias("month"))
-        .agg(
-            F.expr(f"{_FIRST_ORDER} AS first"),
-            F.expr("max(order_date) AS last"),
-            F.expr("count(*) AS orders"),
-            F.expr("sum(total_amount) AS revenue"),
-        )
+        _customer_months(orders)
         .groupBy(CUSTOMER)
         .agg(
-            month_start("min(month)").alias("cohort_month"),
+            F.expr(f"{month_start('min(month)')} AS cohort_month"),
             F.expr("min(first).order_date AS first_order_date"),
             F.expr("min(first).order_external_id AS first_order_id"),
             F.expr("max(last) AS last_order_date"),
             F.expr("sum(orders) AS order_count"),
-            F.expr("CAST(count(*) AS INT) AS active_months"),
+            F.expr("INT(count(*)) AS active_months"),
             F.expr("max(month) - min(month) AS last_period"),
-            _revenue("revenue").alias("revenue"),
+            F.expr(f"{money_sum('revenue')} AS revenue"),
         )
     )
 
@@ -137,28 +140,26 @@ def customers(orders: DataFrame) -> DataFrame:
 def _cells(orders: DataFrame) -> DataFrame:
     """Active customers, orders and revenue per cohort and period, with the cohort's size."""
     return (
-        orders.groupBy(CUSTOMER, month_number("order_date").alias("month"))
-        .agg(F.expr("count(*) AS orders"), F.expr("sum(total_amount) AS revenue"))
-        .withColumn("cohort", F.min("month").over(Window.partitionBy(CUSTOMER)))
+        _customer_months(orders)
+        .selectExpr("*", f"min(month) OVER (PARTITION BY {CUSTOMER}) AS cohort")
         .groupBy("cohort", F.expr("month - cohort AS period"))
         .agg(
             F.expr("count(*) AS active_customers"),
             F.expr("sum(orders) AS order_count"),
-            _revenue("revenue").alias("revenue"),
+            F.expr(f"{money_sum('revenue')} AS revenue"),
         )
-        .withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy("cohort")))
+        .selectExpr("*", "max(active_customers) OVER (PARTITION BY cohort) AS cohort_size")
     )
 
 
 def retention_triangle(orders: DataFrame) -> DataFrame:
     """Every cohort in every period up to the latest order's month, idle periods included."""
-    in_time = Window.partitionBy("cohort").orderBy("period")
-    periods_in_all = _latest_month(orders) - F.col("cohort") + 1
+    next_active = "lead(period) OVER (PARTITION BY cohort ORDER BY period)"
     return with_retention(
         _cells(orders)
-        .withColumn("until", F.lead("period").over(in_time))
-        .withColumn("until", F.coalesce("until", periods_in_all))
-        .selectExpr("*", "explode(sequence(period, until - 1)) AS shown")
+        .withColumn("latest_month", _latest_month(orders))
+        .selectExpr("*", f"nvl({next_active} - 1, latest_month - cohort) AS last_idle")
+        .selectExpr("*", "explode(sequence(period, last_idle)) AS shown")
         .selectExpr(
             "cohort",
             "shown AS period",
@@ -169,37 +170,40 @@ def retention_triangle(orders: DataFrame) -> DataFrame:
 
 def own_revenue(orders: DataFrame, year: int) -> DataFrame:
     """What the customers of each of the year's cohorts spent in that year, period by period."""
-    so_far = Window.partitionBy("cohort").orderBy("period")
     return (
-        _cells(orders.where(_until_year_end(year)))
+        _cells(orders.where(_before(year + 1)))
         .where(f"cohort >= {year * MONTHS}")
-        .withColumn("cumulative_revenue", F.sum("revenue").over(so_far))
-        .select(
-            month_start("cohort").alias("cohort_month"),
-            *("period", "cohort_size", "order_count", "revenue", "cumulative_revenue"),
-            rounded_ratio("cumulative_revenue", "cohort_size").alias("cumulative_per_customer"),
+        .selectExpr("*", "sum(revenue) OVER (PARTITION BY cohort ORDER BY period) AS so_far")
+        .selectExpr(
+            _COHORT_MONTH,
+            "period",
+            "cohort_size",
+            "order_count",
+            "revenue",
+            "so_far AS cumulative_revenue",
+            f"{rounded_ratio('so_far', 'cohort_size')} AS cumulative_per_customer",
         )
     )
 
 
 def retention_by_first_delivery(orders: DataFrame, shipments: DataFrame, year: int) -> DataFrame:
     """The year's retention, split by whether the first order came late, on time or unknown."""
-    # An order is the first of one customer at most, so this join is one to one.
     first_orders = (
-        orders.where(f"status != 'cancelled' AND {_until_year_end(year)}")
+        orders.where(f"status != 'cancelled' AND {_before(year + 1)}")
         .groupBy(CUSTOMER)
         .agg(
-            F.min(month_number("order_date")).alias("cohort"),
+            F.expr(f"min({_ORDER_MONTH}) AS cohort"),
             F.expr(f"{_FIRST_ORDER}.order_external_id AS order_external_id"),
             _active_months(year),
         )
     )
-    outcomes = shipments.groupBy("order_external_id").agg(F.max(delivered_late()).alias("late"))
+    outcomes = shipments.groupBy("order_external_id").agg(F.expr(f"max({DELIVERED_LATE}) AS late"))
     verdict = "CASE late WHEN true THEN 'late' WHEN false THEN 'on_time' ELSE 'unknown' END"
+    # An order is the first of one customer at most, so this join is one to one.
     cells = (
         active_periods(first_orders.join(outcomes, "order_external_id", "left"), year)
         .groupBy("cohort", F.expr(f"{verdict} AS first_delivery"), "period")
-        .agg(F.count("*").alias("active_customers"))
+        .agg(F.expr("count(*) AS active_customers"))
     )
     return with_retention(cells, "first_delivery", size="group_size")
 
@@ -211,18 +215,20 @@ def decay_fit(orders: DataFrame, min_points: int = 3) -> DataFrame:
     """
     return (
         _cells(orders)
-        .where((F.col("period") > 0) & (F.expr("cohort + period") < _latest_month(orders)))
+        .withColumn("latest_month", _latest_month(orders))
+        .where("period > 0 AND cohort + period < latest_month")
         .selectExpr("*", "ln(active_customers / cohort_size) AS log_share")
         .groupBy("cohort", "cohort_size")
         .agg(
-            F.expr("CAST(count(*) AS INT) AS points"),
+            F.expr("INT(count(*)) AS points"),
             F.expr("regr_intercept(log_share, period) AS intercept"),
             F.expr("regr_slope(log_share, period) AS slope"),
         )
         .where(f"points >= {min_points}")
-        .withColumn("cohort_month", month_start("cohort"))
         .selectExpr(
-            *("cohort_month", "cohort_size", "points"),
+            _COHORT_MONTH,
+            "cohort_size",
+            "points",
             "exp(intercept) AS amplitude",
             "exp(slope) AS monthly_factor",
             f"exp(intercept + {MONTHS} * slope) AS period_12_share",

@@ -5,12 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.functions.measures import (
-    MICROS_PER_HOUR,
-    MICROS_PER_MINUTE,
-    exact_mean,
-    micros_between,
-)
+from strongroom.functions.measures import hours, micros_between, minutes
 from strongroom.model.sources import ORDER_STATUS_HISTORY, SHIPMENT_MOVEMENTS, SourceTable
 from strongroom.operators.graphs import hops_from
 from strongroom.operators.timeline import Timeline
@@ -25,7 +20,7 @@ def _steps(events: DataFrame, table: SourceTable, time: str, state: str) -> Data
     return (
         Timeline(rows, table.key, [time, table.serial_id], distinct_on=[time])
         .neighbours(following={"next_state": "state", "next_time": time})
-        .withColumn("micros", micros_between(time, "next_time"))
+        .selectExpr("*", f"{micros_between(time, 'next_time')} AS micros")
     )
 
 
@@ -40,9 +35,9 @@ def status_durations(history: DataFrame) -> DataFrame:
         _steps(history, ORDER_STATUS_HISTORY, "changed_at", "new_status")
         .groupBy(F.expr("state AS status"), F.expr("next_state AS next_status"))
         .agg(
-            F.count("*").alias("stays"),
-            exact_mean("micros", MICROS_PER_MINUTE).alias("avg_minutes"),
-            F.expr(f"max(micros) / {MICROS_PER_MINUTE} AS max_minutes"),
+            F.expr("count(*) AS stays"),
+            F.expr(f"{minutes('sum(micros)')} / count(*) AS avg_minutes"),
+            F.expr(f"{minutes('max(micros)')} AS max_minutes"),
         )
     )
 
@@ -53,10 +48,10 @@ def transit_legs(movements: DataFrame) -> DataFrame:
         _legs(movements)
         .groupBy(F.expr("state AS from_location"), F.expr("next_state AS to_location"))
         .agg(
-            F.count("*").alias("legs"),
-            F.count_distinct("shipment_external_id").alias("shipments"),
-            exact_mean("micros", MICROS_PER_HOUR).alias("avg_hours"),
-            F.expr(f"max(micros) / {MICROS_PER_HOUR} AS max_hours"),
+            F.expr("count(*) AS legs"),
+            F.expr("count(DISTINCT shipment_external_id) AS shipments"),
+            F.expr(f"{hours('sum(micros)')} / count(*) AS avg_hours"),
+            F.expr(f"{hours('max(micros)')} AS max_hours"),
         )
     )
 

@@ -12,11 +12,12 @@ from datetime import datetime, timedelta
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.analytics.cohorts import CUSTOMER
-from strongroom.functions.measures import delivered_late, instant
+from strongroom.functions.measures import DELIVERED_LATE
+from strongroom.functions.sql import instant
 from strongroom.operators.skew import lookup
 from strongroom.storage.scratch import staged
 
@@ -24,16 +25,30 @@ _FEATURE_SLOTS = 2**14
 # Weight of the ridge penalty, in rows: it matters for a small table and fades for a large one.
 _PRIOR_ROWS = 10.0
 
+_PROMISED_HALF_DAYS = "(estimated_delivery_date - created_date) div INTERVAL '12' HOUR"
+_SHIPMENT_FEATURES = {
+    "warehouse": "origin_warehouse_code",
+    "destination": "destination_type",
+    "on_weekend": "weekday(created_date) >= 5",
+    "quarter_of_day": "hour(created_date) div 6",
+    "promised_half_days": f"least(greatest({_PROMISED_HALF_DAYS}, 0), 28)",
+    "heaviness": "least(greatest(floor(nvl(log2(weight_grams), 0)) - 11, 0), 3)",
+    "several_packages": "package_count > 1",
+}
+_HABITS = ("recency", "tenure", "frequency", "recent_frequency")
+
 
 def _predict(
     training: DataFrame, scored: DataFrame, features: Sequence[str], label: str, name: str
 ) -> DataFrame:
     """Add to ``scored`` the probability of the boolean ``label``. Text features are categories."""
     hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=_FEATURE_SLOTS)
-    counts = training.groupBy(*features, F.col(label).cast("double").alias("label")).count()
+    counts = training.groupBy(*features, F.expr(f"DOUBLE({label}) AS label")).count()
     with staged(counts) as cells:
-        rows, positive = cells.selectExpr("nvl(sum(count), 0)", "nvl(sum(count * label), 0)").first()
+        totals = cells.selectExpr("sum(count) AS rows", "sum(count * label) AS positive")
+        rows, positive = totals.fillna(0).first()
         if positive in (0, rows):
+            # With one outcome only there is nothing to learn but its smoothed share.
             return scored.withColumn(name, F.lit((positive + 1) / (rows + 2)))
         learner = LogisticRegression(weightCol="count", regParam=_PRIOR_ROWS / rows, tol=1e-5)
         model = learner.fit(hasher.transform(cells))
@@ -47,56 +62,46 @@ def late_delivery_risk(shipments: DataFrame, orders: DataFrame, cutoff: datetime
     The model learns from shipments delivered before the cut-off, and sees only what is known when
     a shipment is created. ``is_late`` is the real outcome, where there is one.
     """
-    features = {
-        "warehouse": "origin_warehouse_code",
-        "destination": "destination_type",
-        "on_weekend": "weekday(created_date) >= 5",
-        "quarter_of_day": "hour(created_date) div 6",
-        "promised_half_days": (
-            "least(greatest((estimated_delivery_date - created_date) div INTERVAL '12' HOUR, 0), 28)"
-        ),
-        "heaviness": "least(greatest(floor(nvl(log2(weight_grams), 0)) - 11, 0), 3)",
-        "several_packages": "package_count > 1",
-    }
-    promised = shipments.where("estimated_delivery_date IS NOT NULL")
     services = orders.select("order_external_id", "delivery_type")
 
-    def described(rows: DataFrame) -> DataFrame:
-        own = rows.withColumn("is_late", delivered_late()).selectExpr(
-            *("shipment_external_id", "order_external_id", "is_late"),
-            *(f"{value} AS {name}" for name, value in features.items()),
+    def described(condition: str) -> DataFrame:
+        own = shipments.where(f"estimated_delivery_date IS NOT NULL AND {condition}").selectExpr(
+            "shipment_external_id",
+            "order_external_id",
+            f"{DELIVERED_LATE} AS is_late",
+            *(f"{value} AS {name}" for name, value in _SHIPMENT_FEATURES.items()),
         )
         return lookup(own, services, "order_external_id").fillna({"delivery_type": ""})
 
-    is_past = F.col("created_date") < instant(cutoff)
-    training = described(promised.where(is_past & (F.col("actual_delivery_date") < instant(cutoff))))
-    scored = described(promised.where(~is_past))
-    return _predict(
-        training, scored, [*features, "delivery_type"], "is_late", "late_probability"
-    ).select("shipment_external_id", "late_probability", "is_late")
+    moment = instant(cutoff)
+    training = described(f"created_date < {moment} AND actual_delivery_date < {moment}")
+    scored = described(f"created_date >= {moment}")
+    features = [*_SHIPMENT_FEATURES, "delivery_type"]
+    predicted = _predict(training, scored, features, "is_late", "late_probability")
+    return predicted.select("shipment_external_id", "late_probability", "is_late")
 
 
-_HABITS = ("recency", "tenure", "frequency", "recent_frequency")
-
-
-def _half_octaves(quantity: Column) -> Column:
-    return F.round(2 * F.log2(quantity + 1))
+def _half_octaves(quantity: str) -> str:
+    return f"round(2 * log2({quantity} + 1))"
 
 
 def _habits(orders: DataFrame, cutoff: datetime, horizon: timedelta) -> DataFrame:
     """Per customer known at the cut-off, their ordering so far and whether they ordered again."""
-    is_past = F.col("order_date") < instant(cutoff)
-    is_recent = is_past & (F.col("order_date") >= instant(cutoff - horizon))
-    days_ago = F.when(is_past, F.datediff(F.lit(cutoff.date()), F.to_date("order_date")))
+    weeks_ago = f"datediff(DATE({instant(cutoff)}), DATE(order_date)) / 7"
     return (
-        orders.where(F.col("order_date") < instant(cutoff + horizon))
+        orders.where(f"order_date < {instant(cutoff + horizon)}")
+        .selectExpr(
+            CUSTOMER,
+            f"IF(order_date < {instant(cutoff)}, {weeks_ago}, NULL) AS weeks_ago",
+            f"order_date >= {instant(cutoff - horizon)} AND weeks_ago IS NOT NULL AS is_recent",
+        )
         .groupBy(CUSTOMER)
         .agg(
-            F.floor(F.min(days_ago) / 7).alias("recency"),
-            _half_octaves(F.max(days_ago) / 7).alias("tenure"),
-            _half_octaves(F.count_if(is_past)).alias("frequency"),
-            _half_octaves(F.count_if(is_recent)).alias("recent_frequency"),
-            F.bool_or(~is_past).alias("ordered_again"),
+            F.expr("floor(min(weeks_ago)) AS recency"),
+            F.expr(f"{_half_octaves('max(weeks_ago)')} AS tenure"),
+            F.expr(f"{_half_octaves('count(weeks_ago)')} AS frequency"),
+            F.expr(f"{_half_octaves('count_if(is_recent)')} AS recent_frequency"),
+            F.expr("bool_or(weeks_ago IS NULL) AS ordered_again"),
         )
         .where("recency IS NOT NULL")
     )
@@ -111,6 +116,5 @@ def repeat_purchase_chance(orders: DataFrame, cutoff: datetime, horizon_days: in
     horizon = timedelta(days=horizon_days)
     training = _habits(orders, cutoff - horizon, horizon)
     scored = _habits(orders, cutoff, horizon)
-    return _predict(training, scored, _HABITS, "ordered_again", "repeat_probability").select(
-        CUSTOMER, "repeat_probability", "ordered_again"
-    )
+    predicted = _predict(training, scored, _HABITS, "ordered_again", "repeat_probability")
+    return predicted.select(CUSTOMER, "repeat_probability", "ordered_again")

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from math import ceil
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.functions.measures import MICROS_PER_MINUTE, micros_between
+from strongroom.functions.measures import micros_between, minutes
 from strongroom.operators.frames import union_all
-from strongroom.operators.skew import lookup
 
 # 2^14 HyperLogLog buckets give a standard error of 0.8 %.
 _LOG_BUCKETS = 14
 # A percentile is off by at most one in this many ranks.
 _RANK_ACCURACY = 2_000
+# A frequent-items sketch with this many counters miscounts by less than 0.04 % of all rows.
+_COUNTERS = 10_000
 
 
 def daily_customer_sketches(shipments: DataFrame, orders: DataFrame) -> DataFrame:
@@ -44,7 +46,8 @@ def unique_customers(sketches: DataFrame) -> DataFrame:
     )
     grains = "array('warehouse_month', 'warehouse', 'month', 'total')"
     return (
-        sketches.groupBy("warehouse_code", F.trunc("shipment_date", "month").alias("shipment_month"))
+        sketches.withColumn("shipment_month", F.trunc("shipment_date", "month"))
+        .groupBy("warehouse_code", "shipment_month")
         .agg(*measures)
         .cube("warehouse_code", "shipment_month")
         .agg(*measures, F.expr(f"{grains}[CAST(grouping_id() AS INT)] AS grain"))
@@ -57,39 +60,36 @@ def unique_customers(sketches: DataFrame) -> DataFrame:
 
 def processing_percentiles(shipments: DataFrame) -> DataFrame:
     """Per warehouse, the median, 90th and 99th percentile of the minutes until dispatch."""
-    minutes = micros_between("created_date", "dispatched_date") / MICROS_PER_MINUTE
-    percents = (50, 90, 99)
+    waited = minutes(micros_between("created_date", "dispatched_date"))
     return (
         shipments.where("dispatched_date IS NOT NULL")
-        .groupBy(F.col("origin_warehouse_code").alias("warehouse_code"))
+        .groupBy(F.expr("origin_warehouse_code AS warehouse_code"))
         .agg(
-            F.count("*").alias("shipment_count"),
-            F.percentile_approx(minutes, [p / 100 for p in percents], _RANK_ACCURACY).alias("at"),
+            F.expr("count(*) AS shipment_count"),
+            F.expr(f"percentile_approx({waited}, array(0.5, 0.9, 0.99), {_RANK_ACCURACY}) AS at"),
         )
-        .selectExpr("* EXCEPT (at)", *(f"at[{n}] AS p{p}_min" for n, p in enumerate(percents)))
+        .selectExpr("* EXCEPT (at)", "at[0] AS p50_min", "at[1] AS p90_min", "at[2] AS p99_min")
     )
 
 
 def heavy_hitters(columns: Mapping[str, DataFrame], share: float) -> DataFrame:
     """The values that fill at least ``share`` of a column; ``columns`` maps names to one each.
 
-    A first pass keeps ``2 / share`` candidates per column with the frequent-items algorithm, which
-    misses no such value. A second pass counts them and lumps all other values together. Neither
-    shuffles more than the candidates per task, however many distinct values there are.
+    It takes one pass and shuffles only a sketch per task, however many distinct values there are.
+    The cut is made a quarter below the share, so that no error of the sketch can hide such a value.
     """
-    counts = []
-    for name, column in columns.items():
-        values = column.toDF("value").where("value IS NOT NULL")
-        candidates = values.freqItems(["value"], share / 2).selectExpr(
-            "explode(value_freqItems) AS value"
-        )
-        counts.append(
-            lookup(values, candidates.selectExpr("value", "value AS key_value"), "value")
-            .groupBy(F.lit(name).alias("key_column"), "key_value")
-            .agg(F.count("*").alias("approx_rows"))
+    cut = 0.75 * share
+
+    def frequent(name: str, column: DataFrame) -> DataFrame:
+        top = f"approx_top_k(value, {ceil(1 / cut)}, {_COUNTERS}) AS top"
+        return (
+            column.toDF("value")
+            .where("value IS NOT NULL")
+            .selectExpr(top, "count(*) AS total_rows")
+            .selectExpr(
+                f"'{name}' AS key_column", "inline(top) AS (key_value, approx_rows)", "total_rows"
+            )
+            .where(f"approx_rows >= {cut} * total_rows")
         )
-    return (
-        union_all(counts)
-        .withColumn("total_rows", F.sum("approx_rows").over(Window.partitionBy("key_column")))
-        .where(f"key_value IS NOT NULL AND approx_rows >= {share} * total_rows")
-    )
+
+    return union_all(frequent(name, column) for name, column in columns.items())

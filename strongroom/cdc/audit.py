@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.cdc.changes import ENTITY, changes_and_deletes
+from strongroom.cdc.changes import ENTITY, HAS_CONTENT, changes_and_deletes
 from strongroom.cdc.messages import IS_CHANGE, IS_DELETE, read_messages
-from strongroom.functions.keys import entity_hub_key
-from strongroom.functions.text import sql_lookup, sql_names
+from strongroom.functions.keys import ENTITY_HUB_KEY
+from strongroom.functions.sql import list_per_table, per_table, quoted
 from strongroom.model.sources import ENTITY_TABLES, TABLES
 from strongroom.operators.timeline import Timeline
 from strongroom.sources.change_log import ARRIVAL_ORDER, MESSAGE_ID
@@ -21,24 +21,24 @@ def delivery_counts(log: DataFrame) -> DataFrame:
     A redelivery repeats an offset. A resent message repeats a value under a new offset; values
     are compared by their SHA-256, so that the texts themselves are never shuffled.
     """
-    place = ["topic", "partition_id"]
-    by_value = (
-        log.groupBy(*place, F.expr("unhex(sha2(message_value, 256)) AS digest"))
+    return (
+        log.groupBy("topic", "partition_id", F.expr("unhex(sha2(message_value, 256)) AS digest"))
         .agg(
             F.expr("count(*) AS deliveries"),
             F.expr("count(DISTINCT log_offset) AS messages"),
             F.expr("min(log_offset) AS first_offset"),
             F.expr("max(log_offset) AS last_offset"),
         )
-    )
-    return by_value.groupBy(*place).agg(
-        F.expr("sum(deliveries) AS deliveries"),
-        F.expr("sum(messages) AS messages"),
-        F.expr("sum(deliveries - messages) AS redeliveries"),
-        F.expr("sum(IF(digest IS NULL, 0, messages - 1)) AS resent"),
-        F.expr("sum(IF(digest IS NULL, messages, 0)) AS null_values"),
-        F.expr("min(first_offset) AS first_offset"),
-        F.expr("max(last_offset) + 1 AS next_offset"),
+        .groupBy("topic", "partition_id")
+        .agg(
+            F.expr("sum(deliveries) AS deliveries"),
+            F.expr("sum(messages) AS messages"),
+            F.expr("sum(deliveries - messages) AS redeliveries"),
+            F.expr("sum(IF(digest IS NULL, 0, messages - 1)) AS resent"),
+            F.expr("sum(IF(digest IS NULL, messages, 0)) AS null_values"),
+            F.expr("min(first_offset) AS first_offset"),
+            F.expr("max(last_offset) + 1 AS next_offset"),
+        )
     )
 
 
@@ -59,42 +59,48 @@ def late_changes(log: DataFrame) -> DataFrame:
 
 def deleted_entities(log: DataFrame) -> DataFrame:
     """Entities whose last word in log order is a delete, with what the vault keeps of them."""
-    instants = (
+    return (
         changes_and_deletes(log, ENTITY_TABLES)
         .groupBy(*ENTITY, "change_time")
         .agg(
             F.expr(f"max_by({IS_DELETE}, position) AS ends_deleted"),
-            F.expr(f"bool_or({IS_CHANGE} AND NOT is_bare) AS is_version"),
+            F.expr(f"bool_or({HAS_CONTENT}) AS is_version"),
         )
-    )
-    return (
-        instants.groupBy(*ENTITY)
+        .groupBy(*ENTITY)
         .agg(
+            F.expr(f"{ENTITY_HUB_KEY} AS hub_key"),
             F.expr("max_by(ends_deleted, change_time) AS is_deleted"),
             F.expr("max(change_time) AS deleted_at"),
             F.expr("count_if(is_version) AS versions_kept"),
             F.expr("max(change_time) FILTER (WHERE is_version) AS last_load_date"),
         )
         .where("is_deleted")
-        .withColumn("hub_key", entity_hub_key())
-        .selectExpr(*ENTITY, "hub_key", "deleted_at", "versions_kept", "last_load_date")
+        .drop("is_deleted")
     )
 
 
 def schema_drift(log: DataFrame) -> DataFrame:
-    """Fields that changes carry but their table lacks (``extra``), and the reverse (``absent``)."""
-    columns = sql_lookup("source_table", {t.name: f"array({sql_names(t.columns)})" for t in TABLES})
-    serial_id = sql_lookup("source_table", {t.name: f"'{t.serial_id}'" for t in TABLES})
-    extra = (
-        f"filter(array_except(members, {columns}), "
-        f"name -> NOT startswith(name, '__') AND name != {serial_id})"
-    )
-    findings = f"stack(2, 'extra', {extra}, 'absent', array_except({columns}, members))"
+    """Fields that changes carry but their table lacks (extra), and the reverse (absent)."""
+    extra = """filter(
+        array_except(map_keys(image), declared),
+        name -> NOT startswith(name, '__') AND name != serial_id)"""
+    absent = "array_except(declared, map_keys(image))"
     return (
-        read_messages(log, list_members=True)
+        read_messages(log)
         .where(IS_CHANGE)
-        .selectExpr(*MESSAGE_ID, "source_table", "change_time", f"{findings} AS (drift, names)")
-        .selectExpr("* EXCEPT (names)", "explode(names) AS field_name")
+        .selectExpr(
+            "*",
+            f"{list_per_table(TABLES, lambda table: table.columns)} AS declared",
+            f"{per_table(TABLES, lambda table: quoted(table.serial_id))} AS serial_id",
+        )
+        .selectExpr("*", f"explode(concat({extra}, {absent})) AS field_name")
+        .selectExpr(
+            *MESSAGE_ID,
+            "source_table",
+            "change_time",
+            "field_name",
+            "IF(array_contains(declared, field_name), 'absent', 'extra') AS drift",
+        )
         .distinct()
         .groupBy("source_table", "field_name", "drift")
         .agg(

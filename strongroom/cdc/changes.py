@@ -10,8 +10,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from strongroom.cdc.messages import IS_CHANGE, IS_DELETE, read_messages, typed
-from strongroom.model.sources import Field, SourceTable
+from strongroom.cdc.messages import IS_CHANGE, IS_DELETE, read_messages
+from strongroom.model.sources import SourceTable
 from strongroom.operators.frames import first_per
 from strongroom.sources.change_log import ARRIVAL_ORDER
 
@@ -19,28 +19,18 @@ from strongroom.sources.change_log import ARRIVAL_ORDER
 POSITION = "struct(lsn IS NULL AS no_lsn, lsn, topic, partition_id, log_offset) AS position"
 LOG_ORDER = ("change_time", "position")
 ENTITY = ("source_table", "business_key")
-
-
-def _field(tables: Sequence[SourceTable], name: str) -> Field:
-    declared = {t.field(name).type: t.field(name) for t in tables if name in t.columns}
-    if len(declared) != 1:
-        raise ValueError(f"{name} needs exactly one type in these tables, not {sorted(declared)}")
-    return declared.popitem()[1]
+HAS_CONTENT = f"{IS_CHANGE} AND NOT is_bare"
 
 
 def changes_and_deletes(
     log: DataFrame, tables: Sequence[SourceTable], columns: Sequence[str] = ()
 ) -> DataFrame:
     """Every delivery of a change or delete of the tables, with ``columns`` read as their types."""
+    about = ["kind", "is_bare", "op", "change_time", "lsn", POSITION]
     return (
-        read_messages(log, tables, columns, find_bare=True)
+        read_messages(log, tables, columns)
         .where(f"{IS_CHANGE} OR {IS_DELETE}")
-        .selectExpr(
-            *ARRIVAL_ORDER,
-            *ENTITY,
-            *("kind", "is_bare", "op", "change_time", "lsn", POSITION),
-            *(f"{typed(_field(tables, name))} AS {name}" for name in columns),
-        )
+        .selectExpr(*ARRIVAL_ORDER, *ENTITY, *about, *columns)
     )
 
 
@@ -52,14 +42,14 @@ def version_candidates(
     Rivals for one load date are still in, so that the consumer's own shuffle can settle them.
     """
     return (
-        changes_and_deletes(log, tables, columns)
-        .where(f"{IS_CHANGE} AND NOT is_bare")
-        .selectExpr(*ENTITY, "change_time AS load_date", "position", *columns)
+        read_messages(log, tables, columns)
+        .where(HAS_CONTENT)
+        .selectExpr(*ENTITY, "change_time AS load_date", POSITION, *columns)
     )
 
 
-def versions(log: DataFrame, table: SourceTable, columns: Sequence[str]) -> DataFrame:
-    """One row per key and load date of a table, with the key columns and ``columns``."""
-    candidates = version_candidates(log, [table], [*table.key, *columns])
-    winners = first_per(candidates, [*table.key, "load_date"], ["position"])
-    return winners.selectExpr(*table.key, "load_date", *columns)
+def versions(log: DataFrame, entity: SourceTable, columns: Sequence[str]) -> DataFrame:
+    """One row per key and ``load_date`` of an entity table, with its key and ``columns``."""
+    candidates = version_candidates(log, [entity], [*entity.key, *columns])
+    winners = first_per(candidates, [*entity.key, "load_date"], ["position"])
+    return winners.selectExpr(*entity.key, "load_date", *columns)

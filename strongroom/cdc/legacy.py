@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from strongroom.cdc.changes import ENTITY, POSITION
-from strongroom.cdc.messages import IS_CHANGE, read_messages
+from strongroom.cdc.changes import ENTITY, HAS_CONTENT, POSITION
+from strongroom.cdc.messages import read_messages
 from strongroom.functions import wire
 from strongroom.model.sources import ENTITY_TABLES, USERS
 from strongroom.operators.frames import first_per
@@ -21,15 +22,20 @@ LEGACY_DAY_ZERO = "2000-01-01"
 def birth_date_readings(log: DataFrame) -> DataFrame:
     """Each user's current birth date as sent, as it is meant, and as the old loader stored it."""
     sent = (
-        read_messages(log, [USERS], ["date_of_birth"], find_bare=True)
-        .where(f"{IS_CHANGE} AND NOT is_bare")
-        .selectExpr(*USERS.key, "date_of_birth AS raw_value", "change_time AS load_date", POSITION)
+        read_messages(log, [USERS])
+        .where(HAS_CONTENT)
+        .selectExpr(
+            "business_key AS user_external_id",
+            "image.date_of_birth AS raw_value",
+            "change_time AS load_date",
+            POSITION,
+        )
     )
     days = wire.read_integer("raw_value")
-    old_reading = (
-        f"IF({days} BETWEEN 1 AND 99999, date_add(DATE '{LEGACY_DAY_ZERO}', {days}), "
-        f"CAST({wire.read_timestamp('raw_value')} AS DATE))"
-    )
+    old_reading = f"""IF(
+        {days} BETWEEN 1 AND 99999,
+        date_add(DATE '{LEGACY_DAY_ZERO}', {days}),
+        CAST({wire.read_timestamp("raw_value")} AS DATE))"""
     return (
         latest(sent, USERS.key)
         .where("raw_value IS NOT NULL")
@@ -51,21 +57,16 @@ def legacy_intervals(log: DataFrame) -> DataFrame:
     load date and is closed by the next update to arrive, which may be its own redelivery.
     """
     arrivals = materialize(
-        read_messages(log, ENTITY_TABLES, find_bare=True)
-        .where(f"{IS_CHANGE} AND NOT is_bare")
-        .selectExpr(
-            *ENTITY,
-            *ARRIVAL_ORDER,
-            "op",
-            "IF(op = 'u', change_time, nvl(nested_time, broker_ts)) AS load_date",
-        )
+        read_messages(log, ENTITY_TABLES)
+        .where(HAS_CONTENT)
+        .selectExpr("*", "IF(op = 'u', change_time, nvl(nested_time, broker_ts)) AS load_date")
         .groupBy(*ENTITY, *ARRIVAL_ORDER, "op", "load_date")
-        .count()
-    ).selectExpr("*", f"IF(op = 'u', struct({', '.join(ARRIVAL_ORDER)}, load_date), NULL) update")
-    followed = Timeline(arrivals, ENTITY, ARRIVAL_ORDER).min_after("update", "next_update")
-    return first_per(followed, [*ENTITY, "load_date"], ARRIVAL_ORDER).selectExpr(
-        *ENTITY,
-        "load_date",
-        "IF(op = 'u' AND count > 1, load_date, next_update.load_date) AS load_end_date",
-        "op",
+        .agg(F.expr("count(*) AS deliveries"))
+    )
+    update = f"IF(op = 'u', struct({', '.join(ARRIVAL_ORDER)}, load_date), NULL) AS update"
+    timeline = Timeline(arrivals.selectExpr("*", update), ENTITY, ARRIVAL_ORDER)
+    followed = timeline.min_after("update", "next_update").selectExpr(
+        "*", "IF(op = 'u' AND deliveries > 1, load_date, next_update.load_date) AS load_end_date"
     )
+    rows = first_per(followed, [*ENTITY, "load_date"], ARRIVAL_ORDER)
+    return rows.selectExpr(*ENTITY, "load_date", "load_end_date", "op")

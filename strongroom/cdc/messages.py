@@ -10,17 +10,16 @@ are left in, as most consumers drop them for free with their own grouping.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from strongroom.functions import wire
-from strongroom.functions.keys import table_system
-from strongroom.functions.text import sql_lookup, sql_matches, sql_names
-from strongroom.model.sources import STRING, SYSTEMS, TABLES, USER_SERVICE, Field, SourceTable
-from strongroom.operators.frames import computed_once, estimated_bytes
-from strongroom.sources.change_log import MESSAGE_ID, TOPIC_PREFIX
+from strongroom.functions.keys import TABLE_SYSTEM
+from strongroom.functions.sql import list_per_table, quoted, switch
+from strongroom.model.sources import SYSTEMS, TABLES, USER_SERVICE, SourceTable, shared_field
+from strongroom.operators.frames import computed_once, spread_for_parsing
+from strongroom.sources.change_log import LOG_COLUMNS, MESSAGE_ID, TOPIC_PREFIX
 
 IS_CHANGE = "kind = 'change'"
 IS_DELETE = "kind = 'delete'"
@@ -31,192 +30,141 @@ REJECTED_DDL = (
     "broker_ts timestamp_ntz, message_value string"
 )
 
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_TOPIC_TABLE = "split_part(topic, '.', 3)"
-_TOMBSTONE = r"|[ \t\r\n]*\{[ \t\r\n]*\}[ \t\r\n]*"
-# As variants, members that hold JSON null can be told from absent ones.
-_ENVELOPE = (
-    "__op:string, op:string, __source_ts_ms:string, __source_lsn:string, __end:string, "
-    "before:variant, after:variant, source:variant"
-)
-_SPLIT_BYTES = 4 * 2**20
-
-
-def _unique(names: Iterable[str]) -> list[str]:
-    return list(dict.fromkeys(names))
-
-
-def _first_filled(*texts: str) -> str:
-    return f"CASE {' '.join(f'''WHEN {text} != '' THEN {text}''' for text in texts)} END"
-
-
-def _member(parent: str, name: str) -> str:
-    return f"try_variant_get(body.{parent}, '$.{name}', 'string')"
-
-
-def _scalar(text: str, name: str) -> str:
-    return f"IF(array_contains(compound_fields, '{name}'), NULL, {text})"
-
-
-def _body_type(fields: Sequence[str]) -> str:
-    return f"struct<{', '.join([_ENVELOPE, *(f'{name}:string' for name in fields)])}>"
-
-
-def _is_selected(table_name: str, tables: Sequence[SourceTable], strays: bool) -> str:
+_OBJECT = "map<string,string>"
+_NESTED_PARTS = f"struct<before:{_OBJECT},after:{_OBJECT},source:{_OBJECT}>"
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_TOPIC_TABLE = "substring_index(substring_index(concat(topic, '..'), '.', 3), '.', -1)"
+
+_OP = """CASE
+    WHEN body.__op != '' THEN body.__op
+    WHEN body.op != '' THEN body.op
+    WHEN NOT map_contains_key(body, 'before') THEN 'c'
+    WHEN map_contains_key(body, 'after') THEN 'u'
+    ELSE 'd' END"""
+_TABLE = """CASE
+    WHEN parts.source.table != '' THEN parts.source.table
+    WHEN topic_table != '' THEN topic_table END"""
+_IMAGE_MEMBER = "IF(op = 'd', 'before', 'after')"
+_IMAGE = f"""CASE
+    WHEN NOT map_contains_key(body, {_IMAGE_MEMBER}) THEN body
+    WHEN op = 'd' THEN parts.before
+    ELSE parts.after END"""
+_KIND = """CASE
+    WHEN nvl(message_value, '') = '' OR size(body) = 0 THEN 'tombstone'
+    WHEN body IS NULL THEN 'malformed'
+    WHEN source_table IS NULL THEN 'no_table'
+    WHEN key_columns IS NULL THEN 'unknown_table'
+    WHEN image IS NULL THEN 'no_image'
+    WHEN exists(key_columns, name -> nvl(texts[name], '') = '') THEN 'no_key'
+    WHEN op = 'd' THEN 'delete'
+    ELSE 'change' END"""
+_NESTED_TIME = wire.read_change_time("parts.source.ts_ms")
+_FLAT_TIME = wire.read_change_time("body.__source_ts_ms")
+_NESTED_LSN = wire.read_integer("parts.source.lsn", "bigint")
+_FLAT_LSN = wire.read_integer("body.__source_lsn", "bigint")
+
+
+def _belongs(table_name: str, tables: Sequence[SourceTable], strays: bool) -> str:
     if not strays:
-        return f"{table_name} IN ({sql_names(table.name for table in tables)})"
-    others = sql_names(table.name for table in TABLES if table not in tables)
-    return f"coalesce({table_name}, '') NOT IN ({others})" if others else "true"
+        return f"{table_name} IN ({quoted(*(table.name for table in tables))})"
+    others = quoted(*(table.name for table in TABLES if table not in tables))
+    return f"nvl({table_name}, '') NOT IN ({others})" if others else "true"
 
 
 def _candidates(log: DataFrame, tables: Sequence[SourceTable], strays: bool) -> DataFrame:
     """Subscribed deliveries that may belong to the tables, found without parsing anything."""
     # Only source.table overrules the topic, and JSON spells it plainly or with escapes.
     clue = tables[0].name if len(tables) == 1 and not strays else "table"
-    rows = log.where(f"startswith(topic, '{TOPIC_PREFIX}')").where(
-        f"{_is_selected(_TOPIC_TABLE, tables, strays)} "
-        f"""OR contains(message_value, '{clue}"') OR contains(message_value, r'\\u00')"""
+    candidates = log.where(f"startswith(topic, '{TOPIC_PREFIX}')").where(
+        rf"""{_belongs(_TOPIC_TABLE, tables, strays)}
+        OR message_value RLIKE '"{clue}"' OR message_value RLIKE r'\\u00' """
     )
-    if log.isStreaming:
-        return rows
-    # A small log comes in fewer splits than there are cores, and parsing is the costly part.
-    cores = log.sparkSession.sparkContext.defaultParallelism
-    is_small = estimated_bytes(log) < cores * _SPLIT_BYTES
-    return rows.repartition(cores, "log_offset") if is_small else rows
+    return spread_for_parsing(candidates, "log_offset")
 
 
-def _open_envelopes(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Add the parsed ``body``, null for tombstones and malformed values, and what it says."""
+def _with_body(deliveries: DataFrame) -> DataFrame:
+    """Add the ``body``, null unless the value is one JSON object, and its nested ``parts``."""
     # from_json ignores whatever follows the first value. Inside a list, with a marker behind it,
     # a value has to be exactly one complete object.
-    listed = f"""concat('[', message_value, ',{{"__end":true}}]')"""
-    parsed = rows.selectExpr(
-        "*",
-        f"from_json({listed}, 'array<{_body_type(fields)}>', {_STRICT_JSON}) AS parsed",
-        f"coalesce({sql_matches('message_value', _TOMBSTONE)}, true) AS is_tombstone",
-    )
-    is_object = "size(parsed) = 2 AND get(parsed, 1).__end = 'true' AND NOT is_tombstone"
-    implied_op = "CASE WHEN body.before IS NULL THEN 'c' WHEN body.after IS NULL THEN 'd' ELSE 'u' END"
-    flat_time = wire.read_change_time("body.__source_ts_ms")
-    nested_time = wire.read_change_time(_member("source", "ts_ms"))
-    flat_lsn = wire.read_integer("body.__source_lsn", "bigint")
-    nested_lsn = wire.read_integer(_member("source", "lsn"), "bigint")
-    return parsed.selectExpr("*", f"IF({is_object}, get(parsed, 0), NULL) AS body").selectExpr(
-        "*",
-        "CASE WHEN is_tombstone THEN 'tombstone' WHEN body IS NULL THEN 'malformed' END AS defect",
-        f"{_first_filled(_member('source', 'table'), _TOPIC_TABLE)} AS source_table",
-        f"coalesce({_first_filled('body.__op', 'body.op')}, {implied_op}) AS op",
-        f"{nested_time} AS nested_time",
-        f"coalesce({flat_time}, {nested_time}, broker_ts) AS change_time",
-        f"coalesce({flat_lsn}, {nested_lsn}) AS lsn",
+    listed = """concat('[', message_value, ',{"__end":true}]')"""
+    is_one_object = "size(parsed) = 2 AND get(parsed, 1).__end = 'true'"
+    nested = "IF(coalesce(body.source, body.after, body.before) IS NULL, NULL, message_value)"
+    return (
+        deliveries.selectExpr("*", f"from_json({listed}, 'array<{_OBJECT}>', {_STRICT}) AS parsed")
+        .selectExpr("*", f"IF({is_one_object}, get(parsed, 0), NULL) AS body")
+        .selectExpr("*", f"from_json({nested}, '{_NESTED_PARTS}') AS parts")
     )
 
 
-def _open_images(envelopes: DataFrame, fields: Sequence[str], texts: Sequence[str]) -> DataFrame:
-    """Add ``image``, its JSON, and the names of those ``texts`` that hold an object or a list."""
-    holder = "IF(op = 'd', body.before, body.after)"
-    nested_json = (
-        "IF(op = 'd', get_json_object(message_value, '$.before'), "
-        "get_json_object(message_value, '$.after'))"
-    )
-    # The parser gives an object or list as its JSON text, which a string could spell as well.
-    # Only the rare images with such a text are parsed again to tell the two apart.
-    joined = f"concat_ws(':', '', {', '.join(f'image.{name}' for name in texts)})"
-    compound = f"""IF(
-        contains({joined}, ':{{') OR contains({joined}, ':['),
-        map_keys(map_filter(
-            from_json(image_json, 'map<string,variant>'),
-            (name, value) -> schema_of_variant(value) RLIKE '^(OBJECT|ARRAY)')),
-        NULL)"""
+def _scalars(members: str, json: str) -> str:
+    """SQL for an object's members, with null in place of each inner object or list.
+
+    The parser gives those as their JSON text, which a string could spell as well. Only the rare
+    objects with such a text are parsed again, with types, to tell the two apart.
+    """
+    joined = f"array_join(map_values({members}), '')"
+    is_compound = "schema_of_variant(value) RLIKE '^(OBJECT|ARRAY)'"
+    return f"""IF(
+        contains({joined}, '{{') OR contains({joined}, '['),
+        map_zip_with(
+            {members},
+            from_json({json}, 'map<string,variant>'),
+            (name, text, value) -> IF({is_compound}, NULL, text)),
+        {members})"""
+
+
+def _with_image(bodies: DataFrame, tables: Sequence[SourceTable]) -> DataFrame:
+    """Add op, table and ``image``, and the ``texts`` that the row's columns are read from."""
+    own = _scalars("image", f"coalesce(body[{_IMAGE_MEMBER}], message_value)")
+    is_missing_key = "nvl(new, '') = '' AND array_contains(key_columns, name)"
+    with_old_key = f"""map_zip_with(
+        {own},
+        {_scalars("parts.before", "body.before")},
+        (name, new, old) -> IF({is_missing_key}, old, new))"""
+    texts = f"IF(op = 'u' AND parts.before IS NOT NULL, {with_old_key}, {own})"
+    key_columns = list_per_table(tables, lambda table: table.key)
     return (
-        envelopes.selectExpr(
-            "*",
-            f"{holder} IS NULL AS is_flat",
-            f"CASE WHEN {holder} IS NULL THEN message_value "
-            f"WHEN try_cast({holder} AS struct<_:string>) IS NOT NULL THEN {nested_json} "
-            "END AS image_json",
-        )
-        .selectExpr("*", f"IF(is_flat, body, from_json(image_json, '{_body_type(fields)}')) AS image")
-        .selectExpr("*", f"{compound} AS compound_fields")
+        bodies.selectExpr("*", f"{_OP} AS op", f"{_TOPIC_TABLE} AS topic_table")
+        .selectExpr("*", f"{_TABLE} AS source_table", f"{_IMAGE} AS image")
+        .selectExpr("*", f"{key_columns} AS key_columns")
+        .selectExpr("*", f"{texts} AS texts")
     )
 
 
-def read_envelopes(log: DataFrame) -> DataFrame:
-    """Subscribed deliveries with their ``defect`` (or null), table, op, time, lsn and database."""
-    computed = ["defect", "source_table", "op", "change_time", "lsn"]
-    envelopes = _open_envelopes(_candidates(log, TABLES, strays=True), ())
-    return computed_once(envelopes, log.columns, [*computed, f"{_member('source', 'db')} AS db"])
-
-
 def read_messages(
     log: DataFrame,
     tables: Sequence[SourceTable] = TABLES,
-    columns: Iterable[str] = (),
+    columns: Sequence[str] = (),
     *,
     strays: bool = False,
-    find_bare: bool = False,
-    list_members: bool = False,
 ) -> DataFrame:
     """Subscribed deliveries of the tables and, with ``strays``, those of no source table at all.
 
-    Added to the log's columns are ``kind``, ``source_table``, ``op``, ``change_time``, ``lsn``,
-    ``business_key`` (the first key column), and the key columns and ``columns`` of the image as
-    text, for :func:`typed` to read. ``find_bare`` adds ``is_bare``: the image holds nothing but
-    its key. ``list_members`` adds ``members``, the names that the image holds.
-    """
-    keys = _unique(name for table in tables for name in table.key)
-    wanted = [name for name in _unique(columns) if name not in keys]
-    attributes = (name for table in tables for name in table.attributes if find_bare)
-    fields = _unique([*keys, *wanted, *attributes])
-    texts = {f.name for table in tables for f in table.fields if f.type == STRING}
+    Added to the log's columns are:
 
-    images = _open_images(
-        _open_envelopes(_candidates(log, tables, strays), fields),
-        fields,
-        [name for name in (*keys, *wanted) if name in texts],
+    - ``kind``, ``source_table``, ``source_db``, ``op`` and ``lsn``;
+    - ``change_time``, and ``nested_time``, which is set only if ``source`` states a time;
+    - ``business_key``, the first key column, and ``is_bare``: the image holds nothing but its key;
+    - ``image``, a map of the row's members as sent, and ``texts``, the same without inner objects
+      and lists and with an update's key completed from ``before``;
+    - ``columns`` as their types, null where they are absent or unreadable.
+    """
+    attributes = list_per_table(tables, lambda table: table.attributes)
+    opened = _with_image(_with_body(_candidates(log, tables, strays)), tables).selectExpr(
+        "*",
+        f"{_KIND} AS kind",
+        "parts.source.db AS source_db",
+        f"coalesce({_FLAT_LSN}, {_NESTED_LSN}) AS lsn",
+        f"coalesce({_FLAT_TIME}, {_NESTED_TIME}, broker_ts) AS change_time",
+        f"{_NESTED_TIME} AS nested_time",
+        "texts[key_columns[0]] AS business_key",
+        f"forall({attributes}, name -> image[name] IS NULL) AS is_bare",
+        *(f"{wire.read_field(f'texts.{c}', shared_field(tables, c))} AS {c}" for c in columns),
     )
-    keyed = images.selectExpr("*", *(f"{_key_text(name)} AS {name}" for name in keys))
-
-    computed = [
-        f"{_kind(tables)} AS kind",
-        *("source_table", "op", "change_time", "nested_time", "lsn", "compound_fields"),
-        f"{sql_lookup('source_table', {t.name: t.key[0] for t in tables})} AS business_key",
-        *keys,
-        *(f"image.{name} AS {name}" for name in wanted),
-    ]
-    if find_bare:
-        computed.append(f"{_is_bare(tables)} AS is_bare")
-    if list_members:
-        computed.append("json_object_keys(image_json) AS members")
-    messages = computed_once(keyed, log.columns, computed)
-    return messages.where(_is_selected("source_table", tables, strays))
-
-
-def _key_text(name: str) -> str:
-    from_before = f"IF(op = 'u', {_member('before', name)}, NULL)"
-    return _first_filled(_scalar(f"image.{name}", name), from_before)
-
-
-def _kind(tables: Sequence[SourceTable]) -> str:
-    lacks_key = {t.name: " OR ".join(f"{name} IS NULL" for name in t.key) for t in tables}
-    return f"""CASE
-        WHEN defect IS NOT NULL THEN defect
-        WHEN source_table IS NULL THEN 'no_table'
-        WHEN source_table NOT IN ({sql_names(lacks_key)}) THEN 'unknown_table'
-        WHEN image_json IS NULL THEN 'no_image'
-        WHEN {sql_lookup("source_table", lacks_key)} THEN 'no_key'
-        WHEN op = 'd' THEN 'delete'
-        ELSE 'change' END"""
-
-
-def _is_bare(tables: Sequence[SourceTable]) -> str:
-    texts = {t.name: ", ".join(f"image.{name}" for name in t.attributes) for t in tables}
-    return sql_lookup("source_table", {name: f"coalesce({of}) IS NULL" for name, of in texts.items()})
-
-
-def typed(field: Field) -> str:
-    """SQL for a text column of :func:`read_messages` as its type; null where it is unreadable."""
-    return _scalar(field.name, field.name) if field.type == STRING else wire.read_field(field)
+    carried = [*LOG_COLUMNS, "source_db", "lsn", "nested_time", "image", "texts"]
+    filtered_on = ["kind", "source_table", "op", "change_time", "business_key", "is_bare", *columns]
+    messages = computed_once(opened, carried, filtered_on)
+    return messages.where(_belongs("source_table", tables, strays))
 
 
 def rejected(messages: DataFrame) -> DataFrame:
@@ -240,19 +188,19 @@ def routes(log: DataFrame) -> DataFrame:
     The system is taken from the message's database, else from its table, else it is the user
     service.
     """
-    stated_system = F.expr(sql_lookup("db", {f"{system}_db": f"'{system}'" for system in SYSTEMS}))
+    stated_system = switch("source_db", {f"{system}_db": quoted(system) for system in SYSTEMS})
     return (
-        read_envelopes(log)
-        .where("defect IS NULL AND source_table IS NOT NULL")
-        .select(
+        read_messages(log, strays=True)
+        .where("kind NOT IN ('tombstone', 'malformed', 'no_table')")
+        .selectExpr(
             *MESSAGE_ID,
             "source_table",
             "op",
-            F.expr("CASE op WHEN 'u' THEN 'update' WHEN 'd' THEN 'ignore' ELSE 'insert' END action"),
-            F.coalesce(stated_system, table_system(), F.lit(USER_SERVICE)).alias("source_system_id"),
+            "CASE op WHEN 'u' THEN 'update' WHEN 'd' THEN 'ignore' ELSE 'insert' END AS action",
+            f"coalesce({stated_system}, {TABLE_SYSTEM}, '{USER_SERVICE}') AS source_system_id",
             "change_time",
             "lsn",
-            table_system().isNotNull().alias("is_captured"),
+            "kind != 'unknown_table' AS is_captured",
         )
         .distinct()
     )

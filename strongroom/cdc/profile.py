@@ -9,30 +9,27 @@ from pyspark.sql import functions as F
 
 from strongroom.cdc.messages import IS_CHANGE, read_messages
 from strongroom.functions import wire
-from strongroom.functions.text import sql_lookup, sql_matches, sql_names
-from strongroom.model.sources import DATE, TABLES, TIMESTAMP, Field, tables_by_field
+from strongroom.functions.sql import list_per_table, switch
+from strongroom.model.sources import DATE, FIELD_OF_TYPE, TABLES, TIMESTAMP, Field
 from strongroom.operators.frames import computed_once
 from strongroom.sources.change_log import MESSAGE_ID
 
 _COLUMN = ("source_table", "column_name")
 
 
-def _field_texts(log: DataFrame, chosen: Callable[[Field], bool]) -> DataFrame:
+def _field_texts(log: DataFrame, is_chosen: Callable[[Field], bool]) -> DataFrame:
     """One row per message and chosen field that it fills: table, column, ``type`` and ``text``."""
-    owners = tables_by_field(chosen)
-    names = sorted({field.name for field in owners})
-    tables = [table for table in TABLES if any(map(chosen, table.fields))]
-    fields = ", ".join(
-        f"'{field.name}', '{field.type}', "
-        f"IF(source_table IN ({sql_names(t.name for t in holders)}), {field.name}, NULL)"
-        for field, holders in owners.items()
-    )
+    chosen = {table: list(filter(is_chosen, table.fields)) for table in TABLES}
+    tables = [table for table in TABLES if chosen[table]]
+    names = list_per_table(tables, lambda table: (field.name for field in chosen[table]))
+    types = list_per_table(tables, lambda table: (field.type for field in chosen[table]))
+    fields = f"inline(arrays_zip({names}, {types}, sent)) AS (column_name, type, text)"
     return (
-        read_messages(log, tables, names)
+        read_messages(log, tables)
         .where(IS_CHANGE)
-        .selectExpr(*MESSAGE_ID, "source_table", *names)
+        .selectExpr(*MESSAGE_ID, "source_table", f"transform({names}, name -> image[name]) AS sent")
         .distinct()
-        .selectExpr("source_table", f"stack({len(owners)}, {fields}) AS (column_name, type, text)")
+        .selectExpr("source_table", fields)
         .where("text IS NOT NULL")
     )
 
@@ -40,20 +37,13 @@ def _field_texts(log: DataFrame, chosen: Callable[[Field], bool]) -> DataFrame:
 def time_forms(log: DataFrame) -> DataFrame:
     """Per time or date column and wire form: how many values came so, and their range."""
     texts = _field_texts(log, lambda field: field.type in (DATE, TIMESTAMP))
-    value = (
-        f"IF(type = '{DATE}', CAST({wire.read_date('text')} AS TIMESTAMP_NTZ), "
-        f"{wire.read_timestamp('text')}) AS value"
-    )
-    units = " ".join(
-        f"WHEN {sql_matches('text', pattern)} THEN '{unit}'"
-        for unit, (pattern, _) in wire.EPOCH_UNITS.items()
-    )
-    form = f"""CASE
-        WHEN value IS NULL THEN 'unreadable' {units}
-        WHEN {sql_matches("text", wire.DAY_NUMBER)} THEN 'days'
-        ELSE 'text' END AS form"""
+    readers = {
+        DATE: f"CAST({wire.read_date('text')} AS TIMESTAMP_NTZ)",
+        TIMESTAMP: wire.read_timestamp("text"),
+    }
+    form = f"IF(value IS NULL, 'unreadable', {wire.time_form('text')}) AS form"
     return (
-        computed_once(texts, [*_COLUMN, "text"], [value])
+        computed_once(texts, [*_COLUMN, "text"], [f"{switch('type', readers)} AS value"])
         .groupBy(*_COLUMN, F.expr(form))
         .agg(
             F.expr("count(*) AS value_count"),
@@ -65,21 +55,21 @@ def time_forms(log: DataFrame) -> DataFrame:
 
 def decimal_totals(log: DataFrame) -> DataFrame:
     """Per decimal column: readable, unreadable and negative values, with exact sum and range."""
+    texts = _field_texts(log, lambda field: field.is_decimal)
     readers = {
-        field.type: wire.read_decimal("text", *field.digits)
-        for field in tables_by_field(lambda field: field.is_decimal)
+        type: wire.read_field("text", field)
+        for type, field in FIELD_OF_TYPE.items()
+        if field.is_decimal
     }
-    texts = _field_texts(log, lambda field: field.is_decimal)
     return (
-        computed_once(texts, _COLUMN, [f"{sql_lookup('type', readers)} AS value"])
+        computed_once(texts, _COLUMN, [f"{switch('type', readers)} AS value"])
         .groupBy(*_COLUMN)
         .agg(
             F.expr("count(value) AS readable_count"),
             F.expr("count_if(value IS NULL) AS unreadable_count"),
             F.expr("count_if(value < 0) AS negative_count"),
-            *(
-                F.expr(f"CAST({total}(value) AS DECIMAL(38, 8)) AS value_{total}")
-                for total in ("sum", "min", "max")
-            ),
+            F.expr("CAST(sum(value) AS DECIMAL(38, 8)) AS value_sum"),
+            F.expr("CAST(min(value) AS DECIMAL(38, 8)) AS value_min"),
+            F.expr("CAST(max(value) AS DECIMAL(38, 8)) AS value_max"),
         )
     )

@@ -5,11 +5,10 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from strongroom.cdc.changes import LOG_ORDER, changes_and_deletes
 from strongroom.cdc.messages import IS_DELETE
-from strongroom.functions.measures import instant
+from strongroom.functions.sql import instant
 from strongroom.model.sources import SourceTable
 from strongroom.operators.frames import first_per
 
@@ -17,23 +16,25 @@ from strongroom.operators.frames import first_per
 def merge_changes(
     copy: DataFrame, log: DataFrame, table: SourceTable, since: datetime
 ) -> DataFrame:
-    """A copy of an entity table after the last word that the log has on each key from ``since`` on.
+    """A copy of an entity table after the log's last word on each key from ``since`` on.
 
     A change replaces the whole row or adds it, and a delete removes it. The column
     ``merge_action`` says how a row relates to the export that the copy started from.
     """
     candidates = changes_and_deletes(log, [table], table.columns).where(
-        F.expr(f"{IS_DELETE} OR NOT is_bare") & (F.col("change_time") >= instant(since))
+        f"({IS_DELETE} OR NOT is_bare) AND change_time >= {instant(since)}"
     )
-    last_words = first_per(candidates, table.key, [F.desc(name) for name in LOG_ORDER])
+    last_words = first_per(candidates, table.key, [f"{name} DESC" for name in LOG_ORDER])
+
     row = f"struct({', '.join(table.attributes)})"
     stored = copy.selectExpr(*table.key, f"{row} AS old", "merge_action")
+    incoming = last_words.selectExpr(*table.key, f"{row} AS new", "kind")
     action = """CASE
         WHEN new IS NULL THEN merge_action
         WHEN old IS NULL OR merge_action = 'inserted' THEN 'inserted'
         ELSE 'updated' END AS merge_action"""
     return (
-        stored.join(last_words.selectExpr(*table.key, f"{row} AS new", "kind"), [*table.key], "full")
+        stored.join(incoming, list(table.key), "full")
         .where(f"({IS_DELETE}) IS NOT TRUE")
         .selectExpr(*table.key, "nvl(new, old) AS row", action)
         .selectExpr(*table.key, "row.*", "merge_action")

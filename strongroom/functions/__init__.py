@@ -1 +1,5 @@
-"""Column expressions. All of them are built-in Spark functions and run in the JVM."""
+"""Expressions over built-in Spark functions, as SQL text for ``selectExpr`` and ``where``.
+
+Text composes for free, whereas every ``Column`` operation is a round trip to the JVM. A load reads
+some two hundred typed columns, which would take longer to build than a small micro-batch to run.
+"""

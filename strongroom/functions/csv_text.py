@@ -1,4 +1,4 @@
-"""Strict readers for RFC 4180 records, composed as SQL like those of the change messages.
+"""Strict readers for RFC 4180 records.
 
 Spark's own CSV parser repairs stray quotes and takes loosely written values, where the source
 tables refuse both.
@@ -6,7 +6,7 @@ tables refuse both.
 
 from __future__ import annotations
 
-from strongroom.functions.text import sql_matches
+from strongroom.functions.sql import matches
 from strongroom.functions.wire import FRACTION, WRITTEN_DATE, WRITTEN_TIME, read_integer
 from strongroom.model.sources import BOOLEAN, DATE, INT, STRING, TIMESTAMP, Field
 
@@ -24,7 +24,7 @@ def split_record(record: str) -> str:
     An unquoted empty field is null and a quoted one is empty text.
     """
     return rf"""IF(
-        {sql_matches(record, f"(?:{_FIELD})(?:,(?:{_FIELD}))*+")},
+        {matches(record, f"(?:{_FIELD})(?:,(?:{_FIELD}))*+")},
         transform(
             regexp_extract_all(concat({record}, ','), r'({_FIELD}),'),
             raw -> CASE
@@ -44,4 +44,4 @@ def read_field(text: str, field: Field) -> str:
         form = f"-?[0-9]+(?:[.][0-9]{{1,{field.digits[1]}}})?"
     else:
         form = _FORMS[field.type]
-    return f"try_cast(IF({sql_matches(text, form)}, {text}, NULL) AS {field.type})"
+    return f"try_cast(IF({matches(text, form)}, {text}, NULL) AS {field.type})"

@@ -2,36 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from strongroom.functions.sql import per_table, quoted
+from strongroom.model.sources import TABLES, SourceTable
 
-from strongroom.functions.text import sql_lookup
-from strongroom.model.sources import TABLES
+# For rows of mixed tables, which name theirs in source_table and hold their key in business_key.
+TABLE_SYSTEM = per_table(TABLES, lambda table: quoted(table.system))
+ENTITY_HUB_KEY = f"md5(concat(business_key, '|', {TABLE_SYSTEM}))"
 
 
-def hub_key(business_key: str, system: str) -> Column:
+def hub_key(business_key: str, entity: SourceTable) -> str:
     """MD5 of the business key as sent, a pipe and the id of the system that owns the entity."""
-    return F.expr(f"md5(concat({business_key}, '|{system}'))")
+    return f"md5(concat({business_key}, '|{entity.system}'))"
 
 
-def table_system() -> Column:
-    """The system of the table named in ``source_table``; null for an unknown table."""
-    return F.expr(sql_lookup("source_table", {t.name: f"'{t.system}'" for t in TABLES}))
+def link_key(left_hub_key: str, right_hub_key: str) -> str:
+    """MD5 of the two hub keys. Their fixed length keeps different pairs apart."""
+    return f"md5(concat({left_hub_key}, '|', {right_hub_key}))"
 
 
-def entity_hub_key() -> Column:
-    """The hub key in rows of mixed entities, from ``source_table`` and ``business_key``."""
-    return F.md5(F.concat("business_key", F.lit("|"), table_system()))
-
-
-def link_key(left_hub_key: str | Column, right_hub_key: str | Column) -> Column:
-    return F.md5(F.concat_ws("|", left_hub_key, right_hub_key))
-
-
-def mart_id(text: str) -> Column:
+def mart_id(text: str) -> str:
     """The marts' numeric id: the magnitude of the first 32 MD5 bits read as a signed integer.
 
     Null stands for 'UNKNOWN'. Different texts can meet in one id, so marts group by the text.
     """
     unsigned = f"CAST(conv(left(md5(coalesce({text}, 'UNKNOWN')), 8), 16, 10) AS BIGINT)"
-    return F.expr(f"abs(shiftright(shiftleft({unsigned}, 32), 32))")
+    return f"abs(shiftright(shiftleft({unsigned}, 32), 32))"

@@ -2,53 +2,49 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
+EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
 MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 
+# Whether a shipment arrived after its estimate; null unless it has both dates.
+DELIVERED_LATE = "actual_delivery_date > estimated_delivery_date"
+
+
+def micros_between(start: str, end: str) -> str:
+    """A duration as a decimal: its sums are exact, so partitioning cannot move a digit."""
+    return f"CAST(({end} - {start}) div INTERVAL '0.000001' SECOND AS DECIMAL(20, 0))"
 
-def instant(moment: date | datetime) -> Column:
-    """A zone-less timestamp literal; a date stands for its midnight."""
-    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
+def minutes(micros: str) -> str:
+    return f"(CAST({micros} AS DOUBLE) / {MICROS_PER_MINUTE})"
 
-def micros_between(start: str, end: str) -> Column:
-    return F.expr(f"({end} - {start}) div INTERVAL '0.000001' SECOND")
 
+def hours(micros: str) -> str:
+    return f"(CAST({micros} AS DOUBLE) / {MICROS_PER_HOUR})"
 
-def exact_mean(whole_numbers: str, unit: int) -> Column:
-    """Mean in multiples of ``unit``. The sum is exact, so partitioning cannot move a digit."""
-    total = f"sum(CAST({whole_numbers} AS DECIMAL(20, 0)))"
-    return F.expr(f"try_divide(CAST({total} AS DOUBLE), count({whole_numbers})) / {unit}")
 
+def money_sum(amount: str) -> str:
+    return f"CAST(sum({amount}) AS DECIMAL(38, 2))"
 
-def rounded_ratio(numerator: str, denominator: str) -> Column:
+
+def rounded_ratio(numerator: str, denominator: str) -> str:
     """A quotient to two decimals, halves away from zero, for a positive denominator.
 
     Decimal division rounds once by itself; integer division avoids rounding twice.
     """
     hundredths = f"(200 * abs({numerator}) + {denominator}) div (2 * {denominator})"
-    return F.expr(f"CAST(IF({numerator} < 0, -0.01, 0.01) * ({hundredths}) AS DECIMAL(20, 2))")
+    return f"CAST(IF({numerator} < 0, -0.01, 0.01) * ({hundredths}) AS DECIMAL(20, 2))"
 
 
-def percentage(part: str, whole: str) -> Column:
-    return rounded_ratio(f"100 * {part}", whole).cast("decimal(10,2)")
+def percentage(part: str, whole: str) -> str:
+    return f"CAST({rounded_ratio(f'100 * {part}', whole)} AS DECIMAL(10, 2))"
 
 
-def month_number(moment: str) -> Column:
+def month_number(moment: str) -> str:
     """Calendar months since year 0, so that differences count months and ignore days."""
-    return F.expr(f"year({moment}) * 12 + month({moment}) - 1")
+    return f"(year({moment}) * 12 + month({moment}) - 1)"
 
 
-def month_start(number: str) -> Column:
+def month_start(number: str) -> str:
     """The first day of a month given by its :func:`month_number`."""
-    return F.expr(f"add_months(DATE '0001-01-01', {number} - 12)")
-
-
-def delivered_late() -> Column:
-    """Whether a shipment arrived after its estimate; null unless it has both dates."""
-    return F.expr("actual_delivery_date > estimated_delivery_date")
+    return f"add_months(DATE '0001-01-01', {number} - 12)"

@@ -1,22 +1,16 @@
 """Readers for the forms in which change messages carry values.
 
 Each takes the SQL of a text and gives the SQL of the typed value, which is null where the text is
-unreadable; none can fail. They compose as SQL because a load reads some two hundred columns, and
-building those expressions call by call takes longer than a small micro-batch runs.
+unreadable. None of them can fail, and none depends on the session's time zone.
 """
 
 from __future__ import annotations
 
-from strongroom.functions.text import sql_matches
-from strongroom.model.sources import BOOLEAN, DATE, INT, TIMESTAMP, Field
+from strongroom.functions.measures import EPOCH
+from strongroom.functions.sql import matches
+from strongroom.model.sources import BOOLEAN, DATE, INT, STRING, TIMESTAMP, Field
 
-# A whole number is a count since 1970 whose unit follows from its number of digits:
-# name of the unit -> (pattern, microseconds per unit).
-EPOCH_UNITS = {
-    "micros": ("0*[1-9][0-9]{15,17}", 1),
-    "millis": ("0*[1-9][0-9]{12,14}", 1_000),
-    "seconds": ("0*[1-9][0-9]{9,11}", 1_000_000),
-}
+DIGITS = "[0-9]+"
 DAY_NUMBER = "-?0*[0-9]{1,5}"
 WRITTEN_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 WRITTEN_TIME = "[0-9]{2}:[0-9]{2}:[0-9]{2}"
@@ -25,16 +19,27 @@ FRACTION = "[.][0-9]{1,6}"
 _WRITTEN_TIMESTAMP = (
     f"{WRITTEN_DATE}(?:[ T]{WRITTEN_TIME}(?:{FRACTION})?|T{WRITTEN_TIME}{FRACTION}Z)?"
 )
-_BASE64 = "(?=.)(?:[A-Za-z0-9+/]{4})*+(?:[A-Za-z0-9+/]{3}=|[A-Za-z0-9+/]{2}==)?"
-_MICROS_AT_YEAR_10000 = 253_402_300_800_000_000
+_BASE64 = "[A-Za-z0-9+/]+={0,2}"
+_HEX_DIGITS = "0123456789ABCDEF"
+
+# A count since 1970 tells its unit by its size: name of the unit -> units per second. It stands
+# for a time from 2001-09-09, which is 10^9 seconds, to the end of the year 9999.
+_EPOCH_UNITS = {"micros": 1_000_000, "millis": 1_000, "seconds": 1}
+_FIRST_SECOND = 10**9
+_END_SECOND = 253_402_300_800
 
 
 def _since_epoch(micros: str) -> str:
-    return f"timestampadd(MICROSECOND, {micros}, TIMESTAMP_NTZ '1970-01-01 00:00:00')"
+    return f"timestampadd(MICROSECOND, {micros}, {EPOCH})"
+
+
+def _counts_in(text: str, per_second: int) -> str:
+    number = f"try_cast({text} AS BIGINT)"
+    return f"{number} >= {_FIRST_SECOND * per_second} AND {number} < {_END_SECOND * per_second}"
 
 
 def read_integer(text: str, type: str = INT) -> str:
-    return f"IF({sql_matches(text, '-?[0-9]+')}, try_cast({text} AS {type}), NULL)"
+    return f"IF({matches(text, f'-?{DIGITS}')}, try_cast({text} AS {type}), NULL)"
 
 
 def read_boolean(text: str) -> str:
@@ -43,47 +48,60 @@ def read_boolean(text: str) -> str:
 
 def read_change_time(text: str) -> str:
     """A commit time: positive milliseconds since 1970, in at most fourteen digits."""
-    usable = sql_matches(text, "(?=0*[1-9])[0-9]{1,14}")
+    usable = f"octet_length({text}) <= 14 AND {matches(text, '0*[1-9][0-9]*')}"
     return _since_epoch(f"IF({usable}, try_cast({text} AS BIGINT), NULL) * 1000")
 
 
 def read_timestamp(text: str) -> str:
     """Seconds, milliseconds or microseconds since 1970, or a written date with optional time."""
-    number = f"try_cast({text} AS BIGINT)"
-    counted = " ".join(
-        f"WHEN {sql_matches(text, pattern)} AND {number} < {_MICROS_AT_YEAR_10000 // micros} "
-        f"THEN {number} * {micros}"
-        for pattern, micros in EPOCH_UNITS.values()
+    scales = " ".join(
+        f"WHEN {_counts_in(text, per_second)} THEN {1_000_000 // per_second}"
+        for per_second in _EPOCH_UNITS.values()
     )
-    written = f"IF({sql_matches(text, _WRITTEN_TIMESTAMP)}, {text}, NULL)"
-    return f"coalesce({_since_epoch(f'CASE {counted} END')}, try_cast({written} AS TIMESTAMP_NTZ))"
+    counted = _since_epoch(f"try_cast({text} AS BIGINT) * CASE {scales} END")
+    return f"""CASE
+        WHEN {matches(text, DIGITS)} THEN {counted}
+        WHEN {matches(text, _WRITTEN_TIMESTAMP)} THEN try_cast({text} AS TIMESTAMP_NTZ) END"""
 
 
 def read_date(text: str) -> str:
     """Days since 1970, or else the date of the timestamp reading."""
-    return (
-        f"IF({sql_matches(text, DAY_NUMBER)}, date_from_unix_date(try_cast({text} AS INT)), "
-        f"CAST({read_timestamp(text)} AS DATE))"
-    )
+    counted = f"date_from_unix_date(try_cast({text} AS INT))"
+    return f"IF({matches(text, DAY_NUMBER)}, {counted}, CAST({read_timestamp(text)} AS DATE))"
 
 
-def read_unscaled(text: str) -> str:
-    """The integer in padded base64 of big-endian two's complement, if it fits 64 bits."""
-    # The first base64 digit holds the sign bit. Sign digits are put in front of the hex text, and
-    # then all but the last sixteen digits must be such padding.
-    sign = f"IF({text} >= 'A' AND {text} < 'g', '{'0' * 16}', '{'F' * 16}')"
-    digits = f"hex(unbase64(IF({sql_matches(text, _BASE64)}, {text}, NULL)))"
-    word = f"regexp_extract(concat({sign}, {digits}), '^(?:0*(?=[0-7])|F*(?=[89A-F]))(.{{16}})$')"
-    return f"CAST(conv({word}, 16, -10) AS BIGINT)"
+def time_form(text: str) -> str:
+    """How a readable time or date is written: as days, seconds, millis, micros or text."""
+    units = " ".join(
+        f"WHEN {_counts_in(text, per_second)} THEN '{unit}'"
+        for unit, per_second in _EPOCH_UNITS.items()
+    )
+    return f"""CASE
+        WHEN {matches(text, DAY_NUMBER)} THEN 'days'
+        WHEN contains({text}, '-') THEN 'text' {units} END"""
 
 
-def read_decimal(text: str, precision: int, scale: int) -> str:
-    return f"try_cast({read_unscaled(text)} * 1E-{scale}BD AS DECIMAL({precision}, {scale}))"
+def _hex_value(digits: str) -> str:
+    """Sixteen significant digits exceed every column's precision, so no more are converted."""
+    return f"try_cast(conv(concat('0', left(ltrim('0', {digits}), 16)), 16, 10) AS BIGINT)"
 
 
-def read_field(field: Field) -> str:
-    """Read the text column named like the field as the field's type, which is not string."""
+def read_decimal(text: str, precision: int, scale: int) -> str:
+    """Padded base64 of the unscaled value in big-endian two's complement."""
+    is_base64 = f"octet_length({text}) % 4 = 0 AND {matches(text, _BASE64)}"
+    digits = f"hex(unbase64(IF({is_base64}, {text}, NULL)))"
+    inverted = f"translate({digits}, '{_HEX_DIGITS}', '{_HEX_DIGITS[::-1]}')"
+    # The base64 digits from A to f are those whose first bit, the sign, is clear.
+    is_positive = f"{text} >= 'A' AND {text} < 'g'"
+    unscaled = f"IF({is_positive}, {_hex_value(digits)}, -1 - {_hex_value(inverted)})"
+    return f"try_cast({unscaled} * 1E-{scale}BD AS DECIMAL({precision}, {scale}))"
+
+
+def read_field(text: str, field: Field) -> str:
+    """The text as the field's type."""
+    if field.type == STRING:
+        return text
     if field.is_decimal:
-        return read_decimal(field.name, *field.digits)
+        return read_decimal(text, *field.digits)
     readers = {INT: read_integer, BOOLEAN: read_boolean, DATE: read_date, TIMESTAMP: read_timestamp}
-    return readers[field.type](field.name)
+    return readers[field.type](text)

@@ -54,11 +54,11 @@ def _verdicts(
     load_time: datetime | None = None,
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
     """Parse the records once; give them all as judged, and the bad ones with their reason."""
-    with staged(judge_records(records, tables, load_time)) as judged:
+    with staged(judge_records(records, tables, load_time), "source_table") as judged:
         bad = judged.where("reason IS NOT NULL").selectExpr(*_REJECTED_COLUMNS)
-        if any(table.unique for table in tables):
-            stored = {t: store.table(t).read() for t in tables if store.table(t).exists()}
-            duplicates = judged.join(find_duplicates(judged, tables, stored), list(RECORD_ID))
+        if entities := [table for table in tables if table.is_entity]:
+            stored = {t: store.table(t).read() for t in entities if store.table(t).exists()}
+            duplicates = judged.join(find_duplicates(judged, entities, stored), list(RECORD_ID))
             bad = bad.union(
                 duplicates.selectExpr(*RECORD_ID, "'duplicate'", "repeats", "record_text")
             )
@@ -101,7 +101,10 @@ def load_files(store: SourceStore, records: DataFrame) -> DataFrame:
         report = materialize(
             seen.union(bad.selectExpr("file_name", "false", "true"))
             .groupBy("file_name", F.expr(f"{FOLDER} AS source_table"))
-            .agg(F.expr("count_if(is_record) AS records"), F.expr("count_if(is_bad) AS bad_records"))
+            .agg(
+                F.expr("count_if(is_record) AS records"),
+                F.expr("count_if(is_bad) AS bad_records"),
+            )
             .selectExpr(
                 "*", "bad_records = 0 AS loaded", "IF(bad_records = 0, records, 0) AS loaded_rows"
             )

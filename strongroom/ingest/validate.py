@@ -6,46 +6,73 @@ and ``record_text``, so the work spreads over tasks by records however large one
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.csv_text import read_field, split_record
-from strongroom.functions.text import sql_lookup, sql_names
+from strongroom.functions.sql import list_per_table, per_table, switch
 from strongroom.model.sources import LOAD_TIME, STRING, Field, SourceTable
-from strongroom.operators.frames import computed_once, first_per, union_all
+from strongroom.operators.frames import computed_once, first_per, spread_for_parsing, union_all
 
 RECORD_ID = ("file_name", "record_no")
 FOLDER = "substring_index(file_name, '/', 1)"
+IS_SOUND = "reason IS NULL AND record_no != 0"
 
 
-def _per_table(tables: Sequence[SourceTable], describe) -> str:
-    """SQL for an array that describes each field of the record's table."""
-    arrays = {t.name: f"array({', '.join(map(describe, t.fields))})" for t in tables}
-    return sql_lookup("source_table", arrays)
-
-
-def _default_text(field: Field, load_time: datetime) -> str:
-    if field.default == LOAD_TIME:
-        return f"'{load_time.isoformat(sep=' ')}'"
-    return f"CAST({field.default or 'NULL'} AS STRING)"
+def _per_field(tables: Sequence[SourceTable], describe: Callable[[Field], str]) -> str:
+    """SQL for an array with one word for each field of the record's table."""
+    return list_per_table(tables, lambda table: map(describe, table.fields))
 
 
 def _value(table: SourceTable, name: str) -> str:
     return f"try_cast(get(fields, {table.columns.index(name)}) AS {table.field(name).type})"
 
 
-def _with_checked_values(records: DataFrame, tables: Sequence[SourceTable]) -> DataFrame:
-    """Add the columns that the tables' checks speak of, wherever the record's table has them."""
+def _with_defaults(split: DataFrame, tables: Sequence[SourceTable], at: datetime) -> DataFrame:
+    def default(field: Field) -> str:
+        value = f"'{at.isoformat(sep=' ')}'" if field.default == LOAD_TIME else field.default
+        return f"CAST({value or 'NULL'} AS STRING)"
+
+    defaults = per_table(tables, lambda table: f"array({', '.join(map(default, table.fields))})")
+    filled = f"zip_with(fields, {defaults}, (text, fallback) -> nvl(text, fallback))"
+    return split.withColumn("fields", F.expr(filled))
+
+
+def _first_mistyped(tables: Sequence[SourceTable]) -> str:
+    """SQL for the place, from 1, of the first field that does not fit its type; 0 if all do."""
+    is_unreadable = {
+        field.type: f"{read_field('text', field)} IS NULL"
+        for table in tables
+        for field in table.fields
+    }
+    misfits = f"""zip_with(
+        fields,
+        {_per_field(tables, lambda field: field.type)},
+        (text, type) -> type != '{STRING}' AND text IS NOT NULL AND {switch("type", is_unreadable)})"""
+    return f"array_position({misfits}, true)"
+
+
+def _first_missing(tables: Sequence[SourceTable]) -> str:
+    """SQL for the place, from 1, of the first null in a required column; 0 if there is none."""
+    needs = _per_field(tables, lambda field: "required" if field.required else "optional")
+    gaps = f"zip_with(fields, {needs}, (text, need) -> text IS NULL AND need = 'required')"
+    return f"array_position({gaps}, true)"
+
+
+def _checked_values(tables: Sequence[SourceTable]) -> list[str]:
+    """The columns that the tables' checks speak of, wherever the record's table has them."""
     values: dict[str, dict[str, str]] = {}
     for table in tables:
         for name in table.checked_columns:
             values.setdefault(name, {})[table.name] = _value(table, name)
-    return records.selectExpr(
-        "*", *(f"{sql_lookup('source_table', cases)} AS {name}" for name, cases in values.items())
-    )
+    return [f"{switch('source_table', cases)} AS {name}" for name, cases in values.items()]
+
+
+def _passes_checks(table: SourceTable) -> str:
+    return " AND ".join(f"({check})" for check in table.checks) or "true"
 
 
 def judge_records(
@@ -57,48 +84,49 @@ def judge_records(
     required ``column_name`` is the first offending column. With a ``load_time`` null fields get
     their column's default first. Headers stay, unread and without a reason.
     """
-    fields = split_record("record_text")
-    split = records.selectExpr(
-        "*", f"{FOLDER} AS source_table", f"IF(record_no = 0, NULL, {fields}) AS fields"
-    ).selectExpr("*", "array_size(fields) AS field_count")
-    if load_time:
-        defaults = _per_table(tables, lambda field: _default_text(field, load_time))
-        split = split.withColumn("fields", F.expr(f"zip_with(fields, {defaults}, (x, y) -> nvl(x, y))"))
-
-    typed_fields = {f.type: f for table in tables for f in table.fields if f.type != STRING}
-    unreadable = sql_lookup(
-        "type", {type: f"{read_field('text', f)} IS NULL" for type, f in typed_fields.items()}
+    split = (
+        spread_for_parsing(records, *RECORD_ID)
+        .selectExpr("*", f"{FOLDER} AS source_table")
+        .selectExpr("*", f"IF(record_no = 0, NULL, {split_record('record_text')}) AS fields")
+        .selectExpr("*", f"{_per_field(tables, lambda field: field.name)} AS names")
+        .selectExpr("*", "array_size(fields) = array_size(names) AS has_shape")
     )
-    types = _per_table(tables, lambda field: f"'{field.type}'")
-    required = _per_table(tables, lambda field: str(field.required))
-    marked = _with_checked_values(split, tables).selectExpr(
+    if load_time:
+        split = _with_defaults(split, tables, load_time)
+    examined = split.selectExpr(
         "*",
-        f"""{_per_table(tables, lambda field: f"'{field.name}'")} AS names""",
-        f"""array_position(
-            zip_with(fields, {types}, (text, type) -> text IS NOT NULL AND type != '{STRING}'
-                AND {unreadable}),
-            true) AS mistyped""",
-        f"""array_position(
-            zip_with(fields, {required}, (text, needed) -> needed AND text IS NULL),
-            true) AS missing""",
+        f"{_first_mistyped(tables)} AS mistyped",
+        f"{_first_missing(tables)} AS missing",
+        *_checked_values(tables),
     )
-    passes = {t.name: " AND ".join(f"({check})" for check in t.checks) or "true" for t in tables}
     reason = f"""CASE
         WHEN record_no = 0 THEN NULL
         WHEN names IS NULL THEN 'unknown_table'
-        WHEN field_count IS DISTINCT FROM size(names) THEN 'shape'
+        WHEN has_shape IS NOT TRUE THEN 'shape'
         WHEN mistyped > 0 THEN 'type'
         WHEN missing > 0 THEN 'required'
-        WHEN NOT {sql_lookup("source_table", passes)} THEN 'check' END AS reason"""
-    column = """IF(
-        field_count = size(names),
-        get(names, CAST(IF(mistyped > 0, mistyped, missing) AS INT) - 1),
-        NULL) AS column_name"""
-    return computed_once(marked, records.columns, ["source_table", "fields", reason, column])
+        WHEN NOT {per_table(tables, _passes_checks)} THEN 'check' END AS reason"""
+    culprit = "get(names, INT(IF(mistyped > 0, mistyped, missing)) - 1)"
+    verdict = [
+        "IF(names IS NULL, 'unknown', source_table) AS source_table",
+        "fields",
+        reason,
+        f"IF(has_shape, {culprit}, NULL) AS column_name",
+    ]
+    return computed_once(examined, records.columns, verdict)
+
+
+def _claims(table: SourceTable, value_of: Callable[[str], str]) -> str:
+    """SQL for an array of a row's claims to the values in its unique columns."""
+    claims = (
+        f"struct({table.columns.index(name)} AS place, '{name}' AS name, {value_of(name)} AS value)"
+        for name in table.unique
+    )
+    return f"array({', '.join(claims)})"
 
 
 def find_duplicates(
-    judged: DataFrame, tables: Sequence[SourceTable], stored: dict[SourceTable, DataFrame]
+    judged: DataFrame, entities: Sequence[SourceTable], stored: Mapping[SourceTable, DataFrame]
 ) -> DataFrame:
     """Sound records that repeat a unique value, with their first such column as ``repeats``.
 
@@ -106,34 +134,19 @@ def find_duplicates(
     other claims are found by record, never by value, so one value in any number of records is no
     burden.
     """
-    sound = judged.where("reason IS NULL AND record_no != 0")
-    claims, stored_claims = [], []
-    for table in tables:
-        for name in table.unique:
-            place = table.columns.index(name)
-            claims.append(
-                f"{place}, '{name}', IF(source_table = '{table.name}', get(fields, {place}), NULL)"
-            )
-            if table in stored:
-                stored_claims.append(
-                    stored[table].selectExpr(
-                        *RECORD_ID,
-                        f"'{table.name}' AS source_table",
-                        f"{place} AS place",
-                        f"{name} AS value",
-                        "false AS is_new",
-                    )
-                )
-    new_claims = (
-        sound.where(f"source_table IN ({sql_names(t.name for t in tables if t.unique)})")
-        .selectExpr(
+    claims = per_table(entities, lambda table: _claims(table, lambda name: _value(table, name)))
+    new_claims = judged.where(IS_SOUND).selectExpr(
+        *RECORD_ID, "source_table", f"inline({claims})", "true AS is_new"
+    )
+    stored_claims = [
+        rows.selectExpr(
             *RECORD_ID,
-            "source_table",
-            f"stack({len(claims)}, {', '.join(claims)}) AS (place, name, value)",
-            "true AS is_new",
+            f"'{table.name}' AS source_table",
+            f"inline({_claims(table, lambda name: name)})",
+            "false AS is_new",
         )
-        .where("value IS NOT NULL")
-    )
+        for table, rows in stored.items()
+    ]
     granted = first_per(
         union_all([new_claims, *stored_claims]),
         ["source_table", "place", "value"],
@@ -142,12 +155,11 @@ def find_duplicates(
     return (
         new_claims.join(granted, [*RECORD_ID, "place"], "left_anti")
         .groupBy(*RECORD_ID)
-        .agg(F.min_by("name", "place").alias("repeats"))
+        .agg(F.expr("min_by(name, place) AS repeats"))
     )
 
 
 def typed_rows(judged: DataFrame, table: SourceTable) -> DataFrame:
     """The sound records of a table as its columns, after the file and number they came from."""
-    return judged.where(
-        f"source_table = '{table.name}' AND reason IS NULL AND record_no != 0"
-    ).selectExpr(*RECORD_ID, *(f"{_value(table, name)} AS {name}" for name in table.columns))
+    sound = judged.where(f"source_table = '{table.name}' AND {IS_SOUND}")
+    return sound.selectExpr(*RECORD_ID, *(f"{_value(table, c)} AS {c}" for c in table.columns))

@@ -7,11 +7,14 @@ Each group of measures is aggregated on its own, and the partial rows are added
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.keys import mart_id
-from strongroom.functions.measures import MICROS_PER_MINUTE, delivered_late, micros_between
+from strongroom.functions.measures import DELIVERED_LATE, EPOCH, micros_between, minutes
+from strongroom.functions.sql import instant
 from strongroom.marts.purchases import exported_items
 from strongroom.marts.refresh import Mart
 from strongroom.model import vault as model
@@ -45,25 +48,21 @@ _MEASURES = (
     "delayed_orders_count",
     "unique_customers_count",
 )
-
-
-def _shipment_facts(shipments: DataFrame, *keep: str) -> DataFrame:
-    return shipments.select(
-        *map(F.expr, keep),
-        F.to_date("created_date").alias("shipment_date"),
-        micros_between("created_date", "dispatched_date").cast("decimal(20,0)").alias("micros"),
-        delivered_late().alias("is_late"),
-    )
+_SHIPMENT_FACTS = (
+    "DATE(created_date) AS shipment_date",
+    f"{micros_between('created_date', 'dispatched_date')} AS micros",
+    f"{DELIVERED_LATE} AS is_late",
+)
 
 
 def _mean_minutes(total_micros: str, weight: str) -> str:
-    return f"try_divide(CAST({total_micros} AS DOUBLE), {weight}) / {MICROS_PER_MINUTE}"
+    return f"try_divide({minutes(total_micros)}, {weight})"
 
 
 def _named(measures: DataFrame) -> DataFrame:
-    return measures.withColumn("warehouse_id", mart_id("warehouse_code")).selectExpr(
+    return measures.selectExpr(
         *DAY_AND_WAREHOUSE,
-        "warehouse_id",
+        f"{mart_id('warehouse_code')} AS warehouse_id",
         "coalesce(warehouse_name, warehouse_code, 'Unknown Warehouse') AS warehouse_name",
         *_MEASURES,
     )
@@ -85,44 +84,50 @@ def _order_weights(vault: Vault) -> DataFrame:
     )
 
 
-def from_vault(vault: Vault) -> DataFrame:
-    """The mart's rows from a vault.
-
-    Links keep every pair ever stated, so a shipment that moved counts for both its warehouses,
-    and an order that changed hands counts for both its customers.
-    """
-    current = vault.current(model.SAT_SHIPMENT_DETAILS).where("created_date IS NOT NULL")
-    origins = vault.read(model.LINK_SHIPMENT_WAREHOUSE).select(_SHIPMENT, _WAREHOUSE)
-    shipments = materialize(_shipment_facts(current, _SHIPMENT).join(origins, _SHIPMENT, "left"))
-    contents = vault.read(model.LINK_SHIPMENT_ORDER).select(_SHIPMENT, _ORDER)
-    group = ["shipment_date", _WAREHOUSE]
-
+def _line_measures(shipments: DataFrame, contents: DataFrame, vault: Vault) -> DataFrame:
+    """Quantity, processing time and delays, with each shipment weighted by its orders' lines."""
     weights = (
         lookup(contents, _order_weights(vault), _ORDER)
         .groupBy(_SHIPMENT)
         .agg(F.expr("sum(nvl(lines, 1)) AS lines"), F.expr("sum(quantity) AS quantity"))
     )
-    minutes = _mean_minutes("sum(micros * lines)", "sum(lines) FILTER (WHERE micros IS NOT NULL)")
-    weighted = (
+    processing = _mean_minutes("sum(micros * lines)", "sum(IF(micros IS NULL, 0, lines))")
+    return (
         shipments.join(weights, _SHIPMENT, "left")
         .fillna({"lines": 1, "quantity": 0})
-        .groupBy(*group)
+        .groupBy("shipment_date", _WAREHOUSE)
         .agg(
             F.expr("sum(quantity) AS total_shipment_qty"),
-            F.expr(f"{minutes} AS avg_processing_time_min"),
+            F.expr(f"{processing} AS avg_processing_time_min"),
             F.expr("count_if(is_late) AS delayed_orders_count"),
         )
     )
+
+
+def from_vault(vault: Vault) -> DataFrame:
+    """The mart's rows from a vault.
+
+    Links keep every pair ever stated, so a shipment that moved counts for both its warehouses,
+    and an order that changed hands counts for both its customers.
+    """
+    current = vault.current(model.SAT_SHIPMENT_DETAILS).where("created_date IS NOT NULL")
+    origins = vault.read(model.LINK_SHIPMENT_WAREHOUSE).select(_SHIPMENT, _WAREHOUSE)
+    shipments = materialize(
+        current.selectExpr(_SHIPMENT, *_SHIPMENT_FACTS).join(origins, _SHIPMENT, "left")
+    )
+    contents = vault.read(model.LINK_SHIPMENT_ORDER).select(_SHIPMENT, _ORDER)
+
+    group = ["shipment_date", _WAREHOUSE]
     shipped = lookup(contents, shipments.select(_SHIPMENT, *group), _SHIPMENT, "inner")
     orders = materialize(shipped.select(*group, _ORDER).distinct())
-    order_counts = orders.groupBy(*group).agg(F.count("*").alias("order_count"))
+    order_counts = orders.groupBy(*group).agg(F.expr("count(*) AS order_count"))
     owners = vault.read(model.LINK_ORDER_USER).select(_ORDER, _USER)
     customer_counts = count_reachable(orders, owners, _ORDER, "unique_customers_count")
 
     measures = (
-        union_all([weighted, order_counts, customer_counts])
+        union_all([_line_measures(shipments, contents, vault), order_counts, customer_counts])
         .groupBy(*group)
-        .agg(*(F.max(name).alias(name) for name in _MEASURES))
+        .agg(*(F.expr(f"max({name}) AS {name}") for name in _MEASURES))
         .fillna({"order_count": 0, "unique_customers_count": 0})
     )
     codes = vault.read(model.HUB_WAREHOUSE).select(_WAREHOUSE, "warehouse_code")
@@ -133,20 +138,14 @@ def from_vault(vault: Vault) -> DataFrame:
 def _orders_shipped(shipments: DataFrame) -> DataFrame:
     """Exported shipments summed per day, warehouse and order, which flattens any busy order."""
     return (
-        _shipment_facts(
-            shipments,
-            "origin_warehouse_code AS warehouse_code",
-            "order_external_id",
-            "dispatched_date",
-        )
-        .withColumn("dispatch_time", micros_between("TIMESTAMP_NTZ '1970-01-01'", "dispatched_date"))
+        shipments.selectExpr("*", "origin_warehouse_code AS warehouse_code", *_SHIPMENT_FACTS)
         .groupBy(*DAY_AND_WAREHOUSE, "order_external_id")
         .agg(
             F.expr("count(*) AS shipments"),
             F.expr("count_if(is_late) AS late"),
             F.expr("count(micros) AS dispatched"),
             F.expr("sum(micros) AS micros"),
-            F.expr("sum(CAST(dispatch_time AS DECIMAL(20, 0))) AS dispatch_times"),
+            F.expr(f"sum({micros_between(EPOCH, 'dispatched_date')}) AS dispatch_times"),
         )
     )
 
@@ -168,14 +167,14 @@ def from_exports(
     shipments: DataFrame, orders: DataFrame, order_items: DataFrame, warehouses: DataFrame
 ) -> DataFrame:
     """The mart's rows from exports, in which a shipment has one warehouse, order and customer."""
-    minutes = _mean_minutes("sum(micros * lines)", "sum(dispatched * lines)")
+    processing = _mean_minutes("sum(micros * lines)", "sum(dispatched * lines)")
     measures = (
         _with_orders(shipments, orders, exported_items(order_items))
         .groupBy(*DAY_AND_WAREHOUSE)
         .agg(
             F.expr("count(*) AS order_count"),
             F.expr("sum(quantity * shipments) AS total_shipment_qty"),
-            F.expr(f"{minutes} AS avg_processing_time_min"),
+            F.expr(f"{processing} AS avg_processing_time_min"),
             F.expr("sum(late) AS delayed_orders_count"),
             F.expr("count(DISTINCT user_external_id) AS unique_customers_count"),
         )
@@ -183,16 +182,35 @@ def from_exports(
     return _named(measures.join(warehouses, "warehouse_code", "left"))
 
 
+def for_dates(
+    first: date,
+    last: date,
+    shipments: DataFrame,
+    orders: DataFrame,
+    order_items: DataFrame,
+    warehouses: DataFrame,
+) -> DataFrame:
+    """The mart's rows for a range of dates. Only the orders shipped in it reach a shuffle."""
+    end = last + timedelta(days=1)
+    recent = shipments.where(f"created_date >= {instant(first)} AND created_date < {instant(end)}")
+    shipped = materialize(recent.select("order_external_id").distinct())
+    return from_exports(
+        recent,
+        lookup(orders, shipped, "order_external_id", "left_semi"),
+        lookup(order_items, shipped, "order_external_id", "left_semi"),
+        warehouses,
+    )
+
+
 def by_shipment(shipments: DataFrame, orders: DataFrame, order_items: DataFrame) -> DataFrame:
-    """The same figures without the weighting by lines: each shipment and each order counts once."""
+    """The same figures without the weighting by lines: shipments and orders count once each."""
     processing = _mean_minutes("sum(micros)", "sum(dispatched)")
     lead_time = _mean_minutes(
-        "sum(dispatch_times - CAST(order_time AS DECIMAL(20, 0)) * dispatched)",
-        "sum(IF(order_time IS NULL, 0, dispatched))",
+        f"sum(dispatch_times - {micros_between(EPOCH, 'order_date')} * dispatched)",
+        "sum(IF(order_date IS NULL, 0, dispatched))",
     )
     return (
         _with_orders(shipments, orders, order_items)
-        .withColumn("order_time", micros_between("TIMESTAMP_NTZ '1970-01-01'", "order_date"))
         .groupBy(*DAY_AND_WAREHOUSE)
         .agg(
             F.expr("sum(shipments) AS shipment_count"),
@@ -208,17 +226,18 @@ def by_shipment(shipments: DataFrame, orders: DataFrame, order_items: DataFrame)
 
 def daily_ranking(shipments: DataFrame, warehouses: DataFrame) -> DataFrame:
     """Each day's warehouses by their number of orders, latest day first."""
-    busiest = Window.partitionBy("shipment_date").orderBy(F.desc("order_count"), "warehouse_code")
+    busiest = "OVER (PARTITION BY shipment_date ORDER BY order_count DESC, warehouse_code)"
     return (
         _orders_shipped(shipments)
         .groupBy(*DAY_AND_WAREHOUSE)
         .agg(F.expr("count(*) AS order_count"), F.expr("sum(late) AS delayed_orders_count"))
         .join(warehouses, "warehouse_code", "left")
-        .withColumn("position", F.row_number().over(busiest))
         .selectExpr(
             *DAY_AND_WAREHOUSE,
             "nvl(warehouse_name, warehouse_code) AS warehouse_name",
-            *("position", "order_count", "delayed_orders_count"),
+            f"row_number() {busiest} AS position",
+            "order_count",
+            "delayed_orders_count",
         )
         .orderBy(F.desc("shipment_date"), "position")
     )

@@ -7,22 +7,19 @@ row per day. The brand stands in for the supplier, and currencies are not conver
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.cdc.changes import version_candidates
 from strongroom.functions.keys import mart_id
+from strongroom.functions.measures import money_sum
+from strongroom.marts.refresh import Mart
 from strongroom.model import vault as model
-from strongroom.model.sources import ORDER_ITEMS, ORDERS
-from strongroom.marts.refresh import Mart, refresh
+from strongroom.model.sources import ORDER_ITEMS
 from strongroom.operators.frames import first_per
 from strongroom.operators.skew import lookup
-from strongroom.operators.versions import latest
-from strongroom.storage.scratch import materialize
 from strongroom.vault.store import Vault
 
 PURCHASE_MART = Mart("purchase_analytics", "purchase_date", ("product_id", "supplier_id"))
-PURCHASE_TOTALS = Mart("purchase_totals", "purchase_date", ("product_sku",))
 DAY_AND_PRODUCT = ["purchase_date", "product_sku"]
 
 VAULT_INPUTS = (
@@ -34,15 +31,17 @@ VAULT_INPUTS = (
     model.HUB_PRODUCT,
 )
 
-# A product attribute, the item's snapshot of it, and what stands in if both are null.
-_DESCRIPTIONS = (
-    ("product_name", "product_name_snapshot", "product_sku"),
-    ("category", "product_category_snapshot", "'Unknown'"),
-    ("brand", "product_brand_snapshot", "'Unknown'"),
-)
+# Product attributes, and the columns in which an item keeps them as they were when it was sold.
+_SNAPSHOTS = {
+    "product_name": "product_name_snapshot",
+    "category": "product_category_snapshot",
+    "brand": "product_brand_snapshot",
+}
+_UNKNOWN = "'Unknown'"
+_ITEM_FACTS = ("quantity", "unit_price", "total_price", *_SNAPSHOTS.values())
 _TOTALS = (
     "sum(nvl(quantity, 0)) AS purchase_qty",
-    "CAST(sum(nvl(total_price, 0)) AS DECIMAL(38, 2)) AS total_purchase_amount",
+    f"{money_sum('nvl(total_price, 0)')} AS total_purchase_amount",
 )
 
 
@@ -59,42 +58,40 @@ def exported_items(order_items: DataFrame) -> DataFrame:
     return first_per(order_items, ORDER_ITEMS.key, [ORDER_ITEMS.serial_id])
 
 
+def _description(attribute: str, fallback: str) -> str:
+    """The product's attribute, else the greatest of what its items have in place of it."""
+    stand_in = f"IF(lacks_{attribute}, {fallback}, NULL)"
+    return f"nvl({attribute}, greatest({_SNAPSHOTS[attribute]}, {stand_in}))"
+
+
 def _mart_rows(items: DataFrame, products: DataFrame, on: str) -> DataFrame:
     sold = items.groupBy("purchase_date", on).agg(
         *map(F.expr, _TOTALS),
         F.expr("CAST(sum(nvl(unit_price, 0)) AS DOUBLE) / count(*) AS avg_unit_price"),
-        *(F.expr(f"max({snapshot}) AS {snapshot}") for _, snapshot, _ in _DESCRIPTIONS),
-        *(F.expr(f"any({snap} IS NULL) AS lacks_{name}") for name, snap, _ in _DESCRIPTIONS),
+        *(F.expr(f"max({column}) AS {column}") for column in _SNAPSHOTS.values()),
+        *(F.expr(f"any({column} IS NULL) AS lacks_{name}") for name, column in _SNAPSHOTS.items()),
     )
-    name, category, supplier = (
-        f"nvl({name}, greatest({snapshot}, IF(lacks_{name}, {fallback}, NULL)))"
-        for name, snapshot, fallback in _DESCRIPTIONS
-    )
-    return sold.join(products, on, "left").select(
+    return sold.join(products, on, "left").selectExpr(
         *DAY_AND_PRODUCT,
-        mart_id("product_sku").alias("product_id"),
-        F.expr(f"{name} AS product_name"),
-        F.expr(f"{category} AS category"),
-        mart_id("nvl(brand, product_brand_snapshot)").alias("supplier_id"),
-        F.expr(f"{supplier} AS supplier_name"),
-        *("purchase_qty", "total_purchase_amount", "avg_unit_price"),
+        f"{mart_id('product_sku')} AS product_id",
+        f"{_description('product_name', 'product_sku')} AS product_name",
+        f"{_description('category', _UNKNOWN)} AS category",
+        f"{mart_id('nvl(brand, product_brand_snapshot)')} AS supplier_id",
+        f"{_description('brand', _UNKNOWN)} AS supplier_name",
+        "purchase_qty",
+        "total_purchase_amount",
+        "avg_unit_price",
     )
 
 
-def _item_facts(*keys: str) -> tuple[str, ...]:
-    snapshots = (snapshot for _, snapshot, _ in _DESCRIPTIONS)
-    return (*keys, "quantity", "unit_price", "total_price", *snapshots)
-
-
 def from_vault(vault: Vault) -> DataFrame:
     """The mart's rows from the current versions in a vault; cancelled and deleted orders count."""
     order, product = model.HUB_ORDER.key, model.HUB_PRODUCT.key
     items = vault.current(model.SAT_ORDER_ITEM_DETAILS).selectExpr(
-        *_item_facts(order, product), "nvl(created_at, load_date) AS own_time"
-    )
-    dated = with_purchase_date(
-        items, vault.current(model.SAT_ORDER_DETAILS), order, vault.read(model.LINK_ORDER_ITEM)
+        order, product, *_ITEM_FACTS, "nvl(created_at, load_date) AS own_time"
     )
+    orders = vault.current(model.SAT_ORDER_DETAILS)
+    dated = with_purchase_date(items, orders, order, counted_in=vault.read(model.LINK_ORDER_ITEM))
     skus = vault.read(model.HUB_PRODUCT).select(product, "product_sku")
     products = skus.join(vault.current(model.SAT_PRODUCT_DETAILS), product, "left")
     return _mart_rows(dated, products, product)
@@ -103,9 +100,9 @@ def from_vault(vault: Vault) -> DataFrame:
 def from_exports(order_items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """The mart's rows for the whole history, which only the exports cover."""
     items = exported_items(order_items).selectExpr(
-        *_item_facts(*ORDER_ITEMS.key), "created_at AS own_time"
+        *ORDER_ITEMS.key, *_ITEM_FACTS, "created_at AS own_time"
     )
-    dated = with_purchase_date(items, orders, "order_external_id", order_items)
+    dated = with_purchase_date(items, orders, "order_external_id", counted_in=order_items)
     return _mart_rows(dated, products, "product_sku")
 
 
@@ -116,106 +113,22 @@ def top_products(order_items: DataFrame, orders: DataFrame, size: int) -> DataFr
     )
     # The day's own total, which has no SKU, is ranked ahead of the products. That way one limited
     # window, which Spark also applies before its shuffle, delivers both.
-    day = Window.partitionBy("purchase_date")
-    by_amount = day.orderBy(
-        F.isnotnull("product_sku"), F.desc("total_purchase_amount"), "product_sku"
-    )
+    by_amount = """OVER (PARTITION BY purchase_date
+        ORDER BY product_sku IS NOT NULL, total_purchase_amount DESC, product_sku)"""
     return (
-        with_purchase_date(items, orders, "order_external_id", order_items)
+        with_purchase_date(items, orders, "order_external_id", counted_in=order_items)
         .groupingSets([DAY_AND_PRODUCT, ["purchase_date"]], *DAY_AND_PRODUCT)
         .agg(*map(F.expr, _TOTALS))
-        .withColumn("place", F.row_number().over(by_amount))
+        .selectExpr("*", f"row_number() {by_amount} AS place")
         .where(f"place <= {size + 1}")
-        .withColumn("day_amount", F.min_by("total_purchase_amount", "place").over(day))
-        .where("place > 1")
         .selectExpr(
             "purchase_date",
             "place - 1 AS position",
-            *("product_sku", "purchase_qty", "total_purchase_amount", "day_amount"),
+            "product_sku",
+            "purchase_qty",
+            "total_purchase_amount",
+            "min_by(total_purchase_amount, place) OVER (PARTITION BY purchase_date) AS day_amount",
         )
+        .where("position > 0")
         .orderBy(F.desc("purchase_date"), "position")
     )
-
-
-def sales_changes(log: DataFrame) -> DataFrame:
-    """The changes of orders and items, with just the columns that totals depend on."""
-    columns = [*ORDER_ITEMS.key, "order_date", "quantity", "total_price", "created_at"]
-    return version_candidates(log, [ORDERS, ORDER_ITEMS], columns).drop("business_key")
-
-
-def order_changes(changes: DataFrame) -> DataFrame:
-    return changes.where(f"source_table = '{ORDERS.name}'").selectExpr(
-        *ORDERS.key, "load_date", "position", "order_date"
-    )
-
-
-def item_changes(changes: DataFrame) -> DataFrame:
-    return changes.where(f"source_table = '{ORDER_ITEMS.name}'").selectExpr(
-        *ORDER_ITEMS.key,
-        *("load_date", "position", "quantity", "total_price"),
-        "nvl(created_at, load_date) AS own_time",
-    )
-
-
-def _current_items(changes: DataFrame) -> DataFrame:
-    items = item_changes(changes)
-    orders = latest(order_changes(changes), ORDERS.key)
-    return with_purchase_date(latest(items, ORDER_ITEMS.key), orders, "order_external_id", items)
-
-
-def contributions(items: DataFrame, sign: int) -> DataFrame:
-    """What dated items add to their day's totals or, with sign -1, take back from them."""
-    return items.selectExpr(
-        *DAY_AND_PRODUCT,
-        f"{sign}L AS item_count",
-        f"{sign}L * nvl(quantity, 0) AS purchase_qty",
-        f"{sign} * nvl(total_price, 0) AS total_purchase_amount",
-    )
-
-
-def summed(parts: DataFrame) -> DataFrame:
-    return parts.groupBy(*DAY_AND_PRODUCT).agg(
-        F.expr("sum(item_count) AS item_count"),
-        F.expr("sum(purchase_qty) AS purchase_qty"),
-        F.expr("CAST(sum(total_purchase_amount) AS DECIMAL(38, 2)) AS total_purchase_amount"),
-    )
-
-
-def totals(changes: DataFrame) -> DataFrame:
-    """Item count, quantity and amount per day and product, from :func:`sales_changes`."""
-    return summed(contributions(_current_items(changes), 1))
-
-
-def revised_totals(stored: DataFrame, known: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The totals that newly arrived changes move, with their stored values beside them.
-
-    Only the orders that the new changes touch are recomputed: their items' old contributions are
-    taken back and the new ones added. An ``item_count`` of 0 means that the row is gone.
-    """
-    touched = arrived.select("order_external_id").distinct()
-    before = materialize(lookup(known, touched, "order_external_id", "left_semi"))
-    taken_back = contributions(_current_items(before), -1)
-    added = contributions(_current_items(before.unionByName(arrived)), 1)
-    moves = summed(taken_back.union(added)).where(
-        "item_count != 0 OR purchase_qty != 0 OR total_purchase_amount != 0"
-    )
-    old = stored.toDF(*DAY_AND_PRODUCT, "old_count", "old_qty", "old_amount")
-    return moves.join(old, DAY_AND_PRODUCT, "left").selectExpr(
-        *DAY_AND_PRODUCT,
-        "item_count + nvl(old_count, 0) AS item_count",
-        "purchase_qty + nvl(old_qty, 0) AS purchase_qty",
-        "total_purchase_amount + nvl(old_amount, 0) AS total_purchase_amount",
-        "old_qty",
-        "old_amount",
-    )
-
-
-def apply_revisions(revised: DataFrame, folder: str) -> None:
-    """Rewrite the dates that have revised totals. The values are absolute, so twice does no harm."""
-    dates = [row.purchase_date for row in revised.select("purchase_date").distinct().collect()]
-    if not dates:
-        return
-    stored = PURCHASE_TOTALS.table(revised.sparkSession, folder).read()
-    kept = stored.where(F.col("purchase_date").isin(dates)).join(revised, DAY_AND_PRODUCT, "anti")
-    rows = kept.union(revised.where("item_count > 0").selectExpr(*stored.columns))
-    refresh(PURCHASE_TOTALS, rows, folder, dates)

@@ -8,11 +8,9 @@ from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.functions.keys import mart_id
-from strongroom.session import shuffle_partitions
 from strongroom.storage.published import PublishedTable
 from strongroom.storage.scratch import materialize
 
@@ -56,11 +54,10 @@ def refresh(
         return Refresh(rows, published=False)
 
     table = mart.table(spark, folder)
-    draft = table.draft(rows.repartitionByRange(shuffle_partitions(spark), *mart.key))
     if dates is None:
-        table.publish(draft)
+        table.replace(rows)
     else:
-        table.publish_dates(draft, dates)
+        table.replace_dates(rows, dates)
     return Refresh(rows, published=True)
 
 
@@ -68,7 +65,7 @@ def id_collisions(texts: DataFrame) -> DataFrame:
     """Of rows ``(id_kind, source_text)``, the texts that share their mart id within their kind."""
     return (
         texts.distinct()
-        .withColumn("mart_id", mart_id("source_text"))
-        .withColumn("text_count", F.count("*").over(Window.partitionBy("id_kind", "mart_id")))
+        .selectExpr("*", f"{mart_id('source_text')} AS mart_id")
+        .selectExpr("*", "count(*) OVER (PARTITION BY id_kind, mart_id) AS text_count")
         .where("text_count > 1")
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 USER_SERVICE = "user_service"
@@ -87,6 +87,10 @@ class SourceTable:
         """All columns but the key."""
         return tuple(name for name in self.columns if name not in self.key)
 
+    @property
+    def required(self) -> tuple[Field, ...]:
+        return tuple(field for field in self.fields if field.required)
+
     @property
     def is_entity(self) -> bool:
         return bool(self.unique)
@@ -433,12 +437,13 @@ TABLES = (
 TABLES_BY_NAME = {table.name: table for table in TABLES}
 ENTITY_TABLES = tuple(table for table in TABLES if table.is_entity)
 EXPORTED_TABLES = tuple(table for table in TABLES if table.export)
+# One column of each type, for building a reader per type.
+FIELD_OF_TYPE = {field.type: field for table in TABLES for field in table.fields}
 
 
-def tables_by_field(chosen: Callable[[Field], bool]) -> dict[Field, list[SourceTable]]:
-    """The chosen fields with the tables that have them; a field that tables share comes once."""
-    owners: dict[Field, list[SourceTable]] = {}
-    for table in TABLES:
-        for field in filter(chosen, table.fields):
-            owners.setdefault(field, []).append(table)
-    return owners
+def shared_field(tables: Iterable[SourceTable], name: str) -> Field:
+    """A column that some of the tables have, all with the same type."""
+    by_type = {t.field(name).type: t.field(name) for t in tables if name in t.columns}
+    if len(by_type) != 1:
+        raise ValueError(f"{name} needs exactly one type in these tables, not {sorted(by_type)}")
+    return by_type.popitem()[1]

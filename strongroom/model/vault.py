@@ -152,6 +152,12 @@ class Satellite:
     def source_columns(self) -> tuple[str, ...]:
         return (self.event_time, *self.attributes) if self.event_time else self.attributes
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """The columns that readers see."""
+        times = (self.event_time, "load_date") if self.event_time else ("load_date", "load_end_date")
+        return (*self.key_columns, *times, "record_source", *self.attributes)
+
     @property
     def mandatory(self) -> tuple[str, ...]:
         """The columns without which an event says nothing."""

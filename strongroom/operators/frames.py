@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Spark does not cut a file into splits smaller than this.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 
 def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so joins with it fall away."""
@@ -22,14 +24,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
-    """The first row of each key.
+def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The first row of each key, by SQL sort terms such as ``load_date DESC``.
 
     Spark applies the limit on both sides of the shuffle, so a task sends one row per key however
     many it reads.
     """
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+    rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
+    return rows.selectExpr("*", f"{rank} AS _rank").where("_rank = 1").drop("_rank")
 
 
 def computed_once(rows: DataFrame, keep: Sequence[str], computed: Sequence[str]) -> DataFrame:
@@ -44,3 +46,11 @@ def computed_once(rows: DataFrame, keep: Sequence[str], computed: Sequence[str])
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, which comes from file sizes and starts no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def spread_for_parsing(rows: DataFrame, *by: str) -> DataFrame:
+    """Deal out an input that is too small to give each core a split. Others stay where they are."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or estimated_bytes(rows) >= cores * _SMALLEST_SPLIT_BYTES:
+        return rows
+    return rows.repartition(cores, *by)

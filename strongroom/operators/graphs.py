@@ -15,7 +15,7 @@ from strongroom.operators.frames import union_all
 from strongroom.operators.skew import lookup
 from strongroom.storage.scratch import materialize
 
-EDGES_PER_TASK = 1_000_000
+EDGES_PER_TASK = 250_000
 
 
 def _materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -24,31 +24,39 @@ def _materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, counter.get["rows"]
 
 
-def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _local_roots(ranked_edges: DataFrame) -> DataFrame:
     """For each node among a task's edges, the lowest-ranked node that these edges join it to."""
-    batches = list(batches)
-    if not batches:
-        return
-    names = pa.concat_arrays([batch[side] for side in ("a", "b") for batch in batches])
-    ranks = np.concatenate([batch[side] for side in ("a_rank", "b_rank") for batch in batches])
-    encoded = names.dictionary_encode()
-    ends = encoded.indices.to_numpy()
-    node_ranks = np.empty(len(encoded.dictionary), np.int64)
-    node_ranks[ends] = ranks
-    by_rank = np.argsort(node_ranks)
-    left, right = np.argsort(by_rank)[ends].reshape(2, -1)
-
-    root = np.arange(len(by_rank))
-    while (root[left] != root[right]).any():
-        pairs = np.stack([root[left], root[right]])
-        np.minimum.at(root, pairs.max(axis=0), pairs.min(axis=0))
-        while (root != root[root]).any():
-            root = root[root]
-
-    nodes = encoded.dictionary.take(by_rank)
-    yield pa.record_batch(
-        {"node": nodes, "root": nodes.take(root), "rank": node_ranks[by_rank][root]}
-    )
+
+    # An inner function is shipped whole, so the executors need not have this package installed.
+    def find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = list(batches)
+        if not batches:
+            return
+        names = pa.concat_arrays([batch[side] for side in ("a", "b") for batch in batches])
+        ranks = np.concatenate([batch[side] for side in ("a_rank", "b_rank") for batch in batches])
+
+        # Number the nodes in the order of their ranks.
+        encoded = names.dictionary_encode()
+        ends = encoded.indices.to_numpy()
+        node_ranks = np.empty(len(encoded.dictionary), np.int64)
+        node_ranks[ends] = ranks
+        by_rank = np.argsort(node_ranks)
+        left, right = np.argsort(by_rank)[ends].reshape(2, -1)
+
+        # Hang the higher root of each edge under the lower one, and flatten the trees.
+        root = np.arange(len(by_rank))
+        while (root[left] != root[right]).any():
+            pairs = np.stack([root[left], root[right]])
+            np.minimum.at(root, pairs.max(axis=0), pairs.min(axis=0))
+            while (root != root[root]).any():
+                root = root[root]
+
+        nodes = encoded.dictionary.take(by_rank)
+        yield pa.record_batch(
+            {"node": nodes, "root": nodes.take(root), "rank": node_ranks[by_rank][root]}
+        )
+
+    return ranked_edges.mapInArrow(find_roots, "node string, root string, rank bigint")
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
@@ -64,13 +72,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     merges = []
     while remaining:
         ranks = {f"{side}_rank": F.xxhash64(F.lit(len(merges)), side) for side in ("a", "b")}
-        merged = materialize(
-            edges.repartition(ceil(remaining / edges_per_task), "a", "b")
-            .withColumns(ranks)
-            .mapInArrow(_local_roots, "node string, root string, rank bigint")
-            .groupBy("node")
-            .agg(F.min_by("root", "rank").alias("component"))
-        )
+        dealt = edges.repartition(ceil(remaining / edges_per_task), "a", "b")
+        roots = _local_roots(dealt.withColumns(ranks))
+        merged = materialize(roots.groupBy("node").agg(F.expr("min_by(root, rank) AS component")))
         merges.append(merged)
         contracted = edges
         for side in ("a", "b"):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.operators.frames import estimated_bytes
@@ -13,23 +13,39 @@ from strongroom.session import shuffle_partitions
 HOT_KEY_ROWS_SETTING = "spark.strongroom.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
 
+_TYPICAL_ROW_BYTES = 50
+_SIGHTINGS_OF_A_HOT_KEY = 200
+_SALTS_PER_PARTITION = 4
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the rows of hot keys, or None if no key is hot.
+
+def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> str | None:
+    """A SQL condition that holds for the rows of hot keys, or None if no key is hot.
 
     A key is hot if it alone would fill half an average shuffle partition and has more rows than
     ``spark.strongroom.hotKeyRows``. So there are fewer hot keys than twice the partitions, and
-    only their hashes are collected. The count is one job that reads just the key columns.
+    only their hashes are collected. They are estimated from a sample of the key columns, which
+    merely chooses between two plans that both process every row.
     """
     spark = rows.sparkSession
-    floor = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    if estimated_bytes(rows) < least_rows * _TYPICAL_ROW_BYTES:
+        return None
+
+    fraction = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / least_rows)
     shares = 2 * shuffle_partitions(spark)
     digest = f"xxhash64({', '.join(keys)})"
-    counts = rows.selectExpr(f"{digest} AS digest").rollup("digest").count()
-    heaviest = dict(counts.where(f"count > {floor}").orderBy(F.desc("count")).take(shares))
+    heaviest = dict(
+        rows.selectExpr(f"{digest} AS digest")
+        .sample(fraction, seed=0)
+        .rollup("digest")
+        .count()
+        .where(f"count > {least_rows * fraction}")
+        .orderBy(F.desc("count"))
+        .take(shares)
+    )
     total = heaviest.pop(None, 0)
     hot = [f"{key}L" for key, count in heaviest.items() if count * shares > total]
-    return F.expr(f"{digest} IN ({', '.join(hot)})") if hot else None
+    return f"({digest} IN ({', '.join(hot)}))" if hot else None
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -49,7 +65,7 @@ def lookup(
 
     A dimension that is small enough is broadcast. Otherwise the facts of each hot key are dealt
     over all partitions by a hash of their columns, and only that key's dimension rows are copied.
-    ``counted_in`` is a table with the same key counts as ``facts`` that is cheaper to read.
+    ``counted_in`` is a table with the same hot keys as ``facts`` that is cheaper to read.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of a hot dimension row")
@@ -60,8 +76,7 @@ def lookup(
     if is_hot is None:
         return facts.join(dimension, keys, how)
 
-    salts = 4 * shuffle_partitions(facts.sparkSession)
-    ways = F.when(is_hot, salts).otherwise(1)
-    dealt = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), ways))
-    copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    salts = f"IF({is_hot}, {_SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)}, 1)"
+    dealt = facts.selectExpr("*", f"pmod(hash(*), {salts}) AS _salt")
+    copied = dimension.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")

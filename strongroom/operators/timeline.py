@@ -134,7 +134,7 @@ class Timeline:
 
     def _apply(self, whole: Step, sliced: Step) -> DataFrame:
         is_hot = hot_key_test(self._rows, self._keys)
-        ordinary = self._rows if is_hot is None else self._rows.where(~is_hot)
+        ordinary = self._rows if is_hot is None else self._rows.where(f"NOT {is_hot}")
         result = whole(self._distinct(ordinary.repartition(*self._keys)))
         if is_hot is None:
             return result

@@ -9,58 +9,58 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.functions.measures import instant
+from strongroom.functions.measures import EPOCH
+from strongroom.functions.sql import instant
 from strongroom.operators.frames import first_per
 from strongroom.operators.timeline import Timeline
 
 BY_POSITION = ("position",)
 
 
-def newest_first(ties: Sequence[str] = BY_POSITION) -> Column:
-    """A rank that is least for the current version, for use in ``min_by``."""
-    return F.expr(f"struct(TIMESTAMP_NTZ '1970-01-01' - load_date AS age, {', '.join(ties)})")
+def newest(columns: Sequence[str], among: str = "true", ties: Sequence[str] = BY_POSITION) -> str:
+    """A SQL aggregate: the columns of the latest version that meets a condition, as a struct."""
+    rank = f"struct({EPOCH} - load_date AS age, {', '.join(ties)})"
+    return f"min_by(struct({', '.join(columns)}), IF({among}, {rank}, NULL))"
 
 
 def latest(rows: DataFrame, keys: Sequence[str], ties: Sequence[str] = BY_POSITION) -> DataFrame:
     """The current version of each key."""
-    return first_per(rows, keys, [F.desc("load_date"), *ties])
+    return first_per(rows, keys, ["load_date DESC", *ties])
 
 
 def in_force(
     rows: DataFrame, keys: Sequence[str], at: datetime, ties: Sequence[str] = BY_POSITION
 ) -> DataFrame:
     """Each key's version at an instant, with its ``load_end_date``, in one aggregation."""
-    has_begun = F.col("load_date") <= instant(at)
-    version = F.struct(*(name for name in rows.columns if name not in (*keys, *ties)))
+    has_begun = f"load_date <= {instant(at)}"
+    columns = [name for name in rows.columns if name not in (*keys, *ties)]
     return (
         rows.groupBy(*keys)
         .agg(
-            F.min_by(version, F.when(has_begun, newest_first(ties))).alias("version"),
-            F.min(F.when(~has_begun, F.col("load_date"))).alias("load_end_date"),
+            F.expr(f"{newest(columns, has_begun, ties)} AS version"),
+            F.expr(f"min(IF({has_begun}, NULL, load_date)) AS load_end_date"),
         )
         .where("version IS NOT NULL")
         .selectExpr(*keys, "version.*", "load_end_date")
     )
 
 
-def version_timeline(
-    rows: DataFrame, keys: Sequence[str], ties: Sequence[str] = BY_POSITION
-) -> Timeline:
-    return Timeline(rows, keys, ["load_date", *ties], distinct_on=["load_date"])
+def _timeline(rows: DataFrame, keys: Sequence[str], ties: Sequence[str]) -> Timeline:
+    return Timeline(rows, keys, ["load_date", *ties], distinct_on=["load_date"] if ties else [])
 
 
 def with_end_dates(
     rows: DataFrame, keys: Sequence[str], ties: Sequence[str] = BY_POSITION
 ) -> DataFrame:
     """All versions, each ending where the key's next one starts."""
-    return version_timeline(rows, keys, ties).neighbours(following={"load_end_date": "load_date"})
+    return _timeline(rows, keys, ties).neighbours(following={"load_end_date": "load_date"})
 
 
 def merge_unchanged(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], ties: Sequence[str] = BY_POSITION
 ) -> DataFrame:
     """The versions that change ``columns``, with their end and the number of versions they span."""
-    return version_timeline(rows, keys, ties).runs(columns, "load_end_date", "versions_merged")
+    return _timeline(rows, keys, ties).runs(columns, "load_end_date", "versions_merged")

@@ -93,4 +93,4 @@ def cdc_merge_orders(
     if not copy.exists():
         copy.replace(read_export(spark, data_dir, ORDERS).selectExpr("*", "'kept' AS merge_action"))
     log = read_change_log(spark, data_dir)
-    return copy.replace(merge_changes(copy.read(), log, ORDERS, since=export_time))
+    return copy.replace(merge_changes(copy.read(), log, ORDERS, since=export_time)).read()

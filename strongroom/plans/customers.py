@@ -43,7 +43,8 @@ def cohort_retention_by_first_delivery(
 ) -> DataFrame:
     """Compare the retention of customers whose first order came late with that of the others."""
     orders = read_export(spark, data_dir, ORDERS)
-    return cohorts.retention_by_first_delivery(orders, read_export(spark, data_dir, SHIPMENTS), year)
+    shipments = read_export(spark, data_dir, SHIPMENTS)
+    return cohorts.retention_by_first_delivery(orders, shipments, year)
 
 
 def cohort_retention_decay_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,11 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from strongroom.cdc.changes import ENTITY, changes_and_deletes, version_candidates, versions
 from strongroom.cdc.legacy import legacy_intervals
-from strongroom.cdc.messages import IS_CHANGE, IS_DELETE
 from strongroom.functions.keys import hub_key
-from strongroom.functions.measures import instant
+from strongroom.functions.sql import instant
 from strongroom.model.sources import (
     ORDER_ITEMS,
     ORDERS,
@@ -25,13 +23,13 @@ from strongroom.model.sources import (
 from strongroom.model.vault import HUB_ORDER, HUB_PRODUCT, SAT_ORDER_DETAILS, SAT_ORDER_FINANCIAL
 from strongroom.operators.skew import lookup
 from strongroom.operators.timeline import as_of_join
-from strongroom.operators.versions import in_force, latest, merge_unchanged, newest_first
+from strongroom.operators.versions import in_force, latest, merge_unchanged
 from strongroom.plans.calendar import EXPORT_TIME, LOG_START, YEAR_END_CLOSE
-from strongroom.sources.change_log import read_change_log
+from strongroom.sources.change_log import read_change_log, split_by_arrival
 from strongroom.sources.exports import read_export
 from strongroom.storage.scratch import materialize, output_folder
 from strongroom.vault.history import known_then_and_now, merge_effects, point_in_time, reconcile
-from strongroom.vault.load import load_changes
+from strongroom.vault.load import Loader
 from strongroom.vault.store import Vault
 
 _PRODUCT_DESCRIPTION = (
@@ -64,12 +62,13 @@ def history_incremental_merge(
     The result is the satellite with what the merge did to each row. Stored attributes never change.
     """
     vault = Vault(spark, output_folder(spark, out_dir))
-    log = read_change_log(spark, data_dir)
-    is_new = F.col("broker_ts") >= instant(batch_from)
+    loader = Loader(vault, [SAT_ORDER_DETAILS], keep_stored=True)
+    earlier, batch = split_by_arrival(read_change_log(spark, data_dir), batch_from)
     if not vault.table(SAT_ORDER_DETAILS).exists():
-        load_changes(vault, log.where(~is_new), [SAT_ORDER_DETAILS])
+        loader.load_changes(earlier)
+    # A DataFrame lists its files when it is made, so this one does not see the merge.
     before = vault.read(SAT_ORDER_DETAILS)
-    load_changes(vault, log.where(is_new), [SAT_ORDER_DETAILS], keep_stored=True)
+    loader.load_changes(batch)
     after = vault.read(SAT_ORDER_DETAILS).select(
         HUB_ORDER.key, "load_date", "load_end_date", "status", "payment_status"
     )
@@ -87,25 +86,28 @@ def history_drop_unchanged_versions(
     """Store a compact product satellite, in which versions with one description are merged."""
     log = read_change_log(spark, data_dir)
     described = materialize(version_candidates(log, [PRODUCTS], _PRODUCT_DESCRIPTION))
-    compact = merge_unchanged(described, ["business_key"], _PRODUCT_DESCRIPTION).select(
-        hub_key("business_key", PRODUCTS.system).alias(HUB_PRODUCT.key),
-        *("load_date", "load_end_date", *_PRODUCT_DESCRIPTION, "versions_merged"),
+    compact = merge_unchanged(described, ["business_key"], _PRODUCT_DESCRIPTION).selectExpr(
+        f"{hub_key('business_key', PRODUCTS)} AS {HUB_PRODUCT.key}",
+        "load_date",
+        "load_end_date",
+        *_PRODUCT_DESCRIPTION,
+        "versions_merged",
     )
     vault = Vault(spark, output_folder(spark, out_dir))
-    return vault.derived("sat_product_description").replace(compact)
+    return vault.derived("sat_product_description").replace(compact).read()
 
 
 def link_warehouse_effectivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell from when to when each shipment belonged to each warehouse."""
     code = "origin_warehouse_code"
-    stated = version_candidates(read_change_log(spark, data_dir), [SHIPMENTS], [code])
-    placed = materialize(versions(stated).where(f"{code} != ''"))
-    return merge_unchanged(placed, ["business_key"], [code], ties=()).select(
-        hub_key("business_key", SHIPMENTS.system).alias("hub_shipment_key"),
-        F.col("load_date").alias("valid_from"),
-        F.col("load_end_date").alias("valid_to"),
-        hub_key(code, WAREHOUSES.system).alias("hub_warehouse_key"),
-        F.col(code).alias("warehouse_code"),
+    stated = versions(read_change_log(spark, data_dir), SHIPMENTS, [code])
+    placed = materialize(stated.where(f"{code} != ''"))
+    return merge_unchanged(placed, SHIPMENTS.key, [code], ties=()).selectExpr(
+        f"{hub_key('shipment_external_id', SHIPMENTS)} AS hub_shipment_key",
+        "load_date AS valid_from",
+        "load_end_date AS valid_to",
+        f"{hub_key(code, WAREHOUSES)} AS hub_warehouse_key",
+        f"{code} AS warehouse_code",
     )
 
 
@@ -116,17 +118,11 @@ def vault_reconcile_orders(
     log_start: datetime = LOG_START,
 ) -> DataFrame:
     """Compare the orders as the log leaves them at export time with the export itself."""
-    version = F.struct("load_date", *_RECONCILED)
-    rank = F.when(F.expr(f"{IS_CHANGE} AND NOT is_bare"), newest_first())
-    vault_side = (
-        changes_and_deletes(read_change_log(spark, data_dir), [ORDERS], [*ORDERS.key, *_RECONCILED])
-        .withColumnRenamed("change_time", "load_date")
-        .where(F.col("load_date") < instant(export_time))
-        .groupBy(*ORDERS.key)
-        .agg(F.min_by(version, rank).alias("version"), F.expr(f"any({IS_DELETE}) AS was_deleted"))
-    )
+    log = read_change_log(spark, data_dir)
+    changes = changes_and_deletes(log, [ORDERS], [*ORDERS.key, *_RECONCILED])
+    until_export = changes.where(f"change_time < {instant(export_time)}")
     export = read_export(spark, data_dir, ORDERS)
-    return reconcile(vault_side, export, "order_external_id", _RECONCILED, log_start)
+    return reconcile(until_export, export, "order_external_id", _RECONCILED, log_start)
 
 
 def vault_current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,8 +148,8 @@ def vault_shipments_as_of(
     """Give every shipment and its warehouse's name as they were at an instant."""
     code, dates = "origin_warehouse_code", ("dispatched_date", "estimated_delivery_date")
     columns = ["status", code, *dates, "warehouse_name"]
-    log = read_change_log(spark, data_dir)
-    then = materialize(in_force(version_candidates(log, [SHIPMENTS, WAREHOUSES], columns), ENTITY, at))
+    stated = version_candidates(read_change_log(spark, data_dir), [SHIPMENTS, WAREHOUSES], columns)
+    then = materialize(in_force(stated, ENTITY, at))
     own = ("load_date", "load_end_date", "status", code)
     shipments = _rows_of(then, SHIPMENTS, "shipment_external_id", *own, *dates)
     return lookup(shipments, _rows_of(then, WAREHOUSES, code, "warehouse_name"), code).selectExpr(
@@ -163,16 +159,19 @@ def vault_shipments_as_of(
 
 def order_items_price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every sold line the list price that was in force when it was created."""
-    stated = version_candidates(read_change_log(spark, data_dir), [PRODUCTS], ["price"])
-    prices = materialize(
-        versions(stated).selectExpr(
-            "business_key AS product_sku", "load_date AS price_load_date", "price AS list_price"
-        )
-    )
+    history = versions(read_change_log(spark, data_dir), PRODUCTS, ["price"])
+    prices = materialize(history.toDF("product_sku", "price_load_date", "list_price"))
     lines = read_export(spark, data_dir, ORDER_ITEMS).select(
         "order_item_id", "product_sku", "unit_price", "created_at"
     )
-    priced = as_of_join(lines, prices, "product_sku", "created_at", "order_item_id", "price_load_date")
+    priced = as_of_join(
+        lines,
+        prices,
+        key="product_sku",
+        fact_time="created_at",
+        fact_id="order_item_id",
+        version_time="price_load_date",
+    )
     return priced.selectExpr("* EXCEPT (created_at)", "unit_price - list_price AS price_gap")
 
 
@@ -192,15 +191,15 @@ def vault_pit_orders(
         "financial_load_date": merge_unchanged(details, ["business_key"], amounts),
     }
     table = point_in_time(satellites, "business_key", first_snapshot, last_snapshot, step_days)
-    key = hub_key("business_key", ORDERS.system).alias(HUB_ORDER.key)
-    vault = Vault(spark, output_folder(spark, out_dir))
-    return vault.derived("pit_order").replace(table.select("snapshot_date", key, *satellites))
+    key = f"{hub_key('business_key', ORDERS)} AS {HUB_ORDER.key}"
+    stored = Vault(spark, output_folder(spark, out_dir)).derived("pit_order")
+    return stored.replace(table.selectExpr("snapshot_date", key, *satellites)).read()
 
 
 def users_bitemporal_status(
     spark: SparkSession, data_dir: str, at: datetime = datetime(2024, 12, 20)
 ) -> DataFrame:
     """Give each user's status at an instant, as it was known then and as it is known now."""
-    columns = [*USERS.key, "status", "effective_from", "effective_to"]
-    stated = version_candidates(read_change_log(spark, data_dir), [USERS], columns)
-    return known_then_and_now(versions(stated), "user_external_id", "status", at)
+    columns = ["status", "effective_from", "effective_to"]
+    history = versions(read_change_log(spark, data_dir), USERS, columns)
+    return known_then_and_now(history, "user_external_id", "status", at)

@@ -43,8 +43,8 @@ def approx_unique_customers_rollup(
     """Store a customer sketch per day and warehouse, and merge these into coarser estimates."""
     exports = read_exports(spark, data_dir, [SHIPMENTS, ORDERS])
     table = PublishedTable(spark, f"{output_folder(spark, out_dir)}/daily_customer_sketches")
-    stored = table.replace(sketches.daily_customer_sketches(*exports.values()))
-    return sketches.unique_customers(stored)
+    table.replace(sketches.daily_customer_sketches(*exports.values()))
+    return sketches.unique_customers(table.read())
 
 
 def approx_processing_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

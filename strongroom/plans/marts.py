@@ -5,20 +5,20 @@ from __future__ import annotations
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from strongroom.functions.measures import instant
+from strongroom.functions.sql import instant
 from strongroom.marts import deliveries, purchases
 from strongroom.marts.deliveries import DELIVERY_MART
-from strongroom.marts.purchases import DAY_AND_PRODUCT, PURCHASE_MART, PURCHASE_TOTALS
+from strongroom.marts.purchases import PURCHASE_MART
 from strongroom.marts.refresh import id_collisions, refresh
+from strongroom.marts.totals import PurchaseTotals, differences
 from strongroom.model.sources import ORDER_ITEMS, ORDERS, PRODUCTS, SHIPMENTS, WAREHOUSES
 from strongroom.operators.frames import union_all
 from strongroom.plans.calendar import BUSINESS_DATE, YEAR_END_CLOSE
-from strongroom.sources.change_log import read_change_log
+from strongroom.sources.change_log import read_change_log, split_by_arrival
 from strongroom.sources.exports import read_export, read_exports
-from strongroom.storage.scratch import materialize, output_folder, staged
-from strongroom.vault.load import load_changes
+from strongroom.storage.scratch import output_folder
+from strongroom.vault.load import Loader
 from strongroom.vault.store import Vault
 
 # Where the texts behind each kind of mart id occur.
@@ -37,7 +37,8 @@ def purchase_analytics_refresh(
 ) -> DataFrame:
     """The daily run of the purchase mart: bring its vault tables up to date, then replace it."""
     vault = Vault(spark, output_folder(spark, out_dir))
-    load_changes(vault, read_change_log(spark, data_dir), purchases.VAULT_INPUTS)
+    loader = Loader(vault, purchases.VAULT_INPUTS, placeholders=True)
+    loader.load_changes(read_change_log(spark, data_dir))
     return refresh(PURCHASE_MART, purchases.from_vault(vault), vault.path).rows
 
 
@@ -60,25 +61,13 @@ def purchase_analytics_incremental(
 
     Only dates with a difference are rewritten. The result lists the rows that differ.
     """
-    folder = output_folder(spark, out_dir)
-    log = read_change_log(spark, data_dir)
-    is_new = F.col("broker_ts") >= instant(batch_from)
-    with (
-        staged(purchases.sales_changes(log.where(~is_new))) as known,
-        staged(purchases.sales_changes(log.where(is_new))) as arrived,
-    ):
-        if not PURCHASE_TOTALS.table(spark, folder).exists():
-            refresh(PURCHASE_TOTALS, purchases.totals(known), folder)
-        revised = materialize(purchases.revised_totals(known, arrived))
-    purchases.apply_revisions(revised, folder)
-    return revised.where(
-        "NOT (purchase_qty <=> old_qty AND total_purchase_amount <=> old_amount)"
-    ).selectExpr(
-        *DAY_AND_PRODUCT,
-        """CASE WHEN old_qty IS NULL THEN 'insert'
-            WHEN purchase_qty IS NULL THEN 'delete' ELSE 'update' END AS action""",
-        *("old_qty", "old_amount", "purchase_qty", "total_purchase_amount"),
-    )
+    totals = PurchaseTotals(spark, output_folder(spark, out_dir))
+    earlier, batch = split_by_arrival(read_change_log(spark, data_dir), batch_from)
+    if not totals.table.exists():
+        totals.build(earlier)
+    revisions = totals.revisions(batch)
+    totals.apply(revisions)
+    return differences(revisions)
 
 
 def purchase_top_products(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
@@ -92,7 +81,8 @@ def warehouse_delivery_refresh(
 ) -> DataFrame:
     """The daily run of the delivery mart: bring its vault tables up to date, then replace it."""
     vault = Vault(spark, output_folder(spark, out_dir))
-    load_changes(vault, read_change_log(spark, data_dir), deliveries.VAULT_INPUTS, placeholders=True)
+    loader = Loader(vault, deliveries.VAULT_INPUTS, placeholders=True)
+    loader.load_changes(read_change_log(spark, data_dir))
     return refresh(DELIVERY_MART, deliveries.from_vault(vault), vault.path).rows
 
 
@@ -114,12 +104,15 @@ def warehouse_delivery_daily_refresh(
     tables = [SHIPMENTS, ORDERS, ORDER_ITEMS, WAREHOUSES]
     shipments, *others = read_exports(spark, data_dir, tables).values()
     if not table.exists():
-        settled = shipments.where(F.col("updated_at") < instant(first_load_until))
+        settled = shipments.where(f"updated_at < {instant(first_load_until)}")
         refresh(DELIVERY_MART, deliveries.from_exports(settled, *others), folder)
 
-    dates = [business_date - timedelta(days) for days in range(look_back_days + 1)]
-    refresh(DELIVERY_MART, deliveries.for_dates(dates[-1], dates[0], shipments, *others), folder, dates)
-    return table.read().withColumn("refreshed", F.col("shipment_date").between(dates[-1], dates[0]))
+    first = business_date - timedelta(days=look_back_days)
+    dates = [first + timedelta(days=days) for days in range(look_back_days + 1)]
+    rows = deliveries.for_dates(first, business_date, shipments, *others)
+    refresh(DELIVERY_MART, rows, folder, dates)
+    is_refreshed = f"shipment_date BETWEEN DATE '{first}' AND DATE '{business_date}'"
+    return table.read().selectExpr("*", f"{is_refreshed} AS refreshed")
 
 
 def warehouse_delivery_by_shipment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from strongroom.sources.change_log import read_change_log
 from strongroom.sources.exports import read_exports
 from strongroom.storage.scratch import materialize, output_folder
 from strongroom.vault.audit import integrity
-from strongroom.vault.load import decoded_batch, load_batch, register_systems
+from strongroom.vault.load import Loader, register_systems
 from strongroom.vault.store import Vault
 
 _MARTS: dict[Mart, Callable[[Vault], DataFrame]] = {
@@ -55,9 +55,11 @@ def warehouse_nightly_run(
     """
     vault = Vault(spark, output_folder(spark, out_dir))
     register_systems(vault)
-    log, exports = read_change_log(spark, data_dir), read_exports(spark, data_dir, EXPORTED_EVENTS)
-    with decoded_batch(log, WHOLE_VAULT, set_aside=True) as batch:
-        load_batch(vault, batch.with_exports(exports, export_time), WHOLE_VAULT, placeholders=True)
+    Loader(vault, WHOLE_VAULT, set_aside=True, placeholders=True).load_with_exports(
+        read_change_log(spark, data_dir),
+        read_exports(spark, data_dir, EXPORTED_EVENTS),
+        export_time,
+    )
 
     counts = [materialize(integrity(vault))]
     faults = counts[0].where("orphan_rows > 0 OR repeated_keys > 0").collect()
@@ -68,7 +70,8 @@ def warehouse_nightly_run(
     for mart in _MARTS:
         table = mart.table(spark, vault.path)
         if table.exists():
-            counts.append(table.read().selectExpr(f"'{mart.name}' table_name", "count(*) row_count"))
+            rows = table.read()
+            counts.append(rows.selectExpr(f"'{mart.name}' AS table_name", "count(*) AS row_count"))
 
     names = ", ".join(f"('{name}', '{layer}')" for layer in _LAYERS for name in _LAYERS[layer])
     return (

@@ -12,7 +12,7 @@ from strongroom.plans.calendar import EXPORT_TIME
 from strongroom.sources.change_log import read_change_log
 from strongroom.sources.exports import read_exports
 from strongroom.storage.scratch import output_folder
-from strongroom.vault.load import decoded_batch, load_batch, load_changes
+from strongroom.vault.load import Loader
 from strongroom.vault.store import Vault
 
 
@@ -20,8 +20,8 @@ def _load(
     spark: SparkSession, data_dir: str, out_dir: str | None, satellite: Satellite
 ) -> DataFrame:
     vault = Vault(spark, output_folder(spark, out_dir))
-    log = read_change_log(spark, data_dir)
-    load_changes(vault, log, [satellite], set_aside=satellite.event_time is not None)
+    loader = Loader(vault, [satellite], set_aside=satellite.event_time is not None)
+    loader.load_changes(read_change_log(spark, data_dir))
     return vault.read(satellite)
 
 
@@ -34,8 +34,8 @@ def _load_with_export(
 ) -> DataFrame:
     vault = Vault(spark, output_folder(spark, out_dir))
     exports = read_exports(spark, data_dir, [satellite.table])
-    with decoded_batch(read_change_log(spark, data_dir), [satellite], set_aside=True) as batch:
-        load_batch(vault, batch.with_exports(exports, export_time), [satellite])
+    loader = Loader(vault, [satellite], set_aside=True)
+    loader.load_with_exports(read_change_log(spark, data_dir), exports, export_time)
     return vault.read(satellite)
 
 

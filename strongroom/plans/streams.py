@@ -6,21 +6,21 @@ same ``out_dir`` it takes only what is new. With ``every``, such as '1 minute',
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.model.sources import ENTITY_TABLES, ORDERS, SHIPMENTS
 from strongroom.model.vault import ENTITY_VAULT
-from strongroom.plans.calendar import EXPORT_TIME, REPORT_YEAR
-from strongroom.sources.change_log import stream_change_log
+from strongroom.plans.calendar import EXPORT_TIME, REPORT_YEAR, YEAR_END_CLOSE
+from strongroom.sources.change_log import read_change_log, split_by_arrival, stream_change_log
 from strongroom.sources.exports import read_exports, stream_export
 from strongroom.storage.scratch import output_folder
 from strongroom.streaming.archive import RawArchive
-from strongroom.streaming.loader import follow_changes
+from strongroom.streaming.loader import follow_changes, restart_drill
 from strongroom.streaming.shipments import CurrentShipments, OrderShipmentMatches
 from strongroom.streaming.totals import LivePurchaseTotals, LiveRetention
-from strongroom.vault.load import load_snapshot
+from strongroom.vault.load import Loader
 from strongroom.vault.store import Vault
 
 _VERSION = ("source_table", "hub_key", "load_date", "load_end_date", "business_key")
@@ -45,11 +45,27 @@ def vault_snapshot_then_stream(
 ) -> DataFrame:
     """Start the vault from the exports, once, and then follow the changes made after them."""
     vault = Vault(spark, output_folder(spark, out_dir))
-    load_snapshot(vault, read_exports(spark, data_dir, ENTITY_TABLES), export_time, ENTITY_VAULT)
+    exports = read_exports(spark, data_dir, ENTITY_TABLES)
+    Loader(vault, ENTITY_VAULT).load_snapshot(exports, export_time)
     follow_changes(vault, stream_change_log(spark, data_dir), every=every)
     return vault.entity_history(["updated_at"]).selectExpr(*_VERSION, "origin", "updated_at")
 
 
+def vault_stream_restart(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    stop_at: datetime = YEAR_END_CLOSE,
+    overlap_days: int = 1,
+) -> DataFrame:
+    """Stop the loader, restart it on overlapping input and then on none, and count each time."""
+    log = read_change_log(spark, data_dir)
+    until_stop, _ = split_by_arrival(log, stop_at)
+    _, after_restart = split_by_arrival(log, stop_at - timedelta(days=overlap_days))
+    vault = Vault(spark, output_folder(spark, out_dir))
+    return restart_drill(vault, [until_stop, after_restart, None])
+
+
 def stream_raw_archive(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:

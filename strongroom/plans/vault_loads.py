@@ -3,48 +3,41 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strongroom.cdc.changes import ENTITY, LOG_ORDER, POSITION
-from strongroom.cdc.messages import IS_CHANGE, read_messages
-from strongroom.functions.keys import entity_hub_key
+from strongroom.cdc.changes import ENTITY, LOG_ORDER, changes_and_deletes
+from strongroom.cdc.messages import IS_CHANGE
+from strongroom.functions.keys import ENTITY_HUB_KEY
 from strongroom.model.sources import ENTITY_TABLES, ORDER_STATUS_HISTORY, SHIPMENT_MOVEMENTS, USERS
 from strongroom.model.vault import HUBS, LINKS, REGISTRY
 from strongroom.operators.frames import first_per, union_all
 from strongroom.plans.calendar import EXPORT_TIME
-from strongroom.session import run_together
 from strongroom.sources.change_log import read_change_log
 from strongroom.sources.exports import read_export, read_exports
 from strongroom.storage.scratch import materialize, output_folder
+from strongroom.vault.batch import Batch, decoded_batch
 from strongroom.vault.business import fulfilment_bridge, same_as_groups
-from strongroom.vault.load import Batch, decoded_batch, load_batch, load_changes, register_systems
-from strongroom.vault.rows import hub_rows, mentioned_keys
+from strongroom.vault.load import Loader, add_to_hubs, register_systems
+from strongroom.vault.rows import mentioned_keys
 from strongroom.vault.store import Vault
 
 EXPORTED_EVENTS = (ORDER_STATUS_HISTORY, SHIPMENT_MOVEMENTS)
 
 
-def _add_to_hubs(vault: Vault, keys: DataFrame) -> None:
-    """Insert keys of mixed entities, each into the hub of its ``source_table``."""
-    own = {hub: keys.where(f"source_table = '{hub.table.name}'") for hub in HUBS}
-    run_together(
-        vault.spark,
-        [partial(vault.table(hub).insert, hub_rows(hub, rows)) for hub, rows in own.items()],
-    )
-
-
 def vault_hubs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the registry of systems and the seven hubs, and return all their rows."""
     vault = Vault(spark, output_folder(spark, out_dir))
     register_systems(vault)
-    load_changes(vault, read_change_log(spark, data_dir), HUBS)
+    Loader(vault, HUBS).load_changes(read_change_log(spark, data_dir))
     registry = vault.registry.read().selectExpr(
         f"'{REGISTRY}' AS hub_name",
         f"{REGISTRY}_key AS hub_key",
         "source_system_id AS business_key",
-        *("source_system_id", f"{REGISTRY}_key", "record_source", "load_date"),
+        "source_system_id",
+        f"{REGISTRY}_key",
+        "record_source",
+        "load_date",
     )
     return registry.unionByName(vault.entity_keys().drop("source_table"))
 
@@ -52,7 +45,7 @@ def vault_hubs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 def vault_links(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the eight links with every pair of keys that any change has stated."""
     vault = Vault(spark, output_folder(spark, out_dir))
-    load_changes(vault, read_change_log(spark, data_dir), LINKS)
+    Loader(vault, LINKS).load_changes(read_change_log(spark, data_dir))
     return union_all(
         vault.read(link).selectExpr(
             f"'{link.name}' AS link_name",
@@ -83,9 +76,9 @@ def vault_placeholder_hubs(
                 for hub in HUBS
             )
         )
-    _add_to_hubs(vault, keys)
-    return keys.where("is_placeholder").select(
-        "hub_name", entity_hub_key().alias("hub_key"), "business_key", "referrers"
+    add_to_hubs(vault, keys)
+    return keys.where("is_placeholder").selectExpr(
+        "hub_name", f"{ENTITY_HUB_KEY} AS hub_key", "business_key", "referrers"
     )
 
 
@@ -98,15 +91,18 @@ def vault_hub_increment(
     """Add the log's keys to hubs that hold the exported ones, and list what that inserts."""
     vault = Vault(spark, output_folder(spark, out_dir))
     exports = read_exports(spark, data_dir, ENTITY_TABLES)
-    load_batch(vault, Batch({}).with_exports(exports, export_time), HUBS)
-
-    changes = read_messages(read_change_log(spark, data_dir), ENTITY_TABLES).where(IS_CHANGE)
-    firsts = first_per(changes.selectExpr(*ENTITY, "op", "change_time", POSITION), ENTITY, LOG_ORDER)
-    new = materialize(firsts.drop("position").join(vault.entity_keys(), list(ENTITY), "left_anti"))
-    _add_to_hubs(vault, new.selectExpr("*", "change_time AS load_date", "false AS is_placeholder"))
-    return new.withColumn("hub_key", entity_hub_key()).selectExpr(
-        *("source_table", "hub_key", "business_key"),
-        *("op AS first_op", "change_time AS first_change_time"),
+    Loader(vault, HUBS).load_batch(Batch().with_exports(exports, export_time))
+
+    changes = changes_and_deletes(read_change_log(spark, data_dir), ENTITY_TABLES).where(IS_CHANGE)
+    firsts = first_per(changes, ENTITY, LOG_ORDER).select(*ENTITY, "op", "change_time")
+    new = materialize(firsts.join(vault.entity_keys(), list(ENTITY), "left_anti"))
+    add_to_hubs(vault, new.selectExpr("*", "change_time AS load_date", "false AS is_placeholder"))
+    return new.selectExpr(
+        "source_table",
+        f"{ENTITY_HUB_KEY} AS hub_key",
+        "business_key",
+        "op AS first_op",
+        "change_time AS first_change_time",
     )
 
 
@@ -114,8 +110,8 @@ def customer_same_as_groups(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store which accounts belong together through chains of shared mail addresses or phones."""
-    vault = Vault(spark, output_folder(spark, out_dir))
-    return vault.derived("same_as_user").replace(same_as_groups(read_export(spark, data_dir, USERS)))
+    same_as = Vault(spark, output_folder(spark, out_dir)).derived("same_as_user")
+    return same_as.replace(same_as_groups(read_export(spark, data_dir, USERS))).read()
 
 
 def bridge_order_fulfilment(
@@ -123,4 +119,4 @@ def bridge_order_fulfilment(
 ) -> DataFrame:
     """Store the path from customer over order and shipment to warehouse and destination."""
     bridge = Vault(spark, output_folder(spark, out_dir)).derived("bridge_order_fulfilment")
-    return bridge.replace(fulfilment_bridge(read_exports(spark, data_dir)))
+    return bridge.replace(fulfilment_bridge(read_exports(spark, data_dir))).read()

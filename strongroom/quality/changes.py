@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.cdc.changes import version_candidates
-from strongroom.cdc.messages import IS_CHANGE, read_messages, typed
-from strongroom.functions.text import sql_lookup, sql_names
-from strongroom.model.sources import DESTINATION_RULE, MONEY, SHIPMENTS, TABLES, tables_by_field
+from strongroom.cdc.messages import IS_CHANGE, read_messages
+from strongroom.functions import wire
+from strongroom.functions.sql import list_per_table, switch
+from strongroom.model.sources import DESTINATION_RULE, MONEY, SHIPMENTS, TABLES
+from strongroom.operators.frames import computed_once
 from strongroom.operators.versions import with_end_dates
 from strongroom.sources.change_log import MESSAGE_ID
 from strongroom.storage.scratch import materialize
@@ -17,40 +19,38 @@ from strongroom.storage.scratch import materialize
 def required_columns(log: DataFrame) -> DataFrame:
     """Per table and required column, the changes that lack it or hold something unreadable.
 
-    A message is reduced to the names of its faulty columns, which is nearly always nothing, before
-    it is shuffled. Columns are spelled out only for the few distinct patterns of faults.
+    Only faults are shuffled, and each message's first key column, by which the messages are counted.
     """
-    owners = tables_by_field(lambda field: field.required)
-
-    def faulty(condition) -> str:
-        names = ", ".join(
-            f"IF(source_table IN ({sql_names(t.name for t in tables)}) AND {condition(field)}, "
-            f"'{field.name}', NULL)"
-            for field, tables in owners.items()
-        )
-        return f"concat_ws(',', {names})"
-
-    required = {t.name: f"array({sql_names(f.name for f in t.fields if f.required)})" for t in TABLES}
-    return (
-        read_messages(log, columns=[field.name for field in owners])
+    names = list_per_table(TABLES, lambda table: (field.name for field in table.required))
+    types = list_per_table(TABLES, lambda table: (field.type for field in table.required))
+    is_unreadable = {
+        field.type: f"{wire.read_field('text', field)} IS NULL"
+        for table in TABLES
+        for field in table.required
+    }
+    fault = f"""CASE
+        WHEN NOT {switch("type", is_unreadable)} THEN NULL
+        WHEN image[column_name] IS NULL THEN 'missing'
+        ELSE 'unreadable' END AS fault"""
+    fields = (
+        read_messages(log)
         .where(IS_CHANGE)
-        .selectExpr(
-            *MESSAGE_ID,
-            "source_table",
-            f"{faulty(lambda f: f'{f.name} IS NULL')} AS missing",
-            f"{faulty(lambda f: f'{f.name} IS NOT NULL AND {typed(f)} IS NULL')} AS unreadable",
-        )
+        .selectExpr("*", f"{names} AS names", f"transform({names}, name -> texts[name]) AS sent")
+        .selectExpr("*", f"inline(arrays_zip(names, {types}, sent)) AS (column_name, type, text)")
+    )
+    about = [*MESSAGE_ID, "source_table", "column_name"]
+    return (
+        computed_once(fields, about, [fault, "column_name = names[0] AS is_key"])
+        .where("fault IS NOT NULL OR is_key")
         .distinct()
-        .groupBy("source_table", "missing", "unreadable")
+        .groupBy("source_table", F.expr("column_name AS faulty"), "fault", "is_key")
         .count()
-        .selectExpr("*", f"explode({sql_lookup('source_table', required)}) AS column_name")
+        .selectExpr("*", f"explode({names}) AS column_name")
         .groupBy("source_table", "column_name")
         .agg(
-            F.sum("count").alias("checked"),
-            *(
-                F.expr(f"sum(IF(find_in_set(column_name, {fault}) > 0, count, 0)) AS {fault}")
-                for fault in ("missing", "unreadable")
-            ),
+            F.expr("sum(IF(is_key, count, 0)) AS checked"),
+            F.expr("sum(IF(faulty = column_name AND fault = 'missing', count, 0)) AS missing"),
+            F.expr("sum(IF(faulty = column_name AND fault != 'missing', count, 0)) AS unreadable"),
         )
         .selectExpr("*", "missing + unreadable = 0 AS passed")
     )
@@ -58,21 +58,21 @@ def required_columns(log: DataFrame) -> DataFrame:
 
 def range_violations(log: DataFrame) -> DataFrame:
     """One row per change and column whose value is out of its declared range."""
-    owners = tables_by_field(lambda field: field.bound is not None)
-    tables = [table for table in TABLES if any(field.bound for field in table.fields)]
+    bounded = {field: table for table in TABLES for field in table.fields if field.bound}
     violations = ", ".join(
-        f"'{field.name}', IF(source_table IN ({sql_names(t.name for t in holders)}) "
-        f"AND NOT {field.name} {field.bound}, CAST({field.name} AS {MONEY}), NULL)"
-        for field, holders in owners.items()
+        f"""'{field.name}', IF(
+            source_table = '{table.name}' AND NOT {field.name} {field.bound},
+            CAST({field.name} AS {MONEY}),
+            NULL)"""
+        for field, table in bounded.items()
     )
-    about = ("source_table", "change_time")
+    tables = [table for table in TABLES if table in bounded.values()]
     return (
-        read_messages(log, tables, [field.name for field in owners])
+        read_messages(log, tables, [field.name for field in bounded])
         .where(IS_CHANGE)
-        .selectExpr(*MESSAGE_ID, *about, *(f"{typed(field)} AS {field.name}" for field in owners))
-        .selectExpr("*", f"stack({len(owners)}, {violations}) AS (column_name, bad_value)")
+        .selectExpr("*", f"stack({len(bounded)}, {violations}) AS (column_name, bad_value)")
         .where("bad_value IS NOT NULL")
-        .selectExpr(*MESSAGE_ID, "column_name", *about, "bad_value")
+        .selectExpr(*MESSAGE_ID, "column_name", "source_table", "change_time", "bad_value")
         .distinct()
     )
 

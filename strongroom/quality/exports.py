@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.functions.text import lower_ascii
+from strongroom.functions.sql import lower_ascii
 from strongroom.model.sources import (
     ORDER_ITEMS,
     ORDER_STATUS_HISTORY,
@@ -31,24 +31,29 @@ def duplicate_keys(exports: Exports) -> DataFrame:
     """Keys that several rows share, and whether those rows say different things."""
 
     def repeated(table: SourceTable, column: str, name: str) -> DataFrame:
-        # Rows are compared by digest, to keep the shuffle narrow. A hash skips nulls, hence the flags.
+        # Digests keep the shuffle narrow. A hash skips nulls, hence the flags.
         content = ", ".join(f"{c}, {c} IS NULL" for c in table.attributes)
         return (
             exports[table]
             .selectExpr("*", f"xxhash64({content}) AS digest")
-            .groupBy(F.col(table.key[0]).alias("parent_id"), F.col(column).alias(name))
+            .groupBy(F.expr(f"{table.key[0]} AS parent_id"), F.expr(f"{column} AS {name}"))
             .agg(
-                F.lit(table.export).alias("table_name"),
-                F.min(table.serial_id).alias("first_row_id"),
-                F.count("*").alias("row_count"),
+                F.expr(f"'{table.export}' AS table_name"),
+                F.expr(f"min({table.serial_id}) AS first_row_id"),
+                F.expr("count(*) AS row_count"),
                 F.expr("min(digest) != max(digest) AS conflicting"),
             )
             .where("row_count > 1")
         )
 
-    return union_all(repeated(table, *key) for table, key in _VAULT_KEYS.items()).selectExpr(
-        *("table_name", "first_row_id", "parent_id", "product_sku", "event_time"),
-        *("row_count", "conflicting"),
+    return union_all(repeated(table, *key) for table, key in _VAULT_KEYS.items()).select(
+        "table_name",
+        "first_row_id",
+        "parent_id",
+        "product_sku",
+        "event_time",
+        "row_count",
+        "conflicting",
     )
 
 
@@ -71,16 +76,21 @@ def orphans(exports: Exports) -> DataFrame:
         union_all(references(table) for table in exports if table.references)
         .where("value IS NOT NULL")
         .groupBy("parent", "value", "child_table", "child_column")
-        .agg(F.count("*").alias("row_count"))
+        .agg(F.expr("count(*) AS row_count"))
         .join(parents, ["parent", "value"], "left_anti")
-        .withColumn("folded", lower_ascii("value"))
     )
-    spellings = parents.select("parent", lower_ascii("value").alias("folded")).distinct()
-    return missing.join(
-        spellings.selectExpr("*", "true AS case_only"), ["parent", "folded"], "left"
-    ).selectExpr(
-        *("child_table", "child_column", "value AS missing_value", "row_count"),
-        "nvl(case_only, false) AS case_only",
+    folded = f"{lower_ascii('value')} AS folded"
+    spellings = parents.selectExpr("parent", folded, "true AS case_only").distinct()
+    return (
+        missing.selectExpr("*", folded)
+        .join(spellings, ["parent", "folded"], "left")
+        .selectExpr(
+            "child_table",
+            "child_column",
+            "value AS missing_value",
+            "row_count",
+            "nvl(case_only, false) AS case_only",
+        )
     )
 
 

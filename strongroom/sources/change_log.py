@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import re
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strongroom.functions.measures import EPOCH
+from strongroom.functions.sql import instant
 from strongroom.sources.exports import DEFAULT_BATCH_BYTES, stream_parquet
 
 # Topics of the shop's connectors start with this text; all others are foreign.
@@ -16,18 +19,28 @@ LOG_DDL = (
     "message_key string, message_value string"
 )
 MESSAGE_ID = ("topic", "partition_id", "log_offset")
+LOG_COLUMNS = (*MESSAGE_ID, "broker_ts", "message_key", "message_value")
 ARRIVAL_ORDER = ("broker_ts", *MESSAGE_ID)
 
 
+def change_log_path(data_dir: str) -> str:
+    return f"{data_dir}/change_events.parquet"
+
+
 def read_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.schema(LOG_DDL).parquet(f"{data_dir}/change_events.parquet")
+    return spark.read.schema(LOG_DDL).parquet(change_log_path(data_dir))
+
+
+def split_by_arrival(log: DataFrame, at: datetime) -> tuple[DataFrame, DataFrame]:
+    """The deliveries that reached the broker before an instant, and those from then on."""
+    return log.where(f"broker_ts < {instant(at)}"), log.where(f"broker_ts >= {instant(at)}")
 
 
 def stream_change_log(
     spark: SparkSession, data_dir: str, batch_bytes: int = DEFAULT_BATCH_BYTES
 ) -> DataFrame:
     """Follow the log's files from the earliest on, including those that arrive later."""
-    return stream_parquet(spark, f"{data_dir}/change_events.parquet", LOG_DDL, batch_bytes)
+    return stream_parquet(spark, change_log_path(data_dir), LOG_DDL, batch_bytes)
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -36,7 +49,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         "topic",
         "partition AS partition_id",
         "offset AS log_offset",
-        "timestampadd(MICROSECOND, unix_micros(timestamp), TIMESTAMP_NTZ '1970-01-01') AS broker_ts",
+        f"timestampadd(MICROSECOND, unix_micros(timestamp), {EPOCH}) AS broker_ts",
         "CAST(key AS STRING) AS message_key",
         "CAST(value AS STRING) AS message_value",
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from secrets import randbelow
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,4 +69,6 @@ class AppendOnlyTable:
     def _append(self, rows: DataFrame) -> None:
         if self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.mode("append").partitionBy(*self.partition_by).parquet(self.path)
+        # Under the default attempt id, a job also commits the files that a killed one left behind.
+        writer = rows.write.option("mapreduce.job.application.attempt.id", randbelow(2**31))
+        writer.mode("append").partitionBy(*self.partition_by).parquet(self.path)

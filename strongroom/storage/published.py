@@ -38,15 +38,20 @@ class PublishedTable:
     path: str
     date_column: str | None = None
 
+    def release_number(self) -> int:
+        """The number of the current release; 0 before the first."""
+        name = files.last_name(self.spark, f"{self.path}/releases/*.json")
+        return int(name.removesuffix(".json")) if name else 0
+
     def current(self) -> Release | None:
-        number = self._latest_number()
+        number = self.release_number()
         if not number:
             return None
         stated = json.loads(files.read_text(self.spark, self._release_path(number)))
         return Release(StructType.fromJson(stated["schema"]), tuple(stated["folders"]))
 
     def exists(self) -> bool:
-        return self._latest_number() > 0
+        return self.release_number() > 0
 
     def read(self, release: Release | None = None) -> DataFrame:
         """The rows of a release, by default the current one. Later writes do not affect them."""
@@ -62,27 +67,29 @@ class PublishedTable:
     def draft(self, rows: DataFrame) -> Release:
         """Write the rows without showing them to readers."""
         folder = f"write=w{uuid4().hex}"
-        writer = rows.write.partitionBy(self.date_column) if self.date_column else rows.write
+        writer = rows.write
+        if self.date_column:
+            writer = rows.hint("rebalance", self.date_column).write.partitionBy(self.date_column)
         writer.parquet(f"{self.path}/data/{folder}")
         return Release(rows.schema, (folder,))
 
     def publish(self, release: Release) -> None:
         stated = {"schema": release.schema.jsonValue(), "folders": release.folders}
-        path = self._release_path(self._latest_number() + 1)
+        path = self._release_path(self.release_number() + 1)
         files.create_text(self.spark, path, json.dumps(stated))
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make the rows the whole table, and return them as stored."""
-        release = self.draft(rows)
-        self.publish(release)
-        return self.read(release)
+    def replace(self, rows: DataFrame) -> PublishedTable:
+        """Make the rows the whole table."""
+        self.publish(self.draft(rows))
+        return self
 
-    def publish_dates(self, draft: Release, dates: Iterable[date]) -> None:
-        """Take the given dates from a draft, even those it has no rows for, and keep the rest."""
+    def replace_dates(self, rows: DataFrame, dates: Iterable[date]) -> None:
+        """Take the given dates from the rows, even those without any, and keep all others."""
+        draft = self.draft(rows)
         replaced = {f"{self.date_column}={day}" for day in dates}
-        kept = {n: f for n, f in self._date_folders(self.current()).items() if n not in replaced}
-        taken = {n: f for n, f in self._date_folders(draft).items() if n in replaced}
-        self.publish(Release(draft.schema, (*kept.values(), *taken.values())))
+        kept = [f for day, f in self._date_folders(self.current()).items() if day not in replaced]
+        taken = [f for day, f in self._date_folders(draft).items() if day in replaced]
+        self.publish(Release(draft.schema, (*kept, *taken)))
 
     def unused_folders(self) -> list[str]:
         """Writes of which the current release reads nothing, for a retention policy to expire."""
@@ -101,7 +108,3 @@ class PublishedTable:
 
     def _release_path(self, number: int) -> str:
         return f"{self.path}/releases/{number:010d}.json"
-
-    def _latest_number(self) -> int:
-        name = files.last_name(self.spark, f"{self.path}/releases/*.json")
-        return int(name.removesuffix(".json")) if name else 0

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strongroom.cdc.messages import read_envelopes
-from strongroom.functions.text import sql_matches
-from strongroom.sources.change_log import LOG_DDL, MESSAGE_ID
+from strongroom.cdc.messages import read_messages
+from strongroom.functions.sql import matches
+from strongroom.sources.change_log import LOG_COLUMNS, LOG_DDL, MESSAGE_ID
 from strongroom.storage.append_only import AppendOnlyTable
 from strongroom.streaming.runner import run_stream
 
@@ -22,7 +22,7 @@ class RawArchive:
         self._table = AppendOnlyTable(
             spark,
             f"{folder}/raw_messages",
-            f"{LOG_DDL}, source_table string, defect string, table_folder string, arrival_date date",
+            f"{LOG_DDL}, source_table string, kind string, table_folder string, arrival_date date",
             identity=MESSAGE_ID,
             partition_by=("table_folder", "arrival_date"),
         )
@@ -36,17 +36,17 @@ class RawArchive:
         That catches repeats however late they come, without any state in the stream.
         """
         # A message may name any text as its table; only plain names become folders.
-        folder = f"IF({sql_matches('source_table', _FOLDER_NAME)}, source_table, 'other')"
+        folder = f"IF({matches('source_table', _FOLDER_NAME)}, source_table, 'other')"
         rows = (
-            read_envelopes(log)
-            .selectExpr(*log.columns, "nvl(source_table, 'unrouted') AS source_table", "defect")
+            read_messages(log, strays=True)
+            .selectExpr(*LOG_COLUMNS, "nvl(source_table, 'unrouted') AS source_table", "kind")
             .distinct()
             .selectExpr("*", f"{folder} AS table_folder", "DATE(broker_ts) AS arrival_date")
         )
         self._table.insert(rows, pruned_by="arrival_date")
 
     def messages(self) -> DataFrame:
-        return self._table.read().drop("source_table", "defect", "table_folder", "arrival_date")
+        return self._table.read().select(*LOG_COLUMNS)
 
     def contents(self) -> DataFrame:
         """Counts per table and day, from the stored files."""
@@ -55,8 +55,8 @@ class RawArchive:
             .groupBy("source_table", "arrival_date")
             .agg(
                 F.expr("count(*) AS messages"),
-                F.expr("count_if(defect = 'tombstone') AS tombstones"),
-                F.expr("count_if(defect = 'malformed') AS malformed"),
+                F.expr("count_if(kind = 'tombstone') AS tombstones"),
+                F.expr("count_if(kind = 'malformed') AS malformed"),
                 F.expr("sum(nvl(length(message_value), 0)) AS value_chars"),
             )
         )

@@ -6,9 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from strongroom.model.vault import ENTITY_VAULT, VaultTable
+from strongroom.model.vault import ENTITY_VAULT, Link, VaultTable
+from strongroom.operators.frames import union_all
+from strongroom.sources.change_log import change_log_path, stream_change_log
+from strongroom.storage.scratch import materialize
 from strongroom.streaming.runner import run_stream
-from strongroom.vault.load import load_changes, register_systems, snapshot_time
+from strongroom.vault.audit import census
+from strongroom.vault.load import Loader, register_systems
 from strongroom.vault.store import Vault
 
 
@@ -24,9 +28,22 @@ def follow_changes(
     started from a snapshot, the changes up to that instant are skipped.
     """
     register_systems(vault)
-    after = snapshot_time(vault)
+    has_links = any(isinstance(target, Link) for target in targets)
+    loader = Loader(vault, targets, set_aside=True, placeholders=has_links)
+    run_stream(stream, lambda log, _: loader.load_changes(log), vault.path, "loader", every)
 
-    def write_batch(log: DataFrame, _batch_id: int) -> None:
-        load_changes(vault, log, targets, set_aside=True, after=after)
 
-    run_stream(stream, write_batch, vault.path, "loader", every)
+def restart_drill(vault: Vault, deliveries: Sequence[DataFrame | None]) -> DataFrame:
+    """Rehearse outages: start the loader once per delivery of messages, and count what it stored.
+
+    Each delivery lands in an inbox beside the vault, and None stands for a restart without new
+    input. Every run is a new stream that knows only the checkpoint and the tables.
+    """
+    inbox = f"{vault.path}/inbox"
+    reports = []
+    for run, messages in enumerate(deliveries, start=1):
+        if messages is not None:
+            messages.write.mode("append").parquet(change_log_path(inbox))
+        follow_changes(vault, stream_change_log(vault.spark, inbox))
+        reports.append(materialize(census(vault)).selectExpr(f"{run} AS run", "*"))
+    return union_all(reports)

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strongroom.cdc.changes import version_candidates
-from strongroom.functions.measures import MICROS_PER_MINUTE, delivered_late, micros_between
+from strongroom.functions.measures import DELIVERED_LATE, micros_between, minutes
 from strongroom.model.sources import ORDERS, SHIPMENTS
 from strongroom.operators.frames import union_all
 from strongroom.operators.skew import lookup
-from strongroom.operators.versions import newest_first
+from strongroom.operators.versions import newest
 from strongroom.storage.scratch import staged
 from strongroom.storage.upserts import DELETED, UpsertTable
 from strongroom.streaming.runner import run_stream
@@ -20,6 +20,18 @@ _STATE = ("status", "origin_warehouse_code", "estimated_delivery_date", "actual_
 _ORDER_SIDE = (_ORDER, "user_external_id", "order_date")
 _SHIPMENT_SIDE = (_ORDER, _SHIPMENT, "created_date")
 
+_CURRENT_DDL = f"""
+    shipment_external_id string, load_date timestamp_ntz, {SHIPMENTS.ddl(_STATE)},
+    is_late boolean"""
+_MATCH_DDL = """
+    order_external_id string, shipment_external_id string, match_state string,
+    user_external_id string, order_date timestamp_ntz, created_date timestamp_ntz,
+    wait_minutes double"""
+_MATCH_STATE = """CASE
+    WHEN shipment_external_id IS NULL THEN 'no_shipment'
+    WHEN order_date IS NULL THEN 'no_order'
+    ELSE 'matched' END"""
+
 
 class CurrentShipments:
     """The current version of every shipment.
@@ -30,16 +42,15 @@ class CurrentShipments:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        ddl = f"{_SHIPMENT} string, load_date timestamp_ntz, {SHIPMENTS.ddl(_STATE)}, is_late boolean"
-        self._table = UpsertTable(spark, f"{folder}/current_shipments", ddl, [_SHIPMENT])
+        self._table = UpsertTable(spark, f"{folder}/current_shipments", _CURRENT_DDL, [_SHIPMENT])
 
     def follow(self, stream: DataFrame, every: str | None = None) -> None:
         current = (
             version_candidates(stream, [SHIPMENTS], [_SHIPMENT, *_STATE])
             .groupBy(_SHIPMENT)
-            .agg(F.min_by(F.struct("load_date", *_STATE), newest_first()).alias("version"))
-            .select(_SHIPMENT, "version.*")
-            .withColumn("is_late", F.nvl(delivered_late(), F.lit(False)))
+            .agg(F.expr(f"{newest(['load_date', *_STATE])} AS version"))
+            .selectExpr(_SHIPMENT, "version.*")
+            .selectExpr("*", f"nvl({DELIVERED_LATE}, false) AS is_late")
         )
         run_stream(current, self._table.upsert, self._folder, "current_shipments", every)
 
@@ -56,13 +67,11 @@ class OrderShipmentMatches:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self._orders = UpsertTable(spark, f"{folder}/seen_orders", ORDERS.ddl(_ORDER_SIDE), [_ORDER])
+        self._orders = UpsertTable(
+            spark, f"{folder}/seen_orders", ORDERS.ddl(_ORDER_SIDE), [_ORDER]
+        )
         self._matches = UpsertTable(
-            spark,
-            f"{folder}/order_shipment_matches",
-            f"{_ORDER} string, {_SHIPMENT} string, match_state string, user_external_id string, "
-            "order_date timestamp_ntz, created_date timestamp_ntz, wait_minutes double",
-            [_ORDER, _SHIPMENT],
+            spark, f"{folder}/order_shipment_matches", _MATCH_DDL, [_ORDER, _SHIPMENT]
         )
 
     def follow(self, orders: DataFrame, shipments: DataFrame, every: str | None = None) -> None:
@@ -82,21 +91,18 @@ class OrderShipmentMatches:
             )
             orders = self._orders.read(matching=batch.select(_ORDER).distinct())
 
-            shipped = shipments.select(_ORDER).distinct().withColumn(DELETED, F.lit(True))
-            rows = union_all(
-                [lookup(shipments, orders, _ORDER), orders.join(shipped, _ORDER, "left")]
-            ).select(
+            # An order's own row stands for "no shipment", and goes when the order gets one.
+            shipped = shipments.selectExpr(_ORDER, "true AS is_shipped").distinct()
+            order_rows = orders.join(shipped, _ORDER, "left")
+            rows = union_all([lookup(shipments, orders, _ORDER), order_rows]).selectExpr(
                 _ORDER,
                 _SHIPMENT,
-                F.expr(
-                    f"""CASE WHEN {_SHIPMENT} IS NULL THEN 'no_shipment'
-                        WHEN order_date IS NULL THEN 'no_order' ELSE 'matched' END AS match_state"""
-                ),
-                *("user_external_id", "order_date", "created_date"),
-                (micros_between("order_date", "created_date") / MICROS_PER_MINUTE).alias(
-                    "wait_minutes"
-                ),
-                F.isnotnull(DELETED).alias(DELETED),
+                f"{_MATCH_STATE} AS match_state",
+                "user_external_id",
+                "order_date",
+                "created_date",
+                f"{minutes(micros_between('order_date', 'created_date'))} AS wait_minutes",
+                f"is_shipped IS NOT NULL AS {DELETED}",
             )
             self._matches.upsert(rows, batch_id)
 

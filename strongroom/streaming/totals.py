@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from strongroom.analytics import cohorts
 from strongroom.analytics.cohorts import CUSTOMER
-from strongroom.marts import purchases
-from strongroom.marts.purchases import DAY_AND_PRODUCT
+from strongroom.marts import totals
+from strongroom.marts.purchases import DAY_AND_PRODUCT, with_purchase_date
 from strongroom.model.sources import ORDER_ITEMS, ORDERS
 from strongroom.model.vault import POSITION_TYPE
 from strongroom.operators.frames import union_all
 from strongroom.operators.versions import latest
 from strongroom.storage.scratch import staged
-from strongroom.storage.upserts import UpsertTable
+from strongroom.storage.upserts import DELETED, UpsertTable
 from strongroom.streaming.runner import run_stream
 
 _ORDER = "order_external_id"
@@ -56,25 +56,22 @@ class LivePurchaseTotals:
         run_stream(stream, self.write_batch, self._folder, "purchase_totals", every)
 
     def write_batch(self, log: DataFrame, batch_id: int) -> None:
-        with staged(purchases.sales_changes(log)) as changes:
+        with staged(totals.sales_changes(log)) as changes:
             touched = changes.select(_ORDER).distinct()
             old_orders = self._orders.read(before=batch_id, matching=touched)
             old_items = self._items.read(before=batch_id, matching=touched)
 
-            order_rivals = old_orders.unionByName(purchases.order_changes(changes))
-            orders = self._orders.upsert(latest(order_rivals, ORDERS.key), batch_id)
-            item_rivals = purchases.item_changes(changes).unionByName(old_items.drop("purchase_date"))
-            items = self._items.upsert(
-                purchases.with_purchase_date(
-                    latest(item_rivals, ORDER_ITEMS.key), orders, _ORDER, item_rivals
-                ),
-                batch_id,
-            )
+            rivals = totals.order_changes(changes).unionByName(old_orders)
+            orders = self._orders.upsert(latest(rivals, ORDERS.key), batch_id)
+
+            rivals = totals.item_changes(changes).unionByName(old_items.drop("purchase_date"))
+            dated = with_purchase_date(latest(rivals, ORDER_ITEMS.key), orders, _ORDER, rivals)
+            items = self._items.upsert(dated, batch_id)
 
-            parts = purchases.contributions(items, 1).union(purchases.contributions(old_items, -1))
-            moved = parts.select(*DAY_AND_PRODUCT).distinct()
-            totals = purchases.summed(parts.unionByName(self._totals.read(batch_id, moved)))
-            self._totals.upsert(totals.selectExpr("*", "item_count = 0 AS is_deleted"), batch_id)
+            moves = totals.contributions(items, 1).union(totals.contributions(old_items, -1))
+            moved = moves.select(*DAY_AND_PRODUCT).distinct()
+            sums = totals.summed(moves.unionByName(self._totals.read(batch_id, matching=moved)))
+            self._totals.upsert(sums.selectExpr("*", f"item_count = 0 AS {DELETED}"), batch_id)
 
     def read(self) -> DataFrame:
         return self._totals.read()
@@ -109,19 +106,22 @@ class LiveRetention:
             merged = (
                 arrived.unionByName(old)
                 .groupBy(CUSTOMER)
-                .agg(F.min("cohort").alias("cohort"), F.bit_or("months").alias("months"))
+                .agg(F.expr("min(cohort) AS cohort"), F.expr("bit_or(months) AS months"))
             )
             new = self._customers.upsert(merged, batch_id)
-            parts = [
-                cohorts.active_periods(rows, self._year).selectExpr(*_CELL, f"{sign}L active_customers")
-                for rows, sign in ((new, 1), (old, -1))
-            ]
+
+            stored = self._cells.read(before=batch_id)
             cells = (
-                union_all([*parts, self._cells.read(before=batch_id)])
+                union_all([stored, self._activity(new, 1), self._activity(old, -1)])
                 .groupBy(*_CELL)
-                .agg(F.sum("active_customers").alias("active_customers"))
+                .agg(F.expr("sum(active_customers) AS active_customers"))
+                .selectExpr("*", f"active_customers = 0 AS {DELETED}")
             )
-            self._cells.upsert(cells.selectExpr("*", "active_customers = 0 AS is_deleted"), batch_id)
+            self._cells.upsert(cells, batch_id)
+
+    def _activity(self, customers: DataFrame, sign: int) -> DataFrame:
+        periods = cohorts.active_periods(customers, self._year)
+        return periods.selectExpr(*_CELL, f"{sign}L AS active_customers")
 
     def read(self) -> DataFrame:
         return cohorts.with_retention(self._cells.read())

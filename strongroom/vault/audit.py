@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strongroom.functions.text import sql_names
+from strongroom.functions.sql import quoted
 from strongroom.model.sources import ENTITY_TABLES
 from strongroom.model.vault import REGISTRY, WHOLE_VAULT, Satellite, VaultTable
 from strongroom.operators.frames import union_all
@@ -57,9 +57,8 @@ def integrity(vault: Vault, tables: Sequence[VaultTable] = WHOLE_VAULT) -> DataF
 
 def census(vault: Vault) -> DataFrame:
     """Per entity table: its hub rows, versions, open versions and latest load date."""
-    tables = vault.spark.sql(
-        f"SELECT explode(array({sql_names(t.name for t in ENTITY_TABLES)})) AS source_table"
-    )
+    names = quoted(*(table.name for table in ENTITY_TABLES))
+    tables = vault.spark.sql(f"SELECT explode(array({names})) AS source_table")
     hub_rows = vault.entity_keys().selectExpr("source_table", "hub_name")
     histories = (
         vault.entity_rows()

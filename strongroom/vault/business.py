@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.keys import hub_key
-from strongroom.functions.text import lower_ascii
+from strongroom.functions.sql import lower_ascii
 from strongroom.model.sources import (
     ORDERS,
     PICKUP_POINTS,
@@ -29,11 +29,11 @@ def same_as_groups(users: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> Da
     accounts share, and an account that has two of them is one edge. So a placeholder phone in a
     million accounts is a single node, and accounts that share nothing stay out of the graph.
     """
-    contacts = users.select(
+    contacts = users.selectExpr(
         "user_external_id",
         "registration_date",
-        F.concat(F.lit("mail:"), lower_ascii(F.trim("email"))).alias("mail"),
-        F.concat(F.lit("phone:"), F.regexp_replace("phone", "[^0-9]", "")).alias("phone"),
+        f"concat('mail:', {lower_ascii('trim(email)')}) AS mail",
+        "concat('phone:', regexp_replace(phone, '[^0-9]', '')) AS phone",
     )
     shared = materialize(
         contacts.selectExpr("explode(array(mail, phone)) AS contact")
@@ -53,9 +53,9 @@ def same_as_groups(users: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> Da
     members = lookup(tied, connected_components(bridges, edges_per_task), "node").selectExpr(
         "user_external_id", "registration_date", "nvl(component, node) AS component"
     )
+    oldest = "min(struct(registration_date, user_external_id))"
     groups = members.groupBy("component").agg(
-        F.expr("min(struct(registration_date, user_external_id)).user_external_id master_user_id"),
-        F.expr("count(*) AS group_size"),
+        F.expr(f"{oldest}.user_external_id AS master_user_id"), F.expr("count(*) AS group_size")
     )
     alone = accounts.where("node IS NULL").selectExpr(
         "user_external_id", "user_external_id AS master_user_id", "1L AS group_size"
@@ -95,9 +95,9 @@ def fulfilment_bridge(exports: Exports) -> DataFrame:
     unshipped = orders.join(
         shipments.select("order_external_id").distinct(), "order_external_id", "left_anti"
     )
-    return union_all([shipped, unshipped]).select(
-        hub_key("order_external_id", ORDERS.system).alias("hub_order_key"),
-        hub_key("user_external_id", USERS.system).alias("hub_user_key"),
+    return union_all([shipped, unshipped]).selectExpr(
+        f"{hub_key('order_external_id', ORDERS)} AS hub_order_key",
+        f"{hub_key('user_external_id', USERS)} AS hub_user_key",
         "shipment_external_id",
         "warehouse_code",
         "origin_city",

@@ -5,11 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.functions.measures import instant
+from strongroom.cdc.changes import HAS_CONTENT
+from strongroom.cdc.messages import IS_DELETE
+from strongroom.functions.sql import instant
 from strongroom.operators.frames import union_all
+from strongroom.operators.versions import newest
 
 
 def point_in_time(
@@ -21,29 +24,25 @@ def point_in_time(
     reduced to the latest per key and snapshot, so no key has more rows than there are snapshots.
     """
     snapshots = (last - first).days // step_days + 1
-    since_first = f"(load_date - TIMESTAMP_NTZ '{first}')"
-    first_showing = (
-        f"IF({since_first} <= INTERVAL '0' DAY, 0, "
-        f"({since_first} - INTERVAL '0.000001' SECOND) div INTERVAL '{step_days}' DAY + 1)"
+    elapsed = f"(load_date - {instant(first)} - INTERVAL '0.000001' SECOND)"
+    first_showing = f"""IF(
+        load_date <= {instant(first)}, 0, INT({elapsed} div INTERVAL '{step_days}' DAY) + 1)"""
+    loads = union_all(
+        rows.selectExpr(key, f"{first_showing} AS snapshot", f"load_date AS {name}")
+        for name, rows in satellites.items()
     )
-    newest = (
-        union_all(
-            rows.selectExpr(key, f"CAST({first_showing} AS INT) AS snapshot", f"load_date AS {name}")
-            for name, rows in satellites.items()
-        )
-        .where(f"snapshot < {snapshots}")
+    in_time = f"OVER (PARTITION BY {key} ORDER BY snapshot)"
+    return (
+        loads.where(f"snapshot < {snapshots}")
         .groupBy(key, "snapshot")
-        .agg(*(F.max(name).alias(name) for name in satellites))
-    )
-    in_time = Window.partitionBy(key).orderBy("snapshot")
-    filled = newest.withColumns(
-        {
-            **{name: F.max(name).over(in_time) for name in satellites},
-            "until": F.lead("snapshot", default=snapshots).over(in_time),
-        }
-    )
-    return filled.selectExpr("explode(sequence(snapshot, until - 1)) AS shown", "*").selectExpr(
-        f"date_add(DATE '{first}', shown * {step_days}) AS snapshot_date", key, *satellites
+        .agg(*(F.expr(f"max({name}) AS {name}") for name in satellites))
+        .selectExpr(
+            key,
+            f"sequence(snapshot, lead(snapshot, 1, {snapshots}) {in_time} - 1) AS showings",
+            *(f"max({name}) {in_time} AS {name}" for name in satellites),
+        )
+        .selectExpr("*", "explode(showings) AS shown")
+        .selectExpr(f"DATE '{first}' + shown * {step_days} AS snapshot_date", key, *satellites)
     )
 
 
@@ -54,15 +53,14 @@ def known_then_and_now(versions: DataFrame, key: str, column: str, at: datetime)
     edit that is dated back restates the past.
     """
     moment = instant(at)
-    applies = (F.col("effective_from") <= moment) & F.nvl(
-        F.col("effective_to") > moment, F.lit(True)
-    )
-    loaded_by_then = F.when(F.col("load_date") <= moment, F.col("load_date"))
     then, now = f"{column}_known_then", f"{column}_known_now"
     return (
-        versions.where(applies)
+        versions.where(f"effective_from <= {moment} AND nvl(effective_to > {moment}, true)")
         .groupBy(key)
-        .agg(F.max_by(column, loaded_by_then).alias(then), F.max_by(column, "load_date").alias(now))
+        .agg(
+            F.expr(f"max_by({column}, load_date) FILTER (WHERE load_date <= {moment}) AS {then}"),
+            F.expr(f"max_by({column}, load_date) AS {now}"),
+        )
         .selectExpr("*", f"{then} IS DISTINCT FROM {now} AS restated")
     )
 
@@ -79,21 +77,24 @@ def merge_effects(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
 
 
 def reconcile(
-    vault_side: DataFrame,
-    export: DataFrame,
-    key: str,
-    columns: Sequence[str],
-    logged_since: datetime,
+    changes: DataFrame, export: DataFrame, key: str, columns: Sequence[str], logged_since: datetime
 ) -> DataFrame:
-    """The keys on which the vault and an export of the same instant disagree.
+    """The keys on which an export and the changes and deletes up to it disagree in ``columns``.
 
-    ``vault_side`` has per key its ``version`` (a struct, or null) and ``was_deleted``. A row that
-    last changed before the log began is not expected in the vault.
+    A row that last changed before the log began is not expected among the changes.
     """
-    source_side = export.select(
+    vault_side = (
+        changes.withColumnRenamed("change_time", "load_date")
+        .groupBy(key)
+        .agg(
+            F.expr(f"{newest(['load_date', *columns], among=HAS_CONTENT)} AS version"),
+            F.expr(f"bool_or({IS_DELETE}) AS was_deleted"),
+        )
+    )
+    source_side = export.selectExpr(
         key,
-        F.struct(*columns).alias("exported"),
-        (F.col("updated_at") >= instant(logged_since)).alias("is_logged"),
+        f"struct({', '.join(columns)}) AS exported",
+        f"updated_at >= {instant(logged_since)} AS is_logged",
     )
     differing = ", ".join(f"IF(version.{c} <=> exported.{c}, NULL, '{c}')" for c in columns)
     finding = """CASE

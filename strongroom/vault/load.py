@@ -2,163 +2,93 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from strongroom.cdc.messages import IS_CHANGE, IS_REJECTED, read_messages, rejected, typed
-from strongroom.functions.measures import instant
-from strongroom.model.sources import TABLES, SourceTable
-from strongroom.model.vault import Hub, Link, Satellite, VaultTable
-from strongroom.operators.frames import union_all
+from strongroom.model.vault import HUBS, Hub, Link, Satellite, VaultTable
 from strongroom.operators.versions import merge_unchanged
 from strongroom.session import run_together
 from strongroom.sources.exports import Exports
-from strongroom.storage import files
-from strongroom.storage.scratch import staged
 from strongroom.vault import rows as vault_rows
-from strongroom.vault.rows import SourceRows
-from strongroom.vault.store import PRECEDENCE, VERSION_TIES, Vault, public_columns
-
-
-@dataclass(frozen=True)
-class Batch:
-    """Source rows by table, and the messages that were set aside, if these are to be kept."""
-
-    rows: SourceRows
-    rejected: DataFrame | None = None
-
-    def with_exports(self, exports: Exports, taken_at: datetime) -> Batch:
-        rows = dict(self.rows)
-        for table, export in exports.items():
-            exported = vault_rows.from_export(export, table, taken_at)
-            rows[table] = union_all([exported, rows[table]]) if table in rows else exported
-        return Batch(rows, self.rejected)
-
-
-def _messages_for(
-    log: DataFrame, targets: Sequence[VaultTable], set_aside: bool, references: bool
-) -> tuple[list[SourceTable], DataFrame]:
-    """Parse only the tables and columns that the targets need, and reject incomplete events."""
-    tables = [table for table in TABLES if references or table in {t.table for t in targets}]
-    columns = [name for target in targets for name in target.source_columns]
-    if references:
-        columns += [name for table in tables for name in table.references]
-    satellites = [target for target in targets if isinstance(target, Satellite)]
-    messages = read_messages(log, tables, columns, strays=set_aside, find_bare=bool(satellites))
-    incomplete = " ".join(
-        f"WHEN {IS_CHANGE} AND source_table = '{satellite.table.name}' "
-        f"AND {typed(satellite.table.field(name))} IS NULL THEN 'no_{name}'"
-        for satellite in satellites
-        for name in satellite.mandatory
-    )
-    if incomplete:
-        messages = messages.withColumn("kind", F.expr(f"CASE {incomplete} ELSE kind END"))
-    return tables, messages
-
-
-@contextmanager
-def decoded_batch(
-    log: DataFrame,
-    targets: Sequence[VaultTable],
-    *,
-    set_aside: bool = False,
-    references: bool = False,
-    after: datetime | None = None,
-) -> Iterator[Batch]:
-    """Scan and parse the log once for all targets, and stage its changes by table.
-
-    Each target then reads just its own table's folder and its own columns. ``set_aside`` keeps
-    the unusable messages, ``references`` the columns that placeholder hubs are found in, and
-    ``after`` drops the changes up to an instant.
-    """
-    tables, messages = _messages_for(log, targets, set_aside, references)
-    wanted = F.expr(IS_CHANGE)
-    if after:
-        wanted &= F.col("change_time") > instant(after)
-    if set_aside:
-        wanted |= F.expr(IS_REJECTED)
-    routed = messages.where(wanted).selectExpr(
-        "* EXCEPT (message_key, message_value, business_key, nested_time)",
-        f"IF({IS_CHANGE}, NULL, message_value) AS message_value",
-        f"IF({IS_CHANGE}, source_table, 'rejected') AS route",
-    )
-    with staged(routed, "route") as stage:
-        yield Batch(
-            {t: vault_rows.from_changes(stage.where(f"route = '{t.name}'"), t) for t in tables},
-            rejected(stage.where("route = 'rejected'")) if set_aside else None,
-        )
-
-
-def _load_target(vault: Vault, sources: SourceRows, target: VaultTable, placeholders: bool) -> None:
-    rows, table = sources[target.table], vault.table(target)
-    match target:
-        case Hub() if placeholders:
-            table.insert(vault_rows.hub_rows(target, vault_rows.mentioned_keys(target, sources)))
-        case Hub():
-            table.insert(vault_rows.hub_rows(target, vault_rows.own_keys(target, rows)))
-        case Link():
-            table.insert(vault_rows.link_rows(target, rows))
-        case Satellite():
-            table.insert(vault_rows.satellite_rows(target, rows), PRECEDENCE)
-            if target.changes_only:
-                kept = merge_unchanged(table.read(), [target.key], target.attributes, VERSION_TIES)
-                vault.derived(target.name).replace(kept.selectExpr(*public_columns(target)))
+from strongroom.vault.batch import Batch, SourceRows, decoded_batch
+from strongroom.vault.store import PRECEDENCE, VERSION_TIES, Vault
 
 
 def register_systems(vault: Vault) -> None:
     vault.registry.insert(vault_rows.registry_rows(vault.spark))
 
 
-def load_batch(
-    vault: Vault, batch: Batch, targets: Sequence[VaultTable], placeholders: bool = False
-) -> None:
-    """Write all targets side by side; hash keys make them independent of each other.
+def add_to_hubs(vault: Vault, keys: DataFrame) -> None:
+    """Insert keys of mixed entities, each into the hub of its ``source_table``."""
+
+    def add(hub: Hub) -> None:
+        own = keys.where(f"source_table = '{hub.table.name}'")
+        vault.table(hub).insert(vault_rows.hub_rows(hub, own))
 
-    With ``placeholders`` the hubs also get the keys that are only referred to.
+    run_together(vault.spark, [partial(add, hub) for hub in HUBS])
+
+
+@dataclass(frozen=True)
+class Loader:
+    """Fills some tables of a vault. Deletes have no effect: history is kept.
+
+    - ``set_aside`` stores the messages that cannot be loaded.
+    - ``placeholders`` gives the hubs also the keys that are only referred to.
+    - ``keep_stored`` lets a stored version stand even if a rival that comes before it in log order
+      arrives later. Without it, the result is the same in whatever batches the log is loaded.
     """
-    tasks = [partial(_load_target, vault, batch.rows, target, placeholders) for target in targets]
-    if batch.rejected is not None:
-        tasks.append(partial(vault.rejected.insert, batch.rejected))
-    run_together(vault.spark, tasks)
-
-
-def load_changes(
-    vault: Vault,
-    log: DataFrame,
-    targets: Sequence[VaultTable],
-    *,
-    set_aside: bool = False,
-    after: datetime | None = None,
-) -> None:
-    """Load any part of the change log, in any order. Deletes have no effect: history is kept."""
-    if len(targets) == 1 and not set_aside and not after:
-        # A single reader gains nothing from staging.
-        (table,), messages = _messages_for(log, targets, set_aside=False, references=False)
-        rows = vault_rows.from_changes(messages.where(IS_CHANGE), table)
-        load_batch(vault, Batch({table: rows}), targets)
-        return
-    with decoded_batch(log, targets, set_aside=set_aside, after=after) as batch:
-        load_batch(vault, batch, targets)
-
-
-def snapshot_time(vault: Vault) -> datetime | None:
-    """When the snapshot that the vault started from was taken, if it started from one."""
-    marker = f"{vault.path}/snapshot_taken_at"
-    if not files.exists(vault.spark, marker):
-        return None
-    return datetime.fromisoformat(files.read_text(vault.spark, marker))
-
-
-def load_snapshot(
-    vault: Vault, exports: Exports, taken_at: datetime, targets: Sequence[VaultTable]
-) -> None:
-    """Start the vault from exports of the source tables, unless it has a complete snapshot."""
-    if snapshot_time(vault) is None:
-        load_batch(vault, Batch({}).with_exports(exports, taken_at), targets)
-        files.create_text(vault.spark, f"{vault.path}/snapshot_taken_at", taken_at.isoformat())
+
+    vault: Vault
+    targets: Sequence[VaultTable]
+    set_aside: bool = False
+    placeholders: bool = False
+    keep_stored: bool = False
+
+    def load_changes(self, log: DataFrame) -> None:
+        """Load any part of the change log, except what the vault's snapshot already covers."""
+        after = self.vault.snapshot_time()
+        with decoded_batch(log, self.targets, set_aside=self.set_aside, after=after) as batch:
+            self.load_batch(batch)
+
+    def load_with_exports(self, log: DataFrame, exports: Exports, taken_at: datetime) -> None:
+        """Load exports and the change log together; where both have a row, the export's counts."""
+        with decoded_batch(log, self.targets, set_aside=self.set_aside) as batch:
+            self.load_batch(batch.with_exports(exports, taken_at))
+
+    def load_snapshot(self, exports: Exports, taken_at: datetime) -> None:
+        """Start the vault from exports of the source tables, unless it has a complete snapshot."""
+        if self.vault.snapshot_time() is None:
+            self.load_batch(Batch().with_exports(exports, taken_at))
+            self.vault.record_snapshot(taken_at)
+
+    def load_batch(self, batch: Batch) -> None:
+        """Write all targets side by side; hash keys make them independent of each other."""
+        tasks = [partial(self._load, target, batch.rows) for target in self.targets]
+        if batch.rejected is not None:
+            tasks.append(partial(self.vault.rejected.insert, batch.rejected))
+        run_together(self.vault.spark, tasks)
+
+    def _load(self, target: VaultTable, sources: SourceRows) -> None:
+        rows, table = sources[target.table], self.vault.table(target)
+        match target:
+            case Hub() if self.placeholders:
+                keys = vault_rows.mentioned_keys(target, sources)
+                table.insert(vault_rows.hub_rows(target, keys))
+            case Hub():
+                table.insert(vault_rows.hub_rows(target, vault_rows.own_keys(target, rows)))
+            case Link():
+                table.insert(vault_rows.link_rows(target, rows))
+            case Satellite():
+                precedence = () if self.keep_stored else PRECEDENCE
+                table.insert(vault_rows.satellite_rows(target, rows), precedence)
+                if target.changes_only:
+                    self._derive_changes(target)
+
+    def _derive_changes(self, satellite: Satellite) -> None:
+        stored = self.vault.table(satellite).read()
+        kept = merge_unchanged(stored, [satellite.key], satellite.attributes, VERSION_TIES)
+        self.vault.derived(satellite.name).replace(kept.selectExpr(*satellite.columns))

@@ -1,26 +1,17 @@
-"""From source rows to the rows of hubs, links and satellites.
-
-*Source rows* hold typed columns of one source table plus ``load_date``, ``origin``, ``position``
-and ``is_bare``. Messages and exports both take this shape, so one set of rules loads either.
-"""
+"""From source rows to the rows of hubs, links and satellites."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strongroom.cdc.changes import POSITION
-from strongroom.cdc.messages import typed
 from strongroom.functions.keys import hub_key, link_key
-from strongroom.functions.measures import instant
-from strongroom.model.sources import SYSTEMS, SourceTable
+from strongroom.functions.measures import EPOCH
+from strongroom.functions.sql import quoted
+from strongroom.model.sources import SYSTEMS
 from strongroom.model.vault import (
     LOADER_SOURCE,
     PLACEHOLDER_SOURCE,
-    POSITION_TYPE,
     REGISTRY,
     REGISTRY_SOURCE,
     Hub,
@@ -28,52 +19,28 @@ from strongroom.model.vault import (
     Satellite,
 )
 from strongroom.operators.frames import first_per, union_all
+from strongroom.vault.batch import SourceRows
 from strongroom.vault.store import PRECEDENCE
 
-SourceRows = Mapping[SourceTable, DataFrame]
-
-
-def from_changes(changes: DataFrame, table: SourceTable) -> DataFrame:
-    """Source rows from a table's change messages, with whichever of its columns were read."""
-    present = set(changes.columns)
-    return changes.selectExpr(
-        *(f"{typed(field)} AS {field.name}" for field in table.fields if field.name in present),
-        *("change_time AS load_date", "'stream' AS origin", POSITION),
-        "is_bare" if "is_bare" in present else "false AS is_bare",
-    )
-
-
-def from_export(export: DataFrame, table: SourceTable, taken_at: datetime) -> DataFrame:
-    """Source rows from an export. Of rival rows the one with the lowest serial id comes first."""
-    serial_id = "0" if table.is_entity else table.serial_id
-    return (
-        export.where(" AND ".join(f"{name} != ''" for name in table.key))
-        .selectExpr(
-            *table.columns,
-            "'snapshot' AS origin",
-            f"CAST(struct(true, NULL, '', 0, {serial_id}) AS {POSITION_TYPE}) AS position",
-            "false AS is_bare",
-        )
-        .withColumn("load_date", instant(taken_at))
-    )
-
 
 def registry_rows(spark: SparkSession) -> DataFrame:
-    systems = ", ".join(f"('{system}', '{name}')" for system, name in SYSTEMS.items())
+    """The source systems. Like all load dates theirs is no wall-clock time, so rebuilds agree."""
+    systems = ", ".join(f"({quoted(system, name)})" for system, name in SYSTEMS.items())
     return spark.sql(
-        f"""SELECT md5(id) AS {REGISTRY}_key, id AS source_system_id, name AS source_system_name,
-                convert_timezone('UTC', localtimestamp()) AS load_date,
-                '{REGISTRY_SOURCE}' AS record_source
-            FROM VALUES {systems} AS systems(id, name)"""
-    ).coalesce(1)
+        f"""SELECT /*+ COALESCE(1) */
+            md5(id) AS {REGISTRY}_key,
+            id AS source_system_id,
+            name AS source_system_name,
+            {EPOCH} AS load_date,
+            '{REGISTRY_SOURCE}' AS record_source
+        FROM VALUES {systems} AS systems(id, name)"""
+    )
 
 
 def own_keys(hub: Hub, rows: DataFrame) -> DataFrame:
     """The keys in the rows of the hub's own table, each with the time it was first seen."""
-    return (
-        rows.groupBy(F.col(hub.business_key).alias("business_key"))
-        .agg(F.min("load_date").alias("load_date"))
-        .selectExpr("*", "false AS is_placeholder")
+    return rows.groupBy(F.expr(f"{hub.business_key} AS business_key")).agg(
+        F.expr("min(load_date) AS load_date"), F.expr("false AS is_placeholder")
     )
 
 
@@ -81,7 +48,7 @@ def mentioned_keys(hub: Hub, sources: SourceRows) -> DataFrame:
     """Like :func:`own_keys`, with the keys that other tables refer to.
 
     A key is a placeholder if its own table has no row for it. ``referrers`` counts the other
-    tables that name it.
+    tables that name it: each of them sets one bit, and the key's own table sets none.
     """
     mentions = []
     for number, (table, rows) in enumerate(sources.items()):
@@ -92,12 +59,13 @@ def mentioned_keys(hub: Hub, sources: SourceRows) -> DataFrame:
             rows.selectExpr(f"{column} AS business_key", "load_date", f"{bit} AS table_bit")
             for column, bit in bits.items()
         ]
+    first_seen = "nvl(min(load_date) FILTER (WHERE table_bit = 0), min(load_date))"
     return (
         union_all(mentions)
         .where("business_key != ''")
         .groupBy("business_key")
         .agg(
-            F.expr("nvl(min(load_date) FILTER (WHERE table_bit = 0), min(load_date)) AS load_date"),
+            F.expr(f"{first_seen} AS load_date"),
             F.expr("min(table_bit) > 0 AS is_placeholder"),
             F.expr("bit_count(bit_or(table_bit)) AS referrers"),
         )
@@ -105,12 +73,11 @@ def mentioned_keys(hub: Hub, sources: SourceRows) -> DataFrame:
 
 
 def hub_rows(hub: Hub, keys: DataFrame) -> DataFrame:
-    system = hub.table.system
-    return keys.withColumn(hub.key, hub_key("business_key", system)).selectExpr(
-        hub.key,
+    return keys.selectExpr(
+        f"{hub_key('business_key', hub.table)} AS {hub.key}",
         f"business_key AS {hub.business_key}",
-        f"'{system}' AS source_system_id",
-        f"md5('{system}') AS {REGISTRY}_key",
+        f"'{hub.table.system}' AS source_system_id",
+        f"md5('{hub.table.system}') AS {REGISTRY}_key",
         "load_date",
         f"IF(is_placeholder, '{PLACEHOLDER_SOURCE}', '{LOADER_SOURCE}') AS record_source",
     )
@@ -118,12 +85,12 @@ def hub_rows(hub: Hub, keys: DataFrame) -> DataFrame:
 
 def _with_hash_keys(parent: Hub | Link, rows: DataFrame) -> DataFrame:
     if isinstance(parent, Hub):
-        return rows.withColumn(parent.key, hub_key(parent.business_key, parent.table.system))
-    sides = {
-        hub.key: hub_key(column, hub.table.system)
-        for hub, column in zip(parent.hubs, parent.source_columns)
-    }
-    return rows.withColumns({**sides, parent.key: link_key(*sides.values())})
+        keys = {parent.key: hub_key(parent.business_key, parent.table)}
+    else:
+        sides = zip(parent.hubs, parent.source_columns)
+        keys = {hub.key: hub_key(column, hub.table) for hub, column in sides}
+        keys[parent.key] = link_key(*keys.values())
+    return rows.selectExpr("*", *(f"{value} AS {name}" for name, value in keys.items()))
 
 
 def link_rows(link: Link, rows: DataFrame) -> DataFrame:
@@ -131,7 +98,7 @@ def link_rows(link: Link, rows: DataFrame) -> DataFrame:
     pairs = (
         rows.where(" AND ".join(f"{column} != ''" for column in link.source_columns))
         .groupBy(*link.source_columns)
-        .agg(F.min("load_date").alias("load_date"))
+        .agg(F.expr("min(load_date) AS load_date"))
     )
     return _with_hash_keys(link, pairs).selectExpr(
         link.key,
@@ -143,8 +110,9 @@ def link_rows(link: Link, rows: DataFrame) -> DataFrame:
 
 def satellite_rows(satellite: Satellite, rows: DataFrame) -> DataFrame:
     """One row per version or event. Attributes are the row's own; none is carried over."""
+    is_usable = ["NOT is_bare", *(f"{name} IS NOT NULL" for name in satellite.mandatory)]
     identity = [*satellite.table.key, satellite.event_time or "load_date"]
-    winners = first_per(rows.where("NOT is_bare"), identity, PRECEDENCE)
+    winners = first_per(rows.where(" AND ".join(is_usable)), identity, PRECEDENCE)
     return _with_hash_keys(satellite.parent, winners).selectExpr(
         *satellite.key_columns,
         "load_date",

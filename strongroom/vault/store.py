@@ -21,6 +21,7 @@ from strongroom.operators import versions
 from strongroom.operators.frames import first_per, union_all
 from strongroom.operators.skew import lookup
 from strongroom.sources.change_log import MESSAGE_ID
+from strongroom.storage import files
 from strongroom.storage.append_only import AppendOnlyTable
 from strongroom.storage.published import PublishedTable
 
@@ -28,13 +29,7 @@ from strongroom.storage.published import PublishedTable
 PRECEDENCE = ("origin", "load_date", "position")
 VERSION_TIES = ("origin", "position")
 
-
-def public_columns(satellite: Satellite) -> tuple[str, ...]:
-    if satellite.event_time:
-        times = (satellite.event_time, "load_date")
-    else:
-        times = ("load_date", "load_end_date")
-    return (*satellite.key_columns, *times, "record_source", *satellite.attributes)
+_SNAPSHOT_MARKER = "snapshot_taken_at"
 
 
 @dataclass(frozen=True)
@@ -70,6 +65,16 @@ class Vault:
         """A table that is computed from others and replaced whole."""
         return PublishedTable(self.spark, f"{self.path}/{name}")
 
+    def snapshot_time(self) -> datetime | None:
+        """When the snapshot that the vault started from was taken, if it started from one."""
+        marker = f"{self.path}/{_SNAPSHOT_MARKER}"
+        if not files.exists(self.spark, marker):
+            return None
+        return datetime.fromisoformat(files.read_text(self.spark, marker))
+
+    def record_snapshot(self, taken_at: datetime) -> None:
+        files.create_text(self.spark, f"{self.path}/{_SNAPSHOT_MARKER}", taken_at.isoformat())
+
     def read(self, spec: VaultTable) -> DataFrame:
         """A hub, a link, or the whole history in a satellite."""
         if not isinstance(spec, Satellite):
@@ -81,7 +86,7 @@ class Vault:
             rows = first_per(stored, spec.identity, PRECEDENCE)
         else:
             rows = versions.with_end_dates(stored, [spec.key], VERSION_TIES)
-        return rows.selectExpr(*public_columns(spec))
+        return rows.selectExpr(*spec.columns)
 
     def current(self, satellite: Satellite) -> DataFrame:
         """The open version of each key, without working out the history before it."""
@@ -91,7 +96,7 @@ class Vault:
     def as_of(self, satellite: Satellite, at: datetime) -> DataFrame:
         """The version of each key that was in force at an instant."""
         rows = versions.in_force(self.table(satellite).read(), [satellite.key], at, VERSION_TIES)
-        return rows.selectExpr(*public_columns(satellite))
+        return rows.selectExpr(*satellite.columns)
 
     def entity_keys(self) -> DataFrame:
         """The rows of all seven hubs under common column names."""
@@ -101,7 +106,10 @@ class Vault:
                 f"'{hub.name}' AS hub_name",
                 f"{hub.key} AS hub_key",
                 f"{hub.business_key} AS business_key",
-                *("source_system_id", f"{REGISTRY}_key", "record_source", "load_date"),
+                "source_system_id",
+                f"{REGISTRY}_key",
+                "record_source",
+                "load_date",
             )
             for hub in HUBS
         )
@@ -114,7 +122,9 @@ class Vault:
             .selectExpr(
                 f"'{satellite.table.name}' AS source_table",
                 f"{satellite.key} AS hub_key",
-                *("load_date", *VERSION_TIES, *columns),
+                "load_date",
+                *VERSION_TIES,
+                *columns,
             )
             for satellite in ENTITY_SATELLITES
         )

@@ -24,6 +24,7 @@ from strongroom.operators.frames import union_all
 
 CUSTOMER = "user_external_id"
 MONTHS = 12
+NOT_CANCELLED = "status != 'cancelled'"
 
 _ORDER_MONTH = month_number("order_date")
 _COHORT_MONTH = f"{month_start('cohort')} AS cohort_month"
@@ -189,7 +190,7 @@ def own_revenue(orders: DataFrame, year: int) -> DataFrame:
 def retention_by_first_delivery(orders: DataFrame, shipments: DataFrame, year: int) -> DataFrame:
     """The year's retention, split by whether the first order came late, on time or unknown."""
     first_orders = (
-        orders.where(f"status != 'cancelled' AND {_before(year + 1)}")
+        orders.where(f"{NOT_CANCELLED} AND {_before(year + 1)}")
         .groupBy(CUSTOMER)
         .agg(
             F.expr(f"min({_ORDER_MONTH}) AS cohort"),

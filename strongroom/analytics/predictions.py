@@ -1,7 +1,7 @@
 """Logistic regressions that predict late deliveries and repeat purchases.
 
 All features are coarse, so the training rows collapse into weighted cells in one pass over the
-data. The optimizer's many passes then read the cells only.
+data. The optimizer's many passes then read the cells only, and scoring is a plain expression.
 """
 
 from __future__ import annotations
@@ -10,8 +10,7 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,41 +18,62 @@ from strongroom.analytics.cohorts import CUSTOMER
 from strongroom.functions.measures import DELIVERED_LATE
 from strongroom.functions.sql import instant
 from strongroom.operators.skew import lookup
-from strongroom.storage.scratch import staged
-
-_FEATURE_SLOTS = 2**14
-# Weight of the ridge penalty, in rows: it matters for a small table and fades for a large one.
-_PRIOR_ROWS = 10.0
-
+from strongroom.storage.scratch import materialize
+
+# Weight of prior belief, in rows: it matters for a small table and fades for a large one.
+_PRIOR_ROWS = 10
+
+_KNOWN_AT_CREATION = (
+    "shipment_external_id",
+    "order_external_id",
+    "origin_warehouse_code",
+    "destination_type",
+    "created_date",
+    "estimated_delivery_date",
+    "weight_grams",
+    "package_count",
+)
 _PROMISED_HALF_DAYS = "(estimated_delivery_date - created_date) div INTERVAL '12' HOUR"
 _SHIPMENT_FEATURES = {
-    "warehouse": "origin_warehouse_code",
-    "destination": "destination_type",
-    "on_weekend": "weekday(created_date) >= 5",
+    "to_address": "INT(destination_type = 'address')",
+    "on_weekend": "INT(weekday(DATE(created_date)) >= 5)",
     "quarter_of_day": "hour(created_date) div 6",
     "promised_half_days": f"least(greatest({_PROMISED_HALF_DAYS}, 0), 28)",
-    "heaviness": "least(greatest(floor(nvl(log2(weight_grams), 0)) - 11, 0), 3)",
-    "several_packages": "package_count > 1",
+    "heaviness": "least(greatest(floor(nvl(log2(weight_grams), 0)) - 11, 0), 2)",
+    "several_packages": "INT(package_count > 1)",
+    "express": "INT(delivery_type <=> 'express')",
 }
 _HABITS = ("recency", "tenure", "frequency", "recent_frequency")
 
 
-def _predict(
-    training: DataFrame, scored: DataFrame, features: Sequence[str], label: str, name: str
-) -> DataFrame:
-    """Add to ``scored`` the probability of the boolean ``label``. Text features are categories."""
-    hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=_FEATURE_SLOTS)
-    counts = training.groupBy(*features, F.expr(f"DOUBLE({label}) AS label")).count()
-    with staged(counts) as cells:
-        totals = cells.selectExpr("sum(count) AS rows", "sum(count * label) AS positive")
-        rows, positive = totals.fillna(0).first()
-        if positive in (0, rows):
-            # With one outcome only there is nothing to learn but its smoothed share.
-            return scored.withColumn(name, F.lit((positive + 1) / (rows + 2)))
-        learner = LogisticRegression(weightCol="count", regParam=_PRIOR_ROWS / rows, tol=1e-5)
-        model = learner.fit(hasher.transform(cells))
-    probability = vector_to_array("probability")[1]
-    return model.transform(hasher.transform(scored)).withColumn(name, F.round(probability, 9))
+def _training_cells(rows: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
+    return materialize(rows.groupBy(*columns, F.expr(f"INT({label}) AS label")).count())
+
+
+def _outcomes(cells: DataFrame) -> tuple[int, int]:
+    """The number of training rows, and of those with a true label."""
+    return tuple(cells.selectExpr("nvl(sum(count), 0)", "nvl(sum(count * label), 0)").first())
+
+
+def _fit(cells: DataFrame, features: Sequence[str]) -> str:
+    """Learn from weighted cells, and give the SQL for the probability of a true label."""
+    rows, positive = _outcomes(cells)
+    if positive in (0, rows):
+        # With one outcome only there is nothing to learn but its smoothed share.
+        return f"{positive + 1} / {rows + 2}"
+    learner = LogisticRegression(weightCol="count", regParam=_PRIOR_ROWS / rows)
+    model = learner.fit(VectorAssembler(inputCols=features, outputCol="features").transform(cells))
+    terms = (f"{weight:.6f}D * {name}" for weight, name in zip(model.coefficients, features))
+    return f"1 / (1 + exp(-({model.intercept:.6f}D + {' + '.join(terms)})))"
+
+
+def _warehouse_records(cells: DataFrame) -> DataFrame:
+    """Per warehouse, its log odds of being late over those of all, shrunk towards no difference."""
+    rows, late = _outcomes(cells)
+    share = (late + 1) / (rows + 2)
+    relative_odds = f"""(sum(count * label) / {share}D + {_PRIOR_ROWS})
+        / (sum(count * (1 - label)) / {1 - share}D + {_PRIOR_ROWS})"""
+    return cells.groupBy("warehouse").agg(F.expr(f"ln({relative_odds}) AS track_record"))
 
 
 def late_delivery_risk(shipments: DataFrame, orders: DataFrame, cutoff: datetime) -> DataFrame:
@@ -65,20 +85,25 @@ def late_delivery_risk(shipments: DataFrame, orders: DataFrame, cutoff: datetime
     services = orders.select("order_external_id", "delivery_type")
 
     def described(condition: str) -> DataFrame:
-        own = shipments.where(f"estimated_delivery_date IS NOT NULL AND {condition}").selectExpr(
+        promised = shipments.where(f"estimated_delivery_date IS NOT NULL AND {condition}")
+        needed = promised.select(*_KNOWN_AT_CREATION, F.expr(f"{DELIVERED_LATE} AS is_late"))
+        return lookup(needed, services, "order_external_id").selectExpr(
             "shipment_external_id",
-            "order_external_id",
-            f"{DELIVERED_LATE} AS is_late",
+            "is_late",
+            "origin_warehouse_code AS warehouse",
             *(f"{value} AS {name}" for name, value in _SHIPMENT_FEATURES.items()),
         )
-        return lookup(own, services, "order_external_id").fillna({"delivery_type": ""})
 
     moment = instant(cutoff)
     training = described(f"created_date < {moment} AND actual_delivery_date < {moment}")
-    scored = described(f"created_date >= {moment}")
-    features = [*_SHIPMENT_FEATURES, "delivery_type"]
-    predicted = _predict(training, scored, features, "is_late", "late_probability")
-    return predicted.select("shipment_external_id", "late_probability", "is_late")
+    cells = _training_cells(training, ["warehouse", *_SHIPMENT_FEATURES], "is_late")
+    records = _warehouse_records(cells)
+    probability = _fit(cells.join(records, "warehouse"), ["track_record", *_SHIPMENT_FEATURES])
+    return (
+        lookup(described(f"created_date >= {moment}"), records, "warehouse")
+        .fillna({"track_record": 0})
+        .selectExpr("shipment_external_id", f"{probability} AS late_probability", "is_late")
+    )
 
 
 def _half_octaves(quantity: str) -> str:
@@ -114,7 +139,7 @@ def repeat_purchase_chance(orders: DataFrame, cutoff: datetime, horizon_days: in
     the cut-off. So no later order can influence a probability.
     """
     horizon = timedelta(days=horizon_days)
-    training = _habits(orders, cutoff - horizon, horizon)
-    scored = _habits(orders, cutoff, horizon)
-    predicted = _predict(training, scored, _HABITS, "ordered_again", "repeat_probability")
-    return predicted.select(CUSTOMER, "repeat_probability", "ordered_again")
+    cells = _training_cells(_habits(orders, cutoff - horizon, horizon), _HABITS, "ordered_again")
+    return _habits(orders, cutoff, horizon).selectExpr(
+        CUSTOMER, f"{_fit(cells, _HABITS)} AS repeat_probability", "ordered_again"
+    )

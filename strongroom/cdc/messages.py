@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 
 from strongroom.functions import wire
 from strongroom.functions.keys import TABLE_SYSTEM
-from strongroom.functions.sql import list_per_table, quoted, switch
-from strongroom.model.sources import SYSTEMS, TABLES, USER_SERVICE, SourceTable, shared_field
+from strongroom.functions.sql import list_per_table, per_table, quoted, switch
+from strongroom.model.sources import SYSTEMS, TABLES, USER_SERVICE, SourceTable
 from strongroom.operators.frames import computed_once, spread_for_parsing
 from strongroom.sources.change_log import LOG_COLUMNS, MESSAGE_ID, TOPIC_PREFIX
 
@@ -34,7 +34,11 @@ _OBJECT = "map<string,string>"
 _NESTED_PARTS = f"struct<before:{_OBJECT},after:{_OBJECT},source:{_OBJECT}>"
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _TOPIC_TABLE = "substring_index(substring_index(concat(topic, '..'), '.', 3), '.', -1)"
+_IMAGE_MEMBER = "IF(op = 'd', 'before', 'after')"
 
+_DEFECT = """CASE
+    WHEN nvl(message_value, '') = '' OR size(body) = 0 THEN 'tombstone'
+    WHEN body IS NULL THEN 'malformed' END"""
 _OP = """CASE
     WHEN body.__op != '' THEN body.__op
     WHEN body.op != '' THEN body.op
@@ -44,18 +48,17 @@ _OP = """CASE
 _TABLE = """CASE
     WHEN parts.source.table != '' THEN parts.source.table
     WHEN topic_table != '' THEN topic_table END"""
-_IMAGE_MEMBER = "IF(op = 'd', 'before', 'after')"
 _IMAGE = f"""CASE
-    WHEN NOT map_contains_key(body, {_IMAGE_MEMBER}) THEN body
+    WHEN parts IS NULL OR NOT map_contains_key(body, {_IMAGE_MEMBER}) THEN body
     WHEN op = 'd' THEN parts.before
     ELSE parts.after END"""
+# A key is the first column of its table, or the first two.
 _KIND = """CASE
-    WHEN nvl(message_value, '') = '' OR size(body) = 0 THEN 'tombstone'
-    WHEN body IS NULL THEN 'malformed'
+    WHEN defect IS NOT NULL THEN defect
     WHEN source_table IS NULL THEN 'no_table'
-    WHEN key_columns IS NULL THEN 'unknown_table'
-    WHEN image IS NULL THEN 'no_image'
-    WHEN exists(key_columns, name -> nvl(texts[name], '') = '') THEN 'no_key'
+    WHEN key_size IS NULL THEN 'unknown_table'
+    WHEN fields IS NULL THEN 'no_image'
+    WHEN nvl(get(fields, 0), '') = '' OR nvl(get(fields, key_size - 1), '') = '' THEN 'no_key'
     WHEN op = 'd' THEN 'delete'
     ELSE 'change' END"""
 _NESTED_TIME = wire.read_change_time("parts.source.ts_ms")
@@ -88,49 +91,74 @@ def _with_body(deliveries: DataFrame) -> DataFrame:
     # a value has to be exactly one complete object.
     listed = """concat('[', message_value, ',{"__end":true}]')"""
     is_one_object = "size(parsed) = 2 AND get(parsed, 1).__end = 'true'"
-    nested = "IF(coalesce(body.source, body.after, body.before) IS NULL, NULL, message_value)"
+    is_nested = "arrays_overlap(map_keys(body), array('before', 'after', 'source'))"
+    parts = f"IF({is_nested}, from_json(message_value, '{_NESTED_PARTS}'), NULL)"
     return (
         deliveries.selectExpr("*", f"from_json({listed}, 'array<{_OBJECT}>', {_STRICT}) AS parsed")
         .selectExpr("*", f"IF({is_one_object}, get(parsed, 0), NULL) AS body")
-        .selectExpr("*", f"from_json({nested}, '{_NESTED_PARTS}') AS parts")
+        .selectExpr("*", f"{parts} AS parts")
+    )
+
+
+def _with_envelope(bodies: DataFrame) -> DataFrame:
+    return bodies.selectExpr("*", f"{_OP} AS op", f"{_TOPIC_TABLE} AS topic_table").selectExpr(
+        "*",
+        f"{_DEFECT} AS defect",
+        f"{_TABLE} AS source_table",
+        "parts.source.db AS source_db",
+        f"coalesce({_FLAT_LSN}, {_NESTED_LSN}) AS lsn",
+        f"coalesce({_FLAT_TIME}, {_NESTED_TIME}, broker_ts) AS change_time",
+        f"{_NESTED_TIME} AS nested_time",
+        f"{_IMAGE} AS image",
     )
 
 
-def _scalars(members: str, json: str) -> str:
-    """SQL for an object's members, with null in place of each inner object or list.
+def _scalar(text: str, json: str) -> str:
+    """SQL for the text of the member ``name`` in some JSON; null if it is an object or a list.
 
-    The parser gives those as their JSON text, which a string could spell as well. Only the rare
-    objects with such a text are parsed again, with types, to tell the two apart.
+    The parser gives those as their JSON text, which a string could spell as well. Only for such
+    texts is the JSON parsed again, with types, to tell the two apart.
     """
-    joined = f"array_join(map_values({members}), '')"
-    is_compound = "schema_of_variant(value) RLIKE '^(OBJECT|ARRAY)'"
-    return f"""IF(
-        contains({joined}, '{{') OR contains({joined}, '['),
-        map_zip_with(
-            {members},
-            from_json({json}, 'map<string,variant>'),
-            (name, text, value) -> IF({is_compound}, NULL, text)),
-        {members})"""
-
-
-def _with_image(bodies: DataFrame, tables: Sequence[SourceTable]) -> DataFrame:
-    """Add op, table and ``image``, and the ``texts`` that the row's columns are read from."""
-    own = _scalars("image", f"coalesce(body[{_IMAGE_MEMBER}], message_value)")
-    is_missing_key = "nvl(new, '') = '' AND array_contains(key_columns, name)"
-    with_old_key = f"""map_zip_with(
-        {own},
-        {_scalars("parts.before", "body.before")},
-        (name, new, old) -> IF({is_missing_key}, old, new))"""
-    texts = f"IF(op = 'u' AND parts.before IS NOT NULL, {with_old_key}, {own})"
-    key_columns = list_per_table(tables, lambda table: table.key)
+    type = f"schema_of_variant(from_json({json}, 'map<string,variant>')[name])"
+    return f"IF(left({text}, 1) IN ('{{', '[') AND {type} != 'STRING', NULL, {text})"
+
+
+def _with_fields(envelopes: DataFrame, tables: Sequence[SourceTable]) -> DataFrame:
+    """Add ``sent`` and ``fields``, the image's texts in the order of the table's columns."""
+    names = list_per_table(tables, lambda table: table.columns)
+    # Connectors write the serial id and then the columns in order, which spares the lookups.
+    sent = f"""CASE
+        WHEN slice(map_keys(image), 2, width) = {names} THEN slice(map_values(image), 2, width)
+        WHEN image IS NOT NULL THEN transform({names}, name -> image[name]) END"""
+
+    new = _scalar("text", f"nvl(body[{_IMAGE_MEMBER}], message_value)")
+    old = _scalar("parts.before[name]", "body.before")
+    lacks_key = f"op = 'u' AND nvl({new}, '') = '' AND array_position({names}, name) <= key_size"
+    needs_care = """parts.before IS NOT NULL
+        OR contains(array_join(sent, ''), '{') OR contains(array_join(sent, ''), '[')"""
+    with_care = f"zip_with(sent, {names}, (text, name) -> IF({lacks_key}, {old}, {new}))"
     return (
-        bodies.selectExpr("*", f"{_OP} AS op", f"{_TOPIC_TABLE} AS topic_table")
-        .selectExpr("*", f"{_TABLE} AS source_table", f"{_IMAGE} AS image")
-        .selectExpr("*", f"{key_columns} AS key_columns")
-        .selectExpr("*", f"{texts} AS texts")
+        envelopes.selectExpr(
+            "*",
+            f"{per_table(tables, lambda table: len(table.columns))} AS width",
+            f"{per_table(tables, lambda table: len(table.key))} AS key_size",
+        )
+        .selectExpr("*", f"{sent} AS sent")
+        .selectExpr("*", f"IF({needs_care}, {with_care}, sent) AS fields")
     )
 
 
+def _typed(tables: Sequence[SourceTable], name: str) -> str:
+    owners = [table for table in tables if name in table.columns]
+    if len({table.field(name).type for table in owners}) != 1:
+        raise ValueError(f"{name} must be a column of these tables, with one type in all of them")
+    if len(tables) == 1:
+        place = owners[0].columns.index(name)
+    else:
+        place = per_table(owners, lambda table: table.columns.index(name))
+    return f"{wire.read_field(f'get(fields, {place})', owners[0].field(name))} AS {name}"
+
+
 def read_messages(
     log: DataFrame,
     tables: Sequence[SourceTable] = TABLES,
@@ -145,26 +173,35 @@ def read_messages(
     - ``kind``, ``source_table``, ``source_db``, ``op`` and ``lsn``;
     - ``change_time``, and ``nested_time``, which is set only if ``source`` states a time;
     - ``business_key``, the first key column, and ``is_bare``: the image holds nothing but its key;
-    - ``image``, a map of the row's members as sent, and ``texts``, the same without inner objects
-      and lists and with an update's key completed from ``before``;
+    - the ``image`` as a map of texts, and ``sent``, its texts in the order of the table's columns;
+    - ``fields``: the same without objects and lists, an update's key completed from ``before``;
     - ``columns`` as their types, null where they are absent or unreadable.
     """
-    attributes = list_per_table(tables, lambda table: table.attributes)
-    opened = _with_image(_with_body(_candidates(log, tables, strays)), tables).selectExpr(
+    envelopes = _with_envelope(_with_body(_candidates(log, tables, strays)))
+    # The lambda also keeps this projection out of whole-stage code generation, which would put all
+    # typed columns into one method that is too large for the JIT compiler.
+    messages = _with_fields(envelopes, tables).selectExpr(
         "*",
         f"{_KIND} AS kind",
-        "parts.source.db AS source_db",
-        f"coalesce({_FLAT_LSN}, {_NESTED_LSN}) AS lsn",
-        f"coalesce({_FLAT_TIME}, {_NESTED_TIME}, broker_ts) AS change_time",
-        f"{_NESTED_TIME} AS nested_time",
-        "texts[key_columns[0]] AS business_key",
-        f"forall({attributes}, name -> image[name] IS NULL) AS is_bare",
-        *(f"{wire.read_field(f'texts.{c}', shared_field(tables, c))} AS {c}" for c in columns),
+        "get(fields, 0) AS business_key",
+        """get(sent, key_size) IS NULL
+            AND forall(slice(sent, key_size + 1, width), text -> text IS NULL) AS is_bare""",
+        *(_typed(tables, name) for name in columns),
     )
-    carried = [*LOG_COLUMNS, "source_db", "lsn", "nested_time", "image", "texts"]
+    carried = [*LOG_COLUMNS, "source_db", "lsn", "nested_time", "image", "sent", "fields"]
     filtered_on = ["kind", "source_table", "op", "change_time", "business_key", "is_bare", *columns]
-    messages = computed_once(opened, carried, filtered_on)
-    return messages.where(_belongs("source_table", tables, strays))
+    is_selected = _belongs("source_table", tables, strays)
+    return computed_once(messages, carried, filtered_on).where(is_selected)
+
+
+def read_envelopes(log: DataFrame) -> DataFrame:
+    """All subscribed deliveries with what they say around their image, which is left unread.
+
+    ``defect`` is tombstone, malformed or null.
+    """
+    envelopes = _with_envelope(_with_body(_candidates(log, TABLES, strays=True)))
+    said = ["defect", "source_table", "source_db", "op", "change_time", "lsn"]
+    return computed_once(envelopes, LOG_COLUMNS, said)
 
 
 def rejected(messages: DataFrame) -> DataFrame:
@@ -190,8 +227,8 @@ def routes(log: DataFrame) -> DataFrame:
     """
     stated_system = switch("source_db", {f"{system}_db": quoted(system) for system in SYSTEMS})
     return (
-        read_messages(log, strays=True)
-        .where("kind NOT IN ('tombstone', 'malformed', 'no_table')")
+        read_envelopes(log)
+        .where("defect IS NULL AND source_table IS NOT NULL")
         .selectExpr(
             *MESSAGE_ID,
             "source_table",
@@ -200,7 +237,7 @@ def routes(log: DataFrame) -> DataFrame:
             f"coalesce({stated_system}, {TABLE_SYSTEM}, '{USER_SERVICE}') AS source_system_id",
             "change_time",
             "lsn",
-            "kind != 'unknown_table' AS is_captured",
+            f"{TABLE_SYSTEM} IS NOT NULL AS is_captured",
         )
         .distinct()
     )

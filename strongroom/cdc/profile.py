@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strongroom.cdc.messages import IS_CHANGE, read_messages
 from strongroom.functions import wire
-from strongroom.functions.sql import list_per_table, switch
+from strongroom.functions.sql import list_per_table, per_table, places_of, switch
 from strongroom.model.sources import DATE, FIELD_OF_TYPE, TABLES, TIMESTAMP, Field
 from strongroom.operators.frames import computed_once
 from strongroom.sources.change_log import MESSAGE_ID
@@ -19,15 +19,16 @@ _COLUMN = ("source_table", "column_name")
 
 def _field_texts(log: DataFrame, is_chosen: Callable[[Field], bool]) -> DataFrame:
     """One row per message and chosen field that it fills: table, column, ``type`` and ``text``."""
-    chosen = {table: list(filter(is_chosen, table.fields)) for table in TABLES}
+    chosen = {table: [f.name for f in table.fields if is_chosen(f)] for table in TABLES}
     tables = [table for table in TABLES if chosen[table]]
-    names = list_per_table(tables, lambda table: (field.name for field in chosen[table]))
-    types = list_per_table(tables, lambda table: (field.type for field in chosen[table]))
-    fields = f"inline(arrays_zip({names}, {types}, sent)) AS (column_name, type, text)"
+    places = per_table(tables, lambda table: places_of(table, chosen[table]))
+    names = list_per_table(tables, chosen.get)
+    types = list_per_table(tables, lambda table: (table.field(c).type for c in chosen[table]))
+    fields = f"inline(arrays_zip({names}, {types}, texts)) AS (column_name, type, text)"
     return (
         read_messages(log, tables)
         .where(IS_CHANGE)
-        .selectExpr(*MESSAGE_ID, "source_table", f"transform({names}, name -> image[name]) AS sent")
+        .selectExpr(*MESSAGE_ID, "source_table", f"transform({places}, n -> sent[n]) AS texts")
         .distinct()
         .selectExpr("source_table", fields)
         .where("text IS NOT NULL")

@@ -7,10 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from strongroom.cdc.changes import LOG_ORDER, changes_and_deletes
-from strongroom.cdc.messages import IS_DELETE
+from strongroom.cdc.messages import IS_CHANGE, IS_DELETE
 from strongroom.functions.sql import instant
 from strongroom.model.sources import SourceTable
 from strongroom.operators.frames import first_per
+from strongroom.storage.scratch import materialize
 
 
 def merge_changes(
@@ -24,18 +25,15 @@ def merge_changes(
     candidates = changes_and_deletes(log, [table], table.columns).where(
         f"({IS_DELETE} OR NOT is_bare) AND change_time >= {instant(since)}"
     )
-    last_words = first_per(candidates, table.key, [f"{name} DESC" for name in LOG_ORDER])
-
-    row = f"struct({', '.join(table.attributes)})"
-    stored = copy.selectExpr(*table.key, f"{row} AS old", "merge_action")
-    incoming = last_words.selectExpr(*table.key, f"{row} AS new", "kind")
-    action = """CASE
-        WHEN new IS NULL THEN merge_action
-        WHEN old IS NULL OR merge_action = 'inserted' THEN 'inserted'
-        ELSE 'updated' END AS merge_action"""
-    return (
-        stored.join(incoming, list(table.key), "full")
-        .where(f"({IS_DELETE}) IS NOT TRUE")
-        .selectExpr(*table.key, "nvl(new, old) AS row", action)
-        .selectExpr(*table.key, "row.*", "merge_action")
+    key = list(table.key)
+    last_words = materialize(first_per(candidates, key, [f"{name} DESC" for name in LOG_ORDER]))
+
+    # Unlike a full outer join, these two leave the copy unshuffled whenever few keys are touched.
+    kept = copy.join(last_words, key, "left_anti")
+    touched = copy.join(last_words, key, "left_semi").select(*key, "merge_action")
+    written = (
+        last_words.where(IS_CHANGE)
+        .join(touched, key, "left")
+        .selectExpr(*table.columns, "IF(merge_action != 'inserted', 'updated', 'inserted')")
     )
+    return kept.union(written)

@@ -24,6 +24,11 @@ def matches(text: str, pattern: str) -> str:
     return rf"({text} RLIKE r'^(?:{pattern})\z')"
 
 
+def if_matching(text: str, pattern: str) -> str:
+    """The text if all of it matches, else empty text. The text is evaluated only once."""
+    return rf"regexp_extract({text}, r'^(?:{pattern})\z', 0)"
+
+
 def lower_ascii(text: str) -> str:
     """Lower-case A to Z and nothing else, whatever the locale."""
     return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
@@ -35,7 +40,7 @@ def switch(subject: str, cases: Mapping[str, str]) -> str:
     return f"CASE {subject} {branches} END"
 
 
-def per_table(tables: Iterable[SourceTable], expression: Callable[[SourceTable], str]) -> str:
+def per_table(tables: Iterable[SourceTable], expression: Callable[[SourceTable], str | int]) -> str:
     """In rows of mixed tables, the expression for the row's ``source_table``."""
     return switch("source_table", {table.name: expression(table) for table in tables})
 
@@ -46,3 +51,8 @@ def list_per_table(
     """In rows of mixed tables, an array of names for the row's ``source_table``."""
     # One literal per table keeps the plan small; the optimizer folds the split away.
     return per_table(tables, lambda table: f"split('{' '.join(names(table))}', ' ')")
+
+
+def places_of(table: SourceTable, columns: Iterable[str]) -> str:
+    """An array of the places, from 0, that columns have in their table."""
+    return f"array({', '.join(str(table.columns.index(name)) for name in columns)})"

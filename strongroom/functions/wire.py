@@ -7,7 +7,7 @@ unreadable. None of them can fail, and none depends on the session's time zone.
 from __future__ import annotations
 
 from strongroom.functions.measures import EPOCH
-from strongroom.functions.sql import matches
+from strongroom.functions.sql import if_matching, matches
 from strongroom.model.sources import BOOLEAN, DATE, INT, STRING, TIMESTAMP, Field
 
 DIGITS = "[0-9]+"
@@ -39,7 +39,7 @@ def _counts_in(text: str, per_second: int) -> str:
 
 
 def read_integer(text: str, type: str = INT) -> str:
-    return f"IF({matches(text, f'-?{DIGITS}')}, try_cast({text} AS {type}), NULL)"
+    return f"try_cast({if_matching(text, f'-?{DIGITS}')} AS {type})"
 
 
 def read_boolean(text: str) -> str:
@@ -48,8 +48,8 @@ def read_boolean(text: str) -> str:
 
 def read_change_time(text: str) -> str:
     """A commit time: positive milliseconds since 1970, in at most fourteen digits."""
-    usable = f"octet_length({text}) <= 14 AND {matches(text, '0*[1-9][0-9]*')}"
-    return _since_epoch(f"IF({usable}, try_cast({text} AS BIGINT), NULL) * 1000")
+    millis = if_matching(text, "(?=0*[1-9])[0-9]{1,14}")
+    return _since_epoch(f"try_cast({millis} AS BIGINT) * 1000")
 
 
 def read_timestamp(text: str) -> str:

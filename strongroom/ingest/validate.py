@@ -51,7 +51,8 @@ def _first_mistyped(tables: Sequence[SourceTable]) -> str:
     misfits = f"""zip_with(
         fields,
         {_per_field(tables, lambda field: field.type)},
-        (text, type) -> type != '{STRING}' AND text IS NOT NULL AND {switch("type", is_unreadable)})"""
+        (text, type) -> type != '{STRING}' AND text IS NOT NULL
+            AND {switch("type", is_unreadable)})"""
     return f"array_position({misfits}, true)"
 
 

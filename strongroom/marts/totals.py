@@ -125,7 +125,8 @@ class PurchaseTotals:
         dates = [day for (day,) in revisions.select("purchase_date").distinct().collect()]
         if not dates:
             return
-        stored = self.table.read().where(F.col("purchase_date").isin(dates))
+        literals = ", ".join(f"DATE '{day}'" for day in dates)
+        stored = self.table.read().where(f"purchase_date IN ({literals})")
         kept = stored.join(revisions, DAY_AND_PRODUCT, "left_anti")
         revised = revisions.where("item_count > 0").selectExpr(*stored.columns)
         self.table.replace_dates(kept.union(revised), dates)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
 from dataclasses import dataclass
 
 USER_SERVICE = "user_service"
@@ -439,11 +438,3 @@ ENTITY_TABLES = tuple(table for table in TABLES if table.is_entity)
 EXPORTED_TABLES = tuple(table for table in TABLES if table.export)
 # One column of each type, for building a reader per type.
 FIELD_OF_TYPE = {field.type: field for table in TABLES for field in table.fields}
-
-
-def shared_field(tables: Iterable[SourceTable], name: str) -> Field:
-    """A column that some of the tables have, all with the same type."""
-    by_type = {t.field(name).type: t.field(name) for t in tables if name in t.columns}
-    if len(by_type) != 1:
-        raise ValueError(f"{name} needs exactly one type in these tables, not {sorted(by_type)}")
-    return by_type.popitem()[1]

@@ -155,7 +155,10 @@ class Satellite:
     @property
     def columns(self) -> tuple[str, ...]:
         """The columns that readers see."""
-        times = (self.event_time, "load_date") if self.event_time else ("load_date", "load_end_date")
+        if self.event_time:
+            times = (self.event_time, "load_date")
+        else:
+            times = ("load_date", "load_end_date")
         return (*self.key_columns, *times, "record_source", *self.attributes)
 
     @property
@@ -194,7 +197,6 @@ HUBS = (
     HUB_WAREHOUSE,
     HUB_PICKUP_POINT,
 )
-HUB_OF_TABLE = {hub.table: hub for hub in HUBS}
 
 LINK_USER_ADDRESS = Link("link_user_address", sources.USER_ADDRESSES, (HUB_USER, HUB_ADDRESS))
 LINK_ORDER_USER = Link("link_order_user", sources.ORDERS, (HUB_ORDER, HUB_USER))

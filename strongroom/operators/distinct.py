@@ -5,13 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.operators.skew import lookup
+from strongroom.operators.skew import lookup, may_hold_hot_keys
 
 FAN_OUT = 100
 # Crowded keys are told apart by the bits of one long.
 MAX_CROWDED_KEYS = 63
 
 
+def _crowded_keys(members: DataFrame, via: str, fan_out: int) -> list[str]:
+    """The keys with the most members. Any beyond these are joined plainly, which is as exact."""
+    if not may_hold_hot_keys(members):
+        return []
+    sizes = members.groupBy(via).count().where(f"count > {fan_out}")
+    return [row[via] for row in sizes.orderBy(F.desc("count"), via).take(MAX_CROWDED_KEYS)]
+
+
 def count_reachable(
     groups: DataFrame, members: DataFrame, via: str, name: str, fan_out: int = FAN_OUT
 ) -> DataFrame:
@@ -26,8 +34,7 @@ def count_reachable(
     """
     group = [column for column in groups.columns if column != via]
     (member,) = (column for column in members.columns if column != via)
-    sizes = members.groupBy(via).count().where(f"count > {fan_out}")
-    crowded = [row[via] for row in sizes.orderBy(F.desc("count"), via).take(MAX_CROWDED_KEYS)]
+    crowded = _crowded_keys(members, via, fan_out)
     if not crowded:
         reached = lookup(groups, members, via, "inner")
         return reached.groupBy(*group).agg(F.count_distinct(member).alias(name))

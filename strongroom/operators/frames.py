@@ -48,9 +48,25 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def _leaves_cores_idle(rows: DataFrame) -> bool:
+    return not rows.isStreaming and estimated_bytes(rows) < _cores(rows) * _SMALLEST_SPLIT_BYTES
+
+
 def spread_for_parsing(rows: DataFrame, *by: str) -> DataFrame:
     """Deal out an input that is too small to give each core a split. Others stay where they are."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) >= cores * _SMALLEST_SPLIT_BYTES:
-        return rows
-    return rows.repartition(cores, *by)
+    return rows.repartition(_cores(rows), *by) if _leaves_cores_idle(rows) else rows
+
+
+def gather_for_folders(rows: DataFrame, *by: str) -> DataFrame:
+    """Bring the rows of each output folder together, so that it gets few files of a good size.
+
+    Rebalancing splits a large folder over several tasks. But it would leave all the folders of a
+    small table to a single task, which then spends its time opening files.
+    """
+    if _leaves_cores_idle(rows):
+        return rows.repartition(_cores(rows), *by)
+    return rows.hint("rebalance", *by)

@@ -8,20 +8,19 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.operators.frames import union_all
 from strongroom.operators.skew import lookup
 from strongroom.storage.scratch import materialize
 
 EDGES_PER_TASK = 250_000
+_HOPS_PER_PASS = 3
 
 
 def _materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    counter = Observation()
-    stored = materialize(rows.observe(counter, F.count("*").alias("rows")))
-    return stored, counter.get["rows"]
+    stored = materialize(rows)
+    return stored, stored.count()
 
 
 def _local_roots(ranked_edges: DataFrame) -> DataFrame:
@@ -97,17 +96,18 @@ def hops_from(origins: DataFrame, edges: DataFrame) -> DataFrame:
     """The least ``hops`` from each ``origin`` to each ``node`` it reaches, itself included.
 
     ``edges`` are one-way pairs ``(node, next_node)``. The search is breadth first from all origins
-    at once, and ends when a step finds nothing new.
+    at once, and ends when the last hop of a pass finds nothing new.
     """
     edges = materialize(edges.select("node", "next_node").distinct())
-    found = [origins.selectExpr("origin", "origin AS node", "0 AS hops")]
+    reached = origins.selectExpr("origin", "origin AS node", "0 AS hops")
     for hops in count(1):
-        steps = lookup(edges, found[-1].drop("hops"), "node", "inner")
-        frontier, size = _materialize_counted(
-            steps.selectExpr("origin", "next_node AS node", f"{hops} AS hops")
-            .distinct()
-            .join(union_all(found), ["origin", "node"], "left_anti")
+        steps = lookup(edges, reached.where(f"hops = {hops - 1}"), "node", "inner")
+        reached = (
+            reached.union(steps.selectExpr("origin", "next_node", "hops + 1"))
+            .groupBy("origin", "node")
+            .agg(F.expr("min(hops) AS hops"))
         )
-        if not size:
-            return union_all(found)
-        found.append(frontier)
+        if hops % _HOPS_PER_PASS == 0:
+            reached = materialize(reached)
+            if reached.where(f"hops = {hops}").isEmpty():
+                return reached

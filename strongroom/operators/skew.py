@@ -13,11 +13,20 @@ from strongroom.session import shuffle_partitions
 HOT_KEY_ROWS_SETTING = "spark.strongroom.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
 
-_TYPICAL_ROW_BYTES = 50
+_TYPICAL_ROW_BYTES = 25
 _SIGHTINGS_OF_A_HOT_KEY = 200
 _SALTS_PER_PARTITION = 4
 
 
+def _hot_key_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
+def may_hold_hot_keys(rows: DataFrame) -> bool:
+    """False for a table that is no larger than one hot key, which spares the search for one."""
+    return estimated_bytes(rows) >= _hot_key_rows(rows) * _TYPICAL_ROW_BYTES
+
+
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> str | None:
     """A SQL condition that holds for the rows of hot keys, or None if no key is hot.
 
@@ -26,13 +35,12 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> str | None:
     only their hashes are collected. They are estimated from a sample of the key columns, which
     merely chooses between two plans that both process every row.
     """
-    spark = rows.sparkSession
-    least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    if estimated_bytes(rows) < least_rows * _TYPICAL_ROW_BYTES:
+    if not may_hold_hot_keys(rows):
         return None
 
+    least_rows = _hot_key_rows(rows)
     fraction = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / least_rows)
-    shares = 2 * shuffle_partitions(spark)
+    shares = 2 * shuffle_partitions(rows.sparkSession)
     digest = f"xxhash64({', '.join(keys)})"
     heaviest = dict(
         rows.selectExpr(f"{digest} AS digest")

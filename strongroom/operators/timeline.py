@@ -1,28 +1,41 @@
 """Ordered operations over the rows of each key, for keys of any size.
 
-A window sends all rows of a key to one task. That is the cheapest plan and ordinary keys get it.
-The rows of hot keys are range-partitioned into consecutive slices instead. Each slice is worked on
-alone, and then only the few rows at the slices' edges meet to pass values across.
+A window sends all rows of a key to one task. That is the cheapest plan, and ordinary keys get it.
+The rows of hot keys are range-partitioned into consecutive *slices* instead, and take two steps:
+
+1. Each slice is worked on alone. That is right except for what lies beyond the slice's edges.
+2. The few rows at the edges of all slices of a key *meet* in one window and pass values across,
+   while all other rows stay with their slice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.operators.frames import first_per
+from strongroom.operators.frames import first_per, union_all
 from strongroom.operators.skew import hot_key_test
+from strongroom.session import shuffle_partitions
 
 Step = Callable[[DataFrame], DataFrame]
 
 
+def _with_columns(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
+
+
+def _one_task_per(rows: DataFrame, number: str) -> DataFrame:
+    """Unlike a window's own shuffle, this neither piles slices up by hash nor coalesces them."""
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), F.col(number))
+
+
 class Timeline:
     """The rows of each key in ascending ``order``.
 
     Of the rows of a key that agree in ``distinct_on`` only the first counts. After that, ``order``
-    must tell a key's rows apart. The rows are read more than once, so they should be cheap to read.
+    must tell a key's rows apart. The rows may be read more than once, so they should be stored.
     """
 
     def __init__(
@@ -33,9 +46,9 @@ class Timeline:
         distinct_on: Sequence[str] = (),
     ):
         self._rows = rows
-        self._keys = list(keys)
-        self._order = list(order)
-        self._distinct_on = list(distinct_on)
+        self._keys = keys
+        self._order = order
+        self._distinct_on = distinct_on
 
     def neighbours(
         self,
@@ -43,94 +56,81 @@ class Timeline:
         following: Mapping[str, str] | None = None,
     ) -> DataFrame:
         """Add columns of the key's previous and following row, as ``{new name: column}``."""
-        previous, following = previous or {}, following or {}
+        shifts = {
+            **{name: (f"lag({of})", "_place = 1") for name, of in (previous or {}).items()},
+            **{name: (f"lead({of})", "_is_last") for name, of in (following or {}).items()},
+        }
 
-        def shifted(window: WindowSpec) -> dict[str, Column]:
-            return {
-                **{name: F.lag(column).over(window) for name, column in previous.items()},
-                **{name: F.lead(column).over(window) for name, column in following.items()},
-            }
+        def shifted(rows: DataFrame, *within: str) -> DataFrame:
+            over = self._over(*within)
+            return _with_columns(rows, {n: f"{shift} {over}" for n, (shift, _) in shifts.items()})
 
         def sliced(rows: DataFrame) -> DataFrame:
-            marked = self._mark_edges(rows, shifted(self._window("_slice")))
-            return marked.withColumns(
-                {
-                    name: F.when(
-                        F.expr("_place = 1" if name in previous else "_is_last"), across
-                    ).otherwise(F.col(name))
-                    for name, across in shifted(self._window("_meeting")).items()
-                }
-            )
-
-        return self._apply(lambda rows: rows.withColumns(shifted(self._window())), sliced)
+            across = {
+                name: f"IF({is_at_edge}, {shift} {self._over('_meeting')}, {name})"
+                for name, (shift, is_at_edge) in shifts.items()
+            }
+            return _with_columns(self._mark_edges(shifted(rows, "_slice")), across)
+
+        return self._apply(shifted, sliced)
 
     def max_before(self, value: str, name: str) -> DataFrame:
         """Add the greatest non-null ``value`` among the key's earlier rows."""
-        return self._running(value, name, F.max, F.greatest, backwards=False)
+        return self._running(value, name, "max", "greatest", "ASC")
 
     def min_after(self, value: str, name: str) -> DataFrame:
         """Add the least non-null ``value`` among the key's later rows."""
-        return self._running(value, name, F.min, F.least, backwards=True)
+        return self._running(value, name, "min", "least", "DESC")
 
-    def runs(self, columns: Sequence[str], end: str, length: str = "run_length") -> DataFrame:
+    def runs(self, columns: Sequence[str], end: str, length: str) -> DataFrame:
         """Keep the first row of each longest stretch that is equal in ``columns``.
 
         ``end`` gets the first order column of the key's next run, ``length`` the run's row count.
+        Every row starts as an open run of one, and open runs absorb the equal runs that follow.
         """
-        state = F.struct(*columns)
-
-        def collapse(rows: DataFrame, window: WindowSpec) -> DataFrame:
-            so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            starts = rows.withColumns(
-                {
-                    "_repeats": F.lag(state).over(window).eqNullSafe(state),
-                    "_before": F.sum(length).over(so_far) - F.col(length),
-                    "_total": F.sum(length).over(whole),
-                }
-            ).where("NOT _repeats")
-            # A run that already has an end lay inside a slice and is complete.
-            reach = F.coalesce(F.lead("_before").over(window), "_total") - F.col("_before")
-            return starts.withColumns(
-                {
-                    length: F.when(F.isnull(end), reach).otherwise(F.col(length)),
-                    end: F.coalesce(end, F.lead(self._order[0]).over(window)),
-                }
-            ).drop("_repeats", "_before", "_total")
+        state = f"struct({', '.join(columns)})"
 
         def singles(rows: DataFrame) -> DataFrame:
-            return rows.withColumns({end: F.lit(None), length: F.lit(1).cast("bigint")})
+            return rows.selectExpr("*", f"NULL AS {end}", f"1L AS {length}")
+
+        def merged(runs: DataFrame, *within: str) -> DataFrame:
+            over = self._over(*within)
+            whole = self._over(*within, until="UNBOUNDED FOLLOWING")
+            starts = runs.selectExpr(
+                "*",
+                f"lag({state}) {over} <=> {state} AND lag({end} IS NULL) {over} AS _is_absorbed",
+                f"sum({length}) {self._over(*within, until='1 PRECEDING')} AS _before",
+                f"sum({length}) {whole} AS _total",
+            ).where("NOT _is_absorbed")
+            reach = f"nvl(lead(_before) {over}, _total) - nvl(_before, 0)"
+            closed = {
+                length: f"IF({end} IS NULL, {reach}, {length})",
+                end: f"coalesce({end}, lead({self._order[0]}) {over})",
+            }
+            return _with_columns(starts, closed).drop("_is_absorbed", "_before", "_total")
 
         def sliced(rows: DataFrame) -> DataFrame:
-            within = collapse(singles(rows), self._window("_slice"))
-            # A slice's first run may continue an earlier one, which its second run then ends.
-            return collapse(self._mark_edges(within, {}, leading=2), self._window("_meeting"))
+            # A slice's first run may be absorbed by an earlier one, which its second run then ends.
+            return merged(self._mark_edges(merged(singles(rows), "_slice"), leading=2), "_meeting")
 
-        return self._apply(lambda rows: collapse(singles(rows), self._window()), sliced)
+        return self._apply(lambda rows: merged(singles(rows)), sliced)
 
     def _running(
-        self,
-        value: str,
-        name: str,
-        aggregate: Callable[..., Column],
-        combine: Callable[..., Column],
-        backwards: bool,
+        self, value: str, name: str, aggregate: str, combine: str, direction: str
     ) -> DataFrame:
-        def passed(*within: str) -> WindowSpec:
-            window = self._window(*within, backwards=backwards)
-            return window.rowsBetween(Window.unboundedPreceding, -1)
+        def passed(values: str, *within: str) -> str:
+            over = self._over(*within, direction=direction, until="1 PRECEDING")
+            return f"{aggregate}({values}) {over}"
 
         def sliced(rows: DataFrame) -> DataFrame:
-            marked = self._mark_edges(rows, {name: aggregate(value).over(passed("_slice"))})
-            incoming = aggregate(combine(name, value)).over(passed("_meeting"))
-            edges_done = marked.withColumn(name, combine(name, incoming))
-            return edges_done.withColumn(
-                name, combine(name, aggregate(name).over(passed("_slice")))
-            )
-
-        return self._apply(
-            lambda rows: rows.withColumn(name, aggregate(value).over(passed())), sliced
-        )
+            alone = self._mark_edges(rows.selectExpr("*", f"{passed(value, '_slice')} AS {name}"))
+            from_other_slices = passed(f"{combine}({name}, {value})", "_meeting")
+            met = _with_columns(alone, {name: f"{combine}({name}, {from_other_slices})"})
+            # What a slice's leading edge has learnt holds for the rest of the slice as well.
+            spread = f"{combine}({name}, {passed(name, '_slice')})"
+            return _with_columns(_one_task_per(met, "_slice"), {name: spread})
+
+        return self._apply(lambda rows: rows.selectExpr("*", f"{passed(value)} AS {name}"), sliced)
 
     def _apply(self, whole: Step, sliced: Step) -> DataFrame:
         is_hot = hot_key_test(self._rows, self._keys)
@@ -140,10 +140,10 @@ class Timeline:
             return result
         slices = (
             self._distinct(self._rows.where(is_hot))
-            .repartitionByRange(*self._keys, *self._order)
-            .withColumn("_slice", F.spark_partition_id())
+            .repartitionByRange(shuffle_partitions(result.sparkSession), *self._keys, *self._order)
+            .selectExpr("*", "spark_partition_id() AS _slice")
         )
-        return result.unionByName(sliced(slices).selectExpr(*result.columns))
+        return result.union(sliced(_one_task_per(slices, "_slice")).selectExpr(*result.columns))
 
     def _distinct(self, rows: DataFrame) -> DataFrame:
         if not self._distinct_on:
@@ -151,21 +151,21 @@ class Timeline:
         ties = [name for name in self._order if name not in self._distinct_on]
         return first_per(rows, [*self._keys, *self._distinct_on], ties or self._order)
 
-    def _window(self, *within: str, backwards: bool = False) -> WindowSpec:
-        order = [F.desc(name) for name in self._order] if backwards else self._order
-        return Window.partitionBy(*self._keys, *within).orderBy(*order)
+    def _over(self, *within: str, direction: str = "ASC", until: str | None = None) -> str:
+        partition = ", ".join([*self._keys, *within])
+        order = ", ".join(f"{name} {direction}" for name in self._order)
+        frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {until}" if until else ""
+        return f"OVER (PARTITION BY {partition} ORDER BY {order} {frame})"
 
-    def _mark_edges(
-        self, rows: DataFrame, computed: Mapping[str, Column], leading: int = 1
-    ) -> DataFrame:
+    def _mark_edges(self, rows: DataFrame, leading: int = 1) -> DataFrame:
         """Add ``_meeting``: one group per key for the edge rows, while others keep their slice."""
-        window = self._window("_slice")
-        marks = {
-            "_place": F.row_number().over(window),
-            "_is_last": F.lead("_slice").over(window).isNull(),
-        }
-        meeting = F.expr(f"IF(_place <= {leading} OR _is_last, -1, _slice)")
-        return rows.withColumns({**computed, **marks}).withColumn("_meeting", meeting)
+        over = self._over("_slice")
+        marked = (
+            rows.selectExpr("*", f"row_number() {over} AS _place")
+            .selectExpr("*", f"lead(_slice) {over} IS NULL AS _is_last")
+            .selectExpr("*", f"IF(_place <= {leading} OR _is_last, -1, _slice) AS _meeting")
+        )
+        return _one_task_per(marked, "_meeting")
 
 
 def as_of_join(
@@ -182,15 +182,13 @@ def as_of_join(
     grows with the sum of a key's facts and versions and not with their product.
     """
     attributes = [name for name in versions.columns if name not in (key, version_time)]
-    announcements = versions.select(
+    announcements = versions.selectExpr(
         key,
-        F.col(version_time).alias(fact_time),
-        F.lit(False).alias("_is_fact"),
-        F.struct(version_time, *attributes).alias("_version"),
-    )
-    merged = facts.withColumn("_is_fact", F.lit(True)).unionByName(
-        announcements, allowMissingColumns=True
+        f"{version_time} AS {fact_time}",
+        "false AS _is_fact",
+        f"struct({', '.join([version_time, *attributes])}) AS _version",
     )
+    merged = union_all([facts.selectExpr("*", "true AS _is_fact"), announcements])
     timeline = Timeline(merged, [key], [fact_time, "_is_fact", fact_id])
     matched = timeline.max_before("_version", "_in_force").where("_is_fact")
-    return matched.select(*facts.columns, "_in_force.*")
+    return matched.selectExpr(*facts.columns, "_in_force.*")

@@ -1,4 +1,7 @@
-"""Jobs that load the waiting CSV files into typed source tables."""
+"""Jobs that load the waiting CSV files into typed source tables.
+
+They take the files' records from the data folder or, given ``csv_dir``, from the files under it.
+"""
 
 from __future__ import annotations
 
@@ -9,23 +12,29 @@ from pyspark.sql import DataFrame, SparkSession
 from strongroom.ingest.load import SourceStore, load_files, load_records, screen_records, seed_table
 from strongroom.model.sources import ORDERS, SHIPMENTS, USERS
 from strongroom.plans.calendar import CSV_LOAD_TIME
-from strongroom.sources.csv_files import read_csv_records
+from strongroom.sources.csv_files import read_csv_files, read_csv_records
 from strongroom.sources.exports import read_export
 from strongroom.storage.scratch import output_folder
 
 
-def csv_bulk_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the files of all twelve tables, each entirely or not at all, and report on each file."""
+def _records(spark: SparkSession, data_dir: str, csv_dir: str | None) -> DataFrame:
+    return read_csv_files(spark, csv_dir) if csv_dir else read_csv_records(spark, data_dir)
+
+
+def csv_bulk_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None
+) -> DataFrame:
+    """Load the files of all twelve tables, each entirely or not at all, and report on them."""
     store = SourceStore(spark, output_folder(spark, out_dir))
-    return load_files(store, read_csv_records(spark, data_dir))
+    return load_files(store, _records(spark, data_dir, csv_dir))
 
 
 def csv_rejected_records(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None
 ) -> DataFrame:
     """List every record that a load would refuse, and why, so that the files can be repaired."""
     store = SourceStore(spark, output_folder(spark, out_dir))
-    screen_records(store, read_csv_records(spark, data_dir))
+    screen_records(store, _records(spark, data_dir, csv_dir))
     return store.rejected.read()
 
 
@@ -33,27 +42,30 @@ def csv_load_orders_with_defaults(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    csv_dir: str | None = None,
     load_time: datetime = CSV_LOAD_TIME,
 ) -> DataFrame:
     """Load the good order records, filling null fields with the source's column defaults."""
     store = SourceStore(spark, output_folder(spark, out_dir))
-    load_records(store, read_csv_records(spark, data_dir), ORDERS, load_time)
+    load_records(store, _records(spark, data_dir, csv_dir), ORDERS, load_time)
     return store.table(ORDERS).read()
 
 
-def csv_load_shipments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def csv_load_shipments(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None
+) -> DataFrame:
     """Load the shipment records that keep the range, destination and uniqueness rules."""
     store = SourceStore(spark, output_folder(spark, out_dir))
-    load_records(store, read_csv_records(spark, data_dir), SHIPMENTS)
+    load_records(store, _records(spark, data_dir, csv_dir), SHIPMENTS)
     return store.table(SHIPMENTS).read()
 
 
 def csv_insert_new_users(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None
 ) -> DataFrame:
     """Add to the exported users those in the files whose id is new, and return the whole table."""
     store = SourceStore(spark, output_folder(spark, out_dir))
     seed_table(store, USERS, read_export(spark, data_dir, USERS))
-    load_records(store, read_csv_records(spark, data_dir), USERS)
+    load_records(store, _records(spark, data_dir, csv_dir), USERS)
     origin = "IF(file_name IS NULL, 'existing', 'inserted') AS origin"
     return store.table(USERS).read().selectExpr(*USERS.columns, origin)

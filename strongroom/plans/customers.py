@@ -16,9 +16,12 @@ from strongroom.sources.generator import cohort_orders, number_orders
 COHORT_VIEW = "cohort_report"
 
 
-def cohort_report(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+def cohort_report(
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, skip_cancelled: bool = False
+) -> DataFrame:
     """The year's monthly cohorts with retention and revenue, also as the view ``cohort_report``."""
-    report = cohorts.report(read_export(spark, data_dir, ORDERS), year)
+    orders = read_export(spark, data_dir, ORDERS)
+    report = cohorts.report(orders.where(cohorts.NOT_CANCELLED) if skip_cancelled else orders, year)
     report.createOrReplaceTempView(COHORT_VIEW)
     return report
 

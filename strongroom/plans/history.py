@@ -6,51 +6,23 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strongroom.cdc.changes import ENTITY, changes_and_deletes, version_candidates, versions
+from strongroom.cdc.changes import changes_and_deletes, versions
 from strongroom.cdc.legacy import legacy_intervals
-from strongroom.functions.keys import hub_key
 from strongroom.functions.sql import instant
-from strongroom.model.sources import (
-    ORDER_ITEMS,
-    ORDERS,
-    PRODUCTS,
-    SHIPMENTS,
-    USER_ADDRESSES,
-    USERS,
-    WAREHOUSES,
-    SourceTable,
-)
-from strongroom.model.vault import HUB_ORDER, HUB_PRODUCT, SAT_ORDER_DETAILS, SAT_ORDER_FINANCIAL
-from strongroom.operators.skew import lookup
-from strongroom.operators.timeline import as_of_join
-from strongroom.operators.versions import in_force, latest, merge_unchanged
+from strongroom.model.sources import ORDER_ITEMS, ORDERS, USERS
+from strongroom.model.vault import HUB_ORDER, SAT_ORDER_DETAILS
 from strongroom.plans.calendar import EXPORT_TIME, LOG_START, YEAR_END_CLOSE
 from strongroom.sources.change_log import read_change_log, split_by_arrival
 from strongroom.sources.exports import read_export
-from strongroom.storage.scratch import materialize, output_folder
-from strongroom.vault.history import known_then_and_now, merge_effects, point_in_time, reconcile
+from strongroom.storage.scratch import output_folder
+from strongroom.vault import states
+from strongroom.vault.history import known_then_and_now, merge_effects, reconcile
 from strongroom.vault.load import Loader
 from strongroom.vault.store import Vault
 
-_PRODUCT_DESCRIPTION = (
-    "product_name",
-    "category",
-    "brand",
-    "weight_grams",
-    "dimensions_length_cm",
-    "dimensions_width_cm",
-    "dimensions_height_cm",
-    "is_active",
-)
 _RECONCILED = ("user_external_id", "order_date", "status", "total_amount", "payment_status")
 
 
-def _rows_of(entities: DataFrame, table: SourceTable, key: str, *columns: str) -> DataFrame:
-    return entities.where(f"source_table = '{table.name}'").selectExpr(
-        f"business_key AS {key}", *columns
-    )
-
-
 def history_incremental_merge(
     spark: SparkSession,
     data_dir: str,
@@ -84,31 +56,13 @@ def history_drop_unchanged_versions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store a compact product satellite, in which versions with one description are merged."""
-    log = read_change_log(spark, data_dir)
-    described = materialize(version_candidates(log, [PRODUCTS], _PRODUCT_DESCRIPTION))
-    compact = merge_unchanged(described, ["business_key"], _PRODUCT_DESCRIPTION).selectExpr(
-        f"{hub_key('business_key', PRODUCTS)} AS {HUB_PRODUCT.key}",
-        "load_date",
-        "load_end_date",
-        *_PRODUCT_DESCRIPTION,
-        "versions_merged",
-    )
-    vault = Vault(spark, output_folder(spark, out_dir))
-    return vault.derived("sat_product_description").replace(compact).read()
+    compact = Vault(spark, output_folder(spark, out_dir)).derived("sat_product_description")
+    return compact.replace(states.product_descriptions(read_change_log(spark, data_dir))).read()
 
 
 def link_warehouse_effectivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell from when to when each shipment belonged to each warehouse."""
-    code = "origin_warehouse_code"
-    stated = versions(read_change_log(spark, data_dir), SHIPMENTS, [code])
-    placed = materialize(stated.where(f"{code} != ''"))
-    return merge_unchanged(placed, SHIPMENTS.key, [code], ties=()).selectExpr(
-        f"{hub_key('shipment_external_id', SHIPMENTS)} AS hub_shipment_key",
-        "load_date AS valid_from",
-        "load_end_date AS valid_to",
-        f"{hub_key(code, WAREHOUSES)} AS hub_warehouse_key",
-        f"{code} AS warehouse_code",
-    )
+    return states.warehouse_effectivity(read_change_log(spark, data_dir))
 
 
 def vault_reconcile_orders(
@@ -127,52 +81,20 @@ def vault_reconcile_orders(
 
 def vault_current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every order as it is now, with the present details of its customer and address."""
-    user, address = "user_external_id", "delivery_address_external_id"
-    own = ("load_date", "order_date", "status", "total_amount", user)
-    columns = ["order_date", "status", "total_amount", user, address, "email", "country", "city"]
-    log = read_change_log(spark, data_dir)
-    current = materialize(
-        latest(version_candidates(log, [ORDERS, USERS, USER_ADDRESSES], columns), ENTITY)
-    )
-    orders = _rows_of(current, ORDERS, "order_external_id", *own, address)
-    users = _rows_of(current, USERS, user, "email AS user_email", "status AS user_status")
-    addresses = _rows_of(current, USER_ADDRESSES, address, "country", "city")
-    return lookup(lookup(orders, users, user), addresses, address, counted_in=orders).selectExpr(
-        "order_external_id", *own, "user_email", "user_status", address, "country", "city"
-    )
+    return states.current_orders(read_change_log(spark, data_dir))
 
 
 def vault_shipments_as_of(
     spark: SparkSession, data_dir: str, at: datetime = YEAR_END_CLOSE
 ) -> DataFrame:
     """Give every shipment and its warehouse's name as they were at an instant."""
-    code, dates = "origin_warehouse_code", ("dispatched_date", "estimated_delivery_date")
-    columns = ["status", code, *dates, "warehouse_name"]
-    stated = version_candidates(read_change_log(spark, data_dir), [SHIPMENTS, WAREHOUSES], columns)
-    then = materialize(in_force(stated, ENTITY, at))
-    own = ("load_date", "load_end_date", "status", code)
-    shipments = _rows_of(then, SHIPMENTS, "shipment_external_id", *own, *dates)
-    return lookup(shipments, _rows_of(then, WAREHOUSES, code, "warehouse_name"), code).selectExpr(
-        "shipment_external_id", *own, "warehouse_name", *dates
-    )
+    return states.shipments_as_of(read_change_log(spark, data_dir), at)
 
 
 def order_items_price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every sold line the list price that was in force when it was created."""
-    history = versions(read_change_log(spark, data_dir), PRODUCTS, ["price"])
-    prices = materialize(history.toDF("product_sku", "price_load_date", "list_price"))
-    lines = read_export(spark, data_dir, ORDER_ITEMS).select(
-        "order_item_id", "product_sku", "unit_price", "created_at"
-    )
-    priced = as_of_join(
-        lines,
-        prices,
-        key="product_sku",
-        fact_time="created_at",
-        fact_id="order_item_id",
-        version_time="price_load_date",
-    )
-    return priced.selectExpr("* EXCEPT (created_at)", "unit_price - list_price AS price_gap")
+    lines = read_export(spark, data_dir, ORDER_ITEMS)
+    return states.list_prices_at_sale(lines, read_change_log(spark, data_dir))
 
 
 def vault_pit_orders(
@@ -184,16 +106,10 @@ def vault_pit_orders(
     step_days: int = 7,
 ) -> DataFrame:
     """Store which version of each order's two satellites was in force at each weekly snapshot."""
-    amounts = SAT_ORDER_FINANCIAL.attributes
-    details = materialize(version_candidates(read_change_log(spark, data_dir), [ORDERS], amounts))
-    satellites = {
-        "details_load_date": details,
-        "financial_load_date": merge_unchanged(details, ["business_key"], amounts),
-    }
-    table = point_in_time(satellites, "business_key", first_snapshot, last_snapshot, step_days)
-    key = f"{hub_key('business_key', ORDERS)} AS {HUB_ORDER.key}"
+    log = read_change_log(spark, data_dir)
+    snapshots = states.order_snapshots(log, first_snapshot, last_snapshot, step_days)
     stored = Vault(spark, output_folder(spark, out_dir)).derived("pit_order")
-    return stored.replace(table.selectExpr("snapshot_date", key, *satellites)).read()
+    return stored.replace(snapshots).read()
 
 
 def users_bitemporal_status(

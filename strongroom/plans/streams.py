@@ -11,9 +11,14 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.model.sources import ENTITY_TABLES, ORDERS, SHIPMENTS
-from strongroom.model.vault import ENTITY_VAULT
+from strongroom.model.vault import ENTITY_VAULT, WHOLE_VAULT
 from strongroom.plans.calendar import EXPORT_TIME, REPORT_YEAR, YEAR_END_CLOSE
-from strongroom.sources.change_log import read_change_log, split_by_arrival, stream_change_log
+from strongroom.sources.change_log import (
+    read_change_log,
+    split_by_arrival,
+    stream_change_log,
+    stream_kafka,
+)
 from strongroom.sources.exports import read_exports, stream_export
 from strongroom.storage.scratch import output_folder
 from strongroom.streaming.archive import RawArchive
@@ -27,11 +32,24 @@ _VERSION = ("source_table", "hub_key", "load_date", "load_end_date", "business_k
 
 
 def vault_load_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    every: str | None = None,
+    kafka_servers: str | None = None,
+    whole_vault: bool = False,
 ) -> DataFrame:
-    """The loader service: keep the seven hubs and their satellites up to date from the stream."""
+    """The loader service: keep the seven hubs and their satellites up to date from the stream.
+
+    With ``kafka_servers`` it follows the broker instead of the data folder, and with
+    ``whole_vault`` it also loads the links and all other satellites.
+    """
     vault = Vault(spark, output_folder(spark, out_dir))
-    follow_changes(vault, stream_change_log(spark, data_dir), every=every)
+    if kafka_servers:
+        stream = stream_kafka(spark, kafka_servers)
+    else:
+        stream = stream_change_log(spark, data_dir)
+    follow_changes(vault, stream, WHOLE_VAULT if whole_vault else ENTITY_VAULT, every)
     stored = ("record_source", "updated_at", "updated_by")
     return vault.entity_history(stored).selectExpr(*_VERSION, "source_system_id", *stored)
 

@@ -6,20 +6,17 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strongroom.cdc.changes import ENTITY, LOG_ORDER, changes_and_deletes
-from strongroom.cdc.messages import IS_CHANGE
-from strongroom.functions.keys import ENTITY_HUB_KEY
 from strongroom.model.sources import ENTITY_TABLES, ORDER_STATUS_HISTORY, SHIPMENT_MOVEMENTS, USERS
 from strongroom.model.vault import HUBS, LINKS, REGISTRY
-from strongroom.operators.frames import first_per, union_all
+from strongroom.operators.frames import union_all
 from strongroom.plans.calendar import EXPORT_TIME
 from strongroom.sources.change_log import read_change_log
 from strongroom.sources.exports import read_export, read_exports
-from strongroom.storage.scratch import materialize, output_folder
+from strongroom.storage.scratch import output_folder
 from strongroom.vault.batch import Batch, decoded_batch
 from strongroom.vault.business import fulfilment_bridge, same_as_groups
-from strongroom.vault.load import Loader, add_to_hubs, register_systems
-from strongroom.vault.rows import mentioned_keys
+from strongroom.vault.hubs import add_mentioned_keys, add_new_keys
+from strongroom.vault.load import Loader, register_systems
 from strongroom.vault.store import Vault
 
 EXPORTED_EVENTS = (ORDER_STATUS_HISTORY, SHIPMENT_MOVEMENTS)
@@ -67,19 +64,7 @@ def vault_placeholder_hubs(
     vault = Vault(spark, output_folder(spark, out_dir))
     exports = read_exports(spark, data_dir, EXPORTED_EVENTS)
     with decoded_batch(read_change_log(spark, data_dir), HUBS, references=True) as batch:
-        sources = batch.with_exports(exports, export_time).rows
-        keys = materialize(
-            union_all(
-                mentioned_keys(hub, sources).selectExpr(
-                    f"'{hub.name}' AS hub_name", f"'{hub.table.name}' AS source_table", "*"
-                )
-                for hub in HUBS
-            )
-        )
-    add_to_hubs(vault, keys)
-    return keys.where("is_placeholder").selectExpr(
-        "hub_name", f"{ENTITY_HUB_KEY} AS hub_key", "business_key", "referrers"
-    )
+        return add_mentioned_keys(vault, batch.with_exports(exports, export_time).rows)
 
 
 def vault_hub_increment(
@@ -92,18 +77,7 @@ def vault_hub_increment(
     vault = Vault(spark, output_folder(spark, out_dir))
     exports = read_exports(spark, data_dir, ENTITY_TABLES)
     Loader(vault, HUBS).load_batch(Batch().with_exports(exports, export_time))
-
-    changes = changes_and_deletes(read_change_log(spark, data_dir), ENTITY_TABLES).where(IS_CHANGE)
-    firsts = first_per(changes, ENTITY, LOG_ORDER).select(*ENTITY, "op", "change_time")
-    new = materialize(firsts.join(vault.entity_keys(), list(ENTITY), "left_anti"))
-    add_to_hubs(vault, new.selectExpr("*", "change_time AS load_date", "false AS is_placeholder"))
-    return new.selectExpr(
-        "source_table",
-        f"{ENTITY_HUB_KEY} AS hub_key",
-        "business_key",
-        "op AS first_op",
-        "change_time AS first_change_time",
-    )
+    return add_new_keys(vault, read_change_log(spark, data_dir))
 
 
 def customer_same_as_groups(

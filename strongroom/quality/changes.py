@@ -8,51 +8,56 @@ from pyspark.sql import functions as F
 from strongroom.cdc.changes import version_candidates
 from strongroom.cdc.messages import IS_CHANGE, read_messages
 from strongroom.functions import wire
-from strongroom.functions.sql import list_per_table, switch
-from strongroom.model.sources import DESTINATION_RULE, MONEY, SHIPMENTS, TABLES
-from strongroom.operators.frames import computed_once
+from strongroom.functions.sql import list_per_table, per_table, places_of
+from strongroom.model.sources import (
+    DESTINATION_RULE,
+    FIELD_OF_TYPE,
+    MONEY,
+    SHIPMENTS,
+    TABLES,
+    SourceTable,
+)
 from strongroom.operators.versions import with_end_dates
 from strongroom.sources.change_log import MESSAGE_ID
 from strongroom.storage.scratch import materialize
 
 
+def _null_places(type: str) -> str:
+    """SQL for the places of a change's required columns of one type that read as null."""
+
+    def places(table: SourceTable) -> str:
+        return places_of(table, (field.name for field in table.required if field.type == type))
+
+    value = wire.read_field("fields[n]", FIELD_OF_TYPE[type])
+    return f"filter({per_table(TABLES, places)}, n -> {value} IS NULL)"
+
+
 def required_columns(log: DataFrame) -> DataFrame:
     """Per table and required column, the changes that lack it or hold something unreadable.
 
-    Only faults are shuffled, and each message's first key column, by which the messages are counted.
+    A message is reduced to the places of its faulty columns, which is nearly always none, before
+    it is shuffled. Columns are spelled out only for the few distinct patterns of faults.
     """
-    names = list_per_table(TABLES, lambda table: (field.name for field in table.required))
-    types = list_per_table(TABLES, lambda table: (field.type for field in table.required))
-    is_unreadable = {
-        field.type: f"{wire.read_field('text', field)} IS NULL"
-        for table in TABLES
-        for field in table.required
-    }
-    fault = f"""CASE
-        WHEN NOT {switch("type", is_unreadable)} THEN NULL
-        WHEN image[column_name] IS NULL THEN 'missing'
-        ELSE 'unreadable' END AS fault"""
-    fields = (
+    names = list_per_table(TABLES, lambda table: table.columns)
+    required = per_table(TABLES, lambda table: places_of(table, (f.name for f in table.required)))
+    types = dict.fromkeys(field.type for table in TABLES for field in table.required)
+    return (
         read_messages(log)
         .where(IS_CHANGE)
-        .selectExpr("*", f"{names} AS names", f"transform({names}, name -> texts[name]) AS sent")
-        .selectExpr("*", f"inline(arrays_zip(names, {types}, sent)) AS (column_name, type, text)")
-    )
-    about = [*MESSAGE_ID, "source_table", "column_name"]
-    return (
-        computed_once(fields, about, [fault, "column_name = names[0] AS is_key"])
-        .where("fault IS NOT NULL OR is_key")
+        .selectExpr("*", f"concat({', '.join(map(_null_places, types))}) AS nulls")
+        .selectExpr("*", "filter(nulls, n -> sent[n] IS NULL) AS gaps")
+        .selectExpr(*MESSAGE_ID, "source_table", "nulls", "gaps")
         .distinct()
-        .groupBy("source_table", F.expr("column_name AS faulty"), "fault", "is_key")
+        .groupBy("source_table", "nulls", "gaps")
         .count()
-        .selectExpr("*", f"explode({names}) AS column_name")
-        .groupBy("source_table", "column_name")
+        .selectExpr("*", f"explode({required}) AS place")
+        .groupBy("source_table", F.expr(f"get({names}, place) AS column_name"))
         .agg(
-            F.expr("sum(IF(is_key, count, 0)) AS checked"),
-            F.expr("sum(IF(faulty = column_name AND fault = 'missing', count, 0)) AS missing"),
-            F.expr("sum(IF(faulty = column_name AND fault != 'missing', count, 0)) AS unreadable"),
+            F.expr("sum(count) AS checked"),
+            F.expr("sum(IF(array_contains(gaps, place), count, 0)) AS missing"),
+            F.expr("sum(IF(array_contains(nulls, place), count, 0)) AS faulty"),
         )
-        .selectExpr("*", "missing + unreadable = 0 AS passed")
+        .selectExpr("* EXCEPT (faulty)", "faulty - missing AS unreadable", "faulty = 0 AS passed")
     )
 
 

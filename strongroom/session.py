@@ -13,14 +13,23 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 12
 
+_SETTINGS = {
+    "spark.app.name": "strongroom",
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # One load generates more classes than the default 100, so each batch would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # These two make every plan slower to build, only to describe it better.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session for the command line and for tests. The jobs themselves work in any session."""
-    builder = SparkSession.builder.appName("strongroom").config(
-        map={"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC", **(settings or {})}
-    )
+    builder = SparkSession.builder.config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -1,12 +1,84 @@
-"""CSV files of the source tables, kept as ``<source table>/<batch>.csv`` with a header each."""
+"""CSV files of the source tables, kept as ``<source table>/<batch>.csv`` with a header each.
+
+They are read as *records*: rows of ``file_name``, ``record_no`` (0 is the header) and the unparsed
+``record_text``, which may span lines inside quotes.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from strongroom.storage.scratch import materialize
 
 RECORDS_DDL = "file_name string, record_no bigint, record_text string"
 
+_BLOCK = ["file_name", "block"]
+_IN_BLOCK = "OVER (PARTITION BY file_name, block ORDER BY line_id)"
+_EARLIER_BLOCKS = """OVER (
+    PARTITION BY file_name ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+
 
 def read_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """CSV files that were landed as a table of their records."""
     return spark.read.schema(RECORDS_DDL).parquet(f"{data_dir}/csv_records.parquet")
+
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line with, within its split, its ``place`` and the ``parity`` of earlier quotes."""
+    path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+    lines = spark.read.text(f"{folder}/*/*.csv", lineSep="\n").selectExpr(
+        f"substring_index({path}, '/', -2) AS file_name",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS line_id",
+        "value AS line",
+        """octet_length(value) - octet_length(replace(value, '"', '')) AS quotes""",
+    )
+    return lines.selectExpr(
+        "*",
+        f"row_number() {_IN_BLOCK} - 1 AS place",
+        f"(sum(quotes) {_IN_BLOCK} - quotes) % 2 AS parity",
+    )
+
+
+def _block_starts(lines: DataFrame) -> DataFrame:
+    """Per split: its first line's number, if it starts inside quotes, and the record open there."""
+    last_record = "first_line + IF(in_quotes = 0, last_even, last_odd)"
+    return (
+        lines.groupBy(*_BLOCK)
+        .agg(
+            F.expr("count(*) AS size"),
+            F.expr("sum(quotes) AS quotes"),
+            F.expr("max(place) FILTER (WHERE parity = 0) AS last_even"),
+            F.expr("max(place) FILTER (WHERE parity = 1) AS last_odd"),
+        )
+        .selectExpr(
+            "*",
+            f"nvl(sum(size) {_EARLIER_BLOCKS}, 0) AS first_line",
+            f"nvl(sum(quotes) {_EARLIER_BLOCKS}, 0) % 2 AS in_quotes",
+        )
+        .selectExpr("*", f"max({last_record}) {_EARLIER_BLOCKS} AS open_record")
+        .select(*_BLOCK, "first_line", "in_quotes", "open_record")
+    )
+
+
+def read_csv_files(spark: SparkSession, folder: str, max_record_lines: int = 10_000) -> DataFrame:
+    """The records of the files under a folder, each numbered by its first line.
+
+    A line starts a record if an even number of quotes comes before it in its file. Each split of
+    a file counts its own quotes, and only these sums meet per file, so one large file is read by
+    many tasks even though its records span lines.
+
+    An unclosed quote would make one record of the rest of its file. So a record is cut into pieces
+    of ``max_record_lines``; no text is lost, and validation refuses the file for their shape.
+    """
+    lines = materialize(_lines(spark, folder))
+    start = f"nvl(max(IF(parity = in_quotes, line_no, NULL)) {_IN_BLOCK}, open_record)"
+    text = r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n')"
+    return (
+        lines.join(_block_starts(lines), _BLOCK)
+        .selectExpr("*", "first_line + place AS line_no")
+        .selectExpr("*", f"line_no - (line_no - {start}) % {max_record_lines} AS record_no")
+        .groupBy("file_name", "record_no")
+        .agg(F.expr(rf"regexp_replace({text}, r'\r\z', '') AS record_text"))
+    )

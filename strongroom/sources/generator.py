@@ -10,6 +10,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strongroom.functions.sql import instant
 from strongroom.model.sources import MONEY, ORDERS
 from strongroom.operators.numbering import number_rows
 
@@ -33,76 +34,87 @@ CHOICES = {
 _MINUTES_IN_SHORTEST_MONTH = 28 * 24 * 60
 
 
-def _uuid(digest: str) -> str:
-    return f"regexp_replace({digest}, '^(.{{8}})(.{{4}})(.{{4}})(.{{4}})', '$1-$2-$3-$4-')"
+def _digest(name: str) -> str:
+    return f"md5(concat(subject, '|{name}'))"
 
 
-def number_orders(orders: DataFrame) -> DataFrame:
-    """Add a gapless ``sequence_no`` by date, customer and id, and its ``new_order_number``."""
-    order = ["order_date", "user_external_id", "order_external_id"]
-    digits = "CAST(sequence_no AS STRING)"
-    return number_rows(orders, order, "sequence_no").selectExpr(
-        "*", f"concat('ORD-', lpad({digits}, greatest(8, length({digits})), '0')) new_order_number"
-    )
+def _uuid(name: str) -> str:
+    return f"regexp_replace({_digest(name)}, '^(.{{8}})(.{{4}})(.{{4}})(.{{4}})', '$1-$2-$3-$4-')"
 
 
-def synthetic_customers(spark: SparkSession, count: int = 3000, seed: int = 0) -> DataFrame:
-    return spark.range(count).selectExpr(
-        f"""{_uuid(f"md5(concat('{seed}|', id))")} AS user_external_id"""
-    )
+def _uniform(name: str) -> str:
+    """A draw from [0, 1) that depends only on its name and on the row's ``subject``."""
+    return f"(DOUBLE(conv(left({_digest(name)}, 8), 16, 10)) / {2**32})"
 
 
-def cohort_orders(customers: DataFrame, year: int, created_at: datetime, seed: int = 0) -> DataFrame:
-    """Rows of the orders table for the given ``user_external_id``s.
+def _amount(name: str, least: int, greatest: int) -> str:
+    cents = f"{100 * least} + floor({_uniform(name)} * {100 * (greatest - least)} + 0.5)"
+    return f"CAST(0.01 * ({cents}) AS {MONEY})"
 
-    Each customer starts in a random month of the year, and has at most one order in that month
-    and in each later one.
-    """
 
-    def digest(*about: str) -> str:
-        return f"md5(concat_ws('|', '{seed}', user_external_id, {', '.join(about)}))"
+def number_orders(orders: DataFrame) -> DataFrame:
+    """Add a gapless ``sequence_no`` by date, customer and id, and its ``new_order_number``."""
+    order = ["order_date", "user_external_id", "order_external_id"]
+    padded = "lpad(STRING(sequence_no), greatest(8, length(STRING(sequence_no))), '0')"
+    numbered = number_rows(orders, order, "sequence_no")
+    return numbered.selectExpr("*", f"concat('ORD-', {padded}) AS new_order_number")
 
-    def uniform(*about: str) -> str:
-        return f"(CAST(conv(left({digest(*about)}, 8), 16, 10) AS DOUBLE) / {2**32})"
 
-    def monthly(name: str) -> str:
-        return uniform(f"'{name}'", "month")
+def synthetic_customers(spark: SparkSession, count: int = 3000, seed: int = 0) -> DataFrame:
+    subjects = spark.range(count).selectExpr(f"concat('{seed}|', id) AS subject")
+    return subjects.selectExpr(f"{_uuid('customer')} AS user_external_id")
+
 
-    minute = f"CAST({monthly('minute')} * {_MINUTES_IN_SHORTEST_MONTH} AS INT)"
+def _purchases(customers: DataFrame, year: int, seed: int) -> DataFrame:
+    """Who orders when. The ``subject`` of further draws is the customer and the month."""
+    minute = f"INT({_uniform('minute')} * {_MINUTES_IN_SHORTEST_MONTH})"
     month_start = f"make_timestamp_ntz({year}, month, 1, 0, 0, 0)"
-    purchases = (
-        customers.selectExpr("user_external_id", f"""1 + CAST({uniform("'cohort'")} * 12 AS INT) first""")
-        .selectExpr("*", "explode(sequence(first, 12)) AS month")
-        .where(f"{monthly('buys')} < exp((first - month) / {DECAY_MONTHS})")
+    return (
+        customers.selectExpr("user_external_id", f"concat('{seed}|', user_external_id) AS subject")
+        .selectExpr("*", f"1 + INT({_uniform('cohort')} * 12) AS first_month")
+        .selectExpr("*", "explode(sequence(first_month, 12)) AS month")
+        .selectExpr("* EXCEPT (subject)", "concat(subject, '|', month) AS subject")
+        .where(f"{_uniform('buys')} < exp((first_month - month) / {DECAY_MONTHS})")
         .selectExpr(
             "user_external_id",
-            "month",
-            f"""{_uuid(digest("'order'", "month"))} AS order_external_id""",
+            "subject",
+            f"{_uuid('order')} AS order_external_id",
             f"timestampadd(MINUTE, {minute}, {month_start}) AS order_date",
         )
     )
-    delivery = f"date_add(DATE(order_date), {DELIVERY_DAYS})"
+
+
+def cohort_orders(
+    customers: DataFrame, year: int, created_at: datetime, seed: int = 0
+) -> DataFrame:
+    """Rows of the orders table for the given ``user_external_id``s.
+
+    Each customer starts in a random month of the year, and has at most one order in that month
+    and in each later one.
+    """
+    delivery_date = f"date_add(DATE(order_date), {DELIVERY_DAYS})"
     values = {
+        **{name: _amount(name, *bounds) for name, bounds in AMOUNT_RANGES.items()},
         **{
-            name: f"CAST(0.01 * floor({100 * low}.5 + {monthly(name)} * {100 * (high - low)}) AS {MONEY})"
-            for name, (low, high) in AMOUNT_RANGES.items()
-        },
-        **{
-            name: f"IF({monthly(name)} < {share}, '{usual}', '{other}')"
+            name: f"IF({_uniform(name)} < {share}, '{usual}', '{other}')"
             for name, (share, usual, other) in CHOICES.items()
         },
         "order_number": "new_order_number",
         "currency": "'USD'",
-        "delivery_address_external_id": _uuid(digest("'address'", "month")),
-        **dict.fromkeys(["expected_delivery_date", "actual_delivery_date"], delivery),
-        **dict.fromkeys(["effective_from", "created_at", "updated_at"], f"TIMESTAMP_NTZ '{created_at}'"),
-        **dict.fromkeys(["created_by", "updated_by"], f"'generator_{year}'"),
+        "delivery_address_external_id": _uuid("address"),
+        "expected_delivery_date": delivery_date,
+        "actual_delivery_date": delivery_date,
+        "effective_from": instant(created_at),
         "effective_to": "CAST(NULL AS TIMESTAMP_NTZ)",
         "is_current": "true",
+        "created_at": instant(created_at),
+        "updated_at": instant(created_at),
+        "created_by": f"'generator_{year}'",
+        "updated_by": f"'generator_{year}'",
     }
     total = f"CAST(subtotal + tax_amount + shipping_cost - discount_amount AS {MONEY})"
     return (
-        number_orders(purchases)
+        number_orders(_purchases(customers, year, seed))
         .selectExpr("*", *(f"{value} AS {name}" for name, value in values.items()))
         .selectExpr("*", f"{total} AS total_amount")
         .selectExpr(*ORDERS.columns)

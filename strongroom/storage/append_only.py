@@ -6,10 +6,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from secrets import randbelow
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strongroom.operators.frames import no_rows
+from strongroom.operators.frames import gather_for_folders, no_rows
+from strongroom.operators.skew import fits_broadcast
 from strongroom.storage import files
 from strongroom.storage.scratch import staged
 
@@ -47,28 +48,29 @@ class AppendOnlyTable:
         if not self.exists():
             self._append(rows)
             return
+        stored = self.read()
+        if fits_broadcast(stored.select(*self.identity, *precedence)):
+            self._append(self._absent(rows, stored, precedence))
+            return
         with staged(rows) as batch:
-            stored = self.read()
             if pruned_by:
                 least, greatest = batch.agg(F.min(pruned_by), F.max(pruned_by)).first()
                 stored = stored.where(F.col(pruned_by).between(least, greatest))
             # An anti-join cannot broadcast its left side. Narrowing the table to the batch first
             # lets a small batch be broadcast, and then the table is scanned but never shuffled.
             namesakes = stored.join(batch.select(*self.identity), list(self.identity), "left_semi")
-            self._append(
-                batch.alias("new").join(namesakes.alias("old"), self._covers(precedence), "anti")
-            )
+            self._append(self._absent(batch, namesakes, precedence))
 
-    def _covers(self, precedence: Sequence[str]) -> Column:
-        conditions = [f"old.{name} = new.{name}" for name in self.identity]
+    def _absent(self, rows: DataFrame, stored: DataFrame, precedence: Sequence[str]) -> DataFrame:
+        covers = [f"old.{name} = new.{name}" for name in self.identity]
         if precedence:
             old, new = (", ".join(f"{side}.{c}" for c in precedence) for side in ("old", "new"))
-            conditions.append(f"struct({old}) <= struct({new})")
-        return F.expr(" AND ".join(conditions))
+            covers.append(f"struct({old}) <= struct({new})")
+        return rows.alias("new").join(stored.alias("old"), F.expr(" AND ".join(covers)), "anti")
 
     def _append(self, rows: DataFrame) -> None:
         if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
+            rows = gather_for_folders(rows, *self.partition_by)
         # Under the default attempt id, a job also commits the files that a killed one left behind.
         writer = rows.write.option("mapreduce.job.application.attempt.id", randbelow(2**31))
         writer.mode("append").partitionBy(*self.partition_by).parquet(self.path)

@@ -15,7 +15,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from strongroom.operators.frames import no_rows
+from strongroom.operators.frames import gather_for_folders, no_rows
 from strongroom.storage import files
 
 
@@ -69,7 +69,7 @@ class PublishedTable:
         folder = f"write=w{uuid4().hex}"
         writer = rows.write
         if self.date_column:
-            writer = rows.hint("rebalance", self.date_column).write.partitionBy(self.date_column)
+            writer = gather_for_folders(rows, self.date_column).write.partitionBy(self.date_column)
         writer.parquet(f"{self.path}/data/{folder}")
         return Release(rows.schema, (folder,))
 

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strongroom.cdc.messages import read_messages
+from strongroom.cdc.messages import read_envelopes
 from strongroom.functions.sql import matches
 from strongroom.sources.change_log import LOG_COLUMNS, LOG_DDL, MESSAGE_ID
 from strongroom.storage.append_only import AppendOnlyTable
 from strongroom.streaming.runner import run_stream
 
+_ARCHIVE_DDL = f"""
+    {LOG_DDL}, source_table string, defect string, table_folder string, arrival_date date"""
 _FOLDER_NAME = "[A-Za-z0-9][A-Za-z0-9_-]{0,99}"
 
 
@@ -22,7 +24,7 @@ class RawArchive:
         self._table = AppendOnlyTable(
             spark,
             f"{folder}/raw_messages",
-            f"{LOG_DDL}, source_table string, kind string, table_folder string, arrival_date date",
+            _ARCHIVE_DDL,
             identity=MESSAGE_ID,
             partition_by=("table_folder", "arrival_date"),
         )
@@ -38,8 +40,8 @@ class RawArchive:
         # A message may name any text as its table; only plain names become folders.
         folder = f"IF({matches('source_table', _FOLDER_NAME)}, source_table, 'other')"
         rows = (
-            read_messages(log, strays=True)
-            .selectExpr(*LOG_COLUMNS, "nvl(source_table, 'unrouted') AS source_table", "kind")
+            read_envelopes(log)
+            .selectExpr(*LOG_COLUMNS, "nvl(source_table, 'unrouted') AS source_table", "defect")
             .distinct()
             .selectExpr("*", f"{folder} AS table_folder", "DATE(broker_ts) AS arrival_date")
         )
@@ -55,8 +57,8 @@ class RawArchive:
             .groupBy("source_table", "arrival_date")
             .agg(
                 F.expr("count(*) AS messages"),
-                F.expr("count_if(kind = 'tombstone') AS tombstones"),
-                F.expr("count_if(kind = 'malformed') AS malformed"),
+                F.expr("count_if(defect = 'tombstone') AS tombstones"),
+                F.expr("count_if(defect = 'malformed') AS malformed"),
                 F.expr("sum(nvl(length(message_value), 0)) AS value_chars"),
             )
         )

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from strongroom.cdc.changes import POSITION
 from strongroom.cdc.messages import IS_CHANGE, IS_REJECTED, read_messages, rejected
 from strongroom.functions import wire
-from strongroom.functions.sql import instant, list_per_table
+from strongroom.functions.sql import instant, per_table, places_of
 from strongroom.model.sources import TABLES, SourceTable
 from strongroom.model.vault import POSITION_TYPE, Satellite, VaultTable
 from strongroom.operators.frames import union_all
@@ -69,11 +69,15 @@ def _columns_to_read(
     }
 
 
+def _text(table: SourceTable, column: str) -> str:
+    return f"get(fields, {table.columns.index(column)})"
+
+
 def _event_kind(targets: Sequence[VaultTable]) -> str:
     """SQL for a message's kind, which for an event without its time or status says so."""
     faults = [
         f"""WHEN {IS_CHANGE} AND source_table = '{target.table.name}'
-            AND {wire.read_field(f"texts.{name}", target.table.field(name))} IS NULL
+            AND {wire.read_field(_text(target.table, name), target.table.field(name))} IS NULL
             THEN 'no_{name}'"""
         for target in targets
         if isinstance(target, Satellite)
@@ -117,7 +121,7 @@ def decoded_batch(
         yield Batch({table: changes.selectExpr(*names, *_CHANGE_AS_SOURCE_ROW)})
         return
 
-    names = list_per_table(tables, columns.get)
+    places = per_table(tables, lambda table: places_of(table, columns[table]))
     widest = max(map(len, columns.values()))
     routed = (
         read_messages(log, tables, strays=set_aside)
@@ -126,7 +130,7 @@ def decoded_batch(
             "* EXCEPT (kind)",
             f"IF({IS_CHANGE}, source_table, 'rejected') AS route",
             f"{_event_kind(targets)} AS kind",
-            f"transform({names}, name -> texts[name]) AS fields",
+            f"{places} AS places",
         )
         .selectExpr(
             *ARRIVAL_ORDER,
@@ -137,7 +141,7 @@ def decoded_batch(
             "lsn",
             "is_bare",
             f"IF({IS_CHANGE}, NULL, message_value) AS message_value",
-            *(f"get(fields, {place}) AS field_{place}" for place in range(widest)),
+            *(f"get(fields, get(places, {n})) AS field_{n}" for n in range(widest)),
         )
     )
     with staged(routed, "route") as stage:

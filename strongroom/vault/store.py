@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.cdc.messages import REJECTED_DDL
+from strongroom.functions.sql import instant
 from strongroom.model.vault import (
     ENTITY_SATELLITES,
     HUBS,
@@ -29,6 +30,7 @@ from strongroom.storage.published import PublishedTable
 PRECEDENCE = ("origin", "load_date", "position")
 VERSION_TIES = ("origin", "position")
 
+REJECTED = "rejected_messages"
 _SNAPSHOT_MARKER = "snapshot_taken_at"
 
 
@@ -49,7 +51,7 @@ class Vault:
 
     @property
     def rejected(self) -> AppendOnlyTable:
-        return self._table("rejected_messages", REJECTED_DDL, MESSAGE_ID)
+        return self._table(REJECTED, REJECTED_DDL, MESSAGE_ID)
 
     def table(self, spec: VaultTable) -> AppendOnlyTable:
         """The table that loads write to.
@@ -90,11 +92,16 @@ class Vault:
 
     def current(self, satellite: Satellite) -> DataFrame:
         """The open version of each key, without working out the history before it."""
+        if satellite.changes_only:
+            return self.read(satellite).where("load_end_date IS NULL").drop("load_end_date")
         stored = self.table(satellite).read()
         return versions.latest(stored, [satellite.key], VERSION_TIES).drop(*VERSION_TIES)
 
     def as_of(self, satellite: Satellite, at: datetime) -> DataFrame:
         """The version of each key that was in force at an instant."""
+        if satellite.changes_only:
+            covers = f"load_date <= {instant(at)} AND nvl(load_end_date > {instant(at)}, true)"
+            return self.read(satellite).where(covers)
         rows = versions.in_force(self.table(satellite).read(), [satellite.key], at, VERSION_TIES)
         return rows.selectExpr(*satellite.columns)
 

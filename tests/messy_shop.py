@@ -69,7 +69,7 @@ _ODD_FIELDS = [
     *["/w==", "ATFE", "ATF", "AT=E", "AAAAAAAAAAE=", "f/////////8=", "gAAAAAAAAAA=", "===="],
 ]
 _ODD_CSV_FIELDS = [
-    *["", '""', "x", " 1", "1.", "-0", "1.234", "2147483648", "T", "False", "yes", "99999999999999"],
+    *["", '""', "x", " 1", "1.", "-0", "1.234", "2147483648", "T", "False", "yes", "9" * 14],
     *["2024-02-30", "2024-12-05T10:00:00", "2024-12-05 10:00:60", 'a"b', '"a"b', '"open', "a,b"],
 ]
 

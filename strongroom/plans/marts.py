@@ -33,12 +33,16 @@ _ID_SOURCES = (
 
 
 def purchase_analytics_refresh(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, skip_load: bool = False
 ) -> DataFrame:
-    """The daily run of the purchase mart: bring its vault tables up to date, then replace it."""
+    """The daily run of the purchase mart: bring its vault tables up to date, then replace it.
+
+    ``skip_load`` takes the vault as it is, for when the loader service is filling it.
+    """
     vault = Vault(spark, output_folder(spark, out_dir))
-    loader = Loader(vault, purchases.VAULT_INPUTS, placeholders=True)
-    loader.load_changes(read_change_log(spark, data_dir))
+    if not skip_load:
+        loader = Loader(vault, purchases.VAULT_INPUTS, placeholders=True)
+        loader.load_changes(read_change_log(spark, data_dir))
     return refresh(PURCHASE_MART, purchases.from_vault(vault), vault.path).rows
 
 
@@ -77,12 +81,16 @@ def purchase_top_products(spark: SparkSession, data_dir: str, size: int = 10) ->
 
 
 def warehouse_delivery_refresh(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, skip_load: bool = False
 ) -> DataFrame:
-    """The daily run of the delivery mart: bring its vault tables up to date, then replace it."""
+    """The daily run of the delivery mart: bring its vault tables up to date, then replace it.
+
+    ``skip_load`` takes the vault as it is, for when the loader service is filling it.
+    """
     vault = Vault(spark, output_folder(spark, out_dir))
-    loader = Loader(vault, deliveries.VAULT_INPUTS, placeholders=True)
-    loader.load_changes(read_change_log(spark, data_dir))
+    if not skip_load:
+        loader = Loader(vault, deliveries.VAULT_INPUTS, placeholders=True)
+        loader.load_changes(read_change_log(spark, data_dir))
     return refresh(DELIVERY_MART, deliveries.from_vault(vault), vault.path).rows
 
 

@@ -60,5 +60,5 @@ class UpsertTable:
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi").selectExpr(*rows.columns)
         if len(release.folders) > 1:
-            rows = first_per(rows, self._key, [F.desc("batch_id")])
+            rows = first_per(rows, self._key, ["batch_id DESC"])
         return rows.where(f"NOT {DELETED}")

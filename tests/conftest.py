@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "8g",
+            # The inputs are tiny, so the optimizing JIT compiler would cost more than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
@@ -46,7 +48,13 @@ def shop() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def large_shop() -> str:
+    """The same with enough rows to measure estimates and predictions."""
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+
+
 @pytest.fixture(scope="session")
 def messy(tmp_path_factory) -> str:
     """A data folder in which everything that may go wrong does so often."""
-    return messy_shop.write(tmp_path_factory.mktemp("messy"), seed=1)
+    return messy_shop.write(tmp_path_factory.mktemp("messy"), seed=2)

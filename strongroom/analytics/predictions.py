@@ -55,12 +55,15 @@ def _outcomes(cells: DataFrame) -> tuple[int, int]:
     return tuple(cells.selectExpr("nvl(sum(count), 0)", "nvl(sum(count * label), 0)").first())
 
 
-def _fit(cells: DataFrame, features: Sequence[str]) -> str:
-    """Learn from weighted cells, and give the SQL for the probability of a true label."""
+def _fit(cells: DataFrame, features: Sequence[str], rule_of_thumb: str | None = None) -> str:
+    """Learn from weighted cells, and give the SQL for the probability of a true label.
+
+    Without both outcomes there is nothing to learn. Then the rule of thumb stands in, if there is
+    one, or else the label's smoothed share.
+    """
     rows, positive = _outcomes(cells)
     if positive in (0, rows):
-        # With one outcome only there is nothing to learn but its smoothed share.
-        return f"{positive + 1} / {rows + 2}"
+        return rule_of_thumb or f"{positive + 1} / {rows + 2}"
     learner = LogisticRegression(weightCol="count", regParam=_PRIOR_ROWS / rows)
     model = learner.fit(VectorAssembler(inputCols=features, outputCol="features").transform(cells))
     terms = (f"{weight:.6f}D * {name}" for weight, name in zip(model.coefficients, features))
@@ -140,6 +143,7 @@ def repeat_purchase_chance(orders: DataFrame, cutoff: datetime, horizon_days: in
     """
     horizon = timedelta(days=horizon_days)
     cells = _training_cells(_habits(orders, cutoff - horizon, horizon), _HABITS, "ordered_again")
+    probability = _fit(cells, _HABITS, rule_of_thumb="1 / (2 + recency)")
     return _habits(orders, cutoff, horizon).selectExpr(
-        CUSTOMER, f"{_fit(cells, _HABITS)} AS repeat_probability", "ordered_again"
+        CUSTOMER, f"{probability} AS repeat_probability", "ordered_again"
     )

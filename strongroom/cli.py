@@ -15,7 +15,13 @@ from strongroom.plans.registry import JOBS, Job
 from strongroom.session import build_session
 from strongroom.vault.store import Vault
 
-_PARSERS = {int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
+_PARSERS = {
+    int: int,
+    float: float,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    datetime | None: datetime.fromisoformat,
+}
 
 
 def sql(spark: SparkSession, out_dir: str, query: str) -> DataFrame:

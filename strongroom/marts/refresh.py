@@ -3,10 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,40 +22,23 @@ class Mart:
     date_column: str
     ids: tuple[str, ...]
 
-    @property
-    def key(self) -> tuple[str, ...]:
-        return (self.date_column, *self.ids)
-
     def table(self, spark: SparkSession, folder: str) -> PublishedTable:
         return PublishedTable(spark, f"{folder}/{self.name}", self.date_column)
 
 
-class Refresh(NamedTuple):
-    rows: DataFrame
-    published: bool
-
-
-def refresh(
-    mart: Mart, rows: DataFrame, folder: str, dates: Sequence[date] | None = None
-) -> Refresh:
-    """Replace the whole mart, or only the given dates, with the rows.
+def refresh(mart: Mart, rows: DataFrame, folder: str) -> DataFrame:
+    """Replace the whole mart with the rows.
 
     If two rows share the mart's key, the stored mart stays as it was and an error is logged. The
     computed rows are returned either way, so that the clash can be looked into.
     """
-    spark = rows.sparkSession
     rows = materialize(rows)
-    clash = rows.groupBy(*mart.key).count().where("count > 1").first()
+    clash = rows.groupBy(mart.date_column, *mart.ids).count().where("count > 1").first()
     if clash:
-        logger.error("%s is not published, for its key repeats: %s", mart.name, clash.asDict())
-        return Refresh(rows, published=False)
-
-    table = mart.table(spark, folder)
-    if dates is None:
-        table.replace(rows)
+        logger.error("%s is not published, because its key repeats: %s", mart.name, clash.asDict())
     else:
-        table.replace_dates(rows, dates)
-    return Refresh(rows, published=True)
+        mart.table(rows.sparkSession, folder).replace(rows)
+    return rows
 
 
 def id_collisions(texts: DataFrame) -> DataFrame:

@@ -133,7 +133,8 @@ class PurchaseTotals:
 
     def _take_in(self, log: DataFrame) -> tuple[DataFrame, int]:
         release = self.table.release_number() + 1
-        self._ledger.insert(sales_changes(log).distinct().selectExpr("*", f"{release} AS release"))
+        arrived = sales_changes(log).distinct().selectExpr("*", f"{release} AS release")
+        self._ledger.insert(arrived, pruned_by="load_date")
         return self._ledger.read(), release
 
 

@@ -144,9 +144,13 @@ class Satellite:
         hubs = self.parent.hubs if isinstance(self.parent, Link) else ()
         return (*(hub.key for hub in hubs), self.key)
 
+    @property
+    def time(self) -> str:
+        return self.event_time or "load_date"
+
     @property
     def identity(self) -> tuple[str, ...]:
-        return (self.key, self.event_time or "load_date")
+        return (self.key, self.time)
 
     @property
     def source_columns(self) -> tuple[str, ...]:
@@ -295,6 +299,7 @@ SATELLITES = (
     SAT_SHIPMENT_MOVEMENT_DETAILS,
     SAT_SHIPMENT_STATUS_HISTORY,
 )
+CHANGES_ONLY = tuple(satellite for satellite in SATELLITES if satellite.changes_only)
 
 ENTITY_VAULT = (*ENTITY_SATELLITES, *HUBS)
 WHOLE_VAULT = (*SATELLITES, *LINKS, *HUBS)

@@ -1,4 +1,8 @@
-"""Jobs that refresh the two marts, and the reports that are read beside them."""
+"""Jobs that refresh the two marts, and the reports that are read beside them.
+
+A daily run first loads the vault tables that its mart reads. With ``since`` it takes only the
+messages that arrived from then on, and with ``skip_load`` none, for when the loader service runs.
+"""
 
 from __future__ import annotations
 
@@ -17,7 +21,7 @@ from strongroom.operators.frames import union_all
 from strongroom.plans.calendar import BUSINESS_DATE, YEAR_END_CLOSE
 from strongroom.sources.change_log import read_change_log, split_by_arrival
 from strongroom.sources.exports import read_export, read_exports
-from strongroom.storage.scratch import output_folder
+from strongroom.storage.scratch import materialize, output_folder
 from strongroom.vault.load import Loader
 from strongroom.vault.store import Vault
 
@@ -33,17 +37,18 @@ _ID_SOURCES = (
 
 
 def purchase_analytics_refresh(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, skip_load: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    since: datetime | None = None,
+    skip_load: bool = False,
 ) -> DataFrame:
-    """The daily run of the purchase mart: bring its vault tables up to date, then replace it.
-
-    ``skip_load`` takes the vault as it is, for when the loader service is filling it.
-    """
+    """The daily run of the purchase mart: bring its vault tables up to date, then replace it."""
     vault = Vault(spark, output_folder(spark, out_dir))
     if not skip_load:
         loader = Loader(vault, purchases.VAULT_INPUTS, placeholders=True)
-        loader.load_changes(read_change_log(spark, data_dir))
-    return refresh(PURCHASE_MART, purchases.from_vault(vault), vault.path).rows
+        loader.load_changes(read_change_log(spark, data_dir, since))
+    return refresh(PURCHASE_MART, purchases.from_vault(vault), vault.path)
 
 
 def purchase_analytics_backfill(
@@ -52,7 +57,7 @@ def purchase_analytics_backfill(
     """Replace the purchase mart with the whole history, from the exports."""
     exports = read_exports(spark, data_dir, [ORDER_ITEMS, ORDERS, PRODUCTS])
     rows = purchases.from_exports(*exports.values())
-    return refresh(PURCHASE_MART, rows, output_folder(spark, out_dir)).rows
+    return refresh(PURCHASE_MART, rows, output_folder(spark, out_dir))
 
 
 def purchase_analytics_incremental(
@@ -81,17 +86,18 @@ def purchase_top_products(spark: SparkSession, data_dir: str, size: int = 10) ->
 
 
 def warehouse_delivery_refresh(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, skip_load: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    since: datetime | None = None,
+    skip_load: bool = False,
 ) -> DataFrame:
-    """The daily run of the delivery mart: bring its vault tables up to date, then replace it.
-
-    ``skip_load`` takes the vault as it is, for when the loader service is filling it.
-    """
+    """The daily run of the delivery mart: bring its vault tables up to date, then replace it."""
     vault = Vault(spark, output_folder(spark, out_dir))
     if not skip_load:
         loader = Loader(vault, deliveries.VAULT_INPUTS, placeholders=True)
-        loader.load_changes(read_change_log(spark, data_dir))
-    return refresh(DELIVERY_MART, deliveries.from_vault(vault), vault.path).rows
+        loader.load_changes(read_change_log(spark, data_dir, since))
+    return refresh(DELIVERY_MART, deliveries.from_vault(vault), vault.path)
 
 
 def warehouse_delivery_daily_refresh(
@@ -107,18 +113,16 @@ def warehouse_delivery_daily_refresh(
     Other dates keep their files. If there is no mart yet, it is first built from the shipments
     last updated before ``first_load_until``.
     """
-    folder = output_folder(spark, out_dir)
-    table = DELIVERY_MART.table(spark, folder)
+    table = DELIVERY_MART.table(spark, output_folder(spark, out_dir))
     tables = [SHIPMENTS, ORDERS, ORDER_ITEMS, WAREHOUSES]
     shipments, *others = read_exports(spark, data_dir, tables).values()
     if not table.exists():
         settled = shipments.where(f"updated_at < {instant(first_load_until)}")
-        refresh(DELIVERY_MART, deliveries.from_exports(settled, *others), folder)
+        table.replace(materialize(deliveries.from_exports(settled, *others)))
 
     first = business_date - timedelta(days=look_back_days)
     dates = [first + timedelta(days=days) for days in range(look_back_days + 1)]
-    rows = deliveries.for_dates(first, business_date, shipments, *others)
-    refresh(DELIVERY_MART, rows, folder, dates)
+    table.replace_dates(deliveries.for_dates(first, business_date, shipments, *others), dates)
     is_refreshed = f"shipment_date BETWEEN DATE '{first}' AND DATE '{business_date}'"
     return table.read().selectExpr("*", f"{is_refreshed} AS refreshed")
 

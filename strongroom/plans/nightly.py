@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.marts import deliveries, purchases
 from strongroom.marts.refresh import Mart, refresh
-from strongroom.model.vault import HUBS, LINKS, REGISTRY, SATELLITES, WHOLE_VAULT
-from strongroom.operators.frames import union_all
+from strongroom.model.sources import EXPORTED_EVENTS
+from strongroom.model.vault import CHANGES_ONLY, HUBS, LINKS, REGISTRY, SATELLITES, WHOLE_VAULT
+from strongroom.operators.frames import no_rows, union_all
 from strongroom.plans.calendar import EXPORT_TIME
-from strongroom.plans.vault_loads import EXPORTED_EVENTS
 from strongroom.session import run_together
 from strongroom.sources.change_log import read_change_log
 from strongroom.sources.exports import read_exports
@@ -38,40 +38,44 @@ class BrokenVaultError(RuntimeError):
     """The stored vault has repeated keys or references to rows that it lacks."""
 
 
-def _refresh_mart(vault: Vault, mart: Mart) -> None:
-    refresh(mart, _MARTS[mart](vault), vault.path)
+def _checked_counts(vault: Vault) -> DataFrame:
+    counts = materialize(integrity(vault))
+    if faults := counts.where("orphan_rows > 0 OR repeated_keys > 0").collect():
+        raise BrokenVaultError(f"the marts are not refreshed, because of {faults}")
+    return counts
+
+
+def _refreshed_count(vault: Vault, mart: Mart) -> DataFrame:
+    rows = refresh(mart, _MARTS[mart](vault), vault.path)
+    table = mart.table(vault.spark, vault.path)
+    stored = table.read() if table.exists() else no_rows(vault.spark, rows.schema)
+    return stored.selectExpr(f"'{mart.name}' AS table_name", "count(*) AS row_count")
 
 
 def warehouse_nightly_run(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    since: datetime | None = None,
     export_time: datetime = EXPORT_TIME,
 ) -> DataFrame:
     """Load all hubs, links and satellites, check them, replace both marts, and count every table.
 
     Every step only adds what is missing or swaps a whole table, so a run that stopped halfway is
-    simply started again. A vault that fails its checks stops the run before the marts.
+    simply started again. A vault that fails its checks stops the run before the marts. With
+    ``since`` only the messages that arrived from then on are read.
     """
     vault = Vault(spark, output_folder(spark, out_dir))
     register_systems(vault)
     Loader(vault, WHOLE_VAULT, set_aside=True, placeholders=True).load_with_exports(
-        read_change_log(spark, data_dir),
+        read_change_log(spark, data_dir, since),
         read_exports(spark, data_dir, EXPORTED_EVENTS),
         export_time,
     )
+    run_together(spark, [partial(vault.publish, satellite) for satellite in CHANGES_ONLY])
 
-    counts = [materialize(integrity(vault))]
-    faults = counts[0].where("orphan_rows > 0 OR repeated_keys > 0").collect()
-    if faults:
-        raise BrokenVaultError(f"the marts are not refreshed, because of {faults}")
-
-    run_together(spark, [partial(_refresh_mart, vault, mart) for mart in _MARTS])
-    for mart in _MARTS:
-        table = mart.table(spark, vault.path)
-        if table.exists():
-            rows = table.read()
-            counts.append(rows.selectExpr(f"'{mart.name}' AS table_name", "count(*) AS row_count"))
+    counts = [_checked_counts(vault)]
+    counts += run_together(spark, [partial(_refreshed_count, vault, mart) for mart in _MARTS])
 
     names = ", ".join(f"('{name}', '{layer}')" for layer in _LAYERS for name in _LAYERS[layer])
     return (

@@ -22,7 +22,7 @@ def _load(
     vault = Vault(spark, output_folder(spark, out_dir))
     loader = Loader(vault, [satellite], set_aside=satellite.event_time is not None)
     loader.load_changes(read_change_log(spark, data_dir))
-    return vault.read(satellite)
+    return vault.publish(satellite) if satellite.changes_only else vault.read(satellite)
 
 
 def _load_with_export(

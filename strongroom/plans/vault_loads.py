@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strongroom.model.sources import ENTITY_TABLES, ORDER_STATUS_HISTORY, SHIPMENT_MOVEMENTS, USERS
+from strongroom.model.sources import ENTITY_TABLES, EXPORTED_EVENTS, USERS
 from strongroom.model.vault import HUBS, LINKS, REGISTRY
 from strongroom.operators.frames import union_all
 from strongroom.plans.calendar import EXPORT_TIME
@@ -19,8 +19,6 @@ from strongroom.vault.hubs import add_mentioned_keys, add_new_keys
 from strongroom.vault.load import Loader, register_systems
 from strongroom.vault.store import Vault
 
-EXPORTED_EVENTS = (ORDER_STATUS_HISTORY, SHIPMENT_MOVEMENTS)
-
 
 def vault_hubs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the registry of systems and the seven hubs, and return all their rows."""

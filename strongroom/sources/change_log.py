@@ -27,8 +27,10 @@ def change_log_path(data_dir: str) -> str:
     return f"{data_dir}/change_events.parquet"
 
 
-def read_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.schema(LOG_DDL).parquet(change_log_path(data_dir))
+def read_change_log(spark: SparkSession, data_dir: str, since: datetime | None = None) -> DataFrame:
+    """The whole log or, for a run that has seen the rest, what reached the broker since then."""
+    log = spark.read.schema(LOG_DDL).parquet(change_log_path(data_dir))
+    return log.where(f"broker_ts >= {instant(since)}") if since else log
 
 
 def split_by_arrival(log: DataFrame, at: datetime) -> tuple[DataFrame, DataFrame]:

@@ -42,8 +42,8 @@ class AppendOnlyTable:
         """Add those of the rows, one per identity, that are not stored.
 
         With ``precedence`` a row is also added if it sorts before all its stored namesakes in
-        these columns; readers then take the first. ``pruned_by`` names a partition column in
-        which namesakes agree, so that only the batch's range of it is searched.
+        these columns; readers then take the first. ``pruned_by`` names a date or time in which
+        namesakes agree, so that only the folders and row groups of the batch's period are read.
         """
         if not self.exists():
             self._append(rows)
@@ -54,8 +54,8 @@ class AppendOnlyTable:
             return
         with staged(rows) as batch:
             if pruned_by:
-                least, greatest = batch.agg(F.min(pruned_by), F.max(pruned_by)).first()
-                stored = stored.where(F.col(pruned_by).between(least, greatest))
+                bounds = (f"STRING(min({pruned_by}))", f"STRING(max({pruned_by}))")
+                stored = stored.where(F.col(pruned_by).between(*batch.selectExpr(*bounds).first()))
             # An anti-join cannot broadcast its left side. Narrowing the table to the batch first
             # lets a small batch be broadcast, and then the table is scanned but never shuffled.
             namesakes = stored.join(batch.select(*self.identity), list(self.identity), "left_semi")

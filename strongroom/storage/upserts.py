@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strongroom.operators.frames import first_per, no_rows
+from strongroom.operators.skew import lookup
 from strongroom.storage.published import PublishedTable, Release
 
 DELETED = "is_deleted"
@@ -58,7 +59,7 @@ class UpsertTable:
         if before is not None:
             rows = rows.where(F.col("batch_id") < before)
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi").selectExpr(*rows.columns)
+            rows = lookup(rows, matching, matching.columns, "left_semi").selectExpr(*rows.columns)
         if len(release.folders) > 1:
             rows = first_per(rows, self._key, ["batch_id DESC"])
         return rows.where(f"NOT {DELETED}")

@@ -16,9 +16,12 @@ from strongroom.vault.store import Vault
 
 def _key_rows(vault: Vault, spec: VaultTable) -> DataFrame:
     """One row per row of the table as readers see it, with at least its hash keys."""
-    if isinstance(spec, Satellite) and not spec.changes_only:
-        return vault.table(spec).read().selectExpr(*spec.identity).distinct()
-    return vault.read(spec)
+    if not isinstance(spec, Satellite):
+        return vault.read(spec)
+    if spec.changes_only:
+        published = vault.derived(spec.name)
+        return published.read() if published.exists() else vault.read(spec)
+    return vault.table(spec).read().selectExpr(*spec.identity).distinct()
 
 
 def _key_uses(rows: DataFrame, name: str, parents: Sequence[str], has_key: bool) -> DataFrame:

@@ -10,12 +10,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from strongroom.model.vault import Hub, Link, Satellite, VaultTable
-from strongroom.operators.versions import merge_unchanged
 from strongroom.session import run_together
 from strongroom.sources.exports import Exports
 from strongroom.vault import rows as vault_rows
 from strongroom.vault.batch import Batch, SourceRows, decoded_batch
-from strongroom.vault.store import PRECEDENCE, VERSION_TIES, Vault
+from strongroom.vault.store import PRECEDENCE, Vault
 
 
 def register_systems(vault: Vault) -> None:
@@ -74,11 +73,4 @@ class Loader:
                 table.insert(vault_rows.link_rows(target, rows))
             case Satellite():
                 precedence = () if self.keep_stored else PRECEDENCE
-                table.insert(vault_rows.satellite_rows(target, rows), precedence)
-                if target.changes_only:
-                    self._derive_changes(target)
-
-    def _derive_changes(self, satellite: Satellite) -> None:
-        stored = self.vault.table(satellite).read()
-        kept = merge_unchanged(stored, [satellite.key], satellite.attributes, VERSION_TIES)
-        self.vault.derived(satellite.name).replace(kept.selectExpr(*satellite.columns))
+                table.insert(vault_rows.satellite_rows(target, rows), precedence, target.time)

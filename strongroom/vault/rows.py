@@ -109,11 +109,13 @@ def link_rows(link: Link, rows: DataFrame) -> DataFrame:
 
 
 def satellite_rows(satellite: Satellite, rows: DataFrame) -> DataFrame:
-    """One row per version or event. Attributes are the row's own; none is carried over."""
+    """One row per version or event, sorted by hash key so that readers of one key skip the rest.
+
+    Attributes are the row's own; none is carried over.
+    """
     is_usable = ["NOT is_bare", *(f"{name} IS NOT NULL" for name in satellite.mandatory)]
-    identity = [*satellite.table.key, satellite.event_time or "load_date"]
-    winners = first_per(rows.where(" AND ".join(is_usable)), identity, PRECEDENCE)
-    return _with_hash_keys(satellite.parent, winners).selectExpr(
+    rivals = _with_hash_keys(satellite.parent, rows.where(" AND ".join(is_usable)))
+    return first_per(rivals, satellite.identity, PRECEDENCE).selectExpr(
         *satellite.key_columns,
         "load_date",
         f"'{LOADER_SOURCE}' AS record_source",

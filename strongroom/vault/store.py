@@ -81,15 +81,19 @@ class Vault:
         """A hub, a link, or the whole history in a satellite."""
         if not isinstance(spec, Satellite):
             return self.table(spec).read()
-        if spec.changes_only:
-            return self.derived(spec.name).read()
         stored = self.table(spec).read()
         if spec.event_time:
             rows = first_per(stored, spec.identity, PRECEDENCE)
+        elif spec.changes_only:
+            rows = versions.merge_unchanged(stored, [spec.key], spec.attributes, VERSION_TIES)
         else:
             rows = versions.with_end_dates(stored, [spec.key], VERSION_TIES)
         return rows.selectExpr(*spec.columns)
 
+    def publish(self, satellite: Satellite) -> DataFrame:
+        """Store a changes-only satellite as it reads now, without its unchanged versions."""
+        return self.derived(satellite.name).replace(self.read(satellite)).read()
+
     def current(self, satellite: Satellite) -> DataFrame:
         """The open version of each key, without working out the history before it."""
         if satellite.changes_only:

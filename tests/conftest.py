@@ -10,6 +10,14 @@ from tests import messy_shop
 
 pytest.register_assert_rewrite("tests.compare")
 
+# On tiny inputs the time goes into compiling, and into the chmod that Hadoop spawns for each file.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=1g",
+    "-XX:+UseParallelGC",
+    "-Djdk.lang.Process.launchMechanism=vfork",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,8 +25,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "8g",
-            # The inputs are tiny, so the optimizing JIT compiler would cost more than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from functools import partial
+
 from strongroom.marts.deliveries import DELIVERY_MART
 from strongroom.marts.purchases import PURCHASE_MART
 from strongroom.marts.totals import PURCHASE_TOTALS
 from strongroom.model.vault import REGISTRY, WHOLE_VAULT
 from strongroom.vault.store import REJECTED, Vault
 
+_MARTS = (PURCHASE_MART, PURCHASE_TOTALS, DELIVERY_MART)
+
 
-def register_views(vault: Vault) -> list[str]:
-    """Offer every stored table as a temporary view of its name, and return the names.
+def register_views(vault: Vault, only: Collection[str] | None = None) -> list[str]:
+    """Offer the stored tables, or ``only`` the named ones, as temporary views; return their names.
 
     Satellites show their ``load_end_date``. A view keeps showing the table as it is at this call.
     """
-    views = {spec.name: vault.read(spec) for spec in WHOLE_VAULT if vault.table(spec).exists()}
-    others = {REGISTRY: vault.registry, REJECTED: vault.rejected}
-    for mart in (PURCHASE_MART, PURCHASE_TOTALS, DELIVERY_MART):
-        others[mart.name] = mart.table(vault.spark, vault.path)
-    views |= {name: table.read() for name, table in others.items() if table.exists()}
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
-    return sorted(views)
+    tables = {REGISTRY: vault.registry, REJECTED: vault.rejected}
+    tables |= {mart.name: mart.table(vault.spark, vault.path) for mart in _MARTS}
+    readers = {name: table.read for name, table in tables.items() if table.exists()}
+    readers |= {t.name: partial(vault.read, t) for t in WHOLE_VAULT if vault.table(t).exists()}
+
+    names = sorted(name for name in readers if only is None or name in only)
+    for name in names:
+        readers[name]().createOrReplaceTempView(name)
+    return names

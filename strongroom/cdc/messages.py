@@ -1,11 +1,6 @@
-"""What a broker message means.
+"""Messages as rows of their source tables.
 
-A message is flat (the row's columns beside ``__op``, ``__source_ts_ms`` and ``__source_lsn``) or
-nested (``before``, ``after``, ``op`` and ``source``). Its *image* is the row it speaks of. Its
-``kind`` is a change, a delete, a tombstone, or the reason why it cannot be loaded.
-
-Nothing here depends on other rows, so it serves batches and streams alike. Repeated deliveries
-are left in, as most consumers drop them for free with their own grouping.
+A message's ``kind`` is a change, a delete, a tombstone, or the reason why it cannot be loaded.
 """
 
 from __future__ import annotations
@@ -14,12 +9,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from strongroom.cdc.envelopes import IMAGE_MEMBER, is_selected, open_envelopes
 from strongroom.functions import wire
-from strongroom.functions.keys import TABLE_SYSTEM
-from strongroom.functions.sql import list_per_table, per_table, quoted, switch
-from strongroom.model.sources import SYSTEMS, TABLES, USER_SERVICE, SourceTable
-from strongroom.operators.frames import computed_once, spread_for_parsing
-from strongroom.sources.change_log import LOG_COLUMNS, MESSAGE_ID, TOPIC_PREFIX
+from strongroom.functions.sql import list_per_table, per_table
+from strongroom.model.sources import TABLES, SourceTable
+from strongroom.operators.frames import computed_once
+from strongroom.sources.change_log import LOG_COLUMNS, MESSAGE_ID
 
 IS_CHANGE = "kind = 'change'"
 IS_DELETE = "kind = 'delete'"
@@ -30,28 +25,6 @@ REJECTED_DDL = (
     "broker_ts timestamp_ntz, message_value string"
 )
 
-_OBJECT = "map<string,string>"
-_NESTED_PARTS = f"struct<before:{_OBJECT},after:{_OBJECT},source:{_OBJECT}>"
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_TOPIC_TABLE = "substring_index(substring_index(concat(topic, '..'), '.', 3), '.', -1)"
-_IMAGE_MEMBER = "IF(op = 'd', 'before', 'after')"
-
-_DEFECT = """CASE
-    WHEN nvl(message_value, '') = '' OR size(body) = 0 THEN 'tombstone'
-    WHEN body IS NULL THEN 'malformed' END"""
-_OP = """CASE
-    WHEN body.__op != '' THEN body.__op
-    WHEN body.op != '' THEN body.op
-    WHEN NOT map_contains_key(body, 'before') THEN 'c'
-    WHEN map_contains_key(body, 'after') THEN 'u'
-    ELSE 'd' END"""
-_TABLE = """CASE
-    WHEN parts.source.table != '' THEN parts.source.table
-    WHEN topic_table != '' THEN topic_table END"""
-_IMAGE = f"""CASE
-    WHEN parts IS NULL OR NOT map_contains_key(body, {_IMAGE_MEMBER}) THEN body
-    WHEN op = 'd' THEN parts.before
-    ELSE parts.after END"""
 # A key is the first column of its table, or the first two.
 _KIND = """CASE
     WHEN defect IS NOT NULL THEN defect
@@ -61,56 +34,8 @@ _KIND = """CASE
     WHEN nvl(get(fields, 0), '') = '' OR nvl(get(fields, key_size - 1), '') = '' THEN 'no_key'
     WHEN op = 'd' THEN 'delete'
     ELSE 'change' END"""
-_NESTED_TIME = wire.read_change_time("parts.source.ts_ms")
-_FLAT_TIME = wire.read_change_time("body.__source_ts_ms")
-_NESTED_LSN = wire.read_integer("parts.source.lsn", "bigint")
-_FLAT_LSN = wire.read_integer("body.__source_lsn", "bigint")
-
-
-def _belongs(table_name: str, tables: Sequence[SourceTable], strays: bool) -> str:
-    if not strays:
-        return f"{table_name} IN ({quoted(*(table.name for table in tables))})"
-    others = quoted(*(table.name for table in TABLES if table not in tables))
-    return f"nvl({table_name}, '') NOT IN ({others})" if others else "true"
-
-
-def _candidates(log: DataFrame, tables: Sequence[SourceTable], strays: bool) -> DataFrame:
-    """Subscribed deliveries that may belong to the tables, found without parsing anything."""
-    # Only source.table overrules the topic, and JSON spells it plainly or with escapes.
-    clue = tables[0].name if len(tables) == 1 and not strays else "table"
-    candidates = log.where(f"startswith(topic, '{TOPIC_PREFIX}')").where(
-        rf"""{_belongs(_TOPIC_TABLE, tables, strays)}
-        OR message_value RLIKE '"{clue}"' OR message_value RLIKE r'\\u00' """
-    )
-    return spread_for_parsing(candidates, "log_offset")
-
-
-def _with_body(deliveries: DataFrame) -> DataFrame:
-    """Add the ``body``, null unless the value is one JSON object, and its nested ``parts``."""
-    # from_json ignores whatever follows the first value. Inside a list, with a marker behind it,
-    # a value has to be exactly one complete object.
-    listed = """concat('[', message_value, ',{"__end":true}]')"""
-    is_one_object = "size(parsed) = 2 AND get(parsed, 1).__end = 'true'"
-    is_nested = "arrays_overlap(map_keys(body), array('before', 'after', 'source'))"
-    parts = f"IF({is_nested}, from_json(message_value, '{_NESTED_PARTS}'), NULL)"
-    return (
-        deliveries.selectExpr("*", f"from_json({listed}, 'array<{_OBJECT}>', {_STRICT}) AS parsed")
-        .selectExpr("*", f"IF({is_one_object}, get(parsed, 0), NULL) AS body")
-        .selectExpr("*", f"{parts} AS parts")
-    )
-
-
-def _with_envelope(bodies: DataFrame) -> DataFrame:
-    return bodies.selectExpr("*", f"{_OP} AS op", f"{_TOPIC_TABLE} AS topic_table").selectExpr(
-        "*",
-        f"{_DEFECT} AS defect",
-        f"{_TABLE} AS source_table",
-        "parts.source.db AS source_db",
-        f"coalesce({_FLAT_LSN}, {_NESTED_LSN}) AS lsn",
-        f"coalesce({_FLAT_TIME}, {_NESTED_TIME}, broker_ts) AS change_time",
-        f"{_NESTED_TIME} AS nested_time",
-        f"{_IMAGE} AS image",
-    )
+_IS_BARE = """get(sent, key_size) IS NULL
+    AND forall(slice(sent, key_size + 1, width), text -> text IS NULL)"""
 
 
 def _scalar(text: str, json: str) -> str:
@@ -131,7 +56,7 @@ def _with_fields(envelopes: DataFrame, tables: Sequence[SourceTable]) -> DataFra
         WHEN slice(map_keys(image), 2, width) = {names} THEN slice(map_values(image), 2, width)
         WHEN image IS NOT NULL THEN transform({names}, name -> image[name]) END"""
 
-    new = _scalar("text", f"nvl(body[{_IMAGE_MEMBER}], message_value)")
+    new = _scalar("text", f"nvl(body[{IMAGE_MEMBER}], message_value)")
     old = _scalar("parts.before[name]", "body.before")
     lacks_key = f"op = 'u' AND nvl({new}, '') = '' AND array_position({names}, name) <= key_size"
     needs_care = """parts.before IS NOT NULL
@@ -170,38 +95,25 @@ def read_messages(
 
     Added to the log's columns are:
 
-    - ``kind``, ``source_table``, ``source_db``, ``op`` and ``lsn``;
-    - ``change_time``, and ``nested_time``, which is set only if ``source`` states a time;
+    - ``kind``, ``source_table``, ``op``, ``lsn``, ``change_time`` and ``nested_time``;
     - ``business_key``, the first key column, and ``is_bare``: the image holds nothing but its key;
     - the ``image`` as a map of texts, and ``sent``, its texts in the order of the table's columns;
     - ``fields``: the same without objects and lists, an update's key completed from ``before``;
     - ``columns`` as their types, null where they are absent or unreadable.
     """
-    envelopes = _with_envelope(_with_body(_candidates(log, tables, strays)))
     # The lambda also keeps this projection out of whole-stage code generation, which would put all
     # typed columns into one method that is too large for the JIT compiler.
-    messages = _with_fields(envelopes, tables).selectExpr(
+    messages = _with_fields(open_envelopes(log, tables, strays), tables).selectExpr(
         "*",
         f"{_KIND} AS kind",
         "get(fields, 0) AS business_key",
-        """get(sent, key_size) IS NULL
-            AND forall(slice(sent, key_size + 1, width), text -> text IS NULL) AS is_bare""",
+        f"{_IS_BARE} AS is_bare",
         *(_typed(tables, name) for name in columns),
     )
-    carried = [*LOG_COLUMNS, "source_db", "lsn", "nested_time", "image", "sent", "fields"]
+    carried = [*LOG_COLUMNS, "lsn", "nested_time", "image", "sent", "fields"]
     filtered_on = ["kind", "source_table", "op", "change_time", "business_key", "is_bare", *columns]
-    is_selected = _belongs("source_table", tables, strays)
-    return computed_once(messages, carried, filtered_on).where(is_selected)
-
-
-def read_envelopes(log: DataFrame) -> DataFrame:
-    """All subscribed deliveries with what they say around their image, which is left unread.
-
-    ``defect`` is tombstone, malformed or null.
-    """
-    envelopes = _with_envelope(_with_body(_candidates(log, TABLES, strays=True)))
-    said = ["defect", "source_table", "source_db", "op", "change_time", "lsn"]
-    return computed_once(envelopes, LOG_COLUMNS, said)
+    messages = computed_once(messages, carried, filtered_on)
+    return messages.where(is_selected("source_table", tables, strays))
 
 
 def rejected(messages: DataFrame) -> DataFrame:
@@ -217,27 +129,3 @@ def rejected(messages: DataFrame) -> DataFrame:
         )
         .distinct()
     )
-
-
-def routes(log: DataFrame) -> DataFrame:
-    """One row per message with a body and a table: where it goes and what it does there.
-
-    The system is taken from the message's database, else from its table, else it is the user
-    service.
-    """
-    stated_system = switch("source_db", {f"{system}_db": quoted(system) for system in SYSTEMS})
-    return (
-        read_envelopes(log)
-        .where("defect IS NULL AND source_table IS NOT NULL")
-        .selectExpr(
-            *MESSAGE_ID,
-            "source_table",
-            "op",
-            "CASE op WHEN 'u' THEN 'update' WHEN 'd' THEN 'ignore' ELSE 'insert' END AS action",
-            f"coalesce({stated_system}, {TABLE_SYSTEM}, '{USER_SERVICE}') AS source_system_id",
-            "change_time",
-            "lsn",
-            f"{TABLE_SYSTEM} IS NOT NULL AS is_captured",
-        )
-        .distinct()
-    )

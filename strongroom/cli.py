@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import re
 from collections.abc import Sequence
 from datetime import date, datetime
 
@@ -26,7 +27,7 @@ _PARSERS = {
 
 def sql(spark: SparkSession, out_dir: str, query: str) -> DataFrame:
     """Run a Spark SQL query on the tables of a stored warehouse."""
-    register_views(Vault(spark, out_dir))
+    register_views(Vault(spark, out_dir), only=re.findall(r"\w+", query.lower()))
     return spark.sql(query)
 
 

@@ -86,7 +86,7 @@ def judge_records(
     their column's default first. Headers stay, unread and without a reason.
     """
     split = (
-        spread_for_parsing(records, *RECORD_ID)
+        spread_for_parsing(records)
         .selectExpr("*", f"{FOLDER} AS source_table")
         .selectExpr("*", f"IF(record_no = 0, NULL, {split_record('record_text')}) AS fields")
         .selectExpr("*", f"{_per_field(tables, lambda field: field.name)} AS names")

@@ -56,9 +56,12 @@ def _leaves_cores_idle(rows: DataFrame) -> bool:
     return not rows.isStreaming and estimated_bytes(rows) < _cores(rows) * _SMALLEST_SPLIT_BYTES
 
 
-def spread_for_parsing(rows: DataFrame, *by: str) -> DataFrame:
-    """Deal out an input that is too small to give each core a split. Others stay where they are."""
-    return rows.repartition(_cores(rows), *by) if _leaves_cores_idle(rows) else rows
+def spread_for_parsing(rows: DataFrame) -> DataFrame:
+    """Deal out an input that is too small to give each core a split. Others stay where they are.
+
+    Rows are dealt in turn, because a hash would send all copies of a row to one task.
+    """
+    return rows.repartition(_cores(rows)) if _leaves_cores_idle(rows) else rows
 
 
 def gather_for_folders(rows: DataFrame, *by: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.cdc import audit, legacy, profile
 from strongroom.cdc.changes import changes_and_deletes
-from strongroom.cdc.messages import read_messages, rejected, routes
+from strongroom.cdc.envelopes import routes
+from strongroom.cdc.messages import read_messages, rejected
 from strongroom.cdc.replica import merge_changes
 from strongroom.model.sources import ORDERS
 from strongroom.plans.calendar import EXPORT_TIME

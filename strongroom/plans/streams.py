@@ -64,8 +64,8 @@ def vault_snapshot_then_stream(
     """Start the vault from the exports, once, and then follow the changes made after them."""
     vault = Vault(spark, output_folder(spark, out_dir))
     exports = read_exports(spark, data_dir, ENTITY_TABLES)
-    Loader(vault, ENTITY_VAULT).load_snapshot(exports, export_time)
-    follow_changes(vault, stream_change_log(spark, data_dir), every=every)
+    taken_at = Loader(vault, ENTITY_VAULT).load_snapshot(exports, export_time)
+    follow_changes(vault, stream_change_log(spark, data_dir), every=every, after=taken_at)
     return vault.entity_history(["updated_at"]).selectExpr(*_VERSION, "origin", "updated_at")
 
 

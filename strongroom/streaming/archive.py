@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strongroom.cdc.messages import read_envelopes
+from strongroom.cdc.envelopes import read_envelopes
 from strongroom.functions.sql import matches
 from strongroom.sources.change_log import LOG_COLUMNS, LOG_DDL, MESSAGE_ID
 from strongroom.storage.append_only import AppendOnlyTable

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
+from zlib import crc32
 
 from pyspark.sql import DataFrame
 
@@ -21,16 +23,18 @@ def follow_changes(
     stream: DataFrame,
     targets: Sequence[VaultTable] = ENTITY_VAULT,
     every: str | None = None,
+    after: datetime | None = None,
 ) -> None:
     """Load each micro-batch exactly as a batch load would, and set unusable messages aside.
 
-    The stream holds no state and has no watermark, so no message is ever too late. If the vault
-    started from a snapshot, the changes up to that instant are skipped.
+    The stream holds no state and has no watermark, so no message is ever too late. Each set of
+    targets has its own reading position, so added targets are filled from the earliest message on.
     """
     register_systems(vault)
     has_links = any(isinstance(target, Link) for target in targets)
     loader = Loader(vault, targets, set_aside=True, placeholders=has_links)
-    run_stream(stream, lambda log, _: loader.load_changes(log), vault.path, "loader", every)
+    name = f"loader_{crc32(' '.join(sorted(target.name for target in targets)).encode()):08x}"
+    run_stream(stream, lambda log, _: loader.load_changes(log, after), vault.path, name, every)
 
 
 def restart_drill(vault: Vault, deliveries: Sequence[DataFrame | None]) -> DataFrame:

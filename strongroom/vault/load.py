@@ -37,9 +37,8 @@ class Loader:
     placeholders: bool = False
     keep_stored: bool = False
 
-    def load_changes(self, log: DataFrame) -> None:
-        """Load any part of the change log, except what the vault's snapshot already covers."""
-        after = self.vault.snapshot_time()
+    def load_changes(self, log: DataFrame, after: datetime | None = None) -> None:
+        """Load any part of the change log, or only its changes ``after`` an instant."""
         with decoded_batch(log, self.targets, set_aside=self.set_aside, after=after) as batch:
             self.load_batch(batch)
 
@@ -48,11 +47,13 @@ class Loader:
         with decoded_batch(log, self.targets, set_aside=self.set_aside) as batch:
             self.load_batch(batch.with_exports(exports, taken_at))
 
-    def load_snapshot(self, exports: Exports, taken_at: datetime) -> None:
-        """Start the vault from exports of the source tables, unless it has a complete snapshot."""
-        if self.vault.snapshot_time() is None:
-            self.load_batch(Batch().with_exports(exports, taken_at))
-            self.vault.record_snapshot(taken_at)
+    def load_snapshot(self, exports: Exports, taken_at: datetime) -> datetime:
+        """Start the vault from exports unless it has a complete snapshot, and return its time."""
+        if stored := self.vault.snapshot_time():
+            return stored
+        self.load_batch(Batch().with_exports(exports, taken_at))
+        self.vault.record_snapshot(taken_at)
+        return taken_at
 
     def load_batch(self, batch: Batch) -> None:
         """Write all targets side by side; hash keys make them independent of each other."""

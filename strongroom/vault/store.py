@@ -26,7 +26,8 @@ from strongroom.storage import files
 from strongroom.storage.append_only import AppendOnlyTable
 from strongroom.storage.published import PublishedTable
 
-# Of satellite rows with one identity a snapshot's comes first, then the first in log order.
+# Of satellite rows with one identity, origin 'snapshot' sorts before 'stream', and then the first
+# in log order wins.
 PRECEDENCE = ("origin", "load_date", "position")
 VERSION_TIES = ("origin", "position")
 

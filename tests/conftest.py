@@ -10,13 +10,12 @@ from tests import messy_shop
 
 pytest.register_assert_rewrite("tests.compare")
 
-# On tiny inputs the time goes into compiling, and into the chmod that Hadoop spawns for each file.
-JVM_OPTIONS = (
-    "-XX:TieredStopAtLevel=1",
-    "-XX:ReservedCodeCacheSize=1g",
-    "-XX:+UseParallelGC",
-    "-Djdk.lang.Process.launchMechanism=vfork",
-)
+# On tiny inputs the time goes into compiling and into creating files, so there is less of both.
+FOR_TINY_INPUTS = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.default.parallelism": "3",
+}
 
 
 @pytest.fixture(scope="session")
@@ -24,8 +23,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
+            **FOR_TINY_INPUTS,
             "spark.driver.memory": "8g",
-            "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

@@ -81,10 +81,11 @@ class _Shop:
     def chance(self, probability: float) -> bool:
         return self.random.random() < probability
 
-    def moment(self, spread_days: int = 60) -> datetime:
+    def moment(self, days_apart: int = 7) -> datetime:
         if self.chance(0.4):
             return self.random.choice(_BORDERS) + timedelta(milliseconds=self.random.randint(-1, 1))
-        return datetime(2025, 2, 1) - timedelta(seconds=self.random.randrange(spread_days * 86400))
+        days = days_apart * self.random.randrange(9)
+        return datetime(2025, 2, 1) - timedelta(days=days, seconds=self.random.randrange(86400))
 
     def key(self, entity: str) -> str:
         if self.chance(0.03):
@@ -103,7 +104,7 @@ class _Shop:
             return Decimal(self.random.choice([0, 1, -129, 128, 78148, 5])).scaleb(-field.digits[1])
         match field.type:
             case sources.TIMESTAMP:
-                return self.moment(500 if field.name == "order_date" else 60)
+                return self.moment(60 if field.name == "order_date" else 7)
             case sources.DATE:
                 return date(1970, 1, 1) + timedelta(days=self.random.choice([-166, 0, 7305, 20060]))
             case sources.INT:

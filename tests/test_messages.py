@@ -5,7 +5,8 @@ from datetime import datetime, timezone
 
 import pytest
 
-from strongroom.cdc.messages import read_messages, routes
+from strongroom.cdc.envelopes import routes
+from strongroom.cdc.messages import read_messages
 from strongroom.model.sources import ORDERS, SHIPMENTS, USERS
 from strongroom.sources.change_log import from_kafka_records
 from tests.builders import BROKER_TIME, day, delivery, log_of, millis

@@ -15,8 +15,10 @@ from strongroom.operators.frames import union_all
 _LOG_BUCKETS = 14
 # A percentile is off by at most one in this many ranks.
 _RANK_ACCURACY = 2_000
-# A frequent-items sketch with this many counters miscounts by less than 0.04 % of all rows.
-_COUNTERS = 10_000
+# A frequent-items sketch with n counters miscounts by less than 3.5 / n of all rows.
+_COUNTERS_PER_REPORTED_VALUE = 20
+# Sketches are merged in this many groups first, so that no task gets those of all others.
+_MERGE_GROUPS = 64
 
 
 def daily_customer_sketches(shipments: DataFrame, orders: DataFrame) -> DataFrame:
@@ -32,8 +34,8 @@ def daily_customer_sketches(shipments: DataFrame, orders: DataFrame) -> DataFram
         sent.join(owners, "order_external_id")
         .groupBy("shipment_date", "warehouse_code")
         .agg(
-            F.sum("count").alias("shipment_count"),
-            F.hll_sketch_agg("customer", _LOG_BUCKETS).alias("customers"),
+            F.expr("sum(count) AS shipment_count"),
+            F.expr(f"hll_sketch_agg(customer, {_LOG_BUCKETS}) AS customers"),
         )
     )
 
@@ -41,8 +43,8 @@ def daily_customer_sketches(shipments: DataFrame, orders: DataFrame) -> DataFram
 def unique_customers(sketches: DataFrame) -> DataFrame:
     """Estimated customers per warehouse and month, per either alone, and in total."""
     measures = (
-        F.sum("shipment_count").alias("shipment_count"),
-        F.hll_union_agg("customers").alias("customers"),
+        F.expr("sum(shipment_count) AS shipment_count"),
+        F.expr("hll_union_agg(customers) AS customers"),
     )
     grains = "array('warehouse_month', 'warehouse', 'month', 'total')"
     return (
@@ -52,7 +54,10 @@ def unique_customers(sketches: DataFrame) -> DataFrame:
         .cube("warehouse_code", "shipment_month")
         .agg(*measures, F.expr(f"{grains}[CAST(grouping_id() AS INT)] AS grain"))
         .selectExpr(
-            *("grain", "warehouse_code", "shipment_month", "shipment_count"),
+            "grain",
+            "warehouse_code",
+            "shipment_month",
+            "shipment_count",
             "hll_sketch_estimate(customers) AS approx_customers",
         )
     )
@@ -79,16 +84,19 @@ def heavy_hitters(columns: Mapping[str, DataFrame], share: float) -> DataFrame:
     The cut is made a quarter below the share, so that no error of the sketch can hide such a value.
     """
     cut = 0.75 * share
+    most = ceil(1 / cut)
+    sketch = f"approx_top_k_accumulate(value, {most * _COUNTERS_PER_REPORTED_VALUE})"
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch), {most})"
 
     def frequent(name: str, column: DataFrame) -> DataFrame:
-        top = f"approx_top_k(value, {ceil(1 / cut)}, {_COUNTERS}) AS top"
         return (
             column.toDF("value")
             .where("value IS NOT NULL")
-            .selectExpr(top, "count(*) AS total_rows")
-            .selectExpr(
-                f"'{name}' AS key_column", "inline(top) AS (key_value, approx_rows)", "total_rows"
-            )
+            .groupBy(F.expr(f"spark_partition_id() % {_MERGE_GROUPS}"))
+            .agg(F.expr(f"{sketch} AS sketch"), F.expr("count(*) AS rows"))
+            .groupBy(F.expr(f"'{name}' AS key_column"))
+            .agg(F.expr(f"{top} AS top"), F.expr("sum(rows) AS total_rows"))
+            .selectExpr("key_column", "inline(top) AS (key_value, approx_rows)", "total_rows")
             .where(f"approx_rows >= {cut} * total_rows")
         )
 

@@ -70,3 +70,24 @@ def legacy_intervals(log: DataFrame) -> DataFrame:
     )
     rows = first_per(followed, [*ENTITY, "load_date"], ARRIVAL_ORDER)
     return rows.selectExpr(*ENTITY, "load_date", "load_end_date", "op")
+
+
+def interval_faults(intervals: DataFrame) -> DataFrame:
+    """Per entity table, the keys whose intervals mislead a reader of current rows or of history.
+
+    A key without an open row drops out of a mart, and one with several is counted repeatedly.
+    """
+    return (
+        intervals.groupBy(*ENTITY)
+        .agg(
+            F.expr("count_if(load_end_date IS NULL) AS open_rows"),
+            F.expr("count_if(load_end_date < load_date) AS inverted_rows"),
+        )
+        .groupBy("source_table")
+        .agg(
+            F.expr("count(*) AS key_count"),
+            F.expr("count_if(open_rows = 0) AS without_open_row"),
+            F.expr("count_if(open_rows > 1) AS with_several_open_rows"),
+            F.expr("count_if(inverted_rows > 0) AS with_end_before_start"),
+        )
+    )

@@ -11,17 +11,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strongroom.ingest.validate import (
-    FOLDER,
-    RECORD_ID,
-    find_duplicates,
-    judge_records,
-    typed_rows,
-)
+from strongroom.ingest.validate import FOLDER, RECORD_ID, find_duplicates, judge_records, typed_rows
 from strongroom.model.sources import TABLES, SourceTable
+from strongroom.operators.frames import union_all
 from strongroom.operators.skew import lookup
 from strongroom.session import run_together
 from strongroom.storage.append_only import AppendOnlyTable
+from strongroom.storage.published import PublishedTable
 from strongroom.storage.scratch import materialize, staged
 
 _RECORD_DDL = "file_name string, record_no bigint"
@@ -72,10 +68,11 @@ def seed_table(store: SourceStore, table: SourceTable, export: DataFrame) -> Non
     store.table(table).insert(export.selectExpr(*no_record, *table.columns))
 
 
-def screen_records(store: SourceStore, records: DataFrame) -> None:
-    """A dry run: store the records that would be refused, and load nothing."""
+def screen_records(store: SourceStore, records: DataFrame) -> DataFrame:
+    """A dry run, which loads nothing. What it would refuse replaces the last dry run's list."""
+    findings = PublishedTable(store.spark, f"{store.path}/records_to_repair")
     with _verdicts(store, records, TABLES) as (_, bad):
-        store.rejected.insert(bad)
+        return findings.replace(bad).read()
 
 
 def load_records(
@@ -94,27 +91,26 @@ def load_records(
         )
 
 
+def _file_report(judged: DataFrame, bad: DataFrame) -> DataFrame:
+    seen = judged.selectExpr("file_name", "record_no != 0 AS is_record")
+    return (
+        union_all([seen, bad.select("file_name", "reason")])
+        .groupBy("file_name", F.expr(f"{FOLDER} AS source_table"))
+        .agg(F.expr("count_if(is_record) AS records"), F.expr("count(reason) AS bad_records"))
+        .selectExpr("*", "bad_records = 0 AS loaded")
+        .selectExpr("*", "IF(loaded, records, 0) AS loaded_rows")
+    )
+
+
 def load_files(store: SourceStore, records: DataFrame) -> DataFrame:
     """Load every file entirely or not at all, and return one row per file that says which."""
     with _verdicts(store, records, TABLES) as (judged, bad):
-        seen = judged.selectExpr("file_name", "record_no != 0 AS is_record", "false AS is_bad")
-        report = materialize(
-            seen.union(bad.selectExpr("file_name", "false", "true"))
-            .groupBy("file_name", F.expr(f"{FOLDER} AS source_table"))
-            .agg(
-                F.expr("count_if(is_record) AS records"),
-                F.expr("count_if(is_bad) AS bad_records"),
-            )
-            .selectExpr(
-                "*", "bad_records = 0 AS loaded", "IF(bad_records = 0, records, 0) AS loaded_rows"
-            )
-        )
+        report = materialize(_file_report(judged, bad))
         refused = report.where("NOT loaded").select("file_name")
+        accepted = lookup(judged, refused, "file_name", "left_anti")
 
         def load(table: SourceTable) -> None:
-            store.table(table).insert(
-                lookup(typed_rows(judged, table), refused, "file_name", "left_anti")
-            )
+            store.table(table).insert(typed_rows(accepted, table))
 
         tasks = [partial(load, table) for table in TABLES]
         run_together(store.spark, [*tasks, partial(store.rejected.insert, bad)])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,52 +22,51 @@ def _crowded_keys(members: DataFrame, via: str, fan_out: int) -> list[str]:
     return [row[via] for row in sizes.orderBy(F.desc("count"), via).take(MAX_CROWDED_KEYS)]
 
 
+def _count_by_class(
+    groups: DataFrame, members: DataFrame, via: str, crowded: Sequence[str]
+) -> DataFrame:
+    """Per group and ``class``, lower bounds of the members reached, of which one is exact.
+
+    A member's class has one bit for each crowded key that it belongs to. Through a crowded key a
+    group reaches all of a class, and through the other keys some of its members.
+    """
+    group = [column for column in groups.columns if column != via]
+    bits = F.map_from_arrays(F.lit(crowded), F.lit([1 << n for n in range(len(crowded))]))
+    is_crowded = F.col(via).isin(crowded)
+    classes = (
+        members.where(is_crowded).groupBy("member").agg(F.bit_or(bits[F.col(via)]).alias("class"))
+    )
+
+    class_sizes = classes.groupBy("class").count()
+    by_key = class_sizes.select("*", F.explode(bits).alias(via, "bit")).where("class & bit != 0")
+    wholly = lookup(groups.where(is_crowded), by_key, via, "inner").select(*group, "class", "count")
+
+    reached = lookup(groups.where(~is_crowded), members.where(~is_crowded), via, "inner")
+    singly = lookup(reached.select(*group, "member").distinct(), classes, "member")
+    return wholly.union(singly.groupBy(*group, "class").count())
+
+
 def count_reachable(
     groups: DataFrame, members: DataFrame, via: str, name: str, fan_out: int = FAN_OUT
 ) -> DataFrame:
     """Per group, the number of distinct members that share a ``via`` key with it.
 
-    ``groups`` holds distinct rows of group columns and ``via``; ``members`` holds distinct rows of
-    ``via`` and one member column. Groups that reach nobody have no row.
+    ``groups`` holds distinct rows of group columns and ``via``; ``members`` holds distinct pairs of
+    ``via`` and a member. Groups that reach nobody have no row.
 
     Joining would pair every group of a crowded key with every member of it. Instead, members that
     belong to the same crowded keys form a class, and a group takes whole classes by their size.
-    Only the other keys are joined, and count for the members that no such class has covered.
     """
     group = [column for column in groups.columns if column != via]
-    (member,) = (column for column in members.columns if column != via)
+    members = members.toDF(via, "member")
     crowded = _crowded_keys(members, via, fan_out)
     if not crowded:
         reached = lookup(groups, members, via, "inner")
-        return reached.groupBy(*group).agg(F.count_distinct(member).alias(name))
-
-    bits = F.create_map(*(F.lit(x) for n, key in enumerate(crowded) for x in (key, 1 << n)))
-    is_crowded = F.col(via).isin(crowded)
-    mask = F.bit_or(bits[F.col(via)].cast("bigint"))
-    classes = members.where(is_crowded).groupBy(member).agg(mask.alias("member_mask"))
-
-    classes_of_key = (
-        classes.groupBy("member_mask")
-        .count()
-        .select("*", F.explode(bits).alias(via, "bit"))
-        .where("member_mask & bit != 0")
-    )
-    taken_whole = (
-        lookup(groups.where(is_crowded), classes_of_key, via, "inner")
-        .select(*group, "member_mask", "count")
-        .distinct()
-    )
-    reached = lookup(groups.where(~is_crowded), members.where(~is_crowded), via, "inner")
-    taken_singly = (
-        lookup(reached.select(*group, member).distinct(), classes, member)
-        .groupBy(*group, "member_mask")
-        .count()
-    )
-    # Members reached singly are part of their class, so a class counts by the larger number.
+        return reached.groupBy(*group).agg(F.expr(f"count(DISTINCT member) AS {name}"))
     return (
-        taken_whole.union(taken_singly)
-        .groupBy(*group, "member_mask")
-        .agg(F.max("count").alias("count"))
+        _count_by_class(groups, members, via, crowded)
+        .groupBy(*group, "class")
+        .agg(F.expr("max(count) AS members"))
         .groupBy(*group)
-        .agg(F.sum("count").alias(name))
+        .agg(F.expr(f"sum(members) AS {name}"))
     )

@@ -34,8 +34,7 @@ def csv_rejected_records(
 ) -> DataFrame:
     """List every record that a load would refuse, and why, so that the files can be repaired."""
     store = SourceStore(spark, output_folder(spark, out_dir))
-    screen_records(store, _records(spark, data_dir, csv_dir))
-    return store.rejected.read()
+    return screen_records(store, _records(spark, data_dir, csv_dir))
 
 
 def csv_load_orders_with_defaults(

@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.cdc.changes import changes_and_deletes, versions
-from strongroom.cdc.legacy import legacy_intervals
+from strongroom.cdc.legacy import interval_faults, legacy_intervals
 from strongroom.functions.sql import instant
 from strongroom.model.sources import ORDER_ITEMS, ORDERS, USERS
 from strongroom.model.vault import HUB_ORDER, SAT_ORDER_DETAILS
@@ -52,6 +52,11 @@ def history_legacy_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return legacy_intervals(read_change_log(spark, data_dir))
 
 
+def history_legacy_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the keys that the old loader leaves with no or several open rows, or inverted ones."""
+    return interval_faults(legacy_intervals(read_change_log(spark, data_dir)))
+
+
 def history_drop_unchanged_versions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

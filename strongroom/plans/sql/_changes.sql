@@ -43,7 +43,8 @@ changes_and_deletes AS MATERIALIZED (
 changes AS (SELECT * FROM changes_and_deletes WHERE kind = 'change'),
 versions AS (
     SELECT *, change_time AS load_date,
-        lead(change_time) OVER (PARTITION BY source_table, key ORDER BY change_time) AS load_end_date
+        lead(change_time) OVER (PARTITION BY source_table, key ORDER BY change_time)
+            AS load_end_date
     FROM (
         SELECT * FROM changes WHERE NOT is_bare
         QUALIFY log_place = min(log_place) OVER (PARTITION BY source_table, key, change_time))

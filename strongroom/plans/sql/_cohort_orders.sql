@@ -7,7 +7,8 @@ cohort_orders AS (
 ),
 cohorts AS (
     SELECT cohort_month, count(DISTINCT user_external_id) AS cohort_size,
-        date_diff('month', cohort_month, (SELECT date_trunc('month', max(order_date)) FROM shop_orders))
+        date_diff('month', cohort_month,
+            (SELECT date_trunc('month', max(order_date)) FROM shop_orders))
             AS last_period
     FROM cohort_orders GROUP BY cohort_month
 ),

@@ -42,7 +42,8 @@ csv_judged AS MATERIALIZED (
             OR try(least(f['quantity']::INT, f['volume_cubic_cm']::INT, f['package_count']::INT,
                 f['max_capacity_cubic_meters']::DOUBLE, f['max_capacity_packages']::INT)) <= 0
             OR (source_table = 'shipments' AND try(f['weight_grams']::INT) <= 0)
-            OR (f['destination_type'] = 'pickup_point' AND (f['destination_pickup_point_code'] IS NULL
+            OR (f['destination_type'] = 'pickup_point'
+                AND (f['destination_pickup_point_code'] IS NULL
                 OR f['destination_address_external_id'] IS NOT NULL))
             OR (f['destination_type'] = 'address' AND (f['destination_address_external_id'] IS NULL
                 OR f['destination_pickup_point_code'] IS NOT NULL))
@@ -52,11 +53,13 @@ csv_judged AS MATERIALIZED (
 csv_repeats AS (
     SELECT file_name, record_no, arg_min(column_name, place) AS repeated
     FROM (
-        FROM csv_judged JOIN source_columns USING (source_table) JOIN source_tables USING (source_table)
+        FROM csv_judged JOIN source_columns USING (source_table)
+            JOIN source_tables USING (source_table)
         WHERE own_reason IS NULL AND hub_name IS NOT NULL
             AND (is_key OR column_name IN ('order_number', 'tracking_number'))
         QUALIFY row_number() OVER (
-            PARTITION BY source_table, column_name, f[column_name] ORDER BY file_name, record_no) > 1)
+            PARTITION BY source_table, column_name, f[column_name] ORDER BY file_name,
+                record_no) > 1)
     GROUP BY ALL
 ),
 csv_verdicts AS (

@@ -1,6 +1,7 @@
 scans AS (
     SELECT * FROM shipment_movements
-    QUALIFY movement_id = min(movement_id) OVER (PARTITION BY shipment_external_id, movement_datetime)
+    QUALIFY movement_id = min(movement_id)
+        OVER (PARTITION BY shipment_external_id, movement_datetime)
 ),
 legs AS (
     SELECT shipment_external_id, location_code AS from_location,

@@ -14,9 +14,11 @@ envelopes AS (
         coalesce(nullif(body->>'__op', ''), nullif(body->>'op', ''), CASE
             WHEN json_exists(body, 'before') AND json_exists(body, 'after') THEN 'u'
             WHEN json_exists(body, 'before') THEN 'd' ELSE 'c' END) AS op,
-        epoch_ms(nullif(try_cast(regexp_extract(body->>'__source_ts_ms', '^\d{1,14}$') AS BIGINT), 0))
+        epoch_ms(nullif(try_cast(regexp_extract(body->>'__source_ts_ms', '^\d{1,14}$') AS BIGINT),
+            0))
             AS flat_time,
-        epoch_ms(nullif(try_cast(regexp_extract(body->>'$.source.ts_ms', '^\d{1,14}$') AS BIGINT), 0))
+        epoch_ms(nullif(try_cast(regexp_extract(body->>'$.source.ts_ms', '^\d{1,14}$') AS BIGINT),
+            0))
             AS nested_time,
         coalesce(
             try_cast(regexp_extract(body->>'__source_lsn', '^-?\d+$') AS BIGINT),

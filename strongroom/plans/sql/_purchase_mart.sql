@@ -5,7 +5,8 @@ purchase_groups AS (
             AS product_name,
         max(coalesce(p.f['category'].text, i.f['product_category_snapshot'].text, 'Unknown'))
             AS category,
-        coalesce(max(p.f['brand'].text), max(i.f['product_brand_snapshot'].text), 'UNKNOWN') AS brand,
+        coalesce(max(p.f['brand'].text), max(i.f['product_brand_snapshot'].text), 'UNKNOWN')
+            AS brand,
         max(coalesce(p.f['brand'].text, i.f['product_brand_snapshot'].text, 'Unknown'))
             AS supplier_name,
         sum(coalesce(i.f['quantity'].int, 0))::BIGINT AS purchase_qty,
@@ -16,8 +17,10 @@ purchase_groups AS (
     GROUP BY ALL
 ),
 purchase_mart AS (
-    SELECT purchase_date, product_sku, abs(unhex(md5(product_sku)[:8])::BIT::INT::BIGINT) AS product_id,
-        product_name, category, abs(unhex(md5(brand)[:8])::BIT::INT::BIGINT) AS supplier_id, supplier_name,
+    SELECT purchase_date, product_sku, abs(unhex(md5(product_sku)[:8])::BIT::INT::BIGINT)
+        AS product_id,
+        product_name, category, abs(unhex(md5(brand)[:8])::BIT::INT::BIGINT) AS supplier_id,
+            supplier_name,
         purchase_qty, total_purchase_amount, avg_unit_price
     FROM purchase_groups
 )

@@ -41,7 +41,8 @@ source_tables(source_table, system, hub_name, serial_id, key_columns, other_colu
         'STATUS location_type location_code notes customer_notified!:flag')
 ),
 column_words AS (
-    SELECT source_table, len(key_columns) AS key_size, list_transform(key_columns, lambda c: c || '!')
+    SELECT source_table, len(key_columns) AS key_size,
+        list_transform(key_columns, lambda c: c || '!')
         || regexp_split_to_array(other_columns
             .replace('VALID', 'effective_from!:ts effective_to:ts is_current!:flag')
             .replace('AUDIT', 'created_at!:ts updated_at!:ts created_by! updated_by!')

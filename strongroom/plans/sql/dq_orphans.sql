@@ -25,7 +25,8 @@ children(child_table, child_column, parent, value) AS (
 ),
 spellings AS (
     SELECT DISTINCT source_table,
-        translate(business_key, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS folded
+        translate(business_key, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+            AS folded
     FROM exported_entities
 )
 SELECT child_table, child_column, value AS missing_value, count(*) AS row_count,

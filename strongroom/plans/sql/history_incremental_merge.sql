@@ -2,7 +2,8 @@ WITH {{changes}},
 merged AS (
     SELECT *, broker_ts < '2025-01-01' AS was_stored
     FROM changes WHERE source_table = 'orders' AND NOT is_bare
-    QUALIFY row_number() OVER (PARTITION BY key, change_time ORDER BY was_stored DESC, log_place) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY key, change_time ORDER BY was_stored DESC, log_place) = 1
 ),
 ended AS (
     SELECT *, lead(change_time) OVER (PARTITION BY key ORDER BY change_time) AS load_end_date,

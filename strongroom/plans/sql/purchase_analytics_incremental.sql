@@ -2,10 +2,12 @@ WITH {{changes}},
 {{current_items}},
 earlier AS (
     FROM changes WHERE NOT is_bare AND broker_ts < '2025-01-01'
-    QUALIFY row_number() OVER (PARTITION BY source_table, key ORDER BY change_time DESC, log_place) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY source_table, key ORDER BY change_time DESC, log_place) = 1
 ),
 stored AS (
-    SELECT coalesce(o.f['order_date'].ts, i.f['created_at'].ts, i.change_time)::DATE AS purchase_date,
+    SELECT coalesce(o.f['order_date'].ts, i.f['created_at'].ts, i.change_time)::DATE
+        AS purchase_date,
         i.key[2] AS product_sku, sum(coalesce(i.f['quantity'].int, 0))::BIGINT AS old_qty,
         sum(coalesce(i.f['total_price'].money, 0)) AS old_amount
     FROM (FROM earlier WHERE source_table = 'order_items') i

@@ -1,6 +1,7 @@
 WITH {{exported_items}}
 SELECT purchase_date,
-    (row_number() OVER (PARTITION BY purchase_date ORDER BY sum(total_price) DESC, product_sku))::INT
+    (row_number() OVER (PARTITION BY purchase_date ORDER BY sum(total_price) DESC,
+        product_sku))::INT
         AS position,
     product_sku, sum(quantity)::BIGINT AS purchase_qty, sum(total_price) AS total_purchase_amount,
     sum(sum(total_price)) OVER (PARTITION BY purchase_date) AS day_amount

@@ -6,7 +6,8 @@ exported AS (
         movement_type, location_type, location_code, operator_name, notes, latitude, longitude,
         created_at, created_by
     FROM shipment_movements WHERE shipment_external_id != ''
-    QUALIFY movement_id = min(movement_id) OVER (PARTITION BY shipment_external_id, movement_datetime)
+    QUALIFY movement_id = min(movement_id)
+        OVER (PARTITION BY shipment_external_id, movement_datetime)
 )
 FROM exported
 UNION ALL

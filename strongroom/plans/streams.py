@@ -25,7 +25,8 @@ from strongroom.streaming.archive import RawArchive
 from strongroom.streaming.loader import follow_changes, restart_drill
 from strongroom.streaming.shipments import CurrentShipments, OrderShipmentMatches
 from strongroom.streaming.totals import LivePurchaseTotals, LiveRetention
-from strongroom.vault.load import Loader
+from strongroom.vault.audit import census
+from strongroom.vault.load import Loader, register_systems
 from strongroom.vault.store import Vault
 
 _VERSION = ("source_table", "hub_key", "load_date", "load_end_date", "business_key")
@@ -93,6 +94,21 @@ def stream_raw_archive(
     return archive.contents()
 
 
+def vault_rebuild_from_archive(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rebuilt_dir: str | None = None
+) -> DataFrame:
+    """Bring the raw archive up to date, load a new vault from it alone, and count its entities.
+
+    This is the way back after a faulty load, when the broker no longer has the old messages.
+    """
+    archive = RawArchive(spark, output_folder(spark, out_dir))
+    archive.follow(stream_change_log(spark, data_dir))
+    vault = Vault(spark, output_folder(spark, rebuilt_dir))
+    register_systems(vault)
+    Loader(vault, ENTITY_VAULT).load_changes(archive.messages(ENTITY_TABLES))
+    return census(vault)
+
+
 def stream_current_shipments(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strongroom.cdc.envelopes import read_envelopes
 from strongroom.functions.sql import matches
+from strongroom.model.sources import SourceTable
 from strongroom.sources.change_log import LOG_COLUMNS, LOG_DDL, MESSAGE_ID
 from strongroom.storage.append_only import AppendOnlyTable
 from strongroom.streaming.runner import run_stream
@@ -47,8 +50,10 @@ class RawArchive:
         )
         self._table.insert(rows, pruned_by="arrival_date")
 
-    def messages(self) -> DataFrame:
-        return self._table.read().select(*LOG_COLUMNS)
+    def messages(self, tables: Sequence[SourceTable]) -> DataFrame:
+        """The change log of some tables, read from their folders only."""
+        is_wanted = F.col("table_folder").isin([table.name for table in tables])
+        return self._table.read().where(is_wanted).select(*LOG_COLUMNS)
 
     def contents(self) -> DataFrame:
         """Counts per table and day, from the stored files."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.sql import quoted
@@ -43,12 +43,12 @@ def integrity(vault: Vault, tables: Sequence[VaultTable] = WHOLE_VAULT) -> DataF
         _key_uses(_key_rows(vault, t), t.name, t.parent_names, not isinstance(t, Satellite))
         for t in tables
     ]
-    defines = F.col("table_name") == F.col("owner")
+    is_stored = "bool_or(table_name = owner) OVER (PARTITION BY owner, hash_key)"
     return (
         union_all(uses)
         .groupBy("owner", "hash_key", "table_name")
-        .agg(F.count("*").alias("uses"), F.sum("weight").alias("rows"))
-        .withColumn("is_stored", F.bool_or(defines).over(Window.partitionBy("owner", "hash_key")))
+        .agg(F.expr("count(*) AS uses"), F.expr("sum(weight) AS rows"))
+        .selectExpr("*", f"{is_stored} AS is_stored")
         .groupBy("table_name")
         .agg(
             F.expr("sum(rows) AS row_count"),

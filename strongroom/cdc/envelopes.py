@@ -23,6 +23,7 @@ from strongroom.sources.change_log import LOG_COLUMNS, MESSAGE_ID, TOPIC_PREFIX
 IMAGE_MEMBER = "IF(op = 'd', 'before', 'after')"
 
 _OBJECT = "map<string,string>"
+_NESTED_MEMBERS = ("before", "after", "source")
 _NESTED_PARTS = f"struct<before:{_OBJECT},after:{_OBJECT},source:{_OBJECT}>"
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _TOPIC_TABLE = "substring_index(substring_index(concat(topic, '..'), '.', 3), '.', -1)"
@@ -74,7 +75,7 @@ def _with_body(deliveries: DataFrame) -> DataFrame:
     # a value has to be exactly one complete object.
     listed = """concat('[', message_value, ',{"__end":true}]')"""
     is_one_object = "size(parsed) = 2 AND get(parsed, 1).__end = 'true'"
-    is_nested = "arrays_overlap(map_keys(body), array('before', 'after', 'source'))"
+    is_nested = " OR ".join(f"map_contains_key(body, '{name}')" for name in _NESTED_MEMBERS)
     parts = f"IF({is_nested}, from_json(message_value, '{_NESTED_PARTS}'), NULL)"
     return (
         deliveries.selectExpr("*", f"from_json({listed}, 'array<{_OBJECT}>', {_STRICT}) AS parsed")

@@ -72,13 +72,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(_parser().parse_args(arguments))
     job, save = options.pop("job"), options.pop("save")
     logger, watch = logging.getLogger(__package__), _ErrorWatch()
+    logger.setLevel(logging.INFO)
     logger.addHandler(watch)
     try:
         result = job(build_session(), **options)
         if save:
             result.write.parquet(save)
         else:
-            result.show(truncate=40)
+            result.show(40, truncate=40)
     finally:
         logger.removeHandler(watch)
     return int(watch.saw_error)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from secrets import randbelow
@@ -14,6 +15,8 @@ from strongroom.operators.skew import fits_broadcast
 from strongroom.storage import files
 from strongroom.storage.scratch import staged
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class AppendOnlyTable:
@@ -74,3 +77,4 @@ class AppendOnlyTable:
         # Under the default attempt id, a job also commits the files that a killed one left behind.
         writer = rows.write.option("mapreduce.job.application.attempt.id", randbelow(2**31))
         writer.mode("append").partitionBy(*self.partition_by).parquet(self.path)
+        logger.info("%s is up to date", self.path)

@@ -7,6 +7,7 @@ under ``releases`` lists it, so a run that fails earlier leaves the table as it
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructType
 from strongroom.operators.frames import gather_for_folders, no_rows
 from strongroom.storage import files
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Release:
@@ -77,6 +80,7 @@ class PublishedTable:
         stated = {"schema": release.schema.jsonValue(), "folders": release.folders}
         path = self._release_path(self.release_number() + 1)
         files.create_text(self.spark, path, json.dumps(stated))
+        logger.info("published %s", path)
 
     def replace(self, rows: DataFrame) -> PublishedTable:
         """Make the rows the whole table."""

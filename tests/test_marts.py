@@ -33,6 +33,14 @@ def test_a_clashing_key_keeps_the_old_mart_but_returns_the_rows(spark, tmp_path,
     assert "purchase_analytics is not published" in caplog.text
 
 
+def test_a_daily_run_can_leave_old_messages_or_all_of_them_unread(spark, tmp_path):
+    sales = [{**item(day(1), product_sku=f"day {n}"), "broker_ts": day(n)} for n in (1, 2)]
+    data_dir = land_messages(tmp_path / "data", sales)
+    refresh = partial(marts.purchase_analytics_refresh, spark, data_dir, f"{tmp_path}/warehouse")
+    assert_rows(refresh(since=day(2)).select("product_sku"), [("day 2",)])
+    assert_rows(refresh(skip_load=True).select("product_sku"), [("day 2",)])
+
+
 def test_deliveries_are_weighted_by_items_and_customers(spark, tmp_path):
     shipment = partial(change, "shipments", day(1), created_date="2024-12-01")
     deliveries = [

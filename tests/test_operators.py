@@ -9,6 +9,7 @@ from random import Random
 import pytest
 
 from strongroom.operators import distinct
+from strongroom.operators.frames import spread_for_parsing
 from strongroom.operators.graphs import connected_components, hops_from
 from strongroom.operators.numbering import number_rows
 from strongroom.operators.skew import hot_key_test, lookup
@@ -107,6 +108,11 @@ def test_a_hot_key_is_spread_over_all_tasks(strained):
     assert largest_task_share(lookup(facts, names, "key")) < 0.6
 
 
+def test_copies_of_one_row_are_parsed_by_all_tasks(spark):
+    copies = spark.range(0, 3000, numPartitions=1).selectExpr("'same' AS text")
+    assert largest_task_share(spread_for_parsing(copies)) < 0.35
+
+
 def test_as_of_join(session):
     random = Random(2)
     prices = {("hot", time): random.choice([1, 2, None]) for time in range(10, 200, 3)}

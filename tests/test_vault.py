@@ -6,7 +6,7 @@ from functools import partial
 import pytest
 
 from strongroom.model import vault as model
-from strongroom.plans import history, vault_loads
+from strongroom.plans import change_capture, history, vault_loads
 from strongroom.session import run_together
 from strongroom.sources.change_log import read_change_log
 from strongroom.vault.audit import integrity
@@ -118,6 +118,11 @@ def test_merging_a_batch_again_changes_nothing(spark, messy, tmp_path):
     assert_rows(again, first.selectExpr("* EXCEPT (merge_action)", "'kept'"))
 
 
+def test_merging_into_the_copy_of_a_table_again_changes_nothing(spark, messy, tmp_path):
+    first = change_capture.cdc_merge_orders(spark, messy, str(tmp_path))
+    assert_rows(change_capture.cdc_merge_orders(spark, messy, str(tmp_path)), first)
+
+
 def test_a_hub_increment_inserts_nothing_the_second_time(spark, messy, tmp_path):
     assert not vault_loads.vault_hub_increment(spark, messy, str(tmp_path)).isEmpty()
     assert vault_loads.vault_hub_increment(spark, messy, str(tmp_path)).isEmpty()

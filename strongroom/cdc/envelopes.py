@@ -18,7 +18,7 @@ from strongroom.functions.keys import TABLE_SYSTEM
 from strongroom.functions.sql import quoted, switch
 from strongroom.model.sources import SYSTEMS, TABLES, USER_SERVICE, SourceTable
 from strongroom.operators.frames import computed_once, spread_for_parsing
-from strongroom.sources.change_log import LOG_COLUMNS, MESSAGE_ID, TOPIC_PREFIX
+from strongroom.sources.change_log import LOG_COLUMNS, MESSAGE_ID, topic_prefix
 
 IMAGE_MEMBER = "IF(op = 'd', 'before', 'after')"
 
@@ -60,12 +60,11 @@ def is_selected(table_name: str, tables: Sequence[SourceTable], strays: bool) ->
 
 def _candidates(log: DataFrame, tables: Sequence[SourceTable], strays: bool) -> DataFrame:
     """Subscribed deliveries that may belong to the tables, found without parsing anything."""
+    subscribed = log.where(log.topic.startswith(topic_prefix(log.sparkSession)))
     # Only source.table overrules the topic, and JSON spells it plainly or with escapes.
     clue = tables[0].name if len(tables) == 1 and not strays else "table"
-    candidates = log.where(f"startswith(topic, '{TOPIC_PREFIX}')").where(
-        rf"""{is_selected(_TOPIC_TABLE, tables, strays)}
-        OR message_value RLIKE '"{clue}"' OR message_value RLIKE r'\\u00' """
-    )
+    may_overrule = rf"""message_value RLIKE '"{clue}"' OR (message_value RLIKE r'\\u00')"""
+    candidates = subscribed.where(f"{is_selected(_TOPIC_TABLE, tables, strays)} OR {may_overrule}")
     return spread_for_parsing(candidates)
 
 

@@ -12,7 +12,8 @@ from strongroom.functions.sql import instant
 from strongroom.sources.exports import DEFAULT_BATCH_BYTES, stream_parquet
 
 # Topics of the shop's connectors start with this text; all others are foreign.
-TOPIC_PREFIX = "postgres-master"
+DEFAULT_TOPIC_PREFIX = "postgres-master"
+TOPIC_PREFIX_SETTING = "spark.strongroom.topicPrefix"
 
 LOG_DDL = (
     "topic string, partition_id int, log_offset bigint, broker_ts timestamp_ntz, "
@@ -23,6 +24,10 @@ LOG_COLUMNS = (*MESSAGE_ID, "broker_ts", "message_key", "message_value")
 ARRIVAL_ORDER = ("broker_ts", *MESSAGE_ID)
 
 
+def topic_prefix(spark: SparkSession) -> str:
+    return spark.conf.get(TOPIC_PREFIX_SETTING, DEFAULT_TOPIC_PREFIX)
+
+
 def change_log_path(data_dir: str) -> str:
     return f"{data_dir}/change_events.parquet"
 
@@ -60,7 +65,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 def stream_kafka(spark: SparkSession, servers: str, batch_messages: int = 50_000_000) -> DataFrame:
     """Follow all of the shop's topics from their earliest offsets. Needs spark-sql-kafka."""
     reader = spark.readStream.format("kafka").options(
-        subscribePattern=f"{re.escape(TOPIC_PREFIX)}.*",
+        subscribePattern=f"{re.escape(topic_prefix(spark))}.*",
         startingOffsets="earliest",
         maxOffsetsPerTrigger=batch_messages,
         minPartitions=spark.sparkContext.defaultParallelism,

@@ -64,9 +64,11 @@ def change(table: str, at: datetime, op: str = "u", lsn: int | None = 1, **image
 
 
 def land(table: pa.Table, folder: Path | str) -> None:
-    """Let rows arrive as one more file of a table."""
+    """Let rows arrive as one more file of a table, which stays hidden until it is complete."""
     Path(folder).mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, f"{folder}/{uuid4().hex}.parquet")
+    name = f"{uuid4().hex}.parquet"
+    pq.write_table(table, f"{folder}/_{name}")
+    Path(folder, f"_{name}").rename(Path(folder, name))
 
 
 def land_messages(data_dir: Path, deliveries: Sequence[dict]) -> str:

@@ -8,7 +8,7 @@ import pytest
 from strongroom.cdc.envelopes import routes
 from strongroom.cdc.messages import read_messages
 from strongroom.model.sources import ORDERS, SHIPMENTS, USERS
-from strongroom.sources.change_log import from_kafka_records
+from strongroom.sources.change_log import TOPIC_PREFIX_SETTING, from_kafka_records
 from tests.builders import BROKER_TIME, day, delivery, log_of, millis
 
 USER = {"user_external_id": "u1", "status": "active"}
@@ -87,6 +87,14 @@ def test_the_stated_table_overrules_the_topic_however_it_is_spelled(spark, tmp_p
     assert {row.message_value for row in found.collect()} == {stated, escaped}
 
 
+def test_the_topic_prefix_is_a_setting(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(TOPIC_PREFIX_SETTING, "staging")
+    deliveries = [delivery("users", USER), delivery("users", USER, topic="staging.public.users")]
+    (message,) = read_messages(log_of(session, tmp_path, deliveries)).collect()
+    assert message.topic == "staging.public.users"
+
+
 def test_the_system_comes_from_the_database_then_the_table(spark, tmp_path):
     deliveries = [
         delivery("users", {"source": {"db": "order_service_db"}}),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import numpy as np
@@ -68,6 +70,26 @@ def test_shuffled_batches_with_a_crash(spark, messy, tmp_path, monkeypatch, job)
     assert_as_defined(JOBS[job](spark, inbox, out_dir), job, messy)
 
 
+def test_a_running_service_takes_files_as_they_land(spark, messy, tmp_path):
+    inbox = f"{tmp_path}/inbox"
+    land_part(messy, inbox, ["shop_orders"], 0)
+    with ThreadPoolExecutor(1) as pool:
+        service = pool.submit(streams.stream_cohort_retention, spark, inbox, every="1 second")
+        while not (spark.streams.active or service.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for part in range(1, PARTS):
+                query.processAllAvailable()
+                land_part(messy, inbox, ["shop_orders"], part)
+            # The first call may be answered by a trigger that listed the folder before the landing.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_as_defined(service.result(), "stream_cohort_retention", messy)
+
+
 def test_the_snapshot_is_taken_only_once(spark, messy, tmp_path):
     streams.vault_snapshot_then_stream(spark, messy, str(tmp_path))
     later = datetime(2025, 1, 20)

@@ -1,15 +1,15 @@
 """The delivery mart: orders, quantity, processing time, delays and customers per warehouse day.
 
-The mart is defined over *lines*, one per shipment, order, item and customer. They are never
-built. An order is reduced to its number of lines and its quantity, which then weight its shipments.
-Each group of measures is aggregated on its own, and the partial rows are added up at the end.
+The mart is defined over *lines*, one per shipment, order, item and customer. They are never built.
+Shipments are summed per day, warehouse and order, which flattens any busy order. An order is
+reduced to its number of lines and its quantity, and these then weight the sums.
 """
 
 from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.keys import mart_id
@@ -41,65 +41,81 @@ VAULT_INPUTS = (
 
 _SHIPMENT, _WAREHOUSE = model.HUB_SHIPMENT.key, model.HUB_WAREHOUSE.key
 _ORDER, _USER = model.HUB_ORDER.key, model.HUB_USER.key
-_MEASURES = (
-    "order_count",
-    "total_shipment_qty",
-    "avg_processing_time_min",
-    "delayed_orders_count",
-    "unique_customers_count",
-)
-_SHIPMENT_FACTS = (
-    "DATE(created_date) AS shipment_date",
-    f"{micros_between('created_date', 'dispatched_date')} AS micros",
-    f"{DELIVERED_LATE} AS is_late",
-)
+_PROCESSING_TIME = micros_between("created_date", "dispatched_date")
+_SHIPMENT_DATE = "DATE(created_date) AS shipment_date"
 
 
 def _mean_minutes(total_micros: str, weight: str) -> str:
     return f"try_divide({minutes(total_micros)}, {weight})"
 
 
-def _named(measures: DataFrame) -> DataFrame:
+def _summed_per_order(shipments: DataFrame, warehouse: str, order: str) -> DataFrame:
+    """Sum shipments, which say if they count as late in ``is_late``, per day and the two keys."""
+    return shipments.groupBy(F.expr(_SHIPMENT_DATE), warehouse, order).agg(
+        F.expr("count(*) AS shipments"),
+        F.expr("count_if(is_late) AS late"),
+        F.expr("count(dispatched_date) AS dispatched"),
+        F.expr(f"sum({_PROCESSING_TIME}) AS micros"),
+        F.expr(f"sum({micros_between(EPOCH, 'dispatched_date')}) AS dispatch_times"),
+    )
+
+
+def _line_measures(order: str) -> list[Column]:
+    """Aggregates over sums per order that have their order's ``lines`` and ``quantity``, if any."""
+    processing = _mean_minutes("sum(micros * nvl(lines, 1))", "sum(dispatched * nvl(lines, 1))")
+    return [
+        F.expr(f"count({order}) AS order_count"),
+        F.expr("nvl(sum(quantity * shipments), 0) AS total_shipment_qty"),
+        F.expr(f"{processing} AS avg_processing_time_min"),
+        F.expr("sum(late) AS delayed_orders_count"),
+    ]
+
+
+def _mart_rows(measures: DataFrame) -> DataFrame:
     return measures.selectExpr(
         *DAY_AND_WAREHOUSE,
         f"{mart_id('warehouse_code')} AS warehouse_id",
         "coalesce(warehouse_name, warehouse_code, 'Unknown Warehouse') AS warehouse_name",
-        *_MEASURES,
+        "order_count",
+        "total_shipment_qty",
+        "avg_processing_time_min",
+        "delayed_orders_count",
+        "unique_customers_count",
     )
 
 
-def _order_weights(vault: Vault) -> DataFrame:
-    """Per order, the lines that its items and customers multiply to, and their total quantity."""
-    item = model.LINK_ORDER_ITEM.key
-    quantities = vault.current(model.SAT_ORDER_ITEM_DETAILS).select(item, "quantity")
-    items = vault.read(model.LINK_ORDER_ITEM).join(quantities, item, "left")
-    customers = vault.read(model.LINK_ORDER_USER)
-    return (
-        union_all([items.select(_ORDER, item, "quantity"), customers.select(_ORDER, _USER)])
-        .groupBy(_ORDER)
-        .agg(
-            F.expr(f"greatest(count({item}), 1) * greatest(count({_USER}), 1) AS lines"),
-            F.expr(f"sum(quantity) * greatest(count({_USER}), 1) AS quantity"),
-        )
+def _shipped_in_vault(vault: Vault) -> DataFrame:
+    """Sums per order, or per null for shipments without any. A delay counts for one order only."""
+    contents = vault.read(model.LINK_SHIPMENT_ORDER).select(_SHIPMENT, _ORDER)
+    first_orders = contents.groupBy(_SHIPMENT).agg(F.expr(f"min({_ORDER}) AS first_order"))
+    origins = vault.read(model.LINK_SHIPMENT_WAREHOUSE).select(_SHIPMENT, _WAREHOUSE)
+    shipments = (
+        vault.current(model.SAT_SHIPMENT_DETAILS)
+        .where("created_date IS NOT NULL")
+        .join(first_orders, _SHIPMENT, "left")
+        .join(origins, _SHIPMENT, "left")
+    )
+    # With a null order for every shipment the join is an inner one, whose hot keys can be salted.
+    options = union_all([contents, vault.read(model.HUB_SHIPMENT).select(_SHIPMENT)])
+    shipped = (
+        lookup(options, shipments, _SHIPMENT, "inner")
+        .where(f"{_ORDER} IS NOT NULL OR first_order IS NULL")
+        .selectExpr("*", f"{DELIVERED_LATE} AND {_ORDER} <=> first_order AS is_late")
     )
+    return _summed_per_order(shipped, _WAREHOUSE, _ORDER).drop("dispatch_times")
 
 
-def _line_measures(shipments: DataFrame, contents: DataFrame, vault: Vault) -> DataFrame:
-    """Quantity, processing time and delays, with each shipment weighted by its orders' lines."""
-    weights = (
-        lookup(contents, _order_weights(vault), _ORDER)
-        .groupBy(_SHIPMENT)
-        .agg(F.expr("sum(nvl(lines, 1)) AS lines"), F.expr("sum(quantity) AS quantity"))
-    )
-    processing = _mean_minutes("sum(micros * lines)", "sum(IF(micros IS NULL, 0, lines))")
+def _order_weights(vault: Vault) -> DataFrame:
+    """Per order, the lines that its items and customers multiply to, and their total quantity."""
+    items = vault.read(model.LINK_ORDER_ITEM).selectExpr(_ORDER, "1 AS items")
+    customers = vault.read(model.LINK_ORDER_USER).selectExpr(_ORDER, "1 AS customers")
+    quantities = vault.current(model.SAT_ORDER_ITEM_DETAILS).select(_ORDER, "quantity")
     return (
-        shipments.join(weights, _SHIPMENT, "left")
-        .fillna({"lines": 1, "quantity": 0})
-        .groupBy("shipment_date", _WAREHOUSE)
+        union_all([items, customers, quantities])
+        .groupBy(_ORDER)
         .agg(
-            F.expr("sum(quantity) AS total_shipment_qty"),
-            F.expr(f"{processing} AS avg_processing_time_min"),
-            F.expr("count_if(is_late) AS delayed_orders_count"),
+            F.expr("nvl(sum(items), 1) * nvl(sum(customers), 1) AS lines"),
+            F.expr("sum(quantity) * nvl(sum(customers), 1) AS quantity"),
         )
     )
 
@@ -110,44 +126,25 @@ def from_vault(vault: Vault) -> DataFrame:
     Links keep every pair ever stated, so a shipment that moved counts for both its warehouses,
     and an order that changed hands counts for both its customers.
     """
-    current = vault.current(model.SAT_SHIPMENT_DETAILS).where("created_date IS NOT NULL")
-    origins = vault.read(model.LINK_SHIPMENT_WAREHOUSE).select(_SHIPMENT, _WAREHOUSE)
-    shipments = materialize(
-        current.selectExpr(_SHIPMENT, *_SHIPMENT_FACTS).join(origins, _SHIPMENT, "left")
-    )
-    contents = vault.read(model.LINK_SHIPMENT_ORDER).select(_SHIPMENT, _ORDER)
-
     group = ["shipment_date", _WAREHOUSE]
-    shipped = lookup(contents, shipments.select(_SHIPMENT, *group), _SHIPMENT, "inner")
-    orders = materialize(shipped.select(*group, _ORDER).distinct())
-    order_counts = orders.groupBy(*group).agg(F.expr("count(*) AS order_count"))
+    shipped = materialize(_shipped_in_vault(vault))
     owners = vault.read(model.LINK_ORDER_USER).select(_ORDER, _USER)
-    customer_counts = count_reachable(orders, owners, _ORDER, "unique_customers_count")
-
+    customers = count_reachable(shipped.select(*group, _ORDER), owners, _ORDER, "customers")
     measures = (
-        union_all([_line_measures(shipments, contents, vault), order_counts, customer_counts])
+        union_all([shipped.join(_order_weights(vault), _ORDER, "left"), customers])
         .groupBy(*group)
-        .agg(*(F.expr(f"max({name}) AS {name}") for name in _MEASURES))
-        .fillna({"order_count": 0, "unique_customers_count": 0})
+        .agg(*_line_measures(_ORDER), F.expr("nvl(sum(customers), 0) AS unique_customers_count"))
     )
     codes = vault.read(model.HUB_WAREHOUSE).select(_WAREHOUSE, "warehouse_code")
     names = vault.current(model.SAT_WAREHOUSE_DETAILS).select(_WAREHOUSE, "warehouse_name")
-    return _named(measures.join(codes.join(names, _WAREHOUSE, "left"), _WAREHOUSE, "left"))
+    return _mart_rows(measures.join(codes, _WAREHOUSE, "left").join(names, _WAREHOUSE, "left"))
 
 
-def _orders_shipped(shipments: DataFrame) -> DataFrame:
-    """Exported shipments summed per day, warehouse and order, which flattens any busy order."""
-    return (
-        shipments.selectExpr("*", "origin_warehouse_code AS warehouse_code", *_SHIPMENT_FACTS)
-        .groupBy(*DAY_AND_WAREHOUSE, "order_external_id")
-        .agg(
-            F.expr("count(*) AS shipments"),
-            F.expr("count_if(is_late) AS late"),
-            F.expr("count(micros) AS dispatched"),
-            F.expr("sum(micros) AS micros"),
-            F.expr(f"sum({micros_between(EPOCH, 'dispatched_date')}) AS dispatch_times"),
-        )
+def _shipped_in_export(shipments: DataFrame) -> DataFrame:
+    marked = shipments.selectExpr(
+        "*", "origin_warehouse_code AS warehouse_code", f"{DELIVERED_LATE} AS is_late"
     )
+    return _summed_per_order(marked, "warehouse_code", "order_external_id")
 
 
 def _with_orders(shipments: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -156,10 +153,9 @@ def _with_orders(shipments: DataFrame, orders: DataFrame, items: DataFrame) -> D
     )
     headers = orders.select("order_external_id", "user_external_id", "order_date")
     return (
-        _orders_shipped(shipments)
+        _shipped_in_export(shipments)
         .join(contents, "order_external_id", "left")
         .join(headers, "order_external_id", "left")
-        .fillna({"lines": 1, "quantity": 0})
     )
 
 
@@ -167,19 +163,15 @@ def from_exports(
     shipments: DataFrame, orders: DataFrame, order_items: DataFrame, warehouses: DataFrame
 ) -> DataFrame:
     """The mart's rows from exports, in which a shipment has one warehouse, order and customer."""
-    processing = _mean_minutes("sum(micros * lines)", "sum(dispatched * lines)")
     measures = (
         _with_orders(shipments, orders, exported_items(order_items))
         .groupBy(*DAY_AND_WAREHOUSE)
         .agg(
-            F.expr("count(*) AS order_count"),
-            F.expr("sum(quantity * shipments) AS total_shipment_qty"),
-            F.expr(f"{processing} AS avg_processing_time_min"),
-            F.expr("sum(late) AS delayed_orders_count"),
+            *_line_measures("order_external_id"),
             F.expr("count(DISTINCT user_external_id) AS unique_customers_count"),
         )
     )
-    return _named(measures.join(warehouses, "warehouse_code", "left"))
+    return _mart_rows(measures.join(warehouses, "warehouse_code", "left"))
 
 
 def for_dates(
@@ -215,7 +207,7 @@ def by_shipment(shipments: DataFrame, orders: DataFrame, order_items: DataFrame)
         .agg(
             F.expr("sum(shipments) AS shipment_count"),
             F.expr("count(*) AS order_count"),
-            F.expr("sum(quantity) AS total_order_qty"),
+            F.expr("nvl(sum(quantity), 0) AS total_order_qty"),
             F.expr(f"{processing} AS avg_processing_time_min"),
             F.expr(f"{lead_time} AS avg_order_to_dispatch_min"),
             F.expr("count_if(late > 0) AS delayed_orders_count"),
@@ -228,7 +220,7 @@ def daily_ranking(shipments: DataFrame, warehouses: DataFrame) -> DataFrame:
     """Each day's warehouses by their number of orders, latest day first."""
     busiest = "OVER (PARTITION BY shipment_date ORDER BY order_count DESC, warehouse_code)"
     return (
-        _orders_shipped(shipments)
+        _shipped_in_export(shipments)
         .groupBy(*DAY_AND_WAREHOUSE)
         .agg(F.expr("count(*) AS order_count"), F.expr("sum(late) AS delayed_orders_count"))
         .join(warehouses, "warehouse_code", "left")

@@ -21,17 +21,19 @@ _FORMS = {
 def split_record(record: str) -> str:
     """The fields of a record as an array, or null if its quoting is wrong.
 
-    An unquoted empty field is null and a quoted one is empty text.
+    An unquoted empty field is null and a quoted one is empty text. Most records hold no quote, and
+    for them a plain split takes half the time.
     """
-    return rf"""IF(
-        {matches(record, f"(?:{_FIELD})(?:,(?:{_FIELD}))*+")},
-        transform(
-            regexp_extract_all(concat({record}, ','), r'({_FIELD}),'),
-            raw -> CASE
-                WHEN startswith(raw, '"') THEN replace(substr(raw, 2, length(raw) - 2), '""', '"')
-                WHEN raw != '' THEN raw
-            END),
-        NULL)"""
+    return rf"""transform(
+        CASE
+            WHEN NOT {record} RLIKE r'["\r\n]' THEN split({record}, ',')
+            WHEN {matches(record, f"(?:{_FIELD})(?:,(?:{_FIELD}))*+")}
+            THEN regexp_extract_all(concat({record}, ','), r'({_FIELD}),')
+        END,
+        raw -> CASE
+            WHEN startswith(raw, '"') THEN replace(substr(raw, 2, length(raw) - 2), '""', '"')
+            WHEN raw != '' THEN raw
+        END)"""
 
 
 def read_field(text: str, field: Field) -> str:

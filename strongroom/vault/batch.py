@@ -25,6 +25,7 @@ from strongroom.sources.exports import Exports
 from strongroom.storage.scratch import staged
 
 SourceRows = Mapping[SourceTable, DataFrame]
+ColumnsByTable = Mapping[SourceTable, Sequence[str]]
 
 _CHANGE_AS_SOURCE_ROW = ("change_time AS load_date", "'stream' AS origin", POSITION, "is_bare")
 
@@ -56,9 +57,7 @@ def _exported_rows(export: DataFrame, table: SourceTable, taken_at: datetime) ->
     )
 
 
-def _columns_to_read(
-    targets: Sequence[VaultTable], references: bool
-) -> dict[SourceTable, list[str]]:
+def _columns_to_read(targets: Sequence[VaultTable], references: bool) -> ColumnsByTable:
     needed = {table: set(table.references if references else ()) for table in TABLES}
     for target in targets:
         needed[target.table].update(target.table.key, target.source_columns)
@@ -86,6 +85,32 @@ def _event_kind(targets: Sequence[VaultTable]) -> str:
     return f"CASE {' '.join(faults)} ELSE kind END" if faults else "kind"
 
 
+def _for_staging(messages: DataFrame, columns: ColumnsByTable, kind: str) -> DataFrame:
+    """Messages with their ``route`` and their table's columns as ``field_0``, ``field_1`` and on.
+
+    Numbered columns are shared by all tables, where named ones would be a hundred, mostly null.
+    An incomplete event is rejected, but stays on its table's route as it still names its entity.
+    """
+    places = per_table(columns, lambda table: places_of(table, columns[table]))
+    widest = max(map(len, columns.values()))
+    return messages.selectExpr(
+        "* EXCEPT (kind)",
+        f"IF({IS_CHANGE}, source_table, 'rejected') AS route",
+        f"{kind} AS kind",
+        f"{places} AS places",
+    ).selectExpr(
+        *ARRIVAL_ORDER,
+        "route",
+        "kind",
+        "source_table",
+        "change_time",
+        "lsn",
+        "is_bare",
+        f"IF({IS_CHANGE}, NULL, message_value) AS message_value",
+        *(f"get(fields, get(places, {n})) AS field_{n}" for n in range(widest)),
+    )
+
+
 def _staged_rows(stage: DataFrame, table: SourceTable, columns: Sequence[str]) -> DataFrame:
     typed = [
         f"{wire.read_field(f'field_{place}', table.field(name))} AS {name}"
@@ -105,10 +130,9 @@ def decoded_batch(
 ) -> Iterator[Batch]:
     """Scan and parse the log once for all targets.
 
-    The changes are staged in one folder per table, with their fields as numbered text columns, so
-    each target reads just its own table and columns. ``set_aside`` keeps the unusable messages,
-    ``references`` adds every column of any table that names an entity, and ``after`` drops the
-    changes up to an instant.
+    The changes are staged in one folder per table, so each target reads just its own table and
+    columns. ``set_aside`` keeps the unusable messages, ``references`` adds every column of any
+    table that names an entity, and ``after`` drops the changes up to an instant.
     """
     columns = _columns_to_read(targets, references)
     tables = list(columns)
@@ -121,29 +145,9 @@ def decoded_batch(
         yield Batch({table: changes.selectExpr(*names, *_CHANGE_AS_SOURCE_ROW)})
         return
 
-    places = per_table(tables, lambda table: places_of(table, columns[table]))
-    widest = max(map(len, columns.values()))
-    routed = (
-        read_messages(log, tables, strays=set_aside)
-        .where(f"{is_wanted} OR {IS_REJECTED}" if set_aside else is_wanted)
-        .selectExpr(
-            "* EXCEPT (kind)",
-            f"IF({IS_CHANGE}, source_table, 'rejected') AS route",
-            f"{_event_kind(targets)} AS kind",
-            f"{places} AS places",
-        )
-        .selectExpr(
-            *ARRIVAL_ORDER,
-            "route",
-            "kind",
-            "source_table",
-            "change_time",
-            "lsn",
-            "is_bare",
-            f"IF({IS_CHANGE}, NULL, message_value) AS message_value",
-            *(f"get(fields, get(places, {n})) AS field_{n}" for n in range(widest)),
-        )
+    messages = read_messages(log, tables, strays=set_aside).where(
+        f"{is_wanted} OR {IS_REJECTED}" if set_aside else is_wanted
     )
-    with staged(routed, "route") as stage:
+    with staged(_for_staging(messages, columns, _event_kind(targets)), "route") as stage:
         rows = {table: _staged_rows(stage, table, columns[table]) for table in tables}
         yield Batch(rows, rejected(stage) if set_aside else None)

@@ -10,6 +10,13 @@ from strongroom.analytics import sketches
 from strongroom.plans import logistics, quality
 from tests.compare import duck
 
+WATCHED_COLUMNS = {
+    "change_events.message_key",
+    "order_items.product_sku",
+    "shop_orders.user_external_id",
+    "shipments.origin_warehouse_code",
+}
+
 
 @pytest.fixture(params=["large_shop", "messy"])
 def data_dir(request):
@@ -50,9 +57,8 @@ def test_percentiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
 
 def test_all_hot_keys_and_no_cold_ones_are_reported(spark, data_dir):
     rows = quality.approx_hot_keys(spark, data_dir).collect()
-    columns = {row.key_column for row in rows}
-    assert len(columns) == 4
-    for column in columns:
+    assert {row.key_column for row in rows} <= WATCHED_COLUMNS
+    for column in WATCHED_COLUMNS:
         table = column.split(".")[0]
         exact = f"SELECT {column}, count(*) FROM {table} WHERE {column} IS NOT NULL GROUP BY ALL"
         counts = dict(duck(data_dir).sql(exact).fetchall())

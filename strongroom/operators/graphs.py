@@ -55,11 +55,12 @@ def _local_roots(ranked_edges: DataFrame) -> DataFrame:
             {"node": nodes, "root": nodes.take(root), "rank": node_ranks[by_rank][root]}
         )
 
-    return ranked_edges.mapInArrow(find_roots, "node string, root string, rank bigint")
+    kind = ranked_edges.schema["a"].dataType.simpleString()
+    return ranked_edges.mapInArrow(find_roots, f"node {kind}, root {kind}, rank bigint")
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Give each ``node`` of undirected text edges ``(a, b)`` the id of its ``component``.
+    """Give each ``node`` of undirected edges ``(a, b)`` the id of its ``component``.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass the nodes draw
     ranks, and every node merges into the lowest-ranked node it sees, so the passes grow with the

@@ -8,7 +8,17 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strongroom.llm import packing, quality, tokens, warc
+from strongroom.llm import (
+    decontamination,
+    languages,
+    near_duplicates,
+    packing,
+    perplexity,
+    quality,
+    tokens,
+    warc,
+)
+from strongroom.llm.minhash import Similarity
 from strongroom.storage.scratch import fresh_folder
 
 SEQUENCE_LENGTH = 2048
@@ -27,6 +37,10 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold).alias("held_out")
 
 
+def _after_id(rows: DataFrame, column: Column) -> DataFrame:
+    return rows.select("doc_id", column, *rows.drop("doc_id").columns)
+
+
 def training_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents as pieces of token ids. The folder defaults to ``$TOKENIZER_DIR``."""
     tokenizer = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{TOKENIZER}"
@@ -59,3 +73,30 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, and whether it passes the base test and the default rules."""
     documents = read_table(spark, data_dir, "documents")
     return quality.apply_cascade(documents, quality.plan_cascade(documents)).drop("rejected_by")
+
+
+def text_perplexities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents with a class bigram model that has not seen a seventh of them."""
+    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 7)
+    model = perplexity.fit_class_model(documents.where(~held_out))
+    return _after_id(perplexity.score_texts(documents, model), held_out)
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that chains of 85 % shared three-word shingles connect."""
+    documents = read_table(spark, data_dir, "documents")
+    return near_duplicates.near_duplicate_groups(documents, Similarity(3, 85))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item with at most a fifth of its words edited."""
+    documents, benchmark = (read_table(spark, data_dir, t) for t in ("documents", "benchmark"))
+    matches = decontamination.benchmark_matches(documents, benchmark)
+    return decontamination.contamination(documents, matches)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identify the language of all documents with a model that has not seen a quarter of them."""
+    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 4)
+    model = languages.fit_language_model(documents.where(~held_out))
+    return _after_id(languages.identify_languages(documents, model), held_out)

@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.operators.frames import spread_for_parsing
+from strongroom.operators.frames import first_per, spread_for_parsing
+from strongroom.operators.skew import lookup
+from strongroom.storage.scratch import materialize
+
+# About 60 MB as a hash table.
+BROADCAST_IDS = 1_000_000
 
 _DRAWS = 2**40
 
@@ -24,3 +29,27 @@ def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
     """
     share = min(1.0, size / max(rows.count(), 1))
     return rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(_DRAWS)) < share * _DRAWS).distinct()
+
+
+def _join_ids(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """Join to a stored table of distinct ids, which is broadcast if it is small enough."""
+    if ids.count() <= BROADCAST_IDS:
+        return documents.join(F.broadcast(ids), "doc_id", how).select(documents.columns)
+    wrapped = documents.select("doc_id", F.struct("*").alias("fields"))
+    return lookup(wrapped, ids, "doc_id", how).select("fields.*")
+
+
+def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents, with all their columns, whose ``doc_id`` is neither null nor in ``rejected``."""
+    ids = materialize(rejected.select("doc_id").distinct())
+    return _join_ids(documents.where("doc_id IS NOT NULL"), ids, "left_anti")
+
+
+def one_row_per_id(documents: DataFrame) -> DataFrame:
+    """Of the rows that share a ``doc_id``, the one with the least text. Only those are shuffled."""
+    ids = materialize(documents.groupBy("doc_id").count().where("count > 1").drop("count"))
+    if ids.isEmpty():
+        return documents
+    shared = _join_ids(documents, ids, "left_semi").select("doc_id", F.struct("*").alias("fields"))
+    firsts = first_per(shared, ["doc_id"], ["fields.text", "to_json(fields)"]).select("fields.*")
+    return _join_ids(documents, ids, "left_anti").union(firsts)

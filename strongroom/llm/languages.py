@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.llm.arrays import bounds_of, owners, slices
+from strongroom.llm.arrays import bounds_of, slices
 from strongroom.llm.frames import bounded_sample, texts_of
 from strongroom.llm.words import SPACE, plain_words
 from strongroom.operators.frames import spread_for_parsing

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from strongroom.storage.scratch import materialize
 
 PIECES_PER_GROUP = 200_000
+# A plan of so many pieces takes about 70 MB as a hash table.
+BROADCAST_PIECES = 1_000_000
 
 
 class _Stock:
@@ -113,12 +115,14 @@ def pack_pieces(
 
     fields = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("fields"))
     stored = materialize(fields.withColumn("row", F.monotonically_increasing_id()))
-    groups = max(1, ceil(stored.count() / pieces_per_group))
+    count = stored.count()
+    groups = max(1, ceil(count / pieces_per_group))
     dealt = stored.selectExpr(
         f"pmod(xxhash64(row), {groups}) AS group",
         *("row", "fields.doc_id", "fields.piece", "fields.length"),
     )
     plan = dealt.groupBy("group").applyInArrow(pack, "row long, sequence_id long, offset long")
+    plan = F.broadcast(plan) if count <= BROADCAST_PIECES else plan
     return stored.join(plan, "row").select("fields.*", "sequence_id", "offset")
 
 

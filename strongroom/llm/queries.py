@@ -16,6 +16,7 @@ from strongroom.llm import (
     perplexity,
     quality,
     tokens,
+    toxicity,
     warc,
 )
 from strongroom.llm.minhash import Similarity
@@ -100,3 +101,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 4)
     model = languages.fit_language_model(documents.where(~held_out))
     return _after_id(languages.identify_languages(documents, model), held_out)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents with a classifier that has not seen a fifth of the labels."""
+    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(0, 5)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    model = toxicity.fit_toxicity_model(documents, labels)
+    return _after_id(toxicity.score_toxicity(documents, model), held_out)

@@ -41,8 +41,11 @@ def move_gains(rest: np.ndarray, after: np.ndarray, before: np.ndarray, own: flo
     gains += (_n_log_n(rest + before[:, None]) - base).sum(axis=0)
     gains += _n_log_n(inside + after + before + own) + base.diagonal()
     gains -= _n_log_n(inside + after) + _n_log_n(inside + before)
-    for margin, added in ((rest.sum(axis=1), after), (rest.sum(axis=0), before)):
-        gains -= _n_log_n(margin + added.sum() + own) - _n_log_n(margin)
+    # The neighbours add to their own classes' sizes wherever the word goes.
+    for axis, neighbours, added in ((1, before, after), (0, after, before)):
+        sizes = rest.sum(axis=axis) + neighbours
+        gains -= _n_log_n(sizes + added.sum() + own) - _n_log_n(sizes)
+        gains -= (_n_log_n(sizes) - _n_log_n(sizes - neighbours)).sum()
     return gains
 
 

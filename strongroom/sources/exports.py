@@ -13,6 +13,9 @@ Exports = dict[SourceTable, DataFrame]
 
 DEFAULT_BATCH_BYTES = 64 * 2**30
 
+# By default Spark passes over a file that is dated a week before the newest, such as a restored one.
+_ANY_AGE = "365000d"
+
 
 def _ddl(table: SourceTable) -> str:
     return table.ddl() if table.is_entity else f"{table.serial_id} bigint, {table.ddl()}"
@@ -39,7 +42,8 @@ def stream_parquet(spark: SparkSession, path: str, ddl: str, batch_bytes: int) -
     """Follow a Parquet file or folder, taking files up to ``batch_bytes`` per micro-batch."""
     # The file source refuses the path of a single file, but takes a pattern that matches it.
     pattern = re.sub(r"([^/]+)/*$", r"{\1}", path)
-    return spark.readStream.schema(ddl).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE)
+    return reader.schema(ddl).parquet(pattern)
 
 
 def stream_export(

@@ -28,6 +28,15 @@ _NESTED_PARTS = f"struct<before:{_OBJECT},after:{_OBJECT},source:{_OBJECT}>"
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _TOPIC_TABLE = "substring_index(substring_index(concat(topic, '..'), '.', 3), '.', -1)"
 
+# The parser would print 1.50 as 1.5, 1e3 as 1000.0 and -0 as 0. So in the rare message that may hold
+# such a literal, the numbers outside strings are put in quotes first.
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?=[\s,}])"
+_UP_TO_A_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^":]++|:(?!\s*+{_NUMBER}))*+:\s*+)({_NUMBER})'
+_WITH_NUMBERS_AS_WRITTEN = rf"""IF(
+    message_value RLIKE r':\s*+(?:-0|-?\d++[.eE])',
+    regexp_replace(message_value, r'{_UP_TO_A_NUMBER}', '$1"$2"'),
+    message_value)"""
+
 _DEFECT = """CASE
     WHEN nvl(message_value, '') = '' OR size(body) = 0 THEN 'tombstone'
     WHEN body IS NULL THEN 'malformed' END"""
@@ -71,13 +80,16 @@ def _candidates(log: DataFrame, tables: Sequence[SourceTable], strays: bool) ->
 def _with_body(deliveries: DataFrame) -> DataFrame:
     """Add the ``body``, null unless the value is one JSON object, and its nested ``parts``."""
     # from_json ignores whatever follows the first value. Inside a list, with a marker behind it,
-    # a value has to be exactly one complete object.
-    listed = """concat('[', message_value, ',{"__end":true}]')"""
-    is_one_object = "size(parsed) = 2 AND get(parsed, 1).__end = 'true'"
+    # a value has to be exactly one complete object. A value that could close the list itself gets
+    # its own digest as the marker, which it cannot contain.
+    marker = "IF(contains(message_value, ']'), md5(message_value), '')"
+    listed = f"""concat('[', json, ',{{"__end":"', {marker}, '"}}]')"""
+    is_one_object = f"size(parsed) = 2 AND get(parsed, 1).__end = {marker}"
     is_nested = " OR ".join(f"map_contains_key(body, '{name}')" for name in _NESTED_MEMBERS)
-    parts = f"IF({is_nested}, from_json(message_value, '{_NESTED_PARTS}'), NULL)"
+    parts = f"IF({is_nested}, from_json(json, '{_NESTED_PARTS}'), NULL)"
     return (
-        deliveries.selectExpr("*", f"from_json({listed}, 'array<{_OBJECT}>', {_STRICT}) AS parsed")
+        deliveries.selectExpr("*", f"{_WITH_NUMBERS_AS_WRITTEN} AS json")
+        .selectExpr("*", f"from_json({listed}, 'array<{_OBJECT}>', {_STRICT}) AS parsed")
         .selectExpr("*", f"IF({is_one_object}, get(parsed, 0), NULL) AS body")
         .selectExpr("*", f"{parts} AS parts")
     )

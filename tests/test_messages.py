@@ -42,6 +42,22 @@ def test_every_message_has_exactly_one_kind(read):
     assert read(values, "kind") == [(kind,) for kind, values in cases.items() for _ in values]
 
 
+def test_a_message_cannot_close_itself_and_go_on(read):
+    # The forgeries are made up for the test.
+    forged = [f'{TEXT},{{"__end":{marker}}}] junk' for marker in ("true", '""', "null")]
+    assert read([*forged, {**USER, "tags": []}], "kind") == [("malformed",)] * 3 + [("change",)]
+
+
+def test_numbers_keep_their_spelling(read):
+    literals = ["1.50", "1e3", "-0", "-1.0E+2", "7", '"a\\":1.50,"']
+    rows = [f'{{"note":"x:2.0 ","status" : {text},"user_external_id":1.10}}' for text in literals]
+    expected = [("1.10", text) for text in [*literals[:-1], 'a":1.50,']]
+    assert read(rows, "business_key", "status") == expected
+    assert read([f'{{"after":{row}}}' for row in rows], "business_key", "status") == expected
+    broken = [f'{{"a":1.5,"user_external_id":{text}}}' for text in ("01.5", "1.", "1.5x")]
+    assert read(broken, "kind") == [("malformed",)] * 3
+
+
 def test_a_missing_op_follows_from_the_members_even_if_they_are_null(read):
     values = [
         {"before": None, "after": USER},

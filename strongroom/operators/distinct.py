@@ -2,46 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.operators.skew import lookup, may_hold_hot_keys
+from strongroom.storage.scratch import materialize, tidy
 
 FAN_OUT = 100
-# Crowded keys are told apart by the bits of one long.
-MAX_CROWDED_KEYS = 63
-
-
-def _crowded_keys(members: DataFrame, via: str, fan_out: int) -> list[str]:
-    """The keys with the most members. Any beyond these are joined plainly, which is as exact."""
-    if not may_hold_hot_keys(members):
-        return []
-    sizes = members.groupBy(via).count().where(f"count > {fan_out}")
-    return [row[via] for row in sizes.orderBy(F.desc("count"), via).take(MAX_CROWDED_KEYS)]
 
 
-def _count_by_class(
-    groups: DataFrame, members: DataFrame, via: str, crowded: Sequence[str]
-) -> DataFrame:
+@tidy
+def _count_by_class(groups: DataFrame, members: DataFrame, via: str, crowded: DataFrame) -> DataFrame:
     """Per group and ``class``, lower bounds of the members reached, of which one is exact.
 
-    A member's class has one bit for each crowded key that it belongs to. Through a crowded key a
-    group reaches all of a class, and through the other keys some of its members.
+    A member's class is the set of crowded keys that it belongs to, known by a 128-bit hash. Through
+    a crowded key a group reaches all of a class, and through the other keys some of its members.
     """
     group = [column for column in groups.columns if column != via]
-    bits = F.map_from_arrays(F.lit(crowded), F.lit([1 << n for n in range(len(crowded))]))
-    is_crowded = F.col(via).isin(crowded)
-    classes = (
-        members.where(is_crowded).groupBy("member").agg(F.bit_or(bits[F.col(via)]).alias("class"))
-    )
+    crowded = materialize(crowded)
+    in_crowds = lookup(members, crowded, via, "left_semi")
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), via)).alias(f"half_{seed}") for seed in range(2))
+    classes = materialize(in_crowds.groupBy("member").agg(F.struct(*halves).alias("class")))
 
-    class_sizes = classes.groupBy("class").count()
-    by_key = class_sizes.select("*", F.explode(bits).alias(via, "bit")).where("class & bit != 0")
-    wholly = lookup(groups.where(is_crowded), by_key, via, "inner").select(*group, "class", "count")
+    by_key = lookup(in_crowds, classes, "member", "inner").groupBy(via, "class").count()
+    wholly = lookup(groups, by_key, via, "inner").select(*group, "class", "count")
 
-    reached = lookup(groups.where(~is_crowded), members.where(~is_crowded), via, "inner")
+    reached = lookup(groups, lookup(members, crowded, via, "left_anti"), via, "inner")
     singly = lookup(reached.select(*group, "member").distinct(), classes, "member")
     return wholly.union(singly.groupBy(*group, "class").count())
 
@@ -59,8 +45,8 @@ def count_reachable(
     """
     group = [column for column in groups.columns if column != via]
     members = members.toDF(via, "member")
-    crowded = _crowded_keys(members, via, fan_out)
-    if not crowded:
+    crowded = members.groupBy(via).count().where(f"count > {fan_out}").select(via)
+    if not may_hold_hot_keys(members) or crowded.isEmpty():
         reached = lookup(groups, members, via, "inner")
         return reached.groupBy(*group).agg(F.expr(f"count(DISTINCT member) AS {name}"))
     return (

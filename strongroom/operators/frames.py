@@ -34,6 +34,17 @@ def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     return rows.selectExpr("*", f"{rank} AS _rank").where("_rank = 1").drop("_rank")
 
 
+def where_among(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """Keep the rows whose column has one of the values in a one-column table.
+
+    The values are collected, so that the scan can skip all others. Use this only for a column with
+    a few thousand possible values, such as a date.
+    """
+    values = wanted.toDF("value").distinct().selectExpr("STRING(value)").dropna().collect()
+    listed = ", ".join(f"CAST('{value}' AS {wanted.dtypes[0][1]})" for (value,) in values)
+    return rows.where(f"{column} IN ({listed})" if values else "false")
+
+
 def computed_once(rows: DataFrame, keep: Sequence[str], computed: Sequence[str]) -> DataFrame:
     """Select the ``keep`` columns and the named SQL expressions, evaluating these only once.
 

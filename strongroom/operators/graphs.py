@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.operators.skew import lookup
-from strongroom.storage.scratch import materialize
+from strongroom.storage.scratch import fresh_folder, materialize, staged, tidy
 
 EDGES_PER_TASK = 250_000
-_HOPS_PER_PASS = 3
 
 
 def _materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -59,6 +58,7 @@ def _local_roots(ranked_edges: DataFrame) -> DataFrame:
     return ranked_edges.mapInArrow(find_roots, f"node {kind}, root {kind}, rank bigint")
 
 
+@tidy
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Give each ``node`` of undirected edges ``(a, b)`` the id of its ``component``.
 
@@ -97,18 +97,20 @@ def hops_from(origins: DataFrame, edges: DataFrame) -> DataFrame:
     """The least ``hops`` from each ``origin`` to each ``node`` it reaches, itself included.
 
     ``edges`` are one-way pairs ``(node, next_node)``. The search is breadth first from all origins
-    at once, and ends when the last hop of a pass finds nothing new.
+    at once. Each hop writes only its frontier, the pairs that are new, and the result is the folder
+    of all frontiers. The pairs reached so far are scanned, but shuffled only for a large frontier.
     """
-    edges = materialize(edges.select("node", "next_node").distinct())
-    reached = origins.selectExpr("origin", "origin AS node", "0 AS hops")
-    for hops in count(1):
-        steps = lookup(edges, reached.where(f"hops = {hops - 1}"), "node", "inner")
-        reached = (
-            reached.union(steps.selectExpr("origin", "next_node", "hops + 1"))
-            .groupBy("origin", "node")
-            .agg(F.expr("min(hops) AS hops"))
-        )
-        if hops % _HOPS_PER_PASS == 0:
-            reached = materialize(reached)
-            if reached.where(f"hops = {hops}").isEmpty():
+    spark, pair = origins.sparkSession, ["origin", "node"]
+    folder = fresh_folder(spark, "reached")
+    frontier = origins.selectExpr("origin", "origin AS node").distinct()
+    reader = spark.read.schema(f"{frontier.schema.toDDL()}, hops int")
+    with staged(edges.select("node", "next_node").distinct()) as routes:
+        for hops in count():
+            frontier.withColumn("hops", F.lit(hops)).write.mode("append").parquet(folder)
+            reached = reader.parquet(folder)
+            newest = reached.where(f"hops = {hops}")
+            if newest.isEmpty():
                 return reached
+            steps = lookup(routes, newest, "node", "inner").selectExpr("origin", "next_node AS node")
+            steps = steps.distinct()
+            frontier = steps.join(reached.join(steps, pair, "left_semi"), pair, "left_anti")

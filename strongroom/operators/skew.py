@@ -68,12 +68,16 @@ def lookup(
     on: str | Sequence[str],
     how: str = "left",
     counted_in: DataFrame | None = None,
+    salt_by: str = "*",
 ) -> DataFrame:
     """Join facts, which may crowd on a few keys, to a dimension with few rows per key.
 
     A dimension that is small enough is broadcast. Otherwise the facts of each hot key are dealt
     over all partitions by a hash of their columns, and only that key's dimension rows are copied.
     ``counted_in`` is a table with the same hot keys as ``facts`` that is cheaper to read.
+
+    A hash of all columns makes the scan read them all. So give the facts only the columns that are
+    needed, or name in ``salt_by`` one that tells a key's rows apart.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of a hot dimension row")
@@ -85,6 +89,6 @@ def lookup(
         return facts.join(dimension, keys, how)
 
     salts = f"IF({is_hot}, {_SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)}, 1)"
-    dealt = facts.selectExpr("*", f"pmod(hash(*), {salts}) AS _salt")
+    dealt = facts.selectExpr("*", f"pmod(hash({salt_by}), {salts}) AS _salt")
     copied = dimension.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -7,14 +7,18 @@ optimizer their true size, and lets each later reader take only the columns it n
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.storage import files
 
+_TIDYING: ContextVar[ExitStack | None] = ContextVar("tidying", default=None)
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -43,7 +47,12 @@ def _write_down(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and read them back. The files stay, as lazy results need them."""
+    """Compute the rows once and read them back.
+
+    The files stay, as lazy results need them, unless a :func:`tidy` function is at work.
+    """
+    if cleanup := _TIDYING.get():
+        return cleanup.enter_context(staged(rows))
     return _write_down(rows, fresh_folder(rows.sparkSession, "step"))
 
 
@@ -56,3 +65,19 @@ def staged(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
     finally:
         system, own_folder = files.locate(rows.sparkSession, folder)
         system.delete(own_folder, True)
+
+
+def tidy(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let a function write down its result and then remove all else that it materialized."""
+
+    @wraps(build)
+    def build_and_tidy(*arguments, **options) -> DataFrame:
+        with ExitStack() as cleanup:
+            outer = _TIDYING.set(cleanup)
+            try:
+                rows = build(*arguments, **options)
+            finally:
+                _TIDYING.reset(outer)
+            return materialize(rows)
+
+    return build_and_tidy

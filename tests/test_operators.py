@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from itertools import groupby
+from pathlib import Path
 from random import Random
 
 import pytest
 
+from strongroom.model.sources import ORDER_ITEMS
 from strongroom.operators import distinct
 from strongroom.operators.frames import spread_for_parsing
 from strongroom.operators.graphs import connected_components, hops_from
 from strongroom.operators.numbering import number_rows
 from strongroom.operators.skew import hot_key_test, lookup
 from strongroom.operators.timeline import Timeline, as_of_join
+from strongroom.sources.exports import read_export
 from tests.compare import assert_rows
 
 
@@ -140,8 +144,24 @@ def test_a_salted_lookup_equals_a_join(strained, how):
     assert_rows(lookup(facts, names, "key", how), facts.join(names, "key", how))
 
 
-def test_distinct_counts_stay_exact_beyond_the_crowded_keys(strained, monkeypatch):
-    monkeypatch.setattr(distinct, "MAX_CROWDED_KEYS", 3)
+def test_a_salted_lookup_reads_only_the_columns_it_needs(strained, shop, capsys):
+    items = read_export(strained, shop, ORDER_ITEMS)
+    sold = lookup(items, strained.range(9).toDF("quantity"), "quantity", "inner", salt_by="order_item_id")
+    sold.select("product_sku").explain("formatted")
+    plan = capsys.readouterr().out
+    read = set(re.findall(r"(\w+):", " ".join(re.findall("ReadSchema: (.*)", plan))))
+    assert "_salt" in plan and read == {"order_item_id", "product_sku", "quantity"}
+
+
+def test_any_number_of_crowded_keys_is_counted_without_their_pairs(strained):
+    # Joined plainly, these would be 400 million pairs.
+    groups = strained.range(200_000).selectExpr("id DIV 2 AS day", "id % 200 AS key")
+    members = strained.range(400_000).selectExpr("id % 200 AS key", "id DIV 4 AS member")
+    counts = distinct.count_reachable(groups, members, via="key", name="members")
+    assert_rows(counts.groupBy("members").count(), [(2000, 100_000)])
+
+
+def test_distinct_counts_are_exact_across_crowded_and_plain_keys(strained):
     random = Random(3)
     sizes = [40, 30, 20, 15, 12, *[2] * 20]
     members = {(f"k{n}", m) for n, size in enumerate(sizes) for m in random.sample(range(70), size)}
@@ -182,3 +202,16 @@ def test_hops_take_shortcuts_and_survive_cycles(spark):
     origins = spark.createDataFrame([(0,), (99,)], "origin int")
     expected = [(0, node, hops) for node, hops in enumerate([0, 1, 2, 1, 2, 3, 4, 5, 6])]
     assert_rows(hops_from(origins, edges), [*expected, (99, 99, 0)])
+
+
+def test_graph_searches_write_each_pair_once_and_leave_only_their_result(spark):
+    root = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(root.iterdir())
+    chain = spark.range(20).selectExpr("id AS node", "id + 1 AS next_node")
+    reached = hops_from(spark.range(1).toDF("origin"), chain)
+    (folder,) = set(root.iterdir()) - before
+    assert_rows(reached, [(0, n, n) for n in range(21)])
+    assert spark.read.parquet(str(folder)).count() == 21
+
+    assert connected_components(chain.toDF("a", "b"), edges_per_task=8).count() == 21
+    assert len(set(root.iterdir()) - before) == 2

@@ -2,29 +2,70 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import json
+import re
+from collections.abc import Callable, Collection
 from functools import partial
 
+from pyspark.sql import DataFrame, SparkSession
+
+from strongroom.analytics import cohorts
+from strongroom.ingest.load import SourceStore
 from strongroom.marts.deliveries import DELIVERY_MART
 from strongroom.marts.purchases import PURCHASE_MART
 from strongroom.marts.totals import PURCHASE_TOTALS
+from strongroom.model.sources import ORDERS, TABLES
 from strongroom.model.vault import REGISTRY, WHOLE_VAULT
+from strongroom.storage import files
 from strongroom.vault.store import REJECTED, Vault
 
+COHORT_VIEW = "cohort_report"
+
 _MARTS = (PURCHASE_MART, PURCHASE_TOTALS, DELIVERY_MART)
 
 
-def register_views(vault: Vault, only: Collection[str] | None = None) -> list[str]:
-    """Offer the stored tables, or ``only`` the named ones, as temporary views; return their names.
+def define_cohort_view(spark: SparkSession, folder: str, year: int, name: str = COHORT_VIEW) -> None:
+    """Keep a year's cohort report as a named view over the folder's ``orders`` table.
 
-    Satellites show their ``load_end_date``. A view keeps showing the table as it is at this call.
+    Only the definition is stored, so every reader sees the orders that are there at that time.
+    Defining a view again changes nothing, and giving its name another year is an error.
     """
+    path, definition = f"{folder}/cohort_views/{name}.json", json.dumps({"year": year})
+    if not files.exists(spark, path):
+        files.create_text(spark, path, definition)
+    elif files.read_text(spark, path) != definition:
+        raise FileExistsError(f"the view {name} is already defined for another year")
+
+
+def _cohort_view(store: SourceStore, path: str) -> DataFrame:
+    return cohorts.report(store.table(ORDERS).read(), **json.loads(files.read_text(store.spark, path)))
+
+
+def _readers(vault: Vault) -> dict[str, Callable[[], DataFrame]]:
+    store, views = SourceStore(vault.spark, vault.path), f"{vault.path}/cohort_views"
     tables = {REGISTRY: vault.registry, REJECTED: vault.rejected}
     tables |= {mart.name: mart.table(vault.spark, vault.path) for mart in _MARTS}
+    tables |= {table.name: store.table(table) for table in TABLES}
     readers = {name: table.read for name, table in tables.items() if table.exists()}
     readers |= {t.name: partial(vault.read, t) for t in WHOLE_VAULT if vault.table(t).exists()}
+    for file in files.list_names(vault.spark, views):
+        readers[file.removesuffix(".json")] = partial(_cohort_view, store, f"{views}/{file}")
+    return readers
 
+
+def register_views(vault: Vault, only: Collection[str] | None = None) -> list[str]:
+    """Offer the stored tables and views, or ``only`` the named, to the session; return their names.
+
+    Satellites show their ``load_end_date``. A view keeps showing the rows stored at this call.
+    """
+    readers = _readers(vault)
     names = sorted(name for name in readers if only is None or name in only)
     for name in names:
         readers[name]().createOrReplaceTempView(name)
     return names
+
+
+def sql(spark: SparkSession, out_dir: str, query: str) -> DataFrame:
+    """Run a Spark SQL query on the tables and views of a stored warehouse, as they are now."""
+    register_views(Vault(spark, out_dir), only=re.findall(r"\w+", query.lower()))
+    return spark.sql(query)

@@ -5,15 +5,19 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-import re
 from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strongroom.catalog import register_views
+from strongroom.catalog import sql
+from strongroom.ingest.load import SourceStore, load_named_files
+from strongroom.model.sources import ENTITY_TABLES
+from strongroom.plans.calendar import EXPORT_TIME
 from strongroom.plans.registry import JOBS, Job
 from strongroom.session import build_session
+from strongroom.sources.exports import read_exports
+from strongroom.streaming.broker import archive_and_load
 from strongroom.vault.store import Vault
 
 _PARSERS = {
@@ -25,10 +29,23 @@ _PARSERS = {
 }
 
 
-def sql(spark: SparkSession, out_dir: str, query: str) -> DataFrame:
-    """Run a Spark SQL query on the tables of a stored warehouse."""
-    register_views(Vault(spark, out_dir), only=re.findall(r"\w+", query.lower()))
-    return spark.sql(query)
+def load_csv(spark: SparkSession, out_dir: str, files: list[str]) -> DataFrame:
+    """Load CSV files, each given as TABLE=PATH, into the source tables, entirely or not at all."""
+    pairs = [(path, table) for table, path in (file.split("=", 1) for file in files)]
+    return load_named_files(SourceStore(spark, out_dir), pairs)
+
+
+def follow_broker(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    kafka_servers: str,
+    export_time: datetime = EXPORT_TIME,
+    every: str | None = None,
+) -> DataFrame:
+    """Start the vault from the exports, then feed it and the raw archive from the broker."""
+    exports = read_exports(spark, data_dir, ENTITY_TABLES)
+    return archive_and_load(Vault(spark, out_dir), kafka_servers, exports, export_time, every)
 
 
 class _ErrorWatch(logging.StreamHandler):
@@ -46,7 +63,8 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     for parameter in parameters:
         option = f"--{parameter.name.replace('_', '-')}"
         if parameter.default is parameter.empty:
-            command.add_argument(option, required=True)
+            many = "+" if parameter.annotation == list[str] else None
+            command.add_argument(option, required=True, nargs=many)
         elif parameter.annotation is bool:
             command.add_argument(option, action="store_true")
         else:
@@ -61,9 +79,9 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="strongroom", description="Run a job of the warehouse.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in {"sql": sql, **JOBS}.items():
+    for job in (sql, load_csv, follow_broker, *JOBS.values()):
         summary = job.__doc__.splitlines()[0]
-        _add_options(commands.add_parser(name, help=summary, description=job.__doc__), job)
+        _add_options(commands.add_parser(job.__name__, help=summary, description=job.__doc__), job)
     return parser
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
@@ -16,9 +16,10 @@ from strongroom.model.sources import TABLES, SourceTable
 from strongroom.operators.frames import union_all
 from strongroom.operators.skew import lookup
 from strongroom.session import run_together
+from strongroom.sources.csv_files import read_named_csv_files
 from strongroom.storage.append_only import AppendOnlyTable
 from strongroom.storage.published import PublishedTable
-from strongroom.storage.scratch import materialize, staged
+from strongroom.storage.scratch import materialize, staged, tidy
 
 _RECORD_DDL = "file_name string, record_no bigint"
 _REJECTED_COLUMNS = (*RECORD_ID, "reason", "column_name", "record_text")
@@ -41,6 +42,12 @@ class SourceStore:
         ddl = f"{_RECORD_DDL}, reason string, column_name string, record_text string"
         return AppendOnlyTable(self.spark, f"{self.path}/rejected_records", ddl, RECORD_ID)
 
+    @property
+    def rejected_lines(self) -> AppendOnlyTable:
+        """Where in their files the rejected records of named files are."""
+        ddl = f"{_RECORD_DDL}, first_line bigint, last_line bigint, reason string"
+        return AppendOnlyTable(self.spark, f"{self.path}/rejected_lines", ddl, RECORD_ID)
+
 
 @contextmanager
 def _verdicts(
@@ -102,16 +109,35 @@ def _file_report(judged: DataFrame, bad: DataFrame) -> DataFrame:
     )
 
 
+def _load_clean_files(store: SourceStore, judged: DataFrame, bad: DataFrame) -> DataFrame:
+    report = materialize(_file_report(judged, bad))
+    refused = report.where("NOT loaded").select("file_name")
+    accepted = lookup(judged, refused, "file_name", "left_anti", salt_by="record_no")
+
+    def load(table: SourceTable) -> None:
+        store.table(table).insert(typed_rows(accepted, table))
+
+    tasks = [partial(load, table) for table in TABLES]
+    run_together(store.spark, [*tasks, partial(store.rejected.insert, bad)])
+    return report
+
+
 def load_files(store: SourceStore, records: DataFrame) -> DataFrame:
     """Load every file entirely or not at all, and return one row per file that says which."""
     with _verdicts(store, records, TABLES) as (judged, bad):
-        report = materialize(_file_report(judged, bad))
-        refused = report.where("NOT loaded").select("file_name")
-        accepted = lookup(judged, refused, "file_name", "left_anti")
+        return _load_clean_files(store, judged, bad)
 
-        def load(table: SourceTable) -> None:
-            store.table(table).insert(typed_rows(accepted, table))
 
-        tasks = [partial(load, table) for table in TABLES]
-        run_together(store.spark, [*tasks, partial(store.rejected.insert, bad)])
-    return report
+@tidy
+def load_named_files(store: SourceStore, pairs: Iterable[tuple[str, str]]) -> DataFrame:
+    """Load each file ``(path, table)`` entirely or not at all.
+
+    The result has a row per record: its lines, its ``reason`` if it is bad, and if it was ``loaded``.
+    """
+    records = read_named_csv_files(store.spark, pairs)
+    with _verdicts(store, records, TABLES) as (judged, bad):
+        report = _load_clean_files(store, judged, bad)
+        places = records.where("record_no != 0").drop("record_text")
+        reasons = materialize(places.join(bad.select(*RECORD_ID, "reason"), [*RECORD_ID], "left"))
+    store.rejected_lines.insert(reasons.where("reason IS NOT NULL"))
+    return lookup(reasons, report.select("file_name", "loaded"), "file_name")

@@ -84,34 +84,33 @@ def _mart_rows(measures: DataFrame) -> DataFrame:
     )
 
 
-def _shipped_in_vault(vault: Vault) -> DataFrame:
+def _created_within(first: date, last: date) -> str:
+    return f"created_date >= {instant(first)} AND created_date < {instant(last + timedelta(1))}"
+
+
+def _shipped_in_vault(vault: Vault, is_wanted: str) -> DataFrame:
     """Sums per order, or per null for shipments without any. A delay counts for one order only."""
     contents = vault.read(model.LINK_SHIPMENT_ORDER).select(_SHIPMENT, _ORDER)
     first_orders = contents.groupBy(_SHIPMENT).agg(F.expr(f"min({_ORDER}) AS first_order"))
     origins = vault.read(model.LINK_SHIPMENT_WAREHOUSE).select(_SHIPMENT, _WAREHOUSE)
     shipments = (
         vault.current(model.SAT_SHIPMENT_DETAILS)
-        .where("created_date IS NOT NULL")
+        .where(is_wanted)
         .join(first_orders, _SHIPMENT, "left")
         .join(origins, _SHIPMENT, "left")
     )
-    # With a null order for every shipment the join is an inner one, whose hot keys can be salted.
-    options = union_all([contents, vault.read(model.HUB_SHIPMENT).select(_SHIPMENT)])
-    shipped = (
-        lookup(options, shipments, _SHIPMENT, "inner")
-        .where(f"{_ORDER} IS NOT NULL OR first_order IS NULL")
-        .selectExpr("*", f"{DELIVERED_LATE} AND {_ORDER} <=> first_order AS is_late")
-    )
+    # The two halves of a left join, for only an inner join can salt a shipment with many orders.
+    halves = [lookup(contents, shipments, _SHIPMENT, "inner"), shipments.where("first_order IS NULL")]
+    is_late = f"{DELIVERED_LATE} AND {_ORDER} <=> first_order AS is_late"
+    shipped = union_all(halves).selectExpr("*", is_late)
     return _summed_per_order(shipped, _WAREHOUSE, _ORDER).drop("dispatch_times")
 
 
-def _order_weights(vault: Vault) -> DataFrame:
+def _order_weights(items: DataFrame, owners: DataFrame, quantities: DataFrame) -> DataFrame:
     """Per order, the lines that its items and customers multiply to, and their total quantity."""
-    items = vault.read(model.LINK_ORDER_ITEM).selectExpr(_ORDER, "1 AS items")
-    customers = vault.read(model.LINK_ORDER_USER).selectExpr(_ORDER, "1 AS customers")
-    quantities = vault.current(model.SAT_ORDER_ITEM_DETAILS).select(_ORDER, "quantity")
+    counted = [items.selectExpr(_ORDER, "1 AS items"), owners.selectExpr(_ORDER, "1 AS customers")]
     return (
-        union_all([items, customers, quantities])
+        union_all([*counted, quantities])
         .groupBy(_ORDER)
         .agg(
             F.expr("nvl(sum(items), 1) * nvl(sum(customers), 1) AS lines"),
@@ -120,18 +119,29 @@ def _order_weights(vault: Vault) -> DataFrame:
     )
 
 
-def from_vault(vault: Vault) -> DataFrame:
-    """The mart's rows from a vault.
+def from_vault(vault: Vault, period: tuple[date, date] | None = None) -> DataFrame:
+    """The mart's rows from a vault, or those from the first to the last day of a period.
 
     Links keep every pair ever stated, so a shipment that moved counts for both its warehouses,
     and an order that changed hands counts for both its customers.
     """
     group = ["shipment_date", _WAREHOUSE]
-    shipped = materialize(_shipped_in_vault(vault))
-    owners = vault.read(model.LINK_ORDER_USER).select(_ORDER, _USER)
+    is_wanted = _created_within(*period) if period else "created_date IS NOT NULL"
+    shipped = materialize(_shipped_in_vault(vault, is_wanted))
+    of_orders = [
+        vault.read(model.LINK_ORDER_ITEM).select(_ORDER),
+        vault.read(model.LINK_ORDER_USER).select(_ORDER, _USER),
+        vault.current(model.SAT_ORDER_ITEM_DETAILS).select(_ORDER, "quantity"),
+    ]
+    if period:
+        orders = shipped.select(_ORDER).distinct()
+        of_orders = [rows.join(orders, _ORDER, "left_semi") for rows in of_orders]
+    items, owners, quantities = of_orders
+
     customers = count_reachable(shipped.select(*group, _ORDER), owners, _ORDER, "customers")
+    weighted = shipped.join(_order_weights(items, owners, quantities), _ORDER, "left")
     measures = (
-        union_all([shipped.join(_order_weights(vault), _ORDER, "left"), customers])
+        union_all([weighted, customers])
         .groupBy(*group)
         .agg(*_line_measures(_ORDER), F.expr("nvl(sum(customers), 0) AS unique_customers_count"))
     )
@@ -183,13 +193,12 @@ def for_dates(
     warehouses: DataFrame,
 ) -> DataFrame:
     """The mart's rows for a range of dates. Only the orders shipped in it reach a shuffle."""
-    end = last + timedelta(days=1)
-    recent = shipments.where(f"created_date >= {instant(first)} AND created_date < {instant(end)}")
+    recent = shipments.where(_created_within(first, last))
     shipped = materialize(recent.select("order_external_id").distinct())
     return from_exports(
         recent,
-        lookup(orders, shipped, "order_external_id", "left_semi"),
-        lookup(order_items, shipped, "order_external_id", "left_semi"),
+        orders.join(shipped, "order_external_id", "left_semi"),
+        lookup(order_items, shipped, "order_external_id", "left_semi", salt_by="order_item_id"),
         warehouses,
     )
 

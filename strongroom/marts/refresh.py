@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.functions.keys import mart_id
 from strongroom.storage.published import PublishedTable
-from strongroom.storage.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -26,21 +27,44 @@ class Mart:
         return PublishedTable(spark, f"{folder}/{self.name}", self.date_column)
 
 
-def refresh(mart: Mart, rows: DataFrame, folder: str) -> DataFrame:
-    """Replace the whole mart with the rows.
+def refresh(
+    mart: Mart, rows: DataFrame, folder: str, dates: Sequence[date] | None = None
+) -> DataFrame:
+    """Replace the whole mart with the rows or, if it has been published, only the given dates.
 
-    If two rows share the mart's key, the stored mart stays as it was and an error is logged. The
-    computed rows are returned either way, so that the clash can be looked into.
+    The rows are written once, as a draft. If two of them share the mart's key, the stored mart stays
+    as it was and an error is logged. They are returned either way, so the clash can be looked into.
     """
-    rows = materialize(rows)
-    clash = rows.groupBy(mart.date_column, *mart.ids).count().where("count > 1").first()
-    if clash:
+    table = mart.table(rows.sparkSession, folder)
+    draft = table.draft(rows)
+    rows = table.read(draft)
+    if clash := rows.groupBy(mart.date_column, *mart.ids).count().where("count > 1").first():
         logger.error("%s is not published, because its key repeats: %s", mart.name, clash.asDict())
-    else:
-        mart.table(rows.sparkSession, folder).replace(rows)
+    elif dates is None:
+        table.publish(draft)
+    elif table.exists():
+        table.publish_dates(draft, dates)
     return rows
 
 
+def stored_or_built(
+    mart: Mart, spark: SparkSession, folder: str, build: Callable[[], DataFrame]
+) -> DataFrame:
+    """The mart's rows. If none are published, they are built and published first."""
+    table = mart.table(spark, folder)
+    return table.read() if table.exists() else refresh(mart, build(), folder)
+
+
+def refresh_period(
+    mart: Mart, old: DataFrame, rows: DataFrame, folder: str, first: date, last: date
+) -> DataFrame:
+    """Replace the days from first to last, and return their new rows beside the other old ones."""
+    is_refreshed = f"{mart.date_column} BETWEEN DATE '{first}' AND DATE '{last}'"
+    dates = [first + timedelta(days) for days in range((last - first).days + 1)]
+    merged = old.where(f"NOT ({is_refreshed})").union(refresh(mart, rows, folder, dates))
+    return merged.selectExpr("*", f"{is_refreshed} AS refreshed")
+
+
 def id_collisions(texts: DataFrame) -> DataFrame:
     """Of rows ``(id_kind, source_text)``, the texts that share their mart id within their kind."""
     return (

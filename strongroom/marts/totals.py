@@ -17,8 +17,9 @@ from strongroom.model.sources import MONEY, ORDER_ITEMS, ORDERS
 from strongroom.model.vault import POSITION_TYPE
 from strongroom.operators.skew import lookup
 from strongroom.operators.versions import latest
-from strongroom.storage.append_only import AppendOnlyTable
+from strongroom.storage.append_only import SegmentedTable
 from strongroom.storage.scratch import materialize
+from strongroom.storage.segments import zone_of_day
 
 PURCHASE_TOTALS = Mart("purchase_totals", "purchase_date", ("product_sku",))
 
@@ -84,7 +85,9 @@ class PurchaseTotals:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = PURCHASE_TOTALS.table(spark, folder)
-        self._ledger = AppendOnlyTable(spark, f"{folder}/sales_ledger", _LEDGER_DDL, ["position"])
+        self._ledger = SegmentedTable(
+            spark, f"{folder}/sales_ledger", _LEDGER_DDL, ["position"], zone=zone_of_day("load_date")
+        )
 
     def build(self, log: DataFrame) -> None:
         """Take the messages in, and compute all totals anew."""
@@ -134,7 +137,7 @@ class PurchaseTotals:
     def _take_in(self, log: DataFrame) -> tuple[DataFrame, int]:
         release = self.table.release_number() + 1
         arrived = sales_changes(log).distinct().selectExpr("*", f"{release} AS release")
-        self._ledger.insert(arrived, pruned_by="load_date")
+        self._ledger.insert(arrived)
         return self._ledger.read(), release
 
 

@@ -8,12 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.analytics import cohorts
 from strongroom.analytics.predictions import repeat_purchase_chance
+from strongroom.catalog import COHORT_VIEW, define_cohort_view, sql
+from strongroom.functions.sql import instant
+from strongroom.ingest.load import SourceStore, seed_table
 from strongroom.model.sources import ORDERS, SHIPMENTS, USERS
+from strongroom.operators.frames import no_rows, union_all
 from strongroom.plans.calendar import EXPORT_TIME, MODEL_CUTOFF, REPORT_YEAR
 from strongroom.sources.exports import read_export
 from strongroom.sources.generator import cohort_orders, number_orders
+from strongroom.storage.scratch import output_folder
 
-COHORT_VIEW = "cohort_report"
+_FIRST_HALF_YEAR = f"""
+    SELECT cohort_month, cohort_size, {", ".join(f"period_{n}_pct" for n in range(6))},
+        total_cohort_revenue, avg_revenue_per_customer
+    FROM {COHORT_VIEW}"""
 
 
 def cohort_report(
@@ -26,6 +34,28 @@ def cohort_report(
     return report
 
 
+def cohort_view_consumer_query(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    year: int = REPORT_YEAR,
+    first_load_until: datetime = datetime(2024, 7, 1),
+) -> DataFrame:
+    """Store the orders, keep the cohort report as a lasting view over them, and read it twice.
+
+    Reading 1 is taken when only the orders entered before ``first_load_until`` are stored, reading
+    2 after the others were added. Each comes from a new session that knows only the folder.
+    """
+    store = SourceStore(spark, output_folder(spark, out_dir))
+    define_cohort_view(spark, store.path, year)
+    orders, readings = read_export(spark, data_dir, ORDERS), []
+    for number, entered in enumerate(("<", ">="), start=1):
+        seed_table(store, ORDERS, orders.where(f"created_at {entered} {instant(first_load_until)}"))
+        seen = sql(spark.newSession(), store.path, _FIRST_HALF_YEAR)
+        readings.append(seen.selectExpr(f"{number} AS reading", "*"))
+    return union_all([no_rows(spark, readings[0].schema), *readings])
+
+
 def cohort_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign every customer to a cohort, with their activity and revenue since."""
     return cohorts.customers(read_export(spark, data_dir, ORDERS))

@@ -2,10 +2,12 @@
 
 A daily run first loads the vault tables that its mart reads. With ``since`` it takes only the
 messages that arrived from then on, and with ``skip_load`` none, for when the loader service runs.
+Both are refused until those tables have had a full load.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,14 +16,15 @@ from strongroom.functions.sql import instant
 from strongroom.marts import deliveries, purchases
 from strongroom.marts.deliveries import DELIVERY_MART
 from strongroom.marts.purchases import PURCHASE_MART
-from strongroom.marts.refresh import id_collisions, refresh
+from strongroom.marts.refresh import id_collisions, refresh, refresh_period, stored_or_built
 from strongroom.marts.totals import PurchaseTotals, differences
 from strongroom.model.sources import ORDER_ITEMS, ORDERS, PRODUCTS, SHIPMENTS, WAREHOUSES
+from strongroom.model.vault import VaultTable
 from strongroom.operators.frames import union_all
 from strongroom.plans.calendar import BUSINESS_DATE, YEAR_END_CLOSE
 from strongroom.sources.change_log import read_change_log, split_by_arrival
 from strongroom.sources.exports import read_export, read_exports
-from strongroom.storage.scratch import materialize, output_folder
+from strongroom.storage.scratch import output_folder
 from strongroom.vault.load import Loader
 from strongroom.vault.store import Vault
 
@@ -36,6 +39,16 @@ _ID_SOURCES = (
 )
 
 
+def _bring_up_to_date(
+    vault: Vault, inputs: Sequence[VaultTable], data_dir: str, since: datetime | None, skip: bool
+) -> None:
+    if since or skip:
+        vault.require(inputs)
+    if not skip:
+        log = read_change_log(vault.spark, data_dir, since)
+        Loader(vault, inputs, placeholders=True).load_changes(log)
+
+
 def purchase_analytics_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -45,9 +58,7 @@ def purchase_analytics_refresh(
 ) -> DataFrame:
     """The daily run of the purchase mart: bring its vault tables up to date, then replace it."""
     vault = Vault(spark, output_folder(spark, out_dir))
-    if not skip_load:
-        loader = Loader(vault, purchases.VAULT_INPUTS, placeholders=True)
-        loader.load_changes(read_change_log(spark, data_dir, since))
+    _bring_up_to_date(vault, purchases.VAULT_INPUTS, data_dir, since, skip_load)
     return refresh(PURCHASE_MART, purchases.from_vault(vault), vault.path)
 
 
@@ -94,9 +105,7 @@ def warehouse_delivery_refresh(
 ) -> DataFrame:
     """The daily run of the delivery mart: bring its vault tables up to date, then replace it."""
     vault = Vault(spark, output_folder(spark, out_dir))
-    if not skip_load:
-        loader = Loader(vault, deliveries.VAULT_INPUTS, placeholders=True)
-        loader.load_changes(read_change_log(spark, data_dir, since))
+    _bring_up_to_date(vault, deliveries.VAULT_INPUTS, data_dir, since, skip_load)
     return refresh(DELIVERY_MART, deliveries.from_vault(vault), vault.path)
 
 
@@ -113,18 +122,45 @@ def warehouse_delivery_daily_refresh(
     Other dates keep their files. If there is no mart yet, it is first built from the shipments
     last updated before ``first_load_until``.
     """
-    table = DELIVERY_MART.table(spark, output_folder(spark, out_dir))
+    folder = output_folder(spark, out_dir)
     tables = [SHIPMENTS, ORDERS, ORDER_ITEMS, WAREHOUSES]
     shipments, *others = read_exports(spark, data_dir, tables).values()
-    if not table.exists():
-        settled = shipments.where(f"updated_at < {instant(first_load_until)}")
-        table.replace(materialize(deliveries.from_exports(settled, *others)))
-
-    first = business_date - timedelta(days=look_back_days)
-    dates = [first + timedelta(days=days) for days in range(look_back_days + 1)]
-    table.replace_dates(deliveries.for_dates(first, business_date, shipments, *others), dates)
-    is_refreshed = f"shipment_date BETWEEN DATE '{first}' AND DATE '{business_date}'"
-    return table.read().selectExpr("*", f"{is_refreshed} AS refreshed")
+    settled = shipments.where(f"updated_at < {instant(first_load_until)}")
+    mart = stored_or_built(DELIVERY_MART, spark, folder, lambda: deliveries.from_exports(settled, *others))
+
+    period = business_date - timedelta(look_back_days), business_date
+    rows = deliveries.for_dates(*period, shipments, *others)
+    return refresh_period(DELIVERY_MART, mart, rows, folder, *period)
+
+
+def warehouse_delivery_vault_daily(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    business_date: date = date(2025, 1, 2),
+    look_back_days: int = 7,
+    since: datetime = YEAR_END_CLOSE,
+    skip_load: bool = False,
+) -> DataFrame:
+    """Refresh one business date of the delivery mart and the days before it from the stored vault.
+
+    Other dates keep their files, however stale. If there is no mart yet, it is first built whole
+    from the messages that arrived before ``since``.
+    """
+    vault = Vault(spark, output_folder(spark, out_dir))
+
+    def first_mart() -> DataFrame:
+        if not skip_load:
+            earlier, _ = split_by_arrival(read_change_log(spark, data_dir), since)
+            Loader(vault, deliveries.VAULT_INPUTS, placeholders=True).load_changes(earlier)
+        vault.require(deliveries.VAULT_INPUTS)
+        return deliveries.from_vault(vault)
+
+    mart = stored_or_built(DELIVERY_MART, spark, vault.path, first_mart)
+    _bring_up_to_date(vault, deliveries.VAULT_INPUTS, data_dir, since, skip_load)
+    period = business_date - timedelta(look_back_days), business_date
+    rows = deliveries.from_vault(vault, period)
+    return refresh_period(DELIVERY_MART, mart, rows, vault.path, *period)
 
 
 def warehouse_delivery_by_shipment(spark: SparkSession, data_dir: str) -> DataFrame:

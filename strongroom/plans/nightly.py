@@ -1,4 +1,4 @@
-"""The nightly run, which builds the whole warehouse from the change log."""
+"""Runs that build the whole warehouse: nightly from the change log, or live from a snapshot."""
 
 from __future__ import annotations
 
@@ -7,17 +7,19 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strongroom.marts import deliveries, purchases
 from strongroom.marts.refresh import Mart, refresh
-from strongroom.model.sources import EXPORTED_EVENTS
+from strongroom.model.sources import ENTITY_TABLES, EXPORTED_EVENTS, ORDER_ITEMS
 from strongroom.model.vault import CHANGES_ONLY, HUBS, LINKS, REGISTRY, SATELLITES, WHOLE_VAULT
 from strongroom.operators.frames import no_rows, union_all
 from strongroom.plans.calendar import EXPORT_TIME
 from strongroom.session import run_together
-from strongroom.sources.change_log import read_change_log
+from strongroom.sources.change_log import read_change_log, stream_changes
 from strongroom.sources.exports import read_exports
 from strongroom.storage.scratch import materialize, output_folder
+from strongroom.streaming.loader import follow_changes
 from strongroom.vault.audit import integrity
 from strongroom.vault.load import Loader, register_systems
 from strongroom.vault.store import Vault
@@ -26,6 +28,15 @@ _MARTS: dict[Mart, Callable[[Vault], DataFrame]] = {
     purchases.PURCHASE_MART: purchases.from_vault,
     deliveries.DELIVERY_MART: deliveries.from_vault,
 }
+_DAILY_SUMS = {
+    "purchase": ("purchase_qty", "total_purchase_amount"),
+    "delivery": (
+        "order_count",
+        "total_shipment_qty",
+        "delayed_orders_count",
+        "unique_customers_count",
+    ),
+}
 _LAYERS = {
     "hub": [REGISTRY, *(hub.name for hub in HUBS)],
     "link": [link.name for link in LINKS],
@@ -45,8 +56,12 @@ def _checked_counts(vault: Vault) -> DataFrame:
     return counts
 
 
+def _refreshed(vault: Vault, mart: Mart) -> DataFrame:
+    return refresh(mart, _MARTS[mart](vault), vault.path)
+
+
 def _refreshed_count(vault: Vault, mart: Mart) -> DataFrame:
-    rows = refresh(mart, _MARTS[mart](vault), vault.path)
+    rows = _refreshed(vault, mart)
     table = mart.table(vault.spark, vault.path)
     stored = table.read() if table.exists() else no_rows(vault.spark, rows.schema)
     return stored.selectExpr(f"'{mart.name}' AS table_name", "count(*) AS row_count")
@@ -63,9 +78,11 @@ def warehouse_nightly_run(
 
     Every step only adds what is missing or swaps a whole table, so a run that stopped halfway is
     simply started again. A vault that fails its checks stops the run before the marts. With
-    ``since`` only the messages that arrived from then on are read.
+    ``since`` only the messages that arrived from then on are read, which needs a full run first.
     """
     vault = Vault(spark, output_folder(spark, out_dir))
+    if since:
+        vault.require(WHOLE_VAULT)
     register_systems(vault)
     Loader(vault, WHOLE_VAULT, set_aside=True, placeholders=True).load_with_exports(
         read_change_log(spark, data_dir, since),
@@ -84,3 +101,30 @@ def warehouse_nightly_run(
         .select("table_name", "layer", "row_count", "orphan_rows")
         .fillna(0)
     )
+
+
+def warehouse_full_history_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    export_time: datetime = EXPORT_TIME,
+    kafka_servers: str | None = None,
+) -> DataFrame:
+    """Start the vault from the exports, catch up with the stream, and replace both marts.
+
+    The snapshot is taken once and has the links too, so the marts cover the time before the change
+    log began. A later run takes only the new messages. The result sums both marts per date.
+    """
+    vault = Vault(spark, output_folder(spark, out_dir))
+    exports = read_exports(spark, data_dir, [*ENTITY_TABLES, ORDER_ITEMS])
+    targets = [target for target in WHOLE_VAULT if target.table in exports]
+    taken_at = Loader(vault, targets, placeholders=True).load_snapshot(exports, export_time)
+    follow_changes(vault, stream_changes(spark, data_dir, kafka_servers), targets, after=taken_at)
+
+    refreshed = run_together(spark, [partial(_refreshed, vault, mart) for mart in _MARTS])
+    both = union_all(
+        rows.selectExpr(f"{mart.date_column} AS business_date", f"1 AS {name}_rows", *sums)
+        for mart, rows, (name, sums) in zip(_MARTS, refreshed, _DAILY_SUMS.items())
+    )
+    totals = (F.expr(f"nvl(sum({name}), 0) AS {name}") for name in both.columns[1:])
+    return both.groupBy("business_date").agg(*totals)

@@ -2,6 +2,7 @@
 
 Each works through the input that is there and returns the resulting table; run again with the
 same ``out_dir`` it takes only what is new. With ``every``, such as '1 minute', it keeps running.
+With ``kafka_servers`` it follows the broker instead of the data folder's change log.
 """
 
 from __future__ import annotations
@@ -13,12 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from strongroom.model.sources import ENTITY_TABLES, ORDERS, SHIPMENTS
 from strongroom.model.vault import ENTITY_VAULT, WHOLE_VAULT
 from strongroom.plans.calendar import EXPORT_TIME, REPORT_YEAR, YEAR_END_CLOSE
-from strongroom.sources.change_log import (
-    read_change_log,
-    split_by_arrival,
-    stream_change_log,
-    stream_kafka,
-)
+from strongroom.sources.change_log import read_change_log, split_by_arrival, stream_changes
 from strongroom.sources.exports import read_exports, stream_export
 from strongroom.storage.scratch import output_folder
 from strongroom.streaming.archive import RawArchive
@@ -42,14 +38,10 @@ def vault_load_stream(
 ) -> DataFrame:
     """The loader service: keep the seven hubs and their satellites up to date from the stream.
 
-    With ``kafka_servers`` it follows the broker instead of the data folder, and with
-    ``whole_vault`` it also loads the links and all other satellites.
+    With ``whole_vault`` it also loads the links and all other satellites.
     """
     vault = Vault(spark, output_folder(spark, out_dir))
-    if kafka_servers:
-        stream = stream_kafka(spark, kafka_servers)
-    else:
-        stream = stream_change_log(spark, data_dir)
+    stream = stream_changes(spark, data_dir, kafka_servers)
     follow_changes(vault, stream, WHOLE_VAULT if whole_vault else ENTITY_VAULT, every)
     stored = ("record_source", "updated_at", "updated_by")
     return vault.entity_history(stored).selectExpr(*_VERSION, "source_system_id", *stored)
@@ -61,12 +53,14 @@ def vault_snapshot_then_stream(
     out_dir: str | None = None,
     every: str | None = None,
     export_time: datetime = EXPORT_TIME,
+    kafka_servers: str | None = None,
 ) -> DataFrame:
     """Start the vault from the exports, once, and then follow the changes made after them."""
     vault = Vault(spark, output_folder(spark, out_dir))
     exports = read_exports(spark, data_dir, ENTITY_TABLES)
     taken_at = Loader(vault, ENTITY_VAULT).load_snapshot(exports, export_time)
-    follow_changes(vault, stream_change_log(spark, data_dir), every=every, after=taken_at)
+    stream = stream_changes(spark, data_dir, kafka_servers)
+    follow_changes(vault, stream, every=every, after=taken_at)
     return vault.entity_history(["updated_at"]).selectExpr(*_VERSION, "origin", "updated_at")
 
 
@@ -86,23 +80,31 @@ def vault_stream_restart(
 
 
 def stream_raw_archive(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    every: str | None = None,
+    kafka_servers: str | None = None,
 ) -> DataFrame:
     """Land every subscribed message exactly once in an archive by table and day, and count it."""
     archive = RawArchive(spark, output_folder(spark, out_dir))
-    archive.follow(stream_change_log(spark, data_dir), every)
+    archive.follow(stream_changes(spark, data_dir, kafka_servers), every)
     return archive.contents()
 
 
 def vault_rebuild_from_archive(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rebuilt_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    rebuilt_dir: str | None = None,
+    kafka_servers: str | None = None,
 ) -> DataFrame:
     """Bring the raw archive up to date, load a new vault from it alone, and count its entities.
 
     This is the way back after a faulty load, when the broker no longer has the old messages.
     """
     archive = RawArchive(spark, output_folder(spark, out_dir))
-    archive.follow(stream_change_log(spark, data_dir))
+    archive.follow(stream_changes(spark, data_dir, kafka_servers))
     vault = Vault(spark, output_folder(spark, rebuilt_dir))
     register_systems(vault)
     Loader(vault, ENTITY_VAULT).load_changes(archive.messages(ENTITY_TABLES))
@@ -110,20 +112,28 @@ def vault_rebuild_from_archive(
 
 
 def stream_current_shipments(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    every: str | None = None,
+    kafka_servers: str | None = None,
 ) -> DataFrame:
     """Keep a table of every shipment's current version, unharmed by late and repeated messages."""
     shipments = CurrentShipments(spark, output_folder(spark, out_dir))
-    shipments.follow(stream_change_log(spark, data_dir), every)
+    shipments.follow(stream_changes(spark, data_dir, kafka_servers), every)
     return shipments.read()
 
 
 def stream_purchase_totals(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    every: str | None = None,
+    kafka_servers: str | None = None,
 ) -> DataFrame:
     """Keep the purchase totals live, taking back what later changes correct."""
     totals = LivePurchaseTotals(spark, output_folder(spark, out_dir))
-    totals.follow(stream_change_log(spark, data_dir), every)
+    totals.follow(stream_changes(spark, data_dir, kafka_servers), every)
     return totals.read()
 
 

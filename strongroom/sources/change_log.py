@@ -62,12 +62,24 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def stream_kafka(spark: SparkSession, servers: str, batch_messages: int = 50_000_000) -> DataFrame:
-    """Follow all of the shop's topics from their earliest offsets. Needs spark-sql-kafka."""
+def stream_broker(
+    spark: SparkSession, broker: str | DataFrame, batch_messages: int = 50_000_000
+) -> DataFrame:
+    """Follow all of the shop's topics from their earliest offsets.
+
+    ``broker`` is Kafka's address, which needs spark-sql-kafka, or a stream of its records.
+    """
+    if isinstance(broker, DataFrame):
+        return from_kafka_records(broker)
     reader = spark.readStream.format("kafka").options(
         subscribePattern=f"{re.escape(topic_prefix(spark))}.*",
         startingOffsets="earliest",
         maxOffsetsPerTrigger=batch_messages,
         minPartitions=spark.sparkContext.defaultParallelism,
     )
-    return from_kafka_records(reader.option("kafka.bootstrap.servers", servers).load())
+    return from_kafka_records(reader.option("kafka.bootstrap.servers", broker).load())
+
+
+def stream_changes(spark: SparkSession, data_dir: str, broker: str | DataFrame | None) -> DataFrame:
+    """Follow the broker if one is given, and else the data folder."""
+    return stream_change_log(spark, data_dir) if broker is None else stream_broker(spark, broker)

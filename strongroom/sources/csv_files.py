@@ -1,22 +1,37 @@
-"""CSV files of the source tables, kept as ``<source table>/<batch>.csv`` with a header each.
+"""CSV files of the source tables, each with a header.
 
-They are read as *records*: rows of ``file_name``, ``record_no`` (0 is the header) and the unparsed
-``record_text``, which may span lines inside quotes.
+They are read as *records*: rows of ``file_name`` (``<source table>/<batch>``), ``record_no`` (0 is
+the header) and the unparsed ``record_text``, which may span any number of lines inside quotes.
+
+A quote opens a field only at the field's start, so a stray one spoils just its own record. Whether
+a line ends inside quotes depends on whether it starts there: it either *decides* the state, or
+*flips* it, or leaves it. A run of lines acts in the same three ways. So each split of a file is
+worked out alone, for both states at its start, and only one row per split meets per file.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable, Mapping
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strongroom.storage.scratch import materialize
+from strongroom.operators.skew import lookup
+from strongroom.storage import files
+from strongroom.storage.scratch import fresh_folder, materialize, tidy
 
 RECORDS_DDL = "file_name string, record_no bigint, record_text string"
 
-_BLOCK = ["file_name", "block"]
-_IN_BLOCK = "OVER (PARTITION BY file_name, block ORDER BY line_id)"
-_EARLIER_BLOCKS = """OVER (
-    PARTITION BY file_name ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+_BLOCK = ["uri", "block"]
+_LINES = "PARTITION BY uri, block ORDER BY line_id"
+_BLOCKS = "PARTITION BY uri ORDER BY block"
+_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_OPEN_FIELD = '"(?:[^"]++|"")*+'
+_ENDS_IN_QUOTES = rf'\A(?:(?:{_OPEN_FIELD}"[^,]*+|[^",][^,]*+)?+,)*+{_OPEN_FIELD}\z'
+_SCHEME = "^[^/]*/+"
 
 
 def read_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,61 +39,120 @@ def read_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(RECORDS_DDL).parquet(f"{data_dir}/csv_records.parquet")
 
 
-def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line with, within its split, its ``place`` and the ``parity`` of earlier quotes."""
-    path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-    lines = spark.read.text(f"{folder}/*/*.csv", lineSep="\n").selectExpr(
-        f"substring_index({path}, '/', -2) AS file_name",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS line_id",
-        "value AS line",
-        """octet_length(value) - octet_length(replace(value, '"', '')) AS quotes""",
+def _with_states(steps: DataFrame, window: str) -> DataFrame:
+    """Chain steps that say if they end in quotes when begun outside (``if_out``) and inside.
+
+    Added is whether each starts in quotes, if the first starts outside (``starts_if_out``) or in.
+    """
+    flips = "count_if(if_out AND NOT if_in)"
+    return (
+        steps.selectExpr("*", f"{flips} OVER ({window} {_EARLIER}) % 2 = 1 AS flipped")
+        .selectExpr("*", "IF(if_out = if_in, if_out != flipped, NULL) AS decides")
+        .selectExpr("*", f"last(decides, true) OVER ({window} {_EARLIER}) AS decided")
+        .selectExpr(
+            *steps.columns,
+            "nvl(decided, false) != flipped AS starts_if_out",
+            "nvl(decided, true) != flipped AS starts_if_in",
+        )
+    )
+
+
+def _lines(text: DataFrame) -> DataFrame:
+    """Every line with its ``place`` in its split, and the records begun there so far."""
+    steps = text.selectExpr(
+        "*",
+        f"""contains(line, '"') AND line RLIKE r'{_ENDS_IN_QUOTES}' AS if_out""",
+        f"""NOT contains(line, '"') OR concat('"', line) RLIKE r'{_ENDS_IN_QUOTES}' AS if_in""",
     )
-    return lines.selectExpr(
+    return _with_states(steps, _LINES).selectExpr(
         "*",
-        f"row_number() {_IN_BLOCK} - 1 AS place",
-        f"(sum(quotes) {_IN_BLOCK} - quotes) % 2 AS parity",
+        f"row_number() OVER ({_LINES}) AS place",
+        *(f"count_if(NOT starts_{s}) OVER ({_LINES}) AS begun_{s}" for s in ("if_out", "if_in")),
     )
 
 
-def _block_starts(lines: DataFrame) -> DataFrame:
-    """Per split: its first line's number, if it starts inside quotes, and the record open there."""
-    last_record = "first_line + IF(in_quotes = 0, last_even, last_odd)"
+def _blocks(lines: DataFrame) -> DataFrame:
+    """Per split: if it starts in quotes, what lies before it, and the record never closed."""
+    ends = "max_by(IF(starts_{0}, if_in, if_out), place) AS {0}"
+    steps = lines.groupBy(*_BLOCK).agg(
+        F.expr("count(*) AS size"),
+        *(F.expr(ends.format(start)) for start in ("if_out", "if_in")),
+        *(F.max(f"begun_{start}").alias(f"begun_{start}") for start in ("if_out", "if_in")),
+    )
+    ends_open = "max_by(IF(starts_if_out, if_in, if_out), block) OVER (PARTITION BY uri)"
     return (
-        lines.groupBy(*_BLOCK)
-        .agg(
-            F.expr("count(*) AS size"),
-            F.expr("sum(quotes) AS quotes"),
-            F.expr("max(place) FILTER (WHERE parity = 0) AS last_even"),
-            F.expr("max(place) FILTER (WHERE parity = 1) AS last_odd"),
+        _with_states(steps, _BLOCKS)
+        .selectExpr("*", "IF(starts_if_out, begun_if_in, begun_if_out) AS records")
+        .selectExpr(
+            *_BLOCK,
+            "starts_if_out AS in_quotes",
+            f"sum(size) OVER ({_BLOCKS}) - size AS lines_before",
+            f"sum(records) OVER ({_BLOCKS}) - records AS records_before",
+            f"IF({ends_open}, sum(records) OVER (PARTITION BY uri) - 1, -1) AS unclosed",
         )
+    )
+
+
+@tidy
+def _records(text: DataFrame, names: Mapping[str, str]) -> DataFrame:
+    """The records of text files, with their ``first_line`` and ``last_line`` counted from 1.
+
+    ``names`` maps each file's URI to its name. Of a record whose quote is never closed only the
+    first line is kept as its text, for the rest of the file may be of any size. An empty file has
+    an empty header.
+    """
+    columns = {"uri": [re.sub(_SCHEME, "", uri) for uri in names], "file_name": [*names.values()]}
+    named = text.sparkSession.createDataFrame(pa.table(columns), "uri string, file_name string")
+    located = text.selectExpr(
+        f"regexp_replace(_metadata.file_path, '{_SCHEME}', '') AS uri",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS line_id",
+        "value AS line",
+    )
+    lines = materialize(_lines(located))
+    kept = "IF(record_no = unclosed AND continues, NULL, struct(line_no, line))"
+    joined = rf"array_join(sort_array(collect_list({kept})).line, '\n')"
+    records = (
+        lines.join(_blocks(lines), _BLOCK)
         .selectExpr(
             "*",
-            f"nvl(sum(size) {_EARLIER_BLOCKS}, 0) AS first_line",
-            f"nvl(sum(quotes) {_EARLIER_BLOCKS}, 0) % 2 AS in_quotes",
+            "IF(in_quotes, starts_if_in, starts_if_out) AS continues",
+            "lines_before + place AS line_no",
+            "records_before + IF(in_quotes, begun_if_in, begun_if_out) - 1 AS record_no",
+        )
+        .groupBy("uri", "record_no")
+        .agg(
+            F.expr(rf"regexp_replace({joined}, r'\r\z', '') AS record_text"),
+            F.expr("min(line_no) AS first_line"),
+            F.expr("max(line_no) AS last_line"),
         )
-        .selectExpr("*", f"max({last_record}) {_EARLIER_BLOCKS} AS open_record")
-        .select(*_BLOCK, "first_line", "in_quotes", "open_record")
     )
+    filled = lines.select("uri").distinct()
+    empty = named.join(filled, "uri", "left_anti").selectExpr("file_name", "0L", "''", "1L", "1L")
+    found = lookup(records, named, "uri", "inner", counted_in=lines)
+    return found.select("file_name", *records.columns[1:]).union(empty)
 
 
-def read_csv_files(spark: SparkSession, folder: str, max_record_lines: int = 10_000) -> DataFrame:
-    """The records of the files under a folder, each numbered by its first line.
+def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of all files at any depth under a folder, named by their path from there.
 
-    A line starts a record if an even number of quotes comes before it in its file. Each split of
-    a file counts its own quotes, and only these sums meet per file, so one large file is read by
-    many tasks even though its records span lines.
-
-    An unclosed quote would make one record of the rest of its file. So a record is cut into pieces
-    of ``max_record_lines``; no text is lost, and validation refuses the file for their shape.
+    As everywhere in Spark, a name that starts with ``_`` or ``.`` marks a file that is not ready.
     """
-    lines = materialize(_lines(spark, folder))
-    start = f"nvl(max(IF(parity = in_quotes, line_no, NULL)) {_IN_BLOCK}, open_record)"
-    text = r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n')"
-    return (
-        lines.join(_block_starts(lines), _BLOCK)
-        .selectExpr("*", "first_line + place AS line_no")
-        .selectExpr("*", f"line_no - (line_no - {start}) % {max_record_lines} AS record_no")
-        .groupBy("file_name", "record_no")
-        .agg(F.expr(rf"regexp_replace({text}, r'\r\z', '') AS record_text"))
-    )
+    root = files.uri(spark, folder)
+    text = spark.read.text(files.literal(folder), lineSep="\n", recursiveFileLookup=True)
+    start = len(re.sub(_SCHEME, "", root)) + 1
+    return _records(text, {uri: unquote(re.sub(_SCHEME, "", uri)[start:]) for uri in text.inputFiles()})
+
+
+def read_named_csv_files(spark: SparkSession, pairs: Iterable[tuple[str, str]]) -> DataFrame:
+    """The records of files given as ``(path, table)``, each named ``<table>/<path>``."""
+    names: dict[str, str] = {}
+    for path, table in dict.fromkeys(pairs):
+        source = path
+        # Spark would pass over a hidden name, and read a file once however often it is named.
+        if path.rpartition("/")[2].startswith(("_", ".")) or path in names:
+            source = f"{fresh_folder(spark, 'csv')}/copy{path.rpartition('/')[2]}"
+            files.copy(spark, path, source)
+        names[source] = f"{table}/{path}"
+    text = spark.read.text([files.literal(source) for source in names], lineSep="\n")
+    return _records(text, {files.uri(spark, source): name for source, name in names.items()})

@@ -1,26 +1,28 @@
-"""Plain Parquet folders that only ever gain rows."""
+"""Parquet tables that only ever gain rows."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from secrets import randbelow
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strongroom.operators.frames import gather_for_folders, no_rows
+from strongroom.operators.frames import gather_for_folders, no_rows, where_among
 from strongroom.operators.skew import fits_broadcast
 from strongroom.storage import files
+from strongroom.storage.published import PublishedTable
 from strongroom.storage.scratch import staged
+from strongroom.storage.segments import Segments
 
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class AppendOnlyTable:
-    """A table whose inserts skip what it holds, so a repeated or half-done write does no harm.
+    """A folder whose inserts skip what it holds, so a repeated or half-done write does no harm.
 
     ``identity`` names the non-null columns that identify a row. One writer at a time is assumed.
     """
@@ -39,14 +41,11 @@ class AppendOnlyTable:
             return no_rows(self.spark, self.ddl)
         return self.spark.read.schema(self.ddl).parquet(self.path)
 
-    def insert(
-        self, rows: DataFrame, precedence: Sequence[str] = (), pruned_by: str | None = None
-    ) -> None:
+    def insert(self, rows: DataFrame, precedence: Sequence[str] = ()) -> None:
         """Add those of the rows, one per identity, that are not stored.
 
         With ``precedence`` a row is also added if it sorts before all its stored namesakes in
-        these columns; readers then take the first. ``pruned_by`` names a date or time in which
-        namesakes agree, so that only the folders and row groups of the batch's period are read.
+        these columns; readers then take the first.
         """
         if not self.exists():
             self._append(rows)
@@ -56,14 +55,19 @@ class AppendOnlyTable:
             self._append(self._absent(rows, stored, precedence))
             return
         with staged(rows) as batch:
-            if pruned_by:
-                bounds = (f"STRING(min({pruned_by}))", f"STRING(max({pruned_by}))")
-                stored = stored.where(F.col(pruned_by).between(*batch.selectExpr(*bounds).first()))
             # An anti-join cannot broadcast its left side. Narrowing the table to the batch first
             # lets a small batch be broadcast, and then the table is scanned but never shuffled.
-            namesakes = stored.join(batch.select(*self.identity), list(self.identity), "left_semi")
+            keys = batch.select(*self.identity)
+            namesakes = self.near(batch).join(keys, list(self.identity), "left_semi")
             self._append(self._absent(batch, namesakes, precedence))
 
+    def near(self, batch: DataFrame) -> DataFrame:
+        """The stored rows that can be a batch's namesakes: those of its innermost folders."""
+        stored = self.read()
+        for column in self.partition_by[-1:]:
+            stored = where_among(stored, column, batch.select(column))
+        return stored
+
     def _absent(self, rows: DataFrame, stored: DataFrame, precedence: Sequence[str]) -> DataFrame:
         covers = [f"old.{name} = new.{name}" for name in self.identity]
         if precedence:
@@ -78,3 +82,32 @@ class AppendOnlyTable:
         writer = rows.write.option("mapreduce.job.application.attempt.id", randbelow(2**31))
         writer.mode("append").partitionBy(*self.partition_by).parquet(self.path)
         logger.info("%s is up to date", self.path)
+
+
+@dataclass(frozen=True)
+class SegmentedTable(AppendOnlyTable):
+    """The same for a table that takes many small batches, each entirely or not at all.
+
+    ``zone`` is SQL for a number in which namesakes agree, and an insert reads only its own zones.
+    The table exists once its first insert is complete, even if that had no rows.
+    """
+
+    zone: str = field(kw_only=True)
+
+    @property
+    def segments(self) -> Segments:
+        return Segments(PublishedTable(self.spark, self.path), self.zone)
+
+    def exists(self) -> bool:
+        return self.segments.table.exists()
+
+    def read(self) -> DataFrame:
+        return self.near(None)
+
+    def near(self, batch: DataFrame | None) -> DataFrame:
+        release = self.segments.table.current()
+        return self.segments.read(release, batch) if release else no_rows(self.spark, self.ddl)
+
+    def _append(self, rows: DataFrame) -> None:
+        self.segments.add(rows)
+        self.segments.merge()

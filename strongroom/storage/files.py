@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -13,6 +14,22 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system, and percent-encoded."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toUri().toString()
+
+
+def literal(path: str) -> str:
+    """The path as a pattern for Spark's readers that matches nothing else."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    ends, settings = (*locate(spark, source), *locate(spark, target)), spark._jsc.hadoopConfiguration()
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, False, settings)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = locate(spark, path)
     return system.exists(location)

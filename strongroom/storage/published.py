@@ -16,7 +16,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from strongroom.operators.frames import gather_for_folders, no_rows
+from strongroom.operators.frames import no_rows
 from strongroom.storage import files
 
 logger = logging.getLogger(__name__)
@@ -67,14 +67,23 @@ class PublishedTable:
         folders = (f"{self.path}/data/{folder}" for folder in release.folders)
         return reader.parquet(*folders).selectExpr(*release.schema.names)
 
-    def draft(self, rows: DataFrame) -> Release:
-        """Write the rows without showing them to readers."""
+    def draft(self, rows: DataFrame, unless_empty: bool = False) -> Release:
+        """Write the rows without showing them to readers.
+
+        A dated table is an aggregate with a bounded number of rows per date, so a date is one file.
+        """
         folder = f"write=w{uuid4().hex}"
         writer = rows.write
         if self.date_column:
-            writer = gather_for_folders(rows, self.date_column).write.partitionBy(self.date_column)
+            cores = self.spark.sparkContext.defaultParallelism
+            writer = rows.repartition(cores, self.date_column).write.partitionBy(self.date_column)
         writer.parquet(f"{self.path}/data/{folder}")
-        return Release(rows.schema, (folder,))
+        drafted = Release(rows.schema, (folder,))
+        if unless_empty and self.read(drafted).isEmpty():
+            system, own_folder = files.locate(self.spark, f"{self.path}/data/{folder}")
+            system.delete(own_folder, True)
+            return Release(rows.schema, ())
+        return drafted
 
     def publish(self, release: Release) -> None:
         stated = {"schema": release.schema.jsonValue(), "folders": release.folders}
@@ -89,12 +98,19 @@ class PublishedTable:
 
     def replace_dates(self, rows: DataFrame, dates: Iterable[date]) -> None:
         """Take the given dates from the rows, even those without any, and keep all others."""
-        draft = self.draft(rows)
+        self.publish_dates(self.draft(rows), dates)
+
+    def publish_dates(self, draft: Release, dates: Iterable[date]) -> None:
         replaced = {f"{self.date_column}={day}" for day in dates}
         kept = [f for day, f in self._date_folders(self.current()).items() if day not in replaced]
         taken = [f for day, f in self._date_folders(draft).items() if day in replaced]
         self.publish(Release(draft.schema, (*kept, *taken)))
 
+    def sizes(self, release: Release) -> list[int]:
+        """The bytes in each of a release's folders."""
+        places = (files.locate(self.spark, f"{self.path}/data/{name}") for name in release.folders)
+        return [system.getContentSummary(folder).getLength() for system, folder in places]
+
     def unused_folders(self) -> list[str]:
         """Writes of which the current release reads nothing, for a retention policy to expire."""
         release = self.current()

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from strongroom.operators.frames import first_per, no_rows
 from strongroom.operators.skew import lookup
-from strongroom.storage.published import PublishedTable, Release
+from strongroom.storage.published import PublishedTable
+from strongroom.storage.segments import MERGE_FROM, Segments, zone_of_key
 
 DELETED = "is_deleted"
 
@@ -18,48 +19,47 @@ class UpsertTable:
     """A batch writes only its own rows, and readers take each key's row from the latest batch.
 
     A batch that derives its rows from ``read(before=batch_id)`` gets the same rows when it is
-    replayed, so replays change nothing. After ``compact_after`` batches the table is rewritten as
-    one, which bounds both the number of folders and the rows per key.
+    replayed, so replays change nothing. Rows lie in zones by the first key column, and a lookup
+    reads only the zones of its keys. ``compact_after`` small batches are merged into one.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, ddl: str, key: Sequence[str], compact_after: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        ddl: str,
+        key: Sequence[str],
+        compact_after: int = MERGE_FROM,
     ):
-        self._table = PublishedTable(spark, path)
-        self._ddl = f"{ddl}, {DELETED} boolean, batch_id bigint"
+        self._segments = Segments(PublishedTable(spark, path), zone_of_key(key[0]), compact_after)
+        self._ddl = ddl
         self._key = key
-        self._compact_after = compact_after
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table, optionally as it was before a batch.
 
-        ``matching`` holds distinct values of some key columns, and selects the rows that have them.
+        ``matching`` holds distinct values of the first key columns, and selects the rows with them.
         """
-        return self._latest(self._table.current(), before, matching).drop(DELETED, "batch_id")
+        release = self._segments.table.current()
+        if release is None:
+            return no_rows(self._segments.table.spark, self._ddl)
+        rows = self._segments.read(release, near=matching)
+        if before is not None:
+            rows = rows.where(F.col("batch_id") < before)
+        if matching is not None:
+            rows = lookup(rows, matching, matching.columns, "left_semi").selectExpr(*rows.columns)
+        if len(release.folders) > 1:
+            rows = self._latest(rows)
+        return rows.where(f"NOT {DELETED}").drop(DELETED, "batch_id")
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store one row per key and return them as stored. A true ``is_deleted`` removes a key."""
-        release = self._table.current()
-        if release and len(release.folders) >= self._compact_after:
-            release = self._table.draft(self._latest(release, before=batch_id))
+        self._segments.merge(lambda stored: self._latest(stored.where(f"batch_id < {batch_id}")))
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
-        added = self._table.draft(
+        added = self._segments.add(
             rows.withColumns({DELETED: deleted, "batch_id": F.lit(batch_id).cast("bigint")})
         )
-        earlier = release.folders if release else ()
-        self._table.publish(Release(added.schema, earlier + added.folders))
-        return self._table.read(added).drop(DELETED, "batch_id")
+        return self._segments.read(added).drop(DELETED, "batch_id")
 
-    def _latest(
-        self, release: Release | None, before: int | None, matching: DataFrame | None = None
-    ) -> DataFrame:
-        if release is None:
-            return no_rows(self._table.spark, self._ddl)
-        rows = self._table.read(release)
-        if before is not None:
-            rows = rows.where(F.col("batch_id") < before)
-        if matching is not None:
-            rows = lookup(rows, matching, matching.columns, "left_semi").selectExpr(*rows.columns)
-        if len(release.folders) > 1:
-            rows = first_per(rows, self._key, ["batch_id DESC"])
-        return rows.where(f"NOT {DELETED}")
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return first_per(rows, self._key, ["batch_id DESC"])

@@ -48,12 +48,14 @@ class RawArchive:
             .distinct()
             .selectExpr("*", f"{folder} AS table_folder", "DATE(broker_ts) AS arrival_date")
         )
-        self._table.insert(rows, pruned_by="arrival_date")
+        self._table.insert(rows)
 
-    def messages(self, tables: Sequence[SourceTable]) -> DataFrame:
-        """The change log of some tables, read from their folders only."""
-        is_wanted = F.col("table_folder").isin([table.name for table in tables])
-        return self._table.read().where(is_wanted).select(*LOG_COLUMNS)
+    def messages(self, tables: Sequence[SourceTable] | None = None) -> DataFrame:
+        """The whole change log, or that of some tables, read from their folders only."""
+        rows = self._table.read()
+        if tables is not None:
+            rows = rows.where(F.col("table_folder").isin([table.name for table in tables]))
+        return rows.select(*LOG_COLUMNS)
 
     def contents(self) -> DataFrame:
         """Counts per table and day, from the stored files."""

@@ -56,11 +56,12 @@ class LivePurchaseTotals:
         run_stream(stream, self.write_batch, self._folder, "purchase_totals", every)
 
     def write_batch(self, log: DataFrame, batch_id: int) -> None:
-        with staged(totals.sales_changes(log)) as changes:
-            touched = changes.select(_ORDER).distinct()
+        with (
+            staged(totals.sales_changes(log)) as changes,
+            staged(changes.select(_ORDER).distinct()) as touched,
+            staged(self._items.read(before=batch_id, matching=touched)) as old_items,
+        ):
             old_orders = self._orders.read(before=batch_id, matching=touched)
-            old_items = self._items.read(before=batch_id, matching=touched)
-
             rivals = totals.order_changes(changes).unionByName(old_orders)
             orders = self._orders.upsert(latest(rivals, ORDERS.key), batch_id)
 
@@ -101,8 +102,10 @@ class LiveRetention:
         run_stream(needed, self.write_batch, self._folder, f"retention_{self._year}", every)
 
     def write_batch(self, orders: DataFrame, batch_id: int) -> None:
-        with staged(cohorts.yearly_activity(orders, self._year)) as arrived:
-            old = self._customers.read(before=batch_id, matching=arrived.select(CUSTOMER))
+        with (
+            staged(cohorts.yearly_activity(orders, self._year)) as arrived,
+            staged(self._customers.read(batch_id, matching=arrived.select(CUSTOMER))) as old,
+        ):
             merged = (
                 arrived.unionByName(old)
                 .groupBy(CUSTOMER)

@@ -50,6 +50,7 @@ class Loader:
     def load_snapshot(self, exports: Exports, taken_at: datetime) -> datetime:
         """Start the vault from exports unless it has a complete snapshot, and return its time."""
         if stored := self.vault.snapshot_time():
+            self.vault.require(self.targets)
             return stored
         self.load_batch(Batch().with_exports(exports, taken_at))
         self.vault.record_snapshot(taken_at)
@@ -74,4 +75,4 @@ class Loader:
                 table.insert(vault_rows.link_rows(target, rows))
             case Satellite():
                 precedence = () if self.keep_stored else PRECEDENCE
-                table.insert(vault_rows.satellite_rows(target, rows), precedence, target.time)
+                table.insert(vault_rows.satellite_rows(target, rows), precedence)

@@ -23,8 +23,9 @@ from strongroom.operators.frames import first_per, union_all
 from strongroom.operators.skew import lookup
 from strongroom.sources.change_log import MESSAGE_ID
 from strongroom.storage import files
-from strongroom.storage.append_only import AppendOnlyTable
+from strongroom.storage.append_only import SegmentedTable
 from strongroom.storage.published import PublishedTable
+from strongroom.storage.segments import zone_of_day, zone_of_key
 
 # Of satellite rows with one identity, origin 'snapshot' sorts before 'stream', and then the first
 # in log order wins.
@@ -35,6 +36,10 @@ REJECTED = "rejected_messages"
 _SNAPSHOT_MARKER = "snapshot_taken_at"
 
 
+class UnloadedVaultError(RuntimeError):
+    """A run that builds on earlier loads found a table that was never loaded."""
+
+
 @dataclass(frozen=True)
 class Vault:
     """A folder with one insert-only Parquet table per hub, link and satellite.
@@ -47,22 +52,28 @@ class Vault:
     path: str
 
     @property
-    def registry(self) -> AppendOnlyTable:
+    def registry(self) -> SegmentedTable:
         return self._table(REGISTRY, REGISTRY_DDL, [f"{REGISTRY}_key"])
 
     @property
-    def rejected(self) -> AppendOnlyTable:
-        return self._table(REJECTED, REJECTED_DDL, MESSAGE_ID)
+    def rejected(self) -> SegmentedTable:
+        return self._table(REJECTED, REJECTED_DDL, MESSAGE_ID, "broker_ts")
 
-    def table(self, spec: VaultTable) -> AppendOnlyTable:
+    def table(self, spec: VaultTable) -> SegmentedTable:
         """The table that loads write to.
 
         For a changes-only satellite that is a side table of all versions: one that repeats its
         predecessor today turns into a change if a late version lands between the two.
         """
-        changes_only = isinstance(spec, Satellite) and spec.changes_only
-        name = f"{spec.name}_versions" if changes_only else spec.name
-        return self._table(name, spec.ddl, spec.identity)
+        if not isinstance(spec, Satellite):
+            return self._table(spec.name, spec.ddl, spec.identity)
+        name = f"{spec.name}_versions" if spec.changes_only else spec.name
+        return self._table(name, spec.ddl, spec.identity, spec.time)
+
+    def require(self, specs: Sequence[VaultTable]) -> None:
+        """Refuse to go on unless each of the tables has been loaded, for an absent one reads empty."""
+        if absent := [spec.name for spec in specs if not self.table(spec).exists()]:
+            raise UnloadedVaultError(f"{self.path} first needs a full load of {', '.join(absent)}")
 
     def derived(self, name: str) -> PublishedTable:
         """A table that is computed from others and replaced whole."""
@@ -149,5 +160,8 @@ class Vault:
         names = self.entity_keys().selectExpr(*key, "business_key", "source_system_id")
         return lookup(history, names, key, counted_in=stored)
 
-    def _table(self, name: str, ddl: str, identity: Sequence[str]) -> AppendOnlyTable:
-        return AppendOnlyTable(self.spark, f"{self.path}/{name}", ddl, identity)
+    def _table(
+        self, name: str, ddl: str, identity: Sequence[str], time: str | None = None
+    ) -> SegmentedTable:
+        zone = zone_of_day(time) if time else zone_of_key(identity[0])
+        return SegmentedTable(self.spark, f"{self.path}/{name}", ddl, identity, zone=zone)

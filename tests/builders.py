@@ -1,8 +1,10 @@
-"""Hand-made change logs. All ids and values in the tests are made up."""
+"""Hand-made change logs and exports. All ids and values in the tests are made up."""
 
 from __future__ import annotations
 
 import json
+import os
+import time
 from base64 import b64encode
 from collections.abc import Sequence
 from datetime import datetime, timedelta
@@ -11,10 +13,12 @@ from itertools import count
 from pathlib import Path
 from uuid import uuid4
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from strongroom.model.sources import EXPORTED_TABLES
 from strongroom.sources.change_log import change_log_path, read_change_log
 from tests.messy_shop import EPOCH, LOG_SCHEMA
 
@@ -63,18 +67,30 @@ def change(table: str, at: datetime, op: str = "u", lsn: int | None = 1, **image
     return delivery(table, image | said)
 
 
-def land(table: pa.Table, folder: Path | str) -> None:
+def land(table: pa.Table, folder: Path | str, days_old: int = 0) -> None:
     """Let rows arrive as one more file of a table, which stays hidden until it is complete."""
     Path(folder).mkdir(parents=True, exist_ok=True)
     name = f"{uuid4().hex}.parquet"
     pq.write_table(table, f"{folder}/_{name}")
+    os.utime(f"{folder}/_{name}", (time.time() - days_old * 86_400,) * 2)
     Path(folder, f"_{name}").rename(Path(folder, name))
 
 
-def land_messages(data_dir: Path, deliveries: Sequence[dict]) -> str:
+def land_messages(data_dir: Path | str, deliveries: Sequence[dict]) -> str:
     land(pa.Table.from_pylist(deliveries, LOG_SCHEMA), change_log_path(str(data_dir)))
     return str(data_dir)
 
 
 def log_of(spark: SparkSession, folder: Path, deliveries: Sequence[dict]) -> DataFrame:
     return read_change_log(spark, land_messages(folder / uuid4().hex, deliveries))
+
+
+def shop_of(data_dir: Path, **exports: Sequence[dict]) -> str:
+    """A data folder with these rows by export name. All other rows and values are left out."""
+    for table in EXPORTED_TABLES:
+        types = {table.serial_id: "bigint", **{field.name: field.type for field in table.fields}}
+        nulls = (f"NULL::{type.removesuffix('_ntz')} AS {name}" for name, type in types.items())
+        schema = pa.table(duckdb.sql(f"SELECT {', '.join(nulls)}")).schema
+        rows = pa.Table.from_pylist(exports.get(table.export, []), schema)
+        land(rows, data_dir / f"{table.export}.parquet")
+    return str(data_dir)

@@ -48,16 +48,22 @@ def strained(spark):
     return session
 
 
+def _data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def shop() -> str:
     """A data folder with realistic tables."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_shop() -> str:
     """The same with enough rows to measure estimates and predictions."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return _data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from strongroom.catalog import define_cohort_view
 from strongroom.cli import main
 from strongroom.plans.registry import JOBS
 from tests.builders import change, day, land_messages, skus_with_one_id
@@ -23,6 +24,18 @@ def test_options_reach_the_job_and_the_report_becomes_a_view(spark, shop, tmp_pa
         assert max(row.cohort_month for row in report.collect()) == date(2023, 12, 1)
 
 
+def test_sql_reads_the_cohort_view_over_a_loaded_file(spark, tmp_path, capsys):
+    # The order is made up for the test.
+    at = "2023-03-04 00:00:00"
+    order = f"o1,u1,N1,{at},paid,7,0,0,0,7,EUR,a1,standard,,,card,paid,{at},,t,{at},{at},web,web"
+    (tmp_path / "export.txt").write_text(f"header\n{order}\n")
+    out = ["--out-dir", f"{tmp_path}/warehouse"]
+    define_cohort_view(spark.newSession(), out[1], 2023)
+    assert main(["load_csv", *out, "--files", f"orders={tmp_path}/export.txt"]) == 0
+    assert main(["sql", *out, "--query", "SELECT cohort_month FROM cohort_report"]) == 0
+    assert "2023-03-01" in capsys.readouterr().out
+
+
 def test_a_refused_mart_fails_the_command_and_sql_sees_the_old_one(spark, tmp_path, capsys):
     out = ["--out-dir", f"{tmp_path}/warehouse"]
     first, second = skus_with_one_id()

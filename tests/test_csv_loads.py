@@ -1,15 +1,18 @@
 from __future__ import annotations
 
+import re
 from functools import partial
+from random import Random
 
 import pytest
 
-from strongroom.ingest.load import SourceStore
+from strongroom.ingest.load import SourceStore, load_named_files
 from strongroom.model.sources import ORDER_STATUS_HISTORY, TABLES, USERS
 from strongroom.operators.frames import union_all
 from strongroom.plans.csv_loads import csv_bulk_load, csv_insert_new_users
 from strongroom.sources.csv_files import read_csv_files
 from strongroom.sources.exports import read_export
+from tests.builders import shop_of
 from tests.compare import assert_as_defined, assert_rows, duck
 
 
@@ -39,16 +42,52 @@ def test_records_span_lines_and_splits(tiny_splits, tmp_path, line_end):
     records = ["header", 'a,"b\r\nc"', "", '"' + 'long ""line""\n' * 20 + '",é', '"x",""', "last"]
     write_file(tmp_path, "users/a b+c.csv", line_end.join(records) + line_end)
     found = read_csv_files(tiny_splits, str(tmp_path))
-    lines = [0, 1, 3, 4, 25, 26]
-    assert_rows(found, [("users/a b+c.csv", *record) for record in zip(lines, records)])
+    lines = [(1, 1), (2, 3), (4, 4), (5, 25), (26, 26), (27, 27)]
+    assert_rows(found, [("users/a b+c.csv", n, records[n], *lines[n]) for n in range(6)])
 
 
-def test_an_unclosed_quote_loses_no_text_and_builds_no_giant_record(tiny_splits, tmp_path):
-    lines = ["header", '"open', *(f"line {n}" for n in range(9))]
-    write_file(tmp_path, "users/1.csv", "\n".join(lines))
-    records = read_csv_files(tiny_splits, str(tmp_path), max_record_lines=4).orderBy("record_no")
-    pieces = [row.record_text.split("\n") for row in records.collect()]
-    assert pieces == [lines[:1], lines[1:5], lines[5:9], lines[9:]]
+def test_random_files_are_cut_as_a_reader_from_the_start_would(tiny_splits, tmp_path):
+    random, expected = Random(0), []
+    field = r'(?:"(?:[^"]|"")*+"?)?[^,\n]*'
+    for name in map(str, range(12)):
+        text = "".join(random.choices('""",,\n\na', k=90)) + "\n"
+        write_file(tmp_path, name, text)
+        for number, record in enumerate(re.finditer(f"(?s)(?=.){field}(?:,{field})*\n?", text)):
+            lines = (1 + text.count("\n", 0, place) for place in (record.start(), record.end() - 1))
+            expected.append((name, number, *lines))
+    assert_rows(read_csv_files(tiny_splits, str(tmp_path)).drop("record_text"), expected)
+
+
+def test_an_unclosed_quote_takes_the_rest_of_its_file_without_gathering_it(tiny_splits, tmp_path):
+    write_file(tmp_path, "users/1.csv", "\n".join(["header", '"open', *["line"] * 9]))
+    records = read_csv_files(tiny_splits, str(tmp_path)).drop("file_name")
+    assert_rows(records, [(0, "header", 1, 1), (1, '"open', 2, 11)])
+
+
+def test_a_stray_quote_spoils_only_its_record_and_length_is_no_fault(spark, tmp_path):
+    long_id = "line\n" * 20_000
+    write_file(tmp_path / "csv", "users/1.csv", users_file("u1", '5" x', "u3", f'"{long_id}"', "u5"))
+    users = csv_insert_new_users(spark, shop_of(tmp_path / "data"), csv_dir=f"{tmp_path}/csv")
+    assert_rows(users.select("user_external_id"), [("u1",), ("u3",), (long_id,), ("u5",)])
+
+
+def test_every_file_is_reported(spark, tmp_path):
+    texts = {"top.csv": users_file("u1"), "users/deep/1.txt": users_file("u2"), "users/0.csv": ""}
+    for name, text in texts.items():
+        write_file(tmp_path, name, text)
+    report = csv_bulk_load(spark, "", csv_dir=str(tmp_path)).select("file_name", "records", "loaded")
+    assert_rows(report, zip(texts, [1, 1, 0], [False, True, True]))
+
+
+def test_named_files_load_into_named_tables_once(spark, tmp_path):
+    texts = {"a [1]*.dat": users_file("u1"), "_b": users_file("u2"), "c": users_file("u3", '"')}
+    pairs = [(str(write_file(tmp_path, name, text)), "users") for name, text in texts.items()]
+    store = SourceStore(spark, f"{tmp_path}/tables")
+    for _ in range(2):
+        records = load_named_files(store, pairs).select("record_no", "reason", "loaded")
+        assert_rows(records, [(1, None, True)] * 2 + [(1, None, False), (2, "shape", False)])
+    assert_rows(store.table(USERS).read().select("user_external_id"), [("u1",), ("u2",)])
+    assert_rows(store.rejected_lines.read(), [(f"users/{tmp_path}/c", 2, 3, 3, "shape")])
 
 
 def test_tables_survive_a_round_trip_through_csv_files(spark, shop, tmp_path):

@@ -9,12 +9,13 @@ import pytest
 from strongroom.catalog import register_views
 from strongroom.marts.deliveries import DELIVERY_MART
 from strongroom.marts.purchases import PURCHASE_MART
+from strongroom.marts.refresh import Mart, refresh, refresh_period
 from strongroom.marts.totals import PurchaseTotals, differences
 from strongroom.model.vault import HUB_USER
 from strongroom.plans import marts
-from strongroom.plans.nightly import BrokenVaultError, warehouse_nightly_run
+from strongroom.plans.nightly import BrokenVaultError, warehouse_full_history_run, warehouse_nightly_run
 from strongroom.sources.change_log import read_change_log
-from strongroom.vault.store import Vault
+from strongroom.vault.store import UnloadedVaultError, Vault
 from tests.builders import cents, change, day, land_messages, log_of, skus_with_one_id
 from tests.compare import assert_as_defined, assert_rows
 
@@ -34,11 +35,48 @@ def test_a_clashing_key_keeps_the_old_mart_but_returns_the_rows(spark, tmp_path,
 
 
 def test_a_daily_run_can_leave_old_messages_or_all_of_them_unread(spark, tmp_path):
-    sales = [{**item(day(1), product_sku=f"day {n}"), "broker_ts": day(n)} for n in (1, 2)]
-    data_dir = land_messages(tmp_path / "data", sales)
-    refresh = partial(marts.purchase_analytics_refresh, spark, data_dir, f"{tmp_path}/warehouse")
-    assert_rows(refresh(since=day(2)).select("product_sku"), [("day 2",)])
-    assert_rows(refresh(skip_load=True).select("product_sku"), [("day 2",)])
+    sales = [{**item(day(1), product_sku=f"day {n}"), "broker_ts": day(n)} for n in (1, 2, 3)]
+    data_dir = land_messages(tmp_path / "data", sales[:1])
+    run = partial(marts.purchase_analytics_refresh, spark, data_dir, f"{tmp_path}/warehouse")
+    run()
+    land_messages(tmp_path / "data", sales[1:])
+    assert_rows(run(skip_load=True).select("product_sku"), [("day 1",)])
+    assert_rows(run(since=day(3)).select("product_sku"), [("day 1",), ("day 3",)])
+
+
+@pytest.mark.parametrize(
+    "job, option",
+    [
+        (marts.purchase_analytics_refresh, {"skip_load": True}),
+        (marts.purchase_analytics_refresh, {"since": day(2)}),
+        (marts.warehouse_delivery_refresh, {"skip_load": True}),
+        (marts.warehouse_delivery_vault_daily, {}),
+        (warehouse_nightly_run, {"since": day(2)}),
+    ],
+)
+def test_an_unloaded_vault_never_replaces_a_mart(spark, messy, tmp_path, job, option):
+    tables = [mart.table(spark, str(tmp_path)) for mart in (PURCHASE_MART, DELIVERY_MART)]
+    for table in tables:
+        table.replace(spark.sql(f"SELECT DATE '2024-12-01' AS {table.date_column}, 1 AS id"))
+    with pytest.raises(UnloadedVaultError):
+        job(spark, messy, str(tmp_path), **option)
+    assert [table.release_number() for table in tables] == [1, 1]
+
+
+def test_clashing_dates_are_returned_but_not_published(spark, tmp_path):
+    mart, ddl = Mart("sales", "day", ("id",)), "day date, id int"
+    first, second = day(1).date(), day(2).date()
+    old = refresh(mart, spark.createDataFrame([(first, 1), (second, 1)], ddl), str(tmp_path))
+    clashing = spark.createDataFrame([(second, 2)] * 2, ddl)
+    rows = refresh_period(mart, old, clashing, str(tmp_path), second, second)
+    assert_rows(rows, [(first, 1, False), (second, 2, True), (second, 2, True)])
+    assert_rows(mart.table(spark, str(tmp_path)).read(), old)
+
+
+def test_the_full_history_run_can_be_repeated(spark, messy, tmp_path):
+    warehouse_full_history_run(spark, messy, str(tmp_path))
+    again = warehouse_full_history_run(spark, messy, str(tmp_path), export_time=day(1))
+    assert_as_defined(again, "warehouse_full_history_run", messy)
 
 
 def test_deliveries_are_weighted_by_items_and_customers(spark, tmp_path):
@@ -57,9 +95,9 @@ def test_deliveries_are_weighted_by_items_and_customers(spark, tmp_path):
 
 
 def test_a_daily_refresh_leaves_the_files_of_other_dates_alone(spark, messy, tmp_path):
-    refresh = partial(marts.warehouse_delivery_daily_refresh, spark, messy, str(tmp_path))
-    before = refresh()
-    after = refresh(business_date=date(2025, 1, 7), look_back_days=0)
+    run = partial(marts.warehouse_delivery_daily_refresh, spark, messy, str(tmp_path))
+    before = run()
+    after = run(business_date=date(2025, 1, 7), look_back_days=0)
     assert_rows(after.drop("refreshed"), before.drop("refreshed"))
     changed = set(after.inputFiles()) ^ set(before.inputFiles())
     assert changed and all("shipment_date=2025-01-07" in path for path in changed)
@@ -106,7 +144,7 @@ def test_the_nightly_run_can_be_repeated_and_queried_but_stops_at_damage(spark,
     from_mart = "SELECT product_sku, sum(purchase_qty) FROM purchase_analytics GROUP BY ALL"
     assert_rows(spark.sql(from_vault), spark.sql(from_mart))
 
-    vault.read(HUB_USER).limit(1).write.mode("append").parquet(vault.table(HUB_USER).path)
+    vault.table(HUB_USER).segments.add(vault.read(HUB_USER).limit(1))
     with pytest.raises(BrokenVaultError, match="hub_user"):
         warehouse_nightly_run(spark, messy, vault.path)
     assert DELIVERY_MART.table(spark, vault.path).release_number() == 2

@@ -8,8 +8,9 @@ import pyarrow as pa
 import pytest
 
 from strongroom.storage import scratch
-from strongroom.storage.append_only import AppendOnlyTable
+from strongroom.storage.append_only import AppendOnlyTable, SegmentedTable
 from strongroom.storage.published import PublishedTable
+from strongroom.storage.segments import MERGE_FROM, zone_of_day, zone_of_key
 from strongroom.storage.upserts import UpsertTable
 from tests.builders import land
 from tests.compare import assert_rows
@@ -39,6 +40,31 @@ def test_files_left_by_a_killed_job_never_become_rows(spark, tmp_path):
     assert_rows(table.read(), [("a", 1)])
 
 
+def test_many_batches_stay_few_files_and_a_repeat_adds_none(spark, tmp_path):
+    table = SegmentedTable(spark, str(tmp_path), "id bigint", ["id"], zone=zone_of_key("id"))
+    table.insert(spark.range(100, 20_000, numPartitions=1))
+    (large,) = table.read().inputFiles()
+    for number in range(2 * MERGE_FROM):
+        table.insert(spark.range(number + 1, numPartitions=1))
+        assert len(table.read().inputFiles()) <= MERGE_FROM + 1
+    assert large in table.read().inputFiles()
+    assert_rows(table.read().where("id < 100"), spark.range(2 * MERGE_FROM))
+
+    written = set(tmp_path.rglob("*"))
+    table.insert(spark.range(5))
+    assert set(tmp_path.rglob("*")) == written
+
+
+def test_a_batch_with_a_late_row_asks_the_scan_for_its_own_days_only(spark, tmp_path, capsys):
+    ddl = "day date"
+    table = SegmentedTable(spark, str(tmp_path), ddl, ["day"], zone=zone_of_day("day"))
+    table.insert(spark.createDataFrame([(MONDAY,), (TUESDAY,), (WEDNESDAY,)], ddl))
+    near = table.near(spark.createDataFrame([(MONDAY,), (WEDNESDAY,)], ddl))
+    near.explain("formatted")
+    assert "PushedFilters: [In(_zone" in capsys.readouterr().out
+    assert_rows(near, [(MONDAY,), (WEDNESDAY,)])
+
+
 def test_readers_keep_their_release_and_a_failed_write_shows_nothing(spark, tmp_path):
     table = PublishedTable(spark, str(tmp_path))
     first = table.replace(spark.range(2)).read()
@@ -70,6 +96,21 @@ def test_upserts_can_be_replayed_even_across_compactions(spark, tmp_path):
         assert_rows(table.read(), states[batch_id + 1])
 
 
+def test_small_upserts_neither_read_nor_rewrite_a_large_table(spark, tmp_path, capsys):
+    table = UpsertTable(spark, str(tmp_path), DDL, ["key"], compact_after=2)
+    (large,) = table.upsert(
+        spark.range(20_000, numPartitions=1).selectExpr("STRING(id) AS key", "id AS rank"), 0
+    ).inputFiles()
+    for batch_id in range(1, 5):
+        row = f"SELECT '{batch_id}' AS key, -1L AS rank, {batch_id == 1} AS is_deleted"
+        table.upsert(spark.sql(row), batch_id)
+    found = table.read(matching=spark.createDataFrame([("1",), ("2",), ("9",)], "key string"))
+    found.explain("formatted")
+    assert "In(_zone" in capsys.readouterr().out
+    assert_rows(found, [("2", -1), ("9", 9)])
+    assert large in table.read().inputFiles() and len(table.read().inputFiles()) < 5
+
+
 def test_staging_uses_the_shared_folder_and_removes_only_its_own_files(spark):
     root = Path(spark.conf.get("spark.checkpoint.dir"))
     kept = scratch.materialize(spark.range(3))

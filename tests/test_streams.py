@@ -1,10 +1,12 @@
-"""Streams reach their defined result however the input is cut, and despite a crash."""
+"""Streams reach their defined result however the input is cut or dated, and despite a crash."""
 
 from __future__ import annotations
 
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from functools import partial
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -12,14 +14,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from strongroom.model.sources import ENTITY_TABLES
 from strongroom.model.vault import SAT_ORDER_FINANCIAL
 from strongroom.plans import streams
 from strongroom.plans.registry import JOBS
 from strongroom.sources.change_log import stream_change_log
+from strongroom.sources.exports import read_exports
 from strongroom.streaming.archive import RawArchive
+from strongroom.streaming.broker import archive_and_load
 from strongroom.vault.audit import integrity
 from strongroom.vault.store import Vault
-from tests.builders import land
+from tests.builders import change, day, delivery, land, land_messages, shop_of
 from tests.compare import assert_as_defined
 
 PARTS = 3
@@ -34,11 +39,11 @@ STREAMED_TABLES = {
 
 
 def land_part(data_dir, inbox, tables, part):
-    """Let a random third of each table arrive."""
+    """Let a random third of each table arrive, in a file dated a month before the last."""
     for name in tables:
         rows = pq.read_table(f"{data_dir}/{name}.parquet")
         parts = np.random.default_rng(len(name)).integers(PARTS, size=len(rows))
-        land(rows.filter(parts == part), f"{inbox}/{name}.parquet")
+        land(rows.filter(parts == part), f"{inbox}/{name}.parquet", days_old=30 * part)
 
 
 def crash_after_each_write(monkeypatch):
@@ -91,9 +96,14 @@ def test_a_running_service_takes_files_as_they_land(spark, messy, tmp_path):
 
 
 def test_the_snapshot_is_taken_only_once(spark, messy, tmp_path):
-    streams.vault_snapshot_then_stream(spark, messy, str(tmp_path))
+    inbox, out_dir = f"{tmp_path}/inbox", f"{tmp_path}/warehouse"
+    shutil.copytree(messy, inbox, ignore=shutil.ignore_patterns("change_events.*"))
+    land_part(messy, inbox, ["change_events"], 0)
+    streams.vault_snapshot_then_stream(spark, inbox, out_dir)
+    for part in range(1, PARTS):
+        land_part(messy, inbox, ["change_events"], part)
     later = datetime(2025, 1, 20)
-    again = streams.vault_snapshot_then_stream(spark, messy, str(tmp_path), export_time=later)
+    again = streams.vault_snapshot_then_stream(spark, inbox, out_dir, export_time=later)
     assert_as_defined(again, "vault_snapshot_then_stream", messy)
 
 
@@ -111,3 +121,37 @@ def test_a_large_archive_drops_repeats_from_earlier_batches(strained, messy, tmp
     archive = RawArchive(strained, out_dir)
     archive.follow(stream_change_log(strained, inbox, batch_bytes=1))
     assert_as_defined(archive.contents(), "stream_raw_archive", messy)
+
+
+def test_one_broker_stream_feeds_archive_and_vault_across_a_crash(spark, tmp_path, monkeypatch):
+    user = partial(change, "users", user_external_id="u1", status="active")
+    outcomes = [
+        (user(day(12), lsn=2), "same_time", None),
+        (user(day(10)), "before_snapshot", None),
+        (user(day(12), lsn=1), "loaded", day(11)),
+        (user(day(11)), "loaded", day(10)),
+        (user(day(13), status=None), "bare", None),
+        (user(day(14), op="d"), "delete", None),
+        (change("user_status_history", day(1), user_external_id="u1"), "other_table", None),
+        (delivery("users", "{"), "rejected", None),
+        (delivery("users", None), "tombstone", None),
+    ]
+    messages = [message for message, *_ in outcomes]
+    inbox = shop_of(tmp_path / "inbox", shop_users=[{"user_external_id": "u1"}])
+
+    def run():
+        records = stream_change_log(spark, inbox).selectExpr(
+            *("topic", "partition_id AS partition", "log_offset AS offset"),
+            *("BINARY(message_key) AS key", "BINARY(message_value) AS value"),
+            "TIMESTAMP(broker_ts) AS timestamp",
+        )
+        exports = read_exports(spark, inbox, ENTITY_TABLES)
+        return archive_and_load(Vault(spark, f"{tmp_path}/warehouse"), records, exports, day(10))
+
+    land_messages(inbox, messages[:2])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        crash_after_each_write(patch)
+        run()
+    land_messages(inbox, messages)
+    found = run().orderBy("log_offset").select("outcome", "previous_load_date").collect()
+    assert found == [outcome[1:] for outcome in outcomes]

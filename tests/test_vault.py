@@ -13,7 +13,7 @@ from strongroom.vault.audit import integrity
 from strongroom.vault.load import Loader, register_systems
 from strongroom.vault.store import Vault
 from tests.builders import cents, change, day, delivery, log_of
-from tests.compare import assert_rows
+from tests.compare import assert_as_defined, assert_rows
 
 user = partial(change, "users", user_external_id="u1")
 product = partial(change, "products", product_sku="p1")
@@ -126,3 +126,10 @@ def test_merging_into_the_copy_of_a_table_again_changes_nothing(spark, messy, tm
 def test_a_hub_increment_inserts_nothing_the_second_time(spark, messy, tmp_path):
     assert not vault_loads.vault_hub_increment(spark, messy, str(tmp_path)).isEmpty()
     assert vault_loads.vault_hub_increment(spark, messy, str(tmp_path)).isEmpty()
+
+
+def test_a_merge_does_not_take_a_killed_first_load_for_a_finished_one(spark, messy, tmp_path):
+    for leftover in ("_temporary", "data/write=w1/_temporary"):
+        (tmp_path / model.SAT_ORDER_DETAILS.name / leftover).mkdir(parents=True)
+    merged = history.history_incremental_merge(spark, messy, str(tmp_path))
+    assert_as_defined(merged, "history_incremental_merge", messy)

@@ -160,11 +160,6 @@ def _originals(catalog: DataFrame, revisit_bytes: int) -> DataFrame:
     return named.select("page_id", "digest", "original").distinct()
 
 
-def _uri(spark: SparkSession, folder: str) -> str:
-    system, location = files.locate(spark, folder)
-    return system.makeQualified(location).toUri().toString()
-
-
 def write_warc(
     pages: DataFrame,
     folder: str,
@@ -193,7 +188,7 @@ def write_warc(
         raise FileExistsError(f"{folder} already holds an archive")
     system, location = files.locate(spark, folder)
     system.mkdirs(location)
-    uri, date = _uri(spark, folder), f"{captured_at:%Y-%m-%dT%H:%M:%SZ}"
+    uri, date = files.uri(spark, folder), f"{captured_at:%Y-%m-%dT%H:%M:%SZ}"
 
     def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (
@@ -268,7 +263,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     ``payload_bytes`` and ``payload_digest`` as the headers state them, ``payload`` (null in a
     revisit) and ``file``. A damaged record or a file with missing records is an error.
     """
-    uri = _uri(spark, folder)
+    uri = files.uri(spark, folder)
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = FileSystem.from_uri(uri)

@@ -24,7 +24,9 @@ COHORT_VIEW = "cohort_report"
 _MARTS = (PURCHASE_MART, PURCHASE_TOTALS, DELIVERY_MART)
 
 
-def define_cohort_view(spark: SparkSession, folder: str, year: int, name: str = COHORT_VIEW) -> None:
+def define_cohort_view(
+    spark: SparkSession, folder: str, year: int, name: str = COHORT_VIEW
+) -> None:
     """Keep a year's cohort report as a named view over the folder's ``orders`` table.
 
     Only the definition is stored, so every reader sees the orders that are there at that time.
@@ -38,7 +40,8 @@ def define_cohort_view(spark: SparkSession, folder: str, year: int, name: str =
 
 
 def _cohort_view(store: SourceStore, path: str) -> DataFrame:
-    return cohorts.report(store.table(ORDERS).read(), **json.loads(files.read_text(store.spark, path)))
+    definition = json.loads(files.read_text(store.spark, path))
+    return cohorts.report(store.table(ORDERS).read(), definition["year"])
 
 
 def _readers(vault: Vault) -> dict[str, Callable[[], DataFrame]]:

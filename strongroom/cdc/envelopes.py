@@ -28,8 +28,8 @@ _NESTED_PARTS = f"struct<before:{_OBJECT},after:{_OBJECT},source:{_OBJECT}>"
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _TOPIC_TABLE = "substring_index(substring_index(concat(topic, '..'), '.', 3), '.', -1)"
 
-# The parser would print 1.50 as 1.5, 1e3 as 1000.0 and -0 as 0. So in the rare message that may hold
-# such a literal, the numbers outside strings are put in quotes first.
+# The parser would print 1.50 as 1.5, 1e3 as 1000.0 and -0 as 0. So in the rare message that may
+# hold such a literal, the numbers outside strings are put in quotes first.
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?=[\s,}])"
 _UP_TO_A_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^":]++|:(?!\s*+{_NUMBER}))*+:\s*+)({_NUMBER})'
 _WITH_NUMBERS_AS_WRITTEN = rf"""IF(

@@ -132,7 +132,7 @@ def load_files(store: SourceStore, records: DataFrame) -> DataFrame:
 def load_named_files(store: SourceStore, pairs: Iterable[tuple[str, str]]) -> DataFrame:
     """Load each file ``(path, table)`` entirely or not at all.
 
-    The result has a row per record: its lines, its ``reason`` if it is bad, and if it was ``loaded``.
+    The result has a row per record: its lines, its ``reason`` if it is bad, and ``loaded``.
     """
     records = read_named_csv_files(store.spark, pairs)
     with _verdicts(store, records, TABLES) as (judged, bad):

@@ -100,9 +100,9 @@ def _shipped_in_vault(vault: Vault, is_wanted: str) -> DataFrame:
         .join(origins, _SHIPMENT, "left")
     )
     # The two halves of a left join, for only an inner join can salt a shipment with many orders.
-    halves = [lookup(contents, shipments, _SHIPMENT, "inner"), shipments.where("first_order IS NULL")]
+    filled = lookup(contents, shipments, _SHIPMENT, "inner")
     is_late = f"{DELIVERED_LATE} AND {_ORDER} <=> first_order AS is_late"
-    shipped = union_all(halves).selectExpr("*", is_late)
+    shipped = union_all([filled, shipments.where("first_order IS NULL")]).selectExpr("*", is_late)
     return _summed_per_order(shipped, _WAREHOUSE, _ORDER).drop("dispatch_times")
 
 

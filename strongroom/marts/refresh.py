@@ -32,8 +32,8 @@ def refresh(
 ) -> DataFrame:
     """Replace the whole mart with the rows or, if it has been published, only the given dates.
 
-    The rows are written once, as a draft. If two of them share the mart's key, the stored mart stays
-    as it was and an error is logged. They are returned either way, so the clash can be looked into.
+    The rows are written once, as a draft. If two of them share the mart's key, the stored mart
+    stays as it was and an error is logged. They are returned either way, to be looked into.
     """
     table = mart.table(rows.sparkSession, folder)
     draft = table.draft(rows)

@@ -85,9 +85,8 @@ class PurchaseTotals:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = PURCHASE_TOTALS.table(spark, folder)
-        self._ledger = SegmentedTable(
-            spark, f"{folder}/sales_ledger", _LEDGER_DDL, ["position"], zone=zone_of_day("load_date")
-        )
+        path, day = f"{folder}/sales_ledger", zone_of_day("load_date")
+        self._ledger = SegmentedTable(spark, path, _LEDGER_DDL, ["position"], zone=day)
 
     def build(self, log: DataFrame) -> None:
         """Take the messages in, and compute all totals anew."""

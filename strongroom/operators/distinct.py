@@ -12,7 +12,9 @@ FAN_OUT = 100
 
 
 @tidy
-def _count_by_class(groups: DataFrame, members: DataFrame, via: str, crowded: DataFrame) -> DataFrame:
+def _count_by_class(
+    groups: DataFrame, members: DataFrame, via: str, crowded: DataFrame
+) -> DataFrame:
     """Per group and ``class``, lower bounds of the members reached, of which one is exact.
 
     A member's class is the set of crowded keys that it belongs to, known by a 128-bit hash. Through

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -126,7 +127,8 @@ def warehouse_delivery_daily_refresh(
     tables = [SHIPMENTS, ORDERS, ORDER_ITEMS, WAREHOUSES]
     shipments, *others = read_exports(spark, data_dir, tables).values()
     settled = shipments.where(f"updated_at < {instant(first_load_until)}")
-    mart = stored_or_built(DELIVERY_MART, spark, folder, lambda: deliveries.from_exports(settled, *others))
+    first_mart = partial(deliveries.from_exports, settled, *others)
+    mart = stored_or_built(DELIVERY_MART, spark, folder, first_mart)
 
     period = business_date - timedelta(look_back_days), business_date
     rows = deliveries.for_dates(*period, shipments, *others)

@@ -141,7 +141,8 @@ def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     root = files.uri(spark, folder)
     text = spark.read.text(files.literal(folder), lineSep="\n", recursiveFileLookup=True)
     start = len(re.sub(_SCHEME, "", root)) + 1
-    return _records(text, {uri: unquote(re.sub(_SCHEME, "", uri)[start:]) for uri in text.inputFiles()})
+    names = {uri: unquote(re.sub(_SCHEME, "", uri)[start:]) for uri in text.inputFiles()}
+    return _records(text, names)
 
 
 def read_named_csv_files(spark: SparkSession, pairs: Iterable[tuple[str, str]]) -> DataFrame:

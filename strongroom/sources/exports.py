@@ -13,7 +13,7 @@ Exports = dict[SourceTable, DataFrame]
 
 DEFAULT_BATCH_BYTES = 64 * 2**30
 
-# By default Spark passes over a file that is dated a week before the newest, such as a restored one.
+# By default Spark passes over a file dated a week before the newest, such as a restored one.
 _ANY_AGE = "365000d"
 
 

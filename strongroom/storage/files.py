@@ -26,8 +26,8 @@ def literal(path: str) -> str:
 
 
 def copy(spark: SparkSession, source: str, target: str) -> None:
-    ends, settings = (*locate(spark, source), *locate(spark, target)), spark._jsc.hadoopConfiguration()
-    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, False, settings)
+    ends = (*locate(spark, source), *locate(spark, target))
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, False, spark._jsc.hadoopConfiguration())
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -63,7 +63,8 @@ class Segments:
         sizes = self.table.sizes(release)
         first = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), len(sizes))
         if len(sizes) - first >= self.merge_from:
-            rows = self._zoned(condense(self.read(Release(release.schema, release.folders[first:]))))
+            newest = Release(release.schema, release.folders[first:])
+            rows = self._zoned(condense(self.read(newest)))
             merged = self.table.draft(rows.hint("rebalance", _ZONE).sortWithinPartitions(_ZONE))
             self.table.publish(Release(release.schema, release.folders[:first] + merged.folders))
 

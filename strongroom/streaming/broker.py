@@ -59,7 +59,8 @@ def archive_and_load(
     and a batch is archived first, so the vault never holds what the archive could not rebuild.
     """
     register_systems(vault)
-    archive, loader = RawArchive(vault.spark, vault.path), Loader(vault, ENTITY_VAULT, set_aside=True)
+    archive = RawArchive(vault.spark, vault.path)
+    loader = Loader(vault, ENTITY_VAULT, set_aside=True)
     taken_at = loader.load_snapshot(exports, export_time)
 
     def write_batch(log: DataFrame, batch_id: int) -> None:

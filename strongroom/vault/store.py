@@ -71,7 +71,7 @@ class Vault:
         return self._table(name, spec.ddl, spec.identity, spec.time)
 
     def require(self, specs: Sequence[VaultTable]) -> None:
-        """Refuse to go on unless each of the tables has been loaded, for an absent one reads empty."""
+        """Refuse to go on unless each table has been loaded, for an absent one reads as empty."""
         if absent := [spec.name for spec in specs if not self.table(spec).exists()]:
             raise UnloadedVaultError(f"{self.path} first needs a full load of {', '.join(absent)}")
 

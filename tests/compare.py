@@ -39,10 +39,14 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Itera
         )
 
 
-def assert_as_defined(result: DataFrame, job: str, data_dir: str) -> None:
-    """The result has the columns, types and rows that the job's definition gives on the folder."""
+def assert_as_stated(result: DataFrame, sql: str, data_dir: str) -> None:
+    """The result has the columns, types and rows that the SQL gives on the folder."""
     with duck(data_dir) as connection:
-        defined = connection.sql(definition(job))
-        types = [_SPARK_TYPE.get(str(type), str(type).lower()) for type in defined.types]
-        assert result.dtypes == list(zip(defined.columns, types))
-        assert_rows(result, defined.fetchall())
+        stated = connection.sql(sql)
+        types = [_SPARK_TYPE.get(str(type), str(type).lower()) for type in stated.types]
+        assert result.dtypes == list(zip(stated.columns, types))
+        assert_rows(result, stated.fetchall())
+
+
+def assert_as_defined(result: DataFrame, job: str, data_dir: str) -> None:
+    assert_as_stated(result, definition(job), data_dir)

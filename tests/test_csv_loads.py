@@ -66,7 +66,8 @@ def test_an_unclosed_quote_takes_the_rest_of_its_file_without_gathering_it(tiny_
 
 def test_a_stray_quote_spoils_only_its_record_and_length_is_no_fault(spark, tmp_path):
     long_id = "line\n" * 20_000
-    write_file(tmp_path / "csv", "users/1.csv", users_file("u1", '5" x', "u3", f'"{long_id}"', "u5"))
+    text = users_file("u1", '5" x', "u3", f'"{long_id}"', "u5")
+    write_file(tmp_path / "csv", "users/1.csv", text)
     users = csv_insert_new_users(spark, shop_of(tmp_path / "data"), csv_dir=f"{tmp_path}/csv")
     assert_rows(users.select("user_external_id"), [("u1",), ("u3",), (long_id,), ("u5",)])
 
@@ -75,8 +76,9 @@ def test_every_file_is_reported(spark, tmp_path):
     texts = {"top.csv": users_file("u1"), "users/deep/1.txt": users_file("u2"), "users/0.csv": ""}
     for name, text in texts.items():
         write_file(tmp_path, name, text)
-    report = csv_bulk_load(spark, "", csv_dir=str(tmp_path)).select("file_name", "records", "loaded")
-    assert_rows(report, zip(texts, [1, 1, 0], [False, True, True]))
+    report = csv_bulk_load(spark, "", csv_dir=str(tmp_path))
+    verdicts = report.select("file_name", "records", "loaded")
+    assert_rows(verdicts, zip(texts, [1, 1, 0], [False, True, True]))
 
 
 def test_named_files_load_into_named_tables_once(spark, tmp_path):

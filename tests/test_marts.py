@@ -13,7 +13,11 @@ from strongroom.marts.refresh import Mart, refresh, refresh_period
 from strongroom.marts.totals import PurchaseTotals, differences
 from strongroom.model.vault import HUB_USER
 from strongroom.plans import marts
-from strongroom.plans.nightly import BrokenVaultError, warehouse_full_history_run, warehouse_nightly_run
+from strongroom.plans.nightly import (
+    BrokenVaultError,
+    warehouse_full_history_run,
+    warehouse_nightly_run,
+)
 from strongroom.sources.change_log import read_change_log
 from strongroom.vault.store import UnloadedVaultError, Vault
 from tests.builders import cents, change, day, land_messages, log_of, skus_with_one_id

@@ -145,8 +145,8 @@ def test_a_salted_lookup_equals_a_join(strained, how):
 
 
 def test_a_salted_lookup_reads_only_the_columns_it_needs(strained, shop, capsys):
-    items = read_export(strained, shop, ORDER_ITEMS)
-    sold = lookup(items, strained.range(9).toDF("quantity"), "quantity", "inner", salt_by="order_item_id")
+    items, sizes = read_export(strained, shop, ORDER_ITEMS), strained.range(9).toDF("quantity")
+    sold = lookup(items, sizes, "quantity", "inner", salt_by="order_item_id")
     sold.select("product_sku").explain("formatted")
     plan = capsys.readouterr().out
     read = set(re.findall(r"(\w+):", " ".join(re.findall("ReadSchema: (.*)", plan))))

@@ -25,7 +25,8 @@ def month(number: int) -> datetime:
 def test_required_columns_and_ranges(spark, tmp_path):
     item = partial(change, "order_items", day(1), order_external_id="o1", product_sku="a")
     broken = item(quantity=0, unit_price=cents(-150), total_price=cents(0))
-    shop = land_messages(tmp_path, [broken, broken, item(quantity=""), item(), item(op="d", quantity=-1)])
+    others = [item(quantity=""), item(), item(op="d", quantity=-1)]
+    shop = land_messages(tmp_path, [broken, broken, *others])
     required = quality.dq_required_columns(spark, shop).drop("source_table")
     assert_rows(
         required.where("column_name IN ('product_sku', 'quantity')"),
@@ -72,7 +73,10 @@ def test_keys_references_widths_and_totals(spark, tmp_path):
     )
     assert_rows(
         quality.dq_orphans(spark, shop),
-        [("shop_orders", "user_external_id", "u1", 1, True), ("order_items", "product_sku", "c", 2, False)],
+        [
+            ("shop_orders", "user_external_id", "u1", 1, True),
+            ("order_items", "product_sku", "c", 2, False),
+        ],
     )
     too_long = quality.dq_column_widths(spark, shop).where("too_long > 0")
     assert_rows(too_long, [("products", "currency", 3, 1, 4)])
@@ -112,7 +116,8 @@ def test_what_the_old_loader_makes_of_late_and_repeated_changes(spark, tmp_path)
     )
     faults = history.history_legacy_faults(spark, shop)
     assert_rows(faults, [("users", 1, 0, 1, 0), ("orders", 1, 1, 0, 1)])
-    behind = change_capture.cdc_late_changes(spark, shop).select("log_offset", "newest_seen", "behind_ms")
+    overtaken = change_capture.cdc_late_changes(spark, shop)
+    behind = overtaken.select("log_offset", "newest_seen", "behind_ms")
     assert_rows(behind, [(late["log_offset"], day(9), 2 * 86_400_000)])
 
 

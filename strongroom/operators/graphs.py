@@ -22,14 +22,22 @@ def _materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, stored.count()
 
 
-def _local_roots(ranked_edges: DataFrame) -> DataFrame:
-    """For each node among a task's edges, the lowest-ranked node that these edges join it to."""
-
-    # An inner function is shipped whole, so the executors need not have this package installed.
-    def find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
+def _local_roots(ranked_edges: DataFrame, run_edges: int) -> DataFrame:
+    """For each node in a run of edges, the lowest-ranked node that these edges join it to."""
+
+    # Inner functions are shipped whole, so the executors need not have this package installed.
+    def in_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+        for batch in batches:
+            waiting.append(batch)
+            while sum(map(len, waiting)) > run_edges:
+                edges = pa.Table.from_batches(waiting)
+                yield find_roots(edges[:run_edges].to_batches())
+                waiting = edges[run_edges:].to_batches()
+        if waiting:
+            yield find_roots(waiting)
+
+    def find_roots(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         names = pa.concat_arrays([batch[side] for side in ("a", "b") for batch in batches])
         ranks = np.concatenate([batch[side] for side in ("a_rank", "b_rank") for batch in batches])
 
@@ -50,12 +58,12 @@ def _local_roots(ranked_edges: DataFrame) -> DataFrame:
                 root = root[root]
 
         nodes = encoded.dictionary.take(by_rank)
-        yield pa.record_batch(
+        return pa.record_batch(
             {"node": nodes, "root": nodes.take(root), "rank": node_ranks[by_rank][root]}
         )
 
     kind = ranked_edges.schema["a"].dataType.simpleString()
-    return ranked_edges.mapInArrow(find_roots, f"node {kind}, root {kind}, rank bigint")
+    return ranked_edges.mapInArrow(in_runs, f"node {kind}, root {kind}, rank bigint")
 
 
 @tidy
@@ -65,17 +73,19 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass the nodes draw
     ranks, and every node merges into the lowest-ranked node it sees, so the passes grow with the
     logarithm of the graph's size however long its chains are. Here a node sees not only its
-    neighbours but all that the edges of one task join it to. Edges are dealt to tasks by hash,
-    about ``edges_per_task`` each, whatever the nodes' degrees.
+    neighbours but all that a run of ``edges_per_task`` edges joins it to. The stored edges already
+    lie by their hash, whatever the nodes' degrees, so cutting them into runs needs no shuffle.
     """
     edges, remaining = _materialize_counted(edges.select("a", "b").distinct())
     merges = []
     while remaining:
         ranks = {f"{side}_rank": F.xxhash64(F.lit(len(merges)), side) for side in ("a", "b")}
-        dealt = edges.repartition(ceil(remaining / edges_per_task), "a", "b")
-        roots = _local_roots(dealt.withColumns(ranks))
+        tasks = edges.coalesce(ceil(remaining / edges_per_task))
+        roots = _local_roots(tasks.withColumns(ranks), edges_per_task)
         merged = materialize(roots.groupBy("node").agg(F.expr("min_by(root, rank) AS component")))
         merges.append(merged)
+        if remaining <= edges_per_task:
+            break
         contracted = edges
         for side in ("a", "b"):
             targets = merged.toDF(side, f"new_{side}")
@@ -111,6 +121,6 @@ def hops_from(origins: DataFrame, edges: DataFrame) -> DataFrame:
             newest = reached.where(f"hops = {hops}")
             if newest.isEmpty():
                 return reached
-            steps = lookup(routes, newest, "node", "inner").selectExpr("origin", "next_node AS node")
-            steps = steps.distinct()
+            steps = lookup(routes, newest, "node", "inner")
+            steps = steps.selectExpr("origin", "next_node AS node").distinct()
             frontier = steps.join(reached.join(steps, pair, "left_semi"), pair, "left_anti")

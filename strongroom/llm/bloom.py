@@ -55,7 +55,7 @@ class BloomFilter:
         else:
             joined = lookup(placed, self.table, "_block")
         is_set = " AND ".join(f"{mask} & ~{word} = 0" for word, mask in zip(_WORDS, _masks(key)))
-        return joined.withColumn("possible", F.expr(f"nvl({is_set}, false)")).drop("_block", *_WORDS)
+        return joined.selectExpr("*", f"nvl({is_set}, false) AS possible").drop("_block", *_WORDS)
 
 
 def thinned(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

@@ -141,7 +141,7 @@ class _SizeClass:
 
 
 class ItemIndex:
-    """Benchmark items, ready to be searched for. An item may differ by ``edit_percent`` of words."""
+    """Benchmark items to search for. A match may differ in ``edit_percent`` of the words."""
 
     def __init__(self, texts: pa.Array, edit_percent: int, recall: float):
         words = plain_words(texts)
@@ -203,5 +203,6 @@ class ItemIndex:
 
         last, item, edits = np.concatenate(found, axis=1)
         text = text_of[last]
-        matches = {"text": text, "item": item, "edits": edits, "last_word": last - split.bounds[text]}
-        return pd.DataFrame(matches).sort_values([*matches]).drop_duplicates(["text", "item"])
+        matches = pd.DataFrame({"text": text, "item": item, "edits": edits})
+        matches["last_word"] = last - split.bounds[text]
+        return matches.sort_values([*matches]).drop_duplicates(["text", "item"])

@@ -2,9 +2,9 @@
 
     <s>[SYS]system text[/SYS][INST]user text[/INST][ANS]assistant text</s>
 
-Any other role is written ``[ROLE]role[TEXT]text[/ROLE]``. In texts and roles, a backslash is doubled
-and a control string gets one after its first character, as in ``[\\INST]``. So no text can pass for
-a mark, neither to a tokenizer nor to the reader here.
+Any other role is written ``[ROLE]role[TEXT]text[/ROLE]``. In texts and roles, a backslash is
+doubled and a control string gets one after its first character, as in ``[\\INST]``. So no text can
+pass for a mark, neither to a tokenizer nor to the reader here.
 """
 
 from __future__ import annotations
@@ -15,7 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BEGIN = "<s>"
-MARKS = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assistant": ("[ANS]", "</s>")}
+MARKS = {
+    "system": ("[SYS]", "[/SYS]"),
+    "user": ("[INST]", "[/INST]"),
+    "assistant": ("[ANS]", "</s>"),
+}
 OTHER_ROLE, OTHER_TEXT, OTHER_END = "[ROLE]", "[TEXT]", "[/ROLE]"
 
 _OPENING = [OTHER_ROLE, *(opening for opening, _ in MARKS.values())]
@@ -36,7 +40,7 @@ def unescape(text: Column) -> Column:
 
 
 def render_conversations(messages: DataFrame, turns_per_row: int | None = None) -> DataFrame:
-    """Write the rows ``(conv_id, turn, role, text)`` as ``conv_id``, ``formatted`` and ``loss_spans``.
+    """Turn rows ``(conv_id, turn, role, text)`` into rows ``(conv_id, formatted, loss_spans)``.
 
     A loss span covers an assistant's escaped text, as ``start`` (from 0) and ``length`` in UTF-8
     bytes. A conversation is one row. Where that could be too much for a row, ``turns_per_row``

@@ -69,8 +69,9 @@ def benchmark_matches(
     texts, found = texts_of(documents), []
     for number in range(blocks):
         block = items.where(f"pmod(xxhash64(item_id, text), {blocks}) = {number}").toArrow()
-        index = ItemIndex(block["text"].combine_chunks(), edit_percent, recall)
-        found.append(materialize(_matches_of_block(texts, block["item_id"].combine_chunks(), index)))
+        item_ids, item_texts = (column.combine_chunks() for column in block.columns)
+        index = ItemIndex(item_texts, edit_percent, recall)
+        found.append(materialize(_matches_of_block(texts, item_ids, index)))
     return union_all(found)
 
 

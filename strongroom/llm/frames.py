@@ -40,7 +40,7 @@ def _join_ids(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
 
 
 def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose ``doc_id`` is neither null nor in ``rejected``."""
+    """The whole rows of the documents whose ``doc_id`` is neither null nor in ``rejected``."""
     ids = materialize(rejected.select("doc_id").distinct())
     return _join_ids(documents.where("doc_id IS NOT NULL"), ids, "left_anti")
 

@@ -1,9 +1,9 @@
 """Language identification with error-correcting output codes (Dietterich and Bakiri, 1995).
 
 Each language has a codeword. For each bit, a binary naive Bayes classifier over hashed byte n-grams
-tells the languages that have the bit set from those that have not. Loss-weighted decoding (Escalera,
-Pujol and Radeva, 2008) then picks the nearest codeword, trusting each bit as far as it has been
-right for that language.
+tells the languages that have the bit set from those that have not. Loss-weighted decoding
+(Escalera, Pujol and Radeva, 2008) then picks the nearest codeword, trusting each bit as far as it
+has been right for that language.
 """
 
 from __future__ import annotations
@@ -48,7 +48,8 @@ def _grams(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
     ends = bounds_of(words.ends - words.starts)
     fours[ends[1:] - 1] &= 2**24 - 1
     grams = (fours & (2 ** (8 * size) - 1) for size in _GRAM_BYTES)
-    return [gram * np.uint32(0x9E3779B1) >> (32 - _BUCKET_BITS) for gram in grams], ends[words.bounds]
+    buckets = [gram * np.uint32(0x9E3779B1) >> (32 - _BUCKET_BITS) for gram in grams]
+    return buckets, ends[words.bounds]
 
 
 def codewords(languages: int) -> np.ndarray:
@@ -64,7 +65,7 @@ def codewords(languages: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``log_odds[bucket, bit]`` are the classifiers; ``code`` and ``trust`` have a row per language."""
+    """The classifiers ``log_odds[bucket, bit]``, and ``code`` and ``trust`` by language and bit."""
 
     languages: list[str]
     code: np.ndarray
@@ -84,7 +85,8 @@ class LanguageModel:
     def shares(self, margins: np.ndarray) -> np.ndarray:
         """Per text, each language's share of belief, from the weighted loss of its codeword."""
         if_set, if_clear = np.logaddexp(0, -margins), np.logaddexp(0, margins)
-        losses = if_set @ (self.trust * (self.code > 0)).T + if_clear @ (self.trust * (self.code < 0)).T
+        is_set = self.code > 0
+        losses = if_set @ (self.trust * is_set).T + if_clear @ (self.trust * ~is_set).T
         belief = np.exp(self.code.shape[1] * (losses.min(axis=1, keepdims=True) - losses))
         return belief / belief.sum(axis=1, keepdims=True)
 
@@ -115,7 +117,7 @@ def _count_grams(labelled: DataFrame) -> DataFrame:
 
 
 def _log_odds(counts: DataFrame, totals: dict[str, int], code: np.ndarray) -> np.ndarray:
-    """Train each bit's classifier. The languages on one side weigh the same, whatever their size."""
+    """Train each bit's classifier. The languages on one side weigh the same, large or small."""
     log_odds = np.zeros((_BUCKETS, code.shape[1]), np.float32, order="F")
     if not code.size:
         return log_odds
@@ -128,7 +130,8 @@ def _log_odds(counts: DataFrame, totals: dict[str, int], code: np.ndarray) -> np
         members = ", ".join(map(str, np.flatnonzero(side)))
         return f"(sum(IF(i IN ({members}), share, 0)) / {side.sum()} + {_SMOOTHING})"
 
-    bits = (F.expr(f"ln({chance(bit > 0)} / {chance(bit < 0)}) AS b{n}") for n, bit in enumerate(code.T))
+    odds = (f"{chance(bit > 0)} / {chance(bit < 0)}" for bit in code.T)
+    bits = (F.expr(f"ln({ratio}) AS bit_{number}") for number, ratio in enumerate(odds))
     buckets, *columns = shares.groupBy("bucket").agg(*bits).toArrow().columns
     log_odds[buckets.to_numpy()] = np.column_stack(columns)
     return log_odds
@@ -164,7 +167,8 @@ def fit_language_model(documents: DataFrame, trust_rows: int = 10_000) -> Langua
         if len(totals) > MAX_LANGUAGES:
             raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
         code = codewords(len(totals))
-        model = LanguageModel(list(totals), code, _log_odds(counts, totals, code), np.ones(code.shape))
+        log_odds = _log_odds(counts, totals, code)
+    model = LanguageModel(list(totals), code, log_odds, np.ones(code.shape))
     if not code.size:
         return model
     sample = bounded_sample(labelled.where(F.col("lang").isin(model.languages)), trust_rows)

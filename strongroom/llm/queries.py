@@ -1,4 +1,4 @@
-"""Each corpus operator applied to the tables of a data folder, with the settings used in practice."""
+"""Each corpus operator applied to the tables of a data folder, with production settings."""
 
 from __future__ import annotations
 
@@ -28,6 +28,20 @@ TOKENIZER = "word_bpe_49k.json"
 # The pages carry no time of capture, and a fixed one keeps the archives repeatable.
 CAPTURED_AT = datetime(2025, 1, 15)
 
+# What :func:`archived_pages` returns, in plain DuckDB SQL.
+ARCHIVE_RECORDS_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
+        sha256(coalesce(html, '')) AS payload_digest,
+        nullif(min(page_id) OVER (PARTITION BY html), page_id) AS original
+    FROM pages
+)
+SELECT page_id, payload_bytes, payload_digest,
+    IF(payload_bytes >= 100 AND original IS NOT NULL, 'revisit', 'response') AS record_type,
+    IF(payload_bytes >= 100, original, NULL) AS refers_to
+FROM payloads
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

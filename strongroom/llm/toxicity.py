@@ -75,7 +75,8 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = plain_words(texts)
     hashes, text = words.hashes(), owners(words.bounds)
     shift = 64 - _FEATURE_BITS + 1
-    keys = [np.arange(len(texts)) * _FEATURES + _BIAS, text * _FEATURES + (hashes >> shift).view("i8")]
+    keys = [np.arange(len(texts)) * _FEATURES + _BIAS]
+    keys.append(text * _FEATURES + (hashes >> shift).view("i8"))
     for gap in (1, 2):
         pairs = (chain(hashes[:-gap] + gap, hashes[gap:]) >> shift).view("i8") + _FEATURES // 2
         keys.append((text[gap:] * _FEATURES + pairs)[text[gap:] == text[:-gap]])
@@ -86,6 +87,7 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _fit_shard(shard: pa.Table, ftrl: Ftrl) -> pa.Table:
+    """The weights that are not zero, times the number of examples behind them."""
     examples, seen = [], np.zeros(_FEATURES, np.int32)
     for batch in slices(shard.to_batches()):
         features, bounds = _features(batch["text"])
@@ -99,7 +101,8 @@ def _fit_shard(shard: pa.Table, ftrl: Ftrl) -> pa.Table:
     order = np.argsort(shard["draw"].to_numpy(), kind="stable")
     examples = [number[examples[row][is_possible[examples[row]]]] for row in order]
     weights = ftrl.fit(examples, shard["label"].take(order).to_pylist(), len(possible))
-    return pa.table({"feature": possible[weights != 0], "weight": weights[weights != 0] * len(shard)})
+    used = np.flatnonzero(weights)
+    return pa.table({"feature": possible[used], "weight": weights[used] * len(shard)})
 
 
 def fit_toxicity_model(
@@ -114,8 +117,8 @@ def fit_toxicity_model(
     ``labels`` are rows ``(doc_id, toxic)``. The examples are dealt into shards of ``shard_bytes``,
     each shard is fitted by a task, and the weights are averaged.
 
-    Labels other than 0 and 1, and null ids, are ignored. A null text is empty. An id counts once per
-    label, with the least of its texts if it has several. Without examples the model has no weights.
+    Labels other than 0 and 1, and null ids, are ignored. A null text is empty. An id counts once
+    per label, with the least of its texts if it has several. No examples give no weights.
     """
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,7 +144,7 @@ def fit_toxicity_model(
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Per input row: ``doc_id``, a ``score`` from 0 to 1, and ``predicted``, which is 1 from 0.5 on.
+    """Per input row: ``doc_id``, a ``score`` from 0 to 1, and ``predicted``, 1 from 0.5 on.
 
     Only the text is used, and all of it. A null or empty text gets the score of the bias alone. A
     model without weights has no evidence against any text, and scores all 0. Repeated rows and null

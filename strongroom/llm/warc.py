@@ -22,7 +22,7 @@ from uuid import NAMESPACE_URL, uuid4, uuid5
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -125,6 +125,10 @@ def _write_file(folder: str, name: str, records: Iterable[tuple]) -> dict:
             digest.update(record)
             count, size = count + 1, size + len(record)
             first = page_id if first is None else first
+    if system.get_file_info(f"{path}/{name}").type != FileType.NotFound:
+        with system.open_input_stream(f"{path}/{name}", compression=None) as stream:
+            if hashlib.file_digest(stream, "sha256").digest() != digest.digest():
+                raise FileExistsError(f"{folder} holds another file named {name}")
     system.move(draft, f"{path}/{name}")
     return {
         "file": [name],
@@ -155,7 +159,9 @@ def _shard_borders(catalog: DataFrame, shard_bytes: int) -> np.ndarray:
 def _originals(catalog: DataFrame, revisit_bytes: int) -> DataFrame:
     """For each page whose payload occurs more than once, the least id with that payload."""
     large = catalog.where(F.col("bytes") >= revisit_bytes)
-    copied = large.groupBy("digest").agg(F.min("page_id").alias("original"), F.count("*").alias("n"))
+    copied = large.groupBy("digest").agg(
+        F.min("page_id").alias("original"), F.count("*").alias("n")
+    )
     named = lookup(large, copied.where("n > 1"), "digest", "inner")
     return named.select("page_id", "digest", "original").distinct()
 
@@ -176,8 +182,8 @@ def write_warc(
     the least id is the response and the others revisit it. ``captured_at`` is in UTC.
 
     The manifest is renamed into place last, and only then is the archive readable. A failed run
-    may be repeated; a folder with a manifest is refused. ``folder`` must be on a file system that
-    both Spark and Arrow can reach from every executor.
+    may be repeated, but a folder with a manifest is refused, and no file is ever replaced by other
+    bytes. ``folder`` must be on a file system that both Spark and Arrow reach from every executor.
 
     Null html is an empty payload. A null or empty url is written as ``about:blank``, and what
     a header cannot hold is percent-encoded. Null ids come first and are never referred to. Each

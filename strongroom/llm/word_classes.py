@@ -89,8 +89,9 @@ def _transitions(stored: DataFrame, shards: int, class_of: np.ndarray, classes:
             np.add.at(total, (class_of[words], class_of[words]), doubled)
         yield pa.record_batch({"counts": [total.tobytes()]})
 
-    parts = (np.frombuffer(row.counts) for row in stored.mapInArrow(count, "counts binary").collect())
-    return sum(parts, np.zeros(classes**2)).reshape(classes, classes)
+    parts = stored.mapInArrow(count, "counts binary").collect()
+    total = sum((np.frombuffer(part.counts) for part in parts), np.zeros(classes**2))
+    return total.reshape(classes, classes)
 
 
 def _exchanged(

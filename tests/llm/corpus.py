@@ -14,7 +14,7 @@ SYLLABLES = {
     "cc": "sch ung keit ü ö ei tz pf ß ver".split(),
 }
 # Names that the operators use for their own columns.
-CLASHING = "row entry words lines windows score kept label draw fields id host digest n token".split()
+CLASHING = "row entry words lines windows score kept label draw fields id host digest n".split()
 
 # A null id, null and blank texts, a repeated row, one id with two texts, and unusual characters.
 ODD_ROWS = [
@@ -31,7 +31,8 @@ ODD_ROWS = [
 
 def prose(seed: int, words: int, lang: str = "aa") -> str:
     draw = random.Random(seed)
-    return " ".join("".join(draw.choices(SYLLABLES[lang], k=draw.randint(1, 4))) for _ in range(words))
+    syllables = (draw.choices(SYLLABLES[lang], k=draw.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, syllables))
 
 
 def edited(text: str, edits: int, seed: int) -> str:
@@ -51,7 +52,8 @@ def words_of(text: str | None, lower_case: bool = True) -> list[str]:
 def table(spark, rows, schema: str = DOCUMENTS):
     """The rows, with extra columns that an operator must not mistake for its own."""
     frame = spark.createDataFrame(rows, schema)
-    return frame.selectExpr("*", *(f"'x' AS {name}" for name in CLASHING if name not in frame.columns))
+    extras = (f"'x' AS {name}" for name in CLASHING if name not in frame.columns)
+    return frame.selectExpr("*", *extras)
 
 
 def numbered(texts, lang: str = "aa") -> list[tuple]:

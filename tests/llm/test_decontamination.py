@@ -36,8 +36,11 @@ def test_recall_at_the_edit_limit_and_no_false_match():
         f"{prose(1000 + n, n % 30)} {edited(items[item], edits, n)} {prose(2000 + n, n % 7)}"
         for n, (item, edits) in enumerate(planted)
     ]
-    exact = {(n, i): least_edits(items[i].split(), texts[n].split()) for n, (i, _) in enumerate(planted)}
-    wanted = {pair: edits for pair, edits in exact.items() if 5 * edits <= len(items[pair[1]].split())}
+    wanted = {}
+    for number, (item, _) in enumerate(planted):
+        words = items[item].split()
+        if (edits := least_edits(words, texts[number].split())) <= len(words) / 5:
+            wanted[number, item] = edits
     matches = ItemIndex(pa.array(items), 20, 0.99).search(pa.array(texts))
     found = {(row.text, row.item): row.edits for row in matches.itertuples()}
     assert found.items() <= wanted.items()

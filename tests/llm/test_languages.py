@@ -50,7 +50,8 @@ def test_odd_rows_and_unknown_scripts(spark, model):
 
 
 def test_a_tie_one_language_and_none(spark):
-    for langs, expected in (("yx", ("x", 0.5, True)), ("x", ("x", 1, False)), ("", ("und", 0, True))):
+    cases = {"yx": ("x", 0.5, True), "x": ("x", 1, False), "": ("und", 0, True)}
+    for langs, expected in cases.items():
         fitted = fit_language_model(table(spark, [(1, "same words", lang) for lang in langs]))
         assert identify_languages(table(spark, numbered(["words"])), fitted).first()[1:] == expected
     assert identify_languages(table(spark, []), fitted).collect() == []

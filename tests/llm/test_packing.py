@@ -51,7 +51,8 @@ def test_realistic_lengths_come_close_to_the_lower_bound():
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_pieces_hold_the_tokenizers_own_ids(spark, name):
-    rows = numbered([prose(1, 3000, "bb"), "a " * 15, "a " * 16, "Don't, DON'T\r\nstop."]) + ODD_ROWS
+    rows = numbered([prose(1, 3000, "bb"), "a " * 15, "a " * 16, "Don't, DON'T\r\nstop."])
+    rows += ODD_ROWS
     tokenizer, expected = Tokenizer.from_file(tokenizer_file(name)), []
     for doc_id, text, _ in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
@@ -75,7 +76,8 @@ def test_a_crowded_word_cache_changes_no_id(monkeypatch):
 def test_sequences_are_gapless_and_give_the_pieces_back(strained):
     rows = numbered(prose(n, n % 40) for n in range(200)) + ODD_ROWS
     pieces = token_pieces(table(strained, rows), tokenizer_file(), 64, 0)
-    packed = pack_pieces(pieces.selectExpr("*", "1 AS row", "2 AS offset"), 64, pieces_per_group=100)
+    clashing = pieces.selectExpr("*", "1 AS row", "2 AS offset")
+    packed = pack_pieces(clashing, 64, pieces_per_group=100)
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
     placed = packed.collect()
     assert unordered(row[:5] for row in placed) == unordered(pieces.collect())

@@ -58,12 +58,12 @@ def test_counts_and_base_score_equal_a_plain_count(strained, model):
     counts = Counter(token for _, text, _ in TRAINING for token in [*words_of(text), None])
     total = counts.total()
     rows = numbered([sentences(99, 5), prose(2, 50_000), "The CAT unseen"]) + ODD_ROWS
+    rows.sort(key=lambda row: -1 if row[0] is None else row[0])
     joined, carried = (
-        sorted(score_texts(table(strained, rows), model, words).collect(), key=lambda r: str(r.doc_id))
+        score_texts(table(strained, rows), model, words).orderBy("doc_id").collect()
         for words in (5, 10_000)
     )
-    assert len(joined) == len(rows)
-    for row, other, (doc_id, text, _) in zip(joined, carried, sorted(rows, key=lambda r: str(r[0]))):
+    for row, other, (doc_id, text, _) in zip(joined, carried, rows, strict=True):
         tokens = [*words_of(text), None]
         base = sum(log10((counts[token] + 1) / (total + len(counts) + 1)) for token in tokens)
         assert row[:4] == (doc_id, len(tokens), sum(token in counts for token in tokens), total)

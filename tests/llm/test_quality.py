@@ -31,8 +31,8 @@ def measured_plainly(text: str | None) -> tuple:
 
 
 def test_measures_equal_a_plain_count(spark):
-    texts = ["a a a", "a a a a", "a b c x a b c", "A b c a b c", "x\n\n \nx\n \nx \n<#>", prose(1, 60_000)]
-    rows = numbered(texts) + ODD_ROWS
+    texts = ["a a a", "a a a a", "a b c x a b c", "A b c a b c", "x\n\n \nx\n \nx \n<#>"]
+    rows = numbered([*texts, prose(1, 60_000)]) + ODD_ROWS
     judged = apply_cascade(table(spark, rows), DEFAULT_RULES)
     assert unordered(judged.select("doc_id", *MEASURES, "base_failed").collect()) == unordered(
         (doc_id, *measured_plainly(text)) for doc_id, text, _ in rows

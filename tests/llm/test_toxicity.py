@@ -28,7 +28,8 @@ def test_one_step_by_hand():
 def test_held_out_accuracy_with_few_weights(strained):
     texts, labels = zip(*map(example, range(1000)))
     documents = table(strained, numbered([*texts, f"{prose(1, 50_000, 'bb')} DOLT!"]) + ODD_ROWS)
-    known = [*enumerate(labels[:800]), (0, 1), (None, 1), (801, None), (802, 7), (9001, 0), (9004, 0)]
+    known = [*enumerate(labels[:800]), (0, 1), (None, 1), (801, None), (802, 7)]
+    known += [(9001, 0), (9004, 0)]
     model = fit_toxicity_model(
         documents, table(strained, known, LABELS), sample_rows=700, shard_bytes=100_000
     )

@@ -19,7 +19,8 @@ RULES = [
 @pytest.mark.parametrize("broadcast_blocks", [0, 1000])
 def test_the_filter_passes_all_members_and_few_others(strained, broadcast_blocks):
     bloom = replace(BloomFilter.of(strained.range(2000), "id"), broadcast_blocks=broadcast_blocks)
-    passed = [row.id for row in bloom.probe(strained.range(22_000), "id").where("possible").collect()]
+    probed = bloom.probe(strained.range(22_000), "id")
+    passed = [row.id for row in probed.where("possible").collect()]
     assert set(range(2000)) <= set(passed)
     assert len(passed) < 2000 + 20_000 / 300
 

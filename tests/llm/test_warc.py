@@ -12,6 +12,7 @@ from tests.llm.corpus import prose, table, unordered
 
 PAGES = "page_id bigint, url string, html string"
 CAPTURED = datetime(2025, 1, 2, 3, 4, 5)
+FIRST_FILE = "00000-00000.warc.gz"
 COPY = "<p>" + "é" * 47 + "</p>"
 
 # Made-up pages: many copies, small equal payloads, nulls, a repeated row, and hostile content.
@@ -43,7 +44,7 @@ def archive(strained, tmp_path_factory):
 def test_every_page_is_read_back(spark, archive):
     records = read_warc(spark, str(archive[0])).collect()
     responses = {row.page_id: row.payload for row in records if row.record_type == "response"}
-    resolved = [(row, responses[row.refers_to] if row.payload is None else row.payload) for row in records]
+    resolved = [(r, responses[r.refers_to] if r.payload is None else r.payload) for r in records]
     assert unordered((row.page_id, payload) for row, payload in resolved) == unordered(
         (page_id, (html or "").encode()) for page_id, _, html in ROWS
     )
@@ -76,13 +77,20 @@ def test_files_are_ordered_rolled_and_listed(spark, archive):
 
 def test_a_rerun_after_a_crash_writes_the_same_bytes(spark, archive, tmp_path):
     # What a killed run might leave behind.
-    (tmp_path / "00000-00000.warc.gz").write_bytes(b"cut off")
+    (tmp_path / FIRST_FILE).write_bytes(archive[1][FIRST_FILE])
     (tmp_path / "_00000-00001.warc.gz.1.open").write_bytes(b"cut off")
     assert write(table(spark, ROWS[::-1], PAGES).repartition(5), tmp_path) == archive[1]
     with pytest.raises(FileExistsError):
         write(table(spark, ROWS, PAGES), tmp_path)
 
 
+def test_a_foreign_file_is_not_replaced(spark, tmp_path):
+    (tmp_path / FIRST_FILE).write_bytes(b"foreign")
+    with pytest.raises(Exception, match="holds another file"):
+        write(table(spark, ROWS[:1], PAGES), tmp_path)
+    assert (tmp_path / FIRST_FILE).read_bytes() == b"foreign"
+
+
 def test_damage_is_noticed(spark, tmp_path):
     ((name, data),) = write(table(spark, [(1, "u", "hello")], PAGES), tmp_path).items()
     # The corruption is made up for this test.

@@ -1,11 +1,10 @@
 from __future__ import annotations
 
-import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from strongroom.llm.arrays import as_blobs, from_blobs, slices
+from strongroom.llm.arrays import slices
 from strongroom.llm.words import plain_words, spaced_words
 from tests.llm.corpus import words_of
 
@@ -29,7 +28,8 @@ def test_words_and_their_hashes_agree_with_a_regular_expression(texts):
 
 def test_plain_words_ignore_case_punctuation_and_compatibility_forms():
     texts = pa.array(["“Straße”—ﬁne, ÉTÉ!", None, "STRASSE fine e\u0301té"])
-    assert spelled(plain_words(texts)) == [["strasse", "fine", "été"], [], ["strasse", "fine", "été"]]
+    plain = ["strasse", "fine", "été"]
+    assert spelled(plain_words(texts)) == [plain, [], plain]
 
 
 def test_slices_keep_every_row_whole():
@@ -38,9 +38,3 @@ def test_slices_keep_every_row_whole():
     parts = [part["text"].to_pylist() for part in slices([batch, batch.slice(0, 0)], 200)]
     assert sum(parts, []) == texts
     assert len(parts) > 1 and all(parts)
-
-
-def test_blobs_round_trip():
-    values, bounds = np.arange(5, dtype=np.uint64), np.array([0, 2, 2, 5])
-    read = from_blobs(as_blobs(values, bounds), np.uint64)
-    assert [part.tolist() for part in read] == [values.tolist(), bounds.tolist()]

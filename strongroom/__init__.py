@@ -1,3 +1,3 @@
 """A Data Vault warehouse for an online shop, built on Spark DataFrames and streams."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -58,11 +58,16 @@ def stored_or_built(
 def refresh_period(
     mart: Mart, old: DataFrame, rows: DataFrame, folder: str, first: date, last: date
 ) -> DataFrame:
-    """Replace the days from first to last, and return their new rows beside the other old ones."""
-    is_refreshed = f"{mart.date_column} BETWEEN DATE '{first}' AND DATE '{last}'"
+    """Replace the days from first to last, and return the mart; if refused, as it would be."""
+    table = mart.table(rows.sparkSession, folder)
+    release = table.release_number()
     dates = [first + timedelta(days) for days in range((last - first).days + 1)]
-    merged = old.where(f"NOT ({is_refreshed})").union(refresh(mart, rows, folder, dates))
-    return merged.selectExpr("*", f"{is_refreshed} AS refreshed")
+    rows = refresh(mart, rows, folder, dates)
+
+    is_refreshed = f"{mart.date_column} BETWEEN DATE '{first}' AND DATE '{last}'"
+    is_published = table.release_number() > release
+    whole = table.read() if is_published else old.where(f"NOT ({is_refreshed})").union(rows)
+    return whole.selectExpr("*", f"{is_refreshed} AS refreshed")
 
 
 def id_collisions(texts: DataFrame) -> DataFrame:

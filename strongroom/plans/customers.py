@@ -49,8 +49,9 @@ def cohort_view_consumer_query(
     store = SourceStore(spark, output_folder(spark, out_dir))
     define_cohort_view(spark, store.path, year)
     orders, readings = read_export(spark, data_dir, ORDERS), []
-    for number, entered in enumerate(("<", ">="), start=1):
-        seed_table(store, ORDERS, orders.where(f"created_at {entered} {instant(first_load_until)}"))
+    earlier = orders.where(f"created_at < {instant(first_load_until)}")
+    for number, entered in enumerate((earlier, orders), start=1):
+        seed_table(store, ORDERS, entered)
         seen = sql(spark.newSession(), store.path, _FIRST_HALF_YEAR)
         readings.append(seen.selectExpr(f"{number} AS reading", "*"))
     return union_all([no_rows(spark, readings[0].schema), *readings])

@@ -1,12 +1,13 @@
 WITH logged AS (
     WITH {{changes}}
-    SELECT source_table, key, business_key, hub_key, change_time, log_place, is_bare, f
+    SELECT source_table, key, business_key, NULL AS hub_key, change_time, log_place, is_bare, f
     FROM changes WHERE change_time > '2025-01-15'
 ),
 {{exported_items}},
 exported(source_table, key, image) AS (
     SELECT 'orders', [order_external_id], to_json(t) FROM shop_orders t
-    UNION ALL SELECT 'order_items', [order_external_id, product_sku], to_json(t) FROM exported_items t
+    UNION ALL SELECT 'order_items', [order_external_id, product_sku], to_json(t)
+        FROM exported_items t
     UNION ALL SELECT 'products', [product_sku], to_json(t) FROM products t
     UNION ALL SELECT 'shipments', [shipment_external_id], to_json(t) FROM shipments t
     UNION ALL SELECT 'warehouses', [warehouse_code], to_json(t) FROM warehouses t

@@ -13,11 +13,23 @@ from strongroom.storage.scratch import materialize
 BROADCAST_IDS = 1_000_000
 
 _DRAWS = 2**40
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def spread_texts(rows: DataFrame) -> DataFrame:
+    """Give every core some rows, and limit Arrow batches to 8 MB unless the session has a limit.
+
+    Tasks work on far smaller slices, and a batch is held several times on its way to them.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, "8m")
+    return spread_for_parsing(rows)
 
 
 def texts_of(documents: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, so that no other column can clash with a working name."""
-    return spread_for_parsing(
+    return spread_texts(
         documents.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "CAST(text AS STRING) AS text")
     )
 

@@ -19,9 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.llm.arrays import bounds_of, slices
-from strongroom.llm.frames import bounded_sample, texts_of
+from strongroom.llm.frames import bounded_sample, spread_texts, texts_of
 from strongroom.llm.words import SPACE, plain_words
-from strongroom.operators.frames import spread_for_parsing
 from strongroom.storage.scratch import staged
 
 UNDETERMINED = "und"
@@ -162,7 +161,7 @@ def fit_language_model(documents: DataFrame, trust_rows: int = 10_000) -> Langua
     often as they occur. More than ``MAX_LANGUAGES`` values are an error, which bounds the model.
     """
     labelled = documents.selectExpr("STRING(lang) AS lang", "STRING(text) AS text").dropna()
-    with staged(_count_grams(spread_for_parsing(labelled))) as counts:
+    with staged(_count_grams(spread_texts(labelled))) as counts:
         totals = dict(sorted(counts.groupBy("lang").sum("n").take(MAX_LANGUAGES + 1)))
         if len(totals) > MAX_LANGUAGES:
             raise ValueError(f"lang has more than {MAX_LANGUAGES} values")

@@ -16,7 +16,7 @@ from strongroom.operators.frames import no_rows, union_all
 from strongroom.plans.calendar import EXPORT_TIME, MODEL_CUTOFF, REPORT_YEAR
 from strongroom.sources.exports import read_export
 from strongroom.sources.generator import cohort_orders, number_orders
-from strongroom.storage.scratch import output_folder
+from strongroom.storage.scratch import materialize, output_folder
 
 _FIRST_HALF_YEAR = f"""
     SELECT cohort_month, cohort_size, {", ".join(f"period_{n}_pct" for n in range(6))},
@@ -53,8 +53,9 @@ def cohort_view_consumer_query(
     for number, entered in enumerate((earlier, orders), start=1):
         seed_table(store, ORDERS, entered)
         seen = sql(spark.newSession(), store.path, _FIRST_HALF_YEAR)
-        readings.append(seen.selectExpr(f"{number} AS reading", "*"))
-    return union_all([no_rows(spark, readings[0].schema), *readings])
+        taken_over = no_rows(spark, seen.schema).union(seen)
+        readings.append(materialize(taken_over.selectExpr(f"{number} AS reading", "*")))
+    return union_all(readings)
 
 
 def cohort_customers(spark: SparkSession, data_dir: str) -> DataFrame:

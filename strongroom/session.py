@@ -19,6 +19,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # One load generates more classes than the default 100, so each batch would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Listing a mart's few hundred date folders is quicker than starting a job to do so.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # These two make every plan slower to build, only to describe it better.
     "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

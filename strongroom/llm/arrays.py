@@ -53,13 +53,6 @@ def as_blobs(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, data])
 
 
-def from_blobs(blobs: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
-    """The values and bounds that :func:`as_blobs` was given."""
-    rows = blobs.to_pylist()
-    values = np.frombuffer(b"".join(rows), dtype)
-    return values, bounds_of(np.fromiter(map(len, rows), np.int64)) // values.itemsize
-
-
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one, with the finaliser of SplitMix64."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

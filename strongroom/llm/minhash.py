@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from strongroom.llm.arrays import bounds_of, chain, mix, owners, ranges
+from strongroom.llm.arrays import bounds_of, chain, mix, owners, ranges, slices
 from strongroom.llm.words import spaced_words
 
 _CHECKED_AT_ONCE = 256
@@ -38,7 +38,7 @@ class Similarity:
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's sorted distinct shingle hashes, and their bounds. A shorter text is one shingle."""
+    """Each text's sorted distinct shingle hashes, and their bounds. A short text is one shingle."""
     words = spaced_words(texts)
     hashes, sizes = words.hashes(), np.diff(words.bounds)
     counts = np.maximum(sizes - width + 1, sizes > 0)
@@ -60,7 +60,8 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 def fingerprints(shingles: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """A 128-bit digest of each set; null for an empty one, which equals no other."""
     sets = (shingles[start:end] for start, end in pairwise(bounds.tolist()))
-    return pa.array([hashlib.sha256(s).digest()[:16] if len(s) else None for s in sets], pa.binary())
+    digests = [hashlib.sha256(own).digest()[:16] if len(own) else None for own in sets]
+    return pa.array(digests, pa.binary())
 
 
 def signatures(shingles: np.ndarray, bounds: np.ndarray, coordinates: int) -> np.ndarray:
@@ -79,7 +80,7 @@ def signatures(shingles: np.ndarray, bounds: np.ndarray, coordinates: int) -> np
 
 
 class BlockJoin:
-    """The inverted join among the documents of one block, which keeps only their components.
+    """The inverted join among the rows ``(text, prefix)`` of one block, which keeps components.
 
     The posting lists of a document's prefix, its rarest tokens, are merged to find its partners.
     The long lists of its other tokens are skipped: their collisions are counted by looking up just
@@ -87,22 +88,23 @@ class BlockJoin:
     first, and those that a confirmed link has already put in the same component are passed over.
     """
 
-    def __init__(
-        self,
-        sets: tuple[np.ndarray, np.ndarray],
-        prefixes: tuple[np.ndarray, np.ndarray],
-        tokens: np.ndarray,
-        similarity: Similarity,
-    ):
+    def __init__(self, block: pa.Table, similarity: Similarity):
         self.percent, self.least_matches = similarity.percent, similarity.least_matches
+        parts = (part["text"] for part in slices(block.to_batches()))
+        sets = [shingle_sets(texts, similarity.shingle_words) for texts in parts]
+        tokens = np.concatenate([signatures(*some, similarity.coordinates) for some in sets])
         self.tokens = pd.factorize(tokens.ravel())[0].astype(np.int32).reshape(tokens.shape)
-        self.shingles, distinct = pd.factorize(sets[0])
-        self.firsts, self.sizes = sets[1], np.diff(sets[1])
+
+        self.shingles, distinct = pd.factorize(np.concatenate([shingles for shingles, _ in sets]))
+        self.sizes = np.concatenate([np.diff(bounds) for _, bounds in sets])
+        self.firsts = bounds_of(self.sizes)
         self.marked = np.zeros(len(distinct), bool)
         is_shared = np.bincount(self.shingles)[self.shingles] > 1
         self.shared = np.add.reduceat(is_shared, self.firsts[:-1], dtype=np.int64)
 
-        self.prefix_lists, self.prefix_bounds = pd.factorize(prefixes[0])[0], prefixes[1]
+        prefixes = block["prefix"].combine_chunks()
+        self.prefix_lists = pd.factorize(prefixes.flatten().to_numpy())[0]
+        self.prefix_bounds = bounds_of(prefixes.value_lengths().to_numpy())
         self.postings = owners(self.prefix_bounds)[np.argsort(self.prefix_lists, kind="stable")]
         self.list_sizes = np.bincount(self.prefix_lists)
         self.list_starts = bounds_of(self.list_sizes)

@@ -1,11 +1,11 @@
 """Groups of near duplicates, by an inverted join on MinHash signature coordinates.
 
-1. Each document is posted under its coordinate-value pairs, its *tokens*, and the lists are counted.
+1. Each document is posted under its coordinate-value pairs, its *tokens*. The lists are counted.
 2. From there on, documents with the same shingle set are represented by one of them.
 3. Two signatures that agree in enough coordinates share one of their rarest few tokens, their
    *prefix*. A document whose prefix tokens occur nowhere else is done, and most are.
 4. The members of a prefix list meet at the list's *leader*. The lists of similar documents have
-   the same few leaders, so a shingle set travels a few times, not once per list or per pair.
+   the same few leaders, so a text travels a few times, not once per list or per pair.
 5. At each leader, collisions are counted and links confirmed, in blocks of a bounded size. Only
    a spanning forest leaves a block, and the forests' connected components are the groups.
 
@@ -15,23 +15,27 @@ An ``entry`` is a hash of a row's id and text, which tells apart rows that share
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.llm.arrays import as_blobs, as_lists, bounds_of, from_blobs, slices
+from strongroom.llm.arrays import as_lists, bounds_of, slices
 from strongroom.llm.bloom import thinned
 from strongroom.llm.frames import texts_of
 from strongroom.llm.minhash import BlockJoin, Similarity, fingerprints, shingle_sets, signatures
 from strongroom.operators.frames import first_per
 from strongroom.operators.graphs import connected_components
 from strongroom.operators.skew import lookup
-from strongroom.storage.scratch import materialize, staged
+from strongroom.storage.scratch import materialize, tidy
 
-BLOCK_SHINGLES = 500_000
+BLOCK_BYTES = 4 * 2**20
 
+_SKETCH = """doc_id bigint, entry bigint, n_shingles bigint, weight bigint, fingerprint binary,
+    tokens array<bigint>"""
 _LINKS = "leader bigint, entry bigint, doc_id bigint, root bigint, with_leader boolean"
 
 
@@ -46,13 +50,13 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
                     "doc_id": batch["doc_id"],
                     "entry": batch["entry"],
                     "n_shingles": sizes,
+                    "weight": pc.add(pc.binary_length(batch["text"]), 8 * similarity.coordinates),
                     "fingerprint": fingerprints(shingles, bounds),
                     "tokens": as_lists(tokens.ravel(), bounds_of(sizes > 0) * tokens.shape[1]),
                 }
             )
 
-    schema = "doc_id long, entry long, n_shingles long, fingerprint binary, tokens array<long>"
-    return texts.mapInArrow(sketch, schema)
+    return texts.mapInArrow(sketch, _SKETCH).withColumn("row", F.monotonically_increasing_id())
 
 
 def _copies(sketches: DataFrame) -> DataFrame:
@@ -61,7 +65,7 @@ def _copies(sketches: DataFrame) -> DataFrame:
     firsts = sets.groupBy("fingerprint").agg(
         F.min(F.struct("doc_id", "entry")).alias("first"), F.count("*").alias("n")
     )
-    named = lookup(sets, firsts.where("n > 1"), "fingerprint", "inner")
+    named = lookup(sets, materialize(firsts.where("n > 1")), "fingerprint", "inner")
     return named.select("doc_id", "entry", "first").distinct()
 
 
@@ -70,22 +74,24 @@ def _prefixes(sketches: DataFrame, copies: DataFrame, similarity: Similarity) ->
 
     ``company`` grows with the lengths of all the lists that the set is in.
     """
-    postings = sketches.where("doc_id IS NOT NULL").selectExpr(
-        "entry", "n_shingles", "explode(tokens) AS token"
-    )
+    postings = sketches.where("doc_id IS NOT NULL").selectExpr("row", "explode(tokens) AS token")
     shared = materialize(postings.groupBy("token").agg(F.count("*").alias("n")).where("n > 1"))
     counted = lookup(thinned(postings, shared, "token"), shared, "token", "inner", postings)
     skipped = similarity.least_matches - 1
     return (
-        counted.groupBy("entry", "n_shingles")
-        .agg(F.sort_array(F.collect_set(F.struct("n", "token"))).alias("lists"))
+        counted.repartition("row")
+        .groupBy("row")
+        .agg(F.collect_list(F.struct("n", "token")).alias("lists"))
         .where(f"size(lists) > {skipped}")
+        .withColumn("lists", F.sort_array("lists"))
+        .join(sketches, "row")
         .selectExpr(
             "entry",
-            f"n_shingles + {similarity.coordinates} AS weight",
+            "weight",
             "aggregate(lists.n, 0D, (total, n) -> total + ln(n)) AS company",
             f"slice(lists.token, 1, size(lists) - {skipped}) AS prefix",
         )
+        .distinct()
         .join(copies.where("entry != first.entry"), "entry", "left_anti")
     )
 
@@ -103,38 +109,14 @@ def _meetings(prefixes: DataFrame) -> DataFrame:
     return led.select("leader", "entry", "weight").distinct()
 
 
-def _in_blocks(members: DataFrame, keys: list[str], block_shingles: int) -> DataFrame:
+def _in_blocks(members: DataFrame, keys: list[str], block_bytes: int) -> DataFrame:
     """Deal the members of each key into ``blocks`` of about the given weight, and add ``block``."""
-    blocks = F.expr(f"INT(least(ceil(sum(weight) / {block_shingles}), count(*))) AS blocks")
+    blocks = F.expr(f"INT(least(ceil(sum(weight) / {block_bytes}), count(*))) AS blocks")
     sized = lookup(members, members.groupBy(*keys).agg(blocks), keys, "inner")
     return sized.selectExpr("*", "INT(pmod(entry, blocks)) AS block")
 
 
-def _with_sets(texts: DataFrame, prefixes: DataFrame, similarity: Similarity) -> DataFrame:
-    """All that a block needs to know of each document that has a prefix."""
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            shingles, bounds = shingle_sets(batch["text"], similarity.shingle_words)
-            tokens = signatures(shingles, bounds, similarity.coordinates)
-            rows = np.arange(len(batch) + 1) * similarity.coordinates
-            yield (
-                batch.drop_columns("text")
-                .append_column("shingles", as_blobs(shingles, bounds))
-                .append_column("tokens", as_blobs(tokens.ravel(), rows))
-            )
-
-    wanted = first_per(thinned(texts, prefixes, "entry"), ["entry"], ["doc_id"])
-    return (
-        wanted.join(prefixes, "entry")
-        .select("entry", "doc_id", "prefix", "text")
-        .mapInArrow(
-            describe, "entry long, doc_id long, prefix array<long>, shingles binary, tokens binary"
-        )
-    )
-
-
-def _link_tiles(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _link_tiles(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Run the join in each tile ``(leader, left, right)``, and give each member its local root.
 
     A tile of one block links its members to each other, a tile of two only across the blocks.
@@ -143,13 +125,7 @@ def _link_tiles(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> Da
     def link(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("block", "ascending"), ("doc_id", "ascending")])
         entries, ids, blocks = (tile[name].to_numpy() for name in ("entry", "doc_id", "block"))
-        prefixes = tile["prefix"].combine_chunks()
-        join = BlockJoin(
-            from_blobs(tile["shingles"], np.uint64),
-            (prefixes.flatten().to_numpy(), bounds_of(prefixes.value_lengths().to_numpy())),
-            from_blobs(tile["tokens"], np.int64)[0].reshape(len(tile), -1),
-            similarity,
-        )
+        join = BlockJoin(tile, similarity)
         is_single = tile["left"][0] == tile["right"][0]
         border = np.count_nonzero(blocks == blocks[0])
         for doc in range(1 if is_single else border, len(tile)):
@@ -162,23 +138,25 @@ def _link_tiles(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> Da
         )
 
     keys = ["leader", "left", "right"]
-    members = tiles.select(*keys, "block", "entry").join(sets, "entry")
+    members = tiles.select(*keys, "block", "entry").join(texts, "entry")
     return members.groupBy(*keys).applyInArrow(link, _LINKS)
 
 
-def _links(meetings: DataFrame, sets: DataFrame, similarity: Similarity, size: int) -> DataFrame:
+def _links(meetings: DataFrame, texts: DataFrame, similarity: Similarity, size: int) -> DataFrame:
     """Edges ``(a, b)`` that connect all documents that a chain of similar pairs connects.
 
-    A crowd at one leader is cut into blocks, and the leader joins each. All who reach it there are
-    one component, so a group of near copies is settled in linear work. Only the others are then
-    held against every block of the crowd, which loses no link.
+    Small meetings share a block. A crowd at one leader is cut into blocks, and the leader joins
+    each. All who reach it there are one component, so a group of near copies is settled in linear
+    work. Only the others are then held against every block of the crowd, which loses no link.
     """
     dealt = materialize(_in_blocks(meetings, ["leader"], size))
     own_blocks = "explode(IF(entry = leader, sequence(0, blocks - 1), array(block))) AS block"
-    single = dealt.selectExpr("leader", "entry", own_blocks)
-    found = materialize(
-        _link_tiles(single.selectExpr("*", "block AS left", "block AS right"), sets, similarity)
+    shared_blocks = ceil((meetings.agg(F.sum("weight")).first()[0] or 1) / size)
+    host = f"IF(blocks = 1, pmod(leader, {shared_blocks}), leader) AS leader"
+    single = dealt.selectExpr("leader", "entry", "blocks", own_blocks).selectExpr(
+        host, "entry", "block", "block AS left", "block AS right"
     )
+    found = materialize(_link_tiles(single, texts, similarity))
 
     crowds = dealt.where("blocks > 1 AND entry != leader").select("leader", "entry", "weight")
     crowds = materialize(crowds.join(found.where("entry != leader"), ["leader", "entry"]))
@@ -199,14 +177,15 @@ def _links(meetings: DataFrame, sets: DataFrame, similarity: Similarity, size: i
             )
             .selectExpr("*", "least(block, other) AS left", "greatest(block, other) AS right")
         )
-        found = found.union(_link_tiles(tiles, sets, similarity))
+        found = found.union(_link_tiles(tiles, texts, similarity))
     return found.where("doc_id != root").selectExpr("doc_id AS a", "root AS b")
 
 
+@tidy
 def near_duplicate_groups(
     documents: DataFrame,
     similarity: Similarity = Similarity(),
-    block_shingles: int = BLOCK_SHINGLES,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -222,14 +201,11 @@ def near_duplicate_groups(
     sketches = materialize(_sketches(texts, similarity))
     copies = materialize(_copies(sketches))
     prefixes = materialize(_prefixes(sketches, copies, similarity))
-    with (
-        staged(_meetings(prefixes)) as meetings,
-        staged(_with_sets(texts, prefixes, similarity)) as sets,
-    ):
-        equal = copies.selectExpr("doc_id AS a", "first.doc_id AS b").where("a != b")
-        components = connected_components(
-            _links(meetings, sets, similarity, block_shingles).union(equal)
-        )
+    wanted = first_per(thinned(texts, prefixes, "entry"), ["entry"], ["doc_id"])
+    candidates = materialize(wanted.join(prefixes.select("entry", "prefix"), "entry"))
+    similar = _links(materialize(_meetings(prefixes)), candidates, similarity, block_bytes)
+    equal = copies.selectExpr("doc_id AS a", "first.doc_id AS b").where("a != b")
+    components = connected_components(similar.union(equal))
 
     least = components.groupBy("component").agg(F.min("node").alias("least"))
     named = lookup(components, least, "component").selectExpr("node AS doc_id", "least")

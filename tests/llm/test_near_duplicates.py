@@ -24,7 +24,7 @@ def groups_of_all_pairs(rows, similarity: Similarity) -> list[tuple]:
         if 100 * common >= similarity.percent * (len(first) + len(second) - common):
             low, high = sorted((least[a], least[b]))
             least = {doc_id: low if root == high else root for doc_id, root in least.items()}
-    return unordered((doc_id, len(own), least[doc_id], least[doc_id] == doc_id) for doc_id, own in sets)
+    return unordered((doc, len(own), least[doc], least[doc] == doc) for doc, own in sets)
 
 
 def test_equal_coordinates_estimate_the_similarity():
@@ -41,8 +41,8 @@ def test_odd_rows_short_texts_and_the_exact_threshold(spark):
     # Of 20 shingles, 17 are exactly enough and 16 are too few.
     texts += [" ".join(words), " ".join(words[:19]), " ".join(words[4:])]
     texts += [prose(1, 40_000), edited(prose(1, 40_000), 200, 1)]
-    rows = numbered(texts) + ODD_ROWS + [(50, prose(2, 90), None), (50, "one", None), (None, "one", None)]
-    rows += [(51, edited(prose(2, 90), 1, 1), None)]
+    rows = numbered(texts) + ODD_ROWS + [(None, "one", None), (50, "one", None)]
+    rows += [(50, prose(2, 90), None), (51, edited(prose(2, 90), 1, 1), None)]
     found = near_duplicate_groups(table(spark, rows), Similarity(3, 85))
     assert unordered(found.collect()) == groups_of_all_pairs(rows, Similarity(3, 85))
 
@@ -56,7 +56,7 @@ def test_crowds_that_are_cut_into_blocks_lose_no_link(strained):
     for step in range(25):
         texts.append(edited(texts[-1], 3, 1000 + step))
     rows = numbered(texts[::-1])
-    found = near_duplicate_groups(table(strained, rows), Similarity(), block_shingles=5000)
+    found = near_duplicate_groups(table(strained, rows), Similarity(), block_bytes=40_000)
     assert unordered(found.collect()) == groups_of_all_pairs(rows, Similarity())
 
 

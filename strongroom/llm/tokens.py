@@ -21,6 +21,7 @@ _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _TASK_BYTES = 128 * 2**20
 _SLOTS = 2**22
 _STORED_IDS = 2**23
+_MOST_CACHED_IDS = 255
 _WORDS_PER_CALL = 32
 _PROBE = "Two  words,\tthen it's\n\n42 (more) à la carte. "
 
@@ -50,13 +51,14 @@ class _TextEncoder:
 class _WordEncoder(_TextEncoder):
     """Gives the same ids, but asks the tokenizer only for words that are not in a fixed-size cache.
 
-    A word's slot holds its hash and where its ids lie in the store. A full store starts anew.
+    A word's slot holds its hash and its span: where its ids start in the store, and in the lowest
+    byte how many they are. A full store starts anew.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__(tokenizer)
-        self.slots = np.zeros(_SLOTS, [("hash", "u8"), ("start", "i4"), ("size", "i4")])
-        self.store = np.empty(_STORED_IDS, np.uint32)
+        self.slots = np.zeros(_SLOTS, [("hash", "u8"), ("span", "u4")])
+        self.store = np.empty(_STORED_IDS, np.min_scalar_type(max(tokenizer.get_vocab().values())))
         self.used = 0
 
     def _learn(self, words: Words, which: np.ndarray) -> np.ndarray:
@@ -92,13 +94,14 @@ class _WordEncoder(_TextEncoder):
         examples = np.empty(len(distinct), np.int64)
         examples[kinds] = missed
         stored = self._learn(words, examples)
-        found["hash"][missed] = hashes[missed]
-        found["start"][missed] = stored[kinds]
-        found["size"][missed] = np.diff(stored)[kinds]
-        self.slots[slots[examples]] = found[examples]
-
-        ids = self.store[ranges(found["start"], found["size"])]
-        return ids, bounds_of(found["size"])[words.bounds]
+        spans = found["span"].astype(np.int64)
+        starts, sizes = spans >> 8, spans & _MOST_CACHED_IDS
+        starts[missed], sizes[missed] = stored[kinds], np.diff(stored)[kinds]
+
+        new = examples[sizes[examples] <= _MOST_CACHED_IDS]
+        found["hash"][new], found["span"][new] = hashes[new], starts[new] << 8 | sizes[new]
+        self.slots[slots[new]] = found[new]
+        return self.store[ranges(starts, sizes)].astype(np.uint32), bounds_of(sizes)[words.bounds]
 
 
 def token_pieces(

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from math import ceil
 
 import numpy as np
@@ -86,23 +87,27 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (distinct & (_FEATURES - 1)).astype(np.int32), bounds
 
 
-def _fit_shard(shard: pa.Table, ftrl: Ftrl) -> pa.Table:
+def _fit_shard(batches: Iterator[pa.RecordBatch], ftrl: Ftrl) -> Iterator[pa.RecordBatch]:
     """The weights that are not zero, times the number of examples behind them."""
-    examples, seen = [], np.zeros(_FEATURES, np.int32)
-    for batch in slices(shard.to_batches()):
+    examples, labels, draws, seen = [], [], [], np.zeros(_FEATURES, np.int32)
+    for batch in slices(batches):
         features, bounds = _features(batch["text"])
         examples += np.split(features, bounds[1:-1])
+        labels += batch["label"].to_pylist()
+        draws += batch["draw"].to_pylist()
     for present in examples:
         seen[present] += 1
 
     # A gradient is less than one, so a feature that is rare enough cannot get past the L1 term.
-    is_possible = seen * ftrl.epochs > ftrl.l1
-    possible, number = np.flatnonzero(is_possible), np.cumsum(is_possible, dtype=np.int32) - 1
-    order = np.argsort(shard["draw"].to_numpy(), kind="stable")
-    examples = [number[examples[row][is_possible[examples[row]]]] for row in order]
-    weights = ftrl.fit(examples, shard["label"].take(order).to_pylist(), len(possible))
+    is_possible = seen > ftrl.l1 // ftrl.epochs
+    possible, number = np.flatnonzero(is_possible), seen
+    number[possible] = np.arange(len(possible))
+    for row, present in enumerate(examples):
+        examples[row] = number[present[is_possible[present]]]
+    order = np.argsort(draws, kind="stable")
+    weights = ftrl.fit([examples[n] for n in order], [labels[n] for n in order], len(possible))
     used = np.flatnonzero(weights)
-    return pa.table({"feature": possible[used], "weight": weights[used] * len(shard)})
+    yield pa.record_batch({"feature": possible[used], "weight": weights[used] * len(examples)})
 
 
 def fit_toxicity_model(
@@ -120,11 +125,6 @@ def fit_toxicity_model(
     Labels other than 0 and 1, and null ids, are ignored. A null text is empty. An id counts once
     per label, with the least of its texts if it has several. No examples give no weights.
     """
-
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if batches := list(batches):
-            yield from _fit_shard(pa.Table.from_batches(batches), ftrl).to_batches()
-
     texts = texts_of(documents)
     known = (
         labels.where("toxic IN (0, 1)")
@@ -138,8 +138,8 @@ def fit_toxicity_model(
             "xxhash64(doc_id, label) AS draw", "label", "text"
         )
         dealt = first_per(examples, ["draw"], ["text"]).repartitionById(shards, F.hash("draw"))
-        fitted = dealt.mapInArrow(fit, "feature bigint, weight double").groupBy("feature")
-        features, sums = fitted.sum("weight").toArrow().columns
+        fitted = dealt.mapInArrow(partial(_fit_shard, ftrl=ftrl), "feature bigint, weight double")
+        features, sums = fitted.groupBy("feature").sum("weight").toArrow().columns
     return ToxicityModel(features.to_numpy(), sums.to_numpy() / max(rows, 1))
 
 

@@ -6,7 +6,7 @@ Changes of a key are in *log order* when sorted by ``change_time`` and then by `
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -21,6 +21,9 @@ LOG_ORDER = ("change_time", "position")
 ENTITY = ("source_table", "business_key")
 HAS_CONTENT = f"{IS_CHANGE} AND NOT is_bare"
 
+# Gives the rows of :func:`version_candidates` for tables and columns, from wherever they are kept.
+Candidates = Callable[[Sequence[SourceTable], Sequence[str]], DataFrame]
+
 
 def changes_and_deletes(
     log: DataFrame, tables: Sequence[SourceTable], columns: Sequence[str] = ()
@@ -48,8 +51,8 @@ def version_candidates(
     )
 
 
-def versions(log: DataFrame, entity: SourceTable, columns: Sequence[str]) -> DataFrame:
+def versions(candidates: Candidates, entity: SourceTable, columns: Sequence[str]) -> DataFrame:
     """One row per key and ``load_date`` of an entity table, with its key and ``columns``."""
-    candidates = version_candidates(log, [entity], [*entity.key, *columns])
-    winners = first_per(candidates, [*entity.key, "load_date"], ["position"])
-    return winners.selectExpr(*entity.key, "load_date", *columns)
+    (key,) = entity.key
+    winners = first_per(candidates([entity], columns), ["business_key", "load_date"], ["position"])
+    return winners.selectExpr(f"business_key AS {key}", "load_date", *columns)

@@ -1,12 +1,17 @@
-"""Jobs that maintain version histories and answer questions about the present and the past."""
+"""Jobs that maintain version histories and answer questions about the present and the past.
+
+A job that is given ``stored_dir`` takes its versions from the warehouse in that folder, as far as
+that has been loaded, and does not read the change log.
+"""
 
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strongroom.cdc.changes import changes_and_deletes, versions
+from strongroom.cdc.changes import Candidates, changes_and_deletes, version_candidates, versions
 from strongroom.cdc.legacy import interval_faults, legacy_intervals
 from strongroom.functions.sql import instant
 from strongroom.model.sources import ORDER_ITEMS, ORDERS, USERS
@@ -18,11 +23,18 @@ from strongroom.storage.scratch import output_folder
 from strongroom.vault import states
 from strongroom.vault.history import known_then_and_now, merge_effects, reconcile
 from strongroom.vault.load import Loader
+from strongroom.vault.recall import stored_candidates
 from strongroom.vault.store import Vault
 
 _RECONCILED = ("user_external_id", "order_date", "status", "total_amount", "payment_status")
 
 
+def _candidates(spark: SparkSession, data_dir: str, stored_dir: str | None) -> Candidates:
+    if stored_dir:
+        return partial(stored_candidates, Vault(spark, stored_dir.rstrip("/")))
+    return partial(version_candidates, read_change_log(spark, data_dir))
+
+
 def history_incremental_merge(
     spark: SparkSession,
     data_dir: str,
@@ -58,16 +70,19 @@ def history_legacy_faults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_drop_unchanged_versions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, stored_dir: str | None = None
 ) -> DataFrame:
     """Store a compact product satellite, in which versions with one description are merged."""
     compact = Vault(spark, output_folder(spark, out_dir)).derived("sat_product_description")
-    return compact.replace(states.product_descriptions(read_change_log(spark, data_dir))).read()
+    described = states.product_descriptions(_candidates(spark, data_dir, stored_dir))
+    return compact.replace(described).read()
 
 
-def link_warehouse_effectivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_warehouse_effectivity(
+    spark: SparkSession, data_dir: str, stored_dir: str | None = None
+) -> DataFrame:
     """Tell from when to when each shipment belonged to each warehouse."""
-    return states.warehouse_effectivity(read_change_log(spark, data_dir))
+    return states.warehouse_effectivity(_candidates(spark, data_dir, stored_dir))
 
 
 def vault_reconcile_orders(
@@ -84,22 +99,26 @@ def vault_reconcile_orders(
     return reconcile(until_export, export, "order_external_id", _RECONCILED, log_start)
 
 
-def vault_current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def vault_current_orders(
+    spark: SparkSession, data_dir: str, stored_dir: str | None = None
+) -> DataFrame:
     """Give every order as it is now, with the present details of its customer and address."""
-    return states.current_orders(read_change_log(spark, data_dir))
+    return states.current_orders(_candidates(spark, data_dir, stored_dir))
 
 
 def vault_shipments_as_of(
-    spark: SparkSession, data_dir: str, at: datetime = YEAR_END_CLOSE
+    spark: SparkSession, data_dir: str, at: datetime = YEAR_END_CLOSE, stored_dir: str | None = None
 ) -> DataFrame:
     """Give every shipment and its warehouse's name as they were at an instant."""
-    return states.shipments_as_of(read_change_log(spark, data_dir), at)
+    return states.shipments_as_of(_candidates(spark, data_dir, stored_dir), at)
 
 
-def order_items_price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_items_price_as_of(
+    spark: SparkSession, data_dir: str, stored_dir: str | None = None
+) -> DataFrame:
     """Give every sold line the list price that was in force when it was created."""
     lines = read_export(spark, data_dir, ORDER_ITEMS)
-    return states.list_prices_at_sale(lines, read_change_log(spark, data_dir))
+    return states.list_prices_at_sale(lines, _candidates(spark, data_dir, stored_dir))
 
 
 def vault_pit_orders(
@@ -109,18 +128,22 @@ def vault_pit_orders(
     first_snapshot: date = date(2024, 12, 2),
     last_snapshot: date = date(2025, 1, 27),
     step_days: int = 7,
+    stored_dir: str | None = None,
 ) -> DataFrame:
     """Store which version of each order's two satellites was in force at each weekly snapshot."""
-    log = read_change_log(spark, data_dir)
-    snapshots = states.order_snapshots(log, first_snapshot, last_snapshot, step_days)
+    candidates = _candidates(spark, data_dir, stored_dir)
+    snapshots = states.order_snapshots(candidates, first_snapshot, last_snapshot, step_days)
     stored = Vault(spark, output_folder(spark, out_dir)).derived("pit_order")
     return stored.replace(snapshots).read()
 
 
 def users_bitemporal_status(
-    spark: SparkSession, data_dir: str, at: datetime = datetime(2024, 12, 20)
+    spark: SparkSession,
+    data_dir: str,
+    at: datetime = datetime(2024, 12, 20),
+    stored_dir: str | None = None,
 ) -> DataFrame:
     """Give each user's status at an instant, as it was known then and as it is known now."""
     columns = ["status", "effective_from", "effective_to"]
-    history = versions(read_change_log(spark, data_dir), USERS, columns)
+    history = versions(_candidates(spark, data_dir, stored_dir), USERS, columns)
     return known_then_and_now(history, "user_external_id", "status", at)

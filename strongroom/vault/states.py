@@ -1,6 +1,7 @@
 """What orders, shipments and products look like now, at an instant, or over time.
 
-Each answer decodes only the tables and columns that it needs, straight from the change log.
+Each answer asks only for the tables and columns that it needs. Its ``candidates`` come from the
+change log or from a stored warehouse.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from strongroom.cdc.changes import ENTITY, version_candidates, versions
+from strongroom.cdc.changes import ENTITY, Candidates, versions
 from strongroom.functions.keys import hub_key
 from strongroom.model.sources import (
     ORDERS,
@@ -47,11 +48,11 @@ def _rows_of(entities: DataFrame, table: SourceTable, key: str, *columns: str) -
     return own.selectExpr(f"business_key AS {key}", *columns)
 
 
-def current_orders(log: DataFrame) -> DataFrame:
+def current_orders(candidates: Candidates) -> DataFrame:
     """Each order's current version, with those of the customer and the address that it names."""
     own = ["order_date", "status", "total_amount", _USER]
     columns = [*own, _ADDRESS, "email", "country", "city"]
-    stated = version_candidates(log, [ORDERS, USERS, USER_ADDRESSES], columns)
+    stated = candidates([ORDERS, USERS, USER_ADDRESSES], columns)
     current = materialize(latest(stated, ENTITY))
 
     orders = _rows_of(current, ORDERS, "order_external_id", "load_date", *own, _ADDRESS)
@@ -63,11 +64,11 @@ def current_orders(log: DataFrame) -> DataFrame:
     )
 
 
-def shipments_as_of(log: DataFrame, at: datetime) -> DataFrame:
+def shipments_as_of(candidates: Candidates, at: datetime) -> DataFrame:
     """Each shipment's version at an instant, with the name that its warehouse had then."""
     dates = ["dispatched_date", "estimated_delivery_date"]
     columns = ["status", _ORIGIN, "warehouse_name", *dates]
-    stated = version_candidates(log, [SHIPMENTS, WAREHOUSES], columns)
+    stated = candidates([SHIPMENTS, WAREHOUSES], columns)
     then = materialize(in_force(stated, ENTITY, at))
 
     validity = ["load_date", "load_end_date"]
@@ -76,9 +77,9 @@ def shipments_as_of(log: DataFrame, at: datetime) -> DataFrame:
     return lookup(shipments, warehouses, _ORIGIN).selectExpr(*SHIPMENTS.key, *validity, *columns)
 
 
-def product_descriptions(log: DataFrame) -> DataFrame:
+def product_descriptions(candidates: Candidates) -> DataFrame:
     """One row per stretch of a product's versions with one description, whatever its price did."""
-    described = materialize(version_candidates(log, [PRODUCTS], _PRODUCT_DESCRIPTION))
+    described = materialize(candidates([PRODUCTS], _PRODUCT_DESCRIPTION))
     return merge_unchanged(described, ["business_key"], _PRODUCT_DESCRIPTION).selectExpr(
         f"{hub_key('business_key', PRODUCTS)} AS hub_product_key",
         "load_date",
@@ -88,9 +89,9 @@ def product_descriptions(log: DataFrame) -> DataFrame:
     )
 
 
-def warehouse_effectivity(log: DataFrame) -> DataFrame:
+def warehouse_effectivity(candidates: Candidates) -> DataFrame:
     """One row per stretch of a shipment's versions with one warehouse, skipping those with none."""
-    placed = materialize(versions(log, SHIPMENTS, [_ORIGIN]).where(f"{_ORIGIN} != ''"))
+    placed = materialize(versions(candidates, SHIPMENTS, [_ORIGIN]).where(f"{_ORIGIN} != ''"))
     return merge_unchanged(placed, SHIPMENTS.key, [_ORIGIN], ties=()).selectExpr(
         f"{hub_key('shipment_external_id', SHIPMENTS)} AS hub_shipment_key",
         "load_date AS valid_from",
@@ -100,12 +101,12 @@ def warehouse_effectivity(log: DataFrame) -> DataFrame:
     )
 
 
-def list_prices_at_sale(order_items: DataFrame, log: DataFrame) -> DataFrame:
+def list_prices_at_sale(order_items: DataFrame, candidates: Candidates) -> DataFrame:
     """Each line with its product's price at the line's creation, and how far it was sold off it."""
-    prices = versions(log, PRODUCTS, ["price"]).toDF("product_sku", "price_load_date", "list_price")
+    prices = versions(candidates, PRODUCTS, ["price"])
     priced = as_of_join(
         order_items.select("order_item_id", "product_sku", "unit_price", "created_at"),
-        materialize(prices),
+        materialize(prices.toDF("product_sku", "price_load_date", "list_price")),
         key="product_sku",
         fact_time="created_at",
         fact_id="order_item_id",
@@ -114,10 +115,10 @@ def list_prices_at_sale(order_items: DataFrame, log: DataFrame) -> DataFrame:
     return priced.selectExpr("* EXCEPT (created_at)", "unit_price - list_price AS price_gap")
 
 
-def order_snapshots(log: DataFrame, first: date, last: date, step_days: int) -> DataFrame:
+def order_snapshots(candidates: Candidates, first: date, last: date, step_days: int) -> DataFrame:
     """The point-in-time table over the two satellites of orders."""
     amounts = SAT_ORDER_FINANCIAL.attributes
-    details = materialize(version_candidates(log, [ORDERS], amounts))
+    details = materialize(candidates([ORDERS], amounts))
     satellites = {
         "details_load_date": details,
         "financial_load_date": merge_unchanged(details, ["business_key"], amounts),

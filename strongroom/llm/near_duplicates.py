@@ -110,9 +110,14 @@ def _meetings(prefixes: DataFrame) -> DataFrame:
 
 
 def _in_blocks(members: DataFrame, keys: list[str], block_bytes: int) -> DataFrame:
-    """Deal the members of each key into ``blocks`` of about the given weight, and add ``block``."""
+    """Deal the members of each key into ``blocks`` of about the given weight, and add ``block``.
+
+    Only keys that need several blocks are looked up. They are few, so the members can usually stay
+    where they are instead of gathering by key.
+    """
     blocks = F.expr(f"INT(least(ceil(sum(weight) / {block_bytes}), count(*))) AS blocks")
-    sized = lookup(members, members.groupBy(*keys).agg(blocks), keys, "inner")
+    crowds = materialize(members.groupBy(*keys).agg(blocks).where("blocks > 1"))
+    sized = lookup(members, crowds, keys).fillna({"blocks": 1})
     return sized.selectExpr("*", "INT(pmod(entry, blocks)) AS block")
 
 

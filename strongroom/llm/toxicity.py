@@ -1,8 +1,12 @@
 """A toxicity classifier: FTRL-proximal logistic regression (McMahan and others, 2013).
 
-A feature is the presence of a hashed word, word pair, or pair with one word skipped. Each feature
-has its own learning rate, and the L1 term keeps all but a few weights at exactly zero, so the
-model is a short list that travels with the tasks.
+A feature is the presence of a hashed word, word pair, or pair with one word skipped. A word also
+counts by its stems, so that what is learned about one form holds for its other inflections. Each
+feature has its own learning rate, and the L1 term keeps all but a few weights at exactly zero, so
+the model is a short list that travels with the tasks.
+
+In training, a feature's value is how far it leans to the toxic side (after Wang and Manning, 2012).
+So common words cannot be used to memorise examples, and padding with harmless ones excuses nothing.
 """
 
 from __future__ import annotations
@@ -17,40 +21,46 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.llm.arrays import chain, owners, slices
+from strongroom.llm.arrays import chain, mix, owners, slices
 from strongroom.llm.frames import bounded_sample, texts_of
 from strongroom.llm.words import plain_words
 from strongroom.operators.frames import first_per
 from strongroom.storage.scratch import staged
 
-SHARD_BYTES = 32 * 2**20
+SHARD_BYTES = 16 * 2**20
 
 _FEATURE_BITS = 22
 _FEATURES = 2**_FEATURE_BITS
 _BIAS = 0
+_STEM_BYTES = range(4, 9)
+# A feature is counted as if so many average examples more had it, which tempers rare ones.
+_NEUTRAL_EXAMPLES = 5
 
 
 @dataclass(frozen=True)
 class Ftrl:
     """A feature's learning rate is ``alpha / (beta + root of its summed squared gradients)``."""
 
-    alpha: float = 6.0
+    alpha: float = 1.0
     beta: float = 1.0
-    l1: float = 10.0
+    l1: float = 3.0
     l2: float = 0.0
     epochs: int = 10
 
     def weights(self, z: np.ndarray, root: np.ndarray) -> np.ndarray:
         return (z.clip(-self.l1, self.l1) - z) / ((self.beta + root) / self.alpha + self.l2)
 
-    def fit(self, examples: list[np.ndarray], labels: list[int], features: int) -> np.ndarray:
-        """The weights after some passes over the examples, each a set of feature numbers."""
-        z, root = np.zeros((2, features))
+    def fit(self, examples: list[np.ndarray], labels: list[int], values: np.ndarray) -> np.ndarray:
+        """The weights after some passes over the examples, each a set of feature numbers.
+
+        A feature has the same one of the ``values`` in every example where it is present.
+        """
+        z, root = np.zeros((2, len(values)))
         for _ in range(self.epochs):
             for present, label in zip(examples, labels):
-                old_z, old_root = z[present], root[present]
+                old_z, old_root, inputs = z[present], root[present], values[present]
                 weights = self.weights(old_z, old_root)
-                gradient = _logistic(weights.sum()) - label
+                gradient = (_logistic((weights * inputs).sum()) - label) * inputs
                 root[present] = new_root = np.sqrt(old_root**2 + gradient**2)
                 z[present] = old_z + gradient - (new_root - old_root) / self.alpha * weights
         return self.weights(z, root)
@@ -71,43 +81,63 @@ def _logistic(margin: np.ndarray) -> np.ndarray:
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct features, the bias first, and their bounds.
 
-    Words have half of the numbers to themselves, or the far more varied pairs would drown them.
+    Words and stems have their own half of the numbers, or the more varied pairs would drown them.
     """
     words = plain_words(texts)
     hashes, text = words.hashes(), owners(words.bounds)
     shift = 64 - _FEATURE_BITS + 1
     keys = [np.arange(len(texts)) * _FEATURES + _BIAS]
     keys.append(text * _FEATURES + (hashes >> shift).view("i8"))
+    for size in _STEM_BYTES:
+        which, stems = words.beginnings(size)
+        keys.append(text[which] * _FEATURES + (mix(stems) >> shift).view("i8"))
     for gap in (1, 2):
         pairs = (chain(hashes[:-gap] + gap, hashes[gap:]) >> shift).view("i8") + _FEATURES // 2
         keys.append((text[gap:] * _FEATURES + pairs)[text[gap:] == text[:-gap]])
-    ordered = np.sort(np.concatenate(keys))
-    distinct = ordered[np.diff(ordered, prepend=-1) > 0]
+    keys = np.concatenate(keys)
+    keys.sort()
+    distinct = keys[np.append(True, keys[1:] != keys[:-1])]
     bounds = np.searchsorted(distinct, np.arange(len(texts) + 1) * _FEATURES)
     return (distinct & (_FEATURES - 1)).astype(np.int32), bounds
 
 
+def _leanings(examples: list[np.ndarray], labels: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The bias and the recurring features that lean to toxic, and by what log odds they do."""
+    counts = np.zeros((2, _FEATURES), np.min_scalar_type(len(examples)))
+    for present, label in zip(examples, labels):
+        counts[label][present[1:]] += 1
+    features = np.flatnonzero(counts[1])
+    clean, toxic = counts[:, features]
+    shares = (np.bincount(labels, minlength=2) + 1) / (len(labels) + 2)
+    neutral_clean, neutral_toxic = _NEUTRAL_EXAMPLES * shares
+    leaning = np.log1p(toxic / neutral_toxic) - np.log1p(clean / neutral_clean)
+    telling = (leaning > 0) & (clean + toxic > 1)
+    return np.append(_BIAS, features[telling]), np.append(1.0, leaning[telling])
+
+
 def _fit_shard(batches: Iterator[pa.RecordBatch], ftrl: Ftrl) -> Iterator[pa.RecordBatch]:
-    """The weights that are not zero, times the number of examples behind them."""
-    examples, labels, draws, seen = [], [], [], np.zeros(_FEATURES, np.int32)
+    """What each feature adds to the log odds, if anything, times the number of examples."""
+    examples, labels, draws = [], [], []
     for batch in slices(batches):
         features, bounds = _features(batch["text"])
         examples += np.split(features, bounds[1:-1])
         labels += batch["label"].to_pylist()
         draws += batch["draw"].to_pylist()
-    for present in examples:
-        seen[present] += 1
+    if not examples:
+        return
 
-    # A gradient is less than one, so a feature that is rare enough cannot get past the L1 term.
-    is_possible = seen > ftrl.l1 // ftrl.epochs
-    possible, number = np.flatnonzero(is_possible), seen
-    number[possible] = np.arange(len(possible))
+    telling, values = _leanings(examples, labels)
+    is_telling = np.zeros(_FEATURES, bool)
+    is_telling[telling] = True
+    # Examples are renumbered where they lie: thousands of new small arrays would pin the heap.
     for row, present in enumerate(examples):
-        examples[row] = number[present[is_possible[present]]]
+        numbers = np.searchsorted(telling, present[is_telling[present]])
+        examples[row] = present[: len(numbers)]
+        examples[row][:] = numbers
     order = np.argsort(draws, kind="stable")
-    weights = ftrl.fit([examples[n] for n in order], [labels[n] for n in order], len(possible))
+    weights = values * ftrl.fit([examples[n] for n in order], [labels[n] for n in order], values)
     used = np.flatnonzero(weights)
-    yield pa.record_batch({"feature": possible[used], "weight": weights[used] * len(examples)})
+    yield pa.record_batch({"feature": telling[used], "weight": weights[used] * len(examples)})
 
 
 def fit_toxicity_model(

@@ -37,14 +37,21 @@ class Words(NamedTuple):
     ends: np.ndarray
     bounds: np.ndarray
 
+    def _eights(self, places: np.ndarray) -> np.ndarray:
+        return np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)[places]
+
+    def beginnings(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Which words have at least ``size`` bytes, from one to eight, and those as a number."""
+        which = np.flatnonzero(self.ends - self.starts >= size)
+        return which, self._eights(self.starts[which]) << np.uint64(64 - 8 * size)
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of all the bytes of each word, read eight at a time."""
         sizes = self.ends - self.starts
         counts = (sizes + 7) >> 3
         firsts = bounds_of(counts)
         places = np.arange(firsts[-1]) - np.repeat(firsts[:-1], counts)
-        eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)
-        chunks = eights[np.repeat(self.starts, counts) + 8 * places]
+        chunks = self._eights(np.repeat(self.starts, counts) + 8 * places)
         chunks[firsts[1:] - 1] <<= (8 * (-sizes & 7)).view(np.uint64)
         sums = np.add.reduceat(chain(places.view(np.uint64), chunks), firsts[:-1])
         return chain(sizes.view(np.uint64), sums)

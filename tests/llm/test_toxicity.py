@@ -22,7 +22,9 @@ def example(number: int) -> tuple[str, int]:
 def test_one_step_by_hand():
     # The gradient is -0.5, so z is -0.5 and the weight is (0.5 - l1) / ((beta + 0.5) / alpha + l2).
     ftrl = Ftrl(alpha=3, beta=1, l1=0.1, l2=0.3, epochs=1)
-    assert ftrl.fit([np.array([1])], [1], 2) == pytest.approx([0, 0.5])
+    assert ftrl.fit([np.array([1])], [1], np.ones(2)) == pytest.approx([0, 0.5])
+    # With a value of 4 the gradient is -2.
+    assert ftrl.fit([np.array([1])], [1], np.array([1, 4])) == pytest.approx([0, 1.9 / 1.3])
 
 
 def test_held_out_accuracy_with_few_weights(strained):
@@ -41,6 +43,17 @@ def test_held_out_accuracy_with_few_weights(strained):
     assert len(model.features) < 100
 
 
+def test_unseen_inflections_are_found_and_padding_hides_nothing(spark):
+    # The insult and its endings are made up, and no form occurs twice.
+    texts = [f"{prose(n, 30)} {f'numbskul{n:x}' if n % 4 == 0 else 'number'}" for n in range(400)]
+    labels = table(spark, [(n, int(n % 4 == 0)) for n in range(400)], LABELS)
+    model = fit_toxicity_model(table(spark, numbered(texts)), labels)
+    padding = " ".join(texts[1:40:4])
+    new = [f"{prose(500, 30)} Numbskulls", f"{padding} numbskulled", padding, "numbers"]
+    scored = score_toxicity(table(spark, numbered(new)), model).orderBy("doc_id").collect()
+    assert [row.predicted for row in scored] == [1, 1, 0, 0]
+
+
 def test_no_labels_and_no_documents(spark):
     documents = table(spark, ODD_ROWS)
     model = fit_toxicity_model(documents, table(spark, [], LABELS))

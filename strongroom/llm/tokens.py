@@ -19,7 +19,7 @@ from strongroom.operators.frames import estimated_bytes
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _TASK_BYTES = 128 * 2**20
-_SLOTS = 2**22
+_SLOTS = 2**21
 _STORED_IDS = 2**23
 _MOST_CACHED_IDS = 255
 _WORDS_PER_CALL = 32

@@ -17,13 +17,13 @@ _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def spread_texts(rows: DataFrame) -> DataFrame:
-    """Give every core some rows, and limit Arrow batches to 8 MB unless the session has a limit.
+    """Give every core some rows, and limit Arrow batches to 2 MB unless the session has a limit.
 
-    Tasks work on far smaller slices, and a batch is held several times on its way to them.
+    Tasks work on slices no larger than that, and a batch is held several times on its way to them.
     """
     settings = rows.sparkSession.conf
     if settings.get(_BATCH_BYTES_SETTING, None) is None:
-        settings.set(_BATCH_BYTES_SETTING, "8m")
+        settings.set(_BATCH_BYTES_SETTING, "2m")
     return spread_for_parsing(rows)
 
 

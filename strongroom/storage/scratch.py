@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.storage import files
 
+# Writer and reader each hold a whole row group in memory, and only one task can read it.
+ROW_GROUP_BYTES = 16 * 2**20
+
 _TIDYING: ContextVar[ExitStack | None] = ContextVar("tidying", default=None)
 
 
@@ -42,7 +45,8 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
 
 
 def _write_down(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
-    rows.write.partitionBy(*partition_by).parquet(folder)
+    writer = rows.write.option("parquet.block.size", ROW_GROUP_BYTES)
+    writer.partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -5,16 +5,21 @@
 Tokens are the runs between ASCII white space with A to Z lower-cased, then one end token, which is
 also the context of a text's first word. A token is known by its 64-bit hash.
 
-Classes are assigned to *units*. Each of the most frequent words is a unit. All other words, seen or
-not, have too few neighbours to tell, and are pooled into units by their last two bytes. Emissions
-use every word's own exact count plus one, with one more unknown word per pool. Transitions are
-interpolated with the class frequencies by the Witten-Bell rule.
+Classes are found in two steps. The *seed* clusters *units*: each of the most frequent words, and
+pools of all others by their last two bytes. Then every pooled word leaves its pool by one exchange
+step, for the class that gains most from all of that word's own bigrams. So the pools' classes serve
+only words that were never seen.
+
+Emissions use every word's own exact count plus one, with one more unknown word per pool.
+Transitions are counted under the final classes, and interpolated with the class frequencies by the
+Witten-Bell rule.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -22,33 +27,37 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.llm.arrays import as_lists, bounds_of, slices
+from strongroom.llm.arrays import as_blobs, as_lists, bounds_of, slices
 from strongroom.llm.frames import texts_of
-from strongroom.llm.word_classes import cluster_words
+from strongroom.llm.word_classes import cluster_words, placement_gains
 from strongroom.llm.words import spaced_words
 from strongroom.operators.skew import lookup
-from strongroom.storage.scratch import materialize, tidy
+from strongroom.storage.scratch import materialize, staged, tidy
 
 POOLS = 509
 BROADCAST_WORDS = 2**19
 
 _END = 0
 _TALLIED_ROWS = 2**22
+_TALLIED_CONTEXTS = 2**20
+_TOKENS_PER_SHARD = 2**18
+_WORDS_AT_ONCE = 2**11
+_CONTEXTS = {"words": "i8", "pools": "i2", "sizes": "u2", "cells": "u2", "counts": "u4"}
+_RARE = "word bigint, own int, previous bigint, before int, after int"
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """``vocabulary`` holds ``(word, pool, n)`` for every training token, and stays on the cluster.
+    """``vocabulary`` holds ``(word, class, n)`` for every training token, and stays on the cluster.
 
-    Units are numbered: first the ``clustered`` words, then the pools. ``log_steps[a, b]`` plus the
-    log10 of a word's count plus one is the log10 probability of that word of class b after class a.
+    An unseen word has its pool's class. ``log_steps[a, b]`` plus the log10 of a word's count plus
+    one is the log10 probability of that word of class b after class a.
     """
 
     vocabulary: DataFrame
     train_tokens: int
     distinct_tokens: int
-    clustered: np.ndarray
-    class_of: np.ndarray
+    pool_classes: np.ndarray
     log_steps: np.ndarray
 
 
@@ -72,13 +81,15 @@ def _unit_pairs(
     return np.roll(units, 1), units
 
 
-def _runs(parts: Iterable[tuple[np.ndarray, ...]]) -> Iterator[list[np.ndarray]]:
+def _runs(
+    parts: Iterable[tuple[np.ndarray, ...]], size: int = _TALLIED_ROWS
+) -> Iterator[list[np.ndarray]]:
     """Join sets of columns until they have some million rows, to be counted before the shuffle."""
     waiting, rows = [], 0
     for part in parts:
         waiting.append(part)
         rows += len(part[0])
-        if rows >= _TALLIED_ROWS:
+        if rows >= size:
             joined, waiting, rows = list(map(np.concatenate, zip(*waiting))), [], 0
             yield joined
     if waiting:
@@ -86,18 +97,16 @@ def _runs(parts: Iterable[tuple[np.ndarray, ...]]) -> Iterator[list[np.ndarray]]
 
 
 def _count_words(texts: DataFrame) -> DataFrame:
-    def tally(tokens: np.ndarray, pools: np.ndarray, counts: np.ndarray | None = None) -> tuple:
+    def tally(tokens: np.ndarray, counts: np.ndarray | None = None) -> tuple:
         kinds, distinct = pd.factorize(tokens, size_hint=len(tokens) // 4)
-        pool_of = np.empty(len(distinct), np.int32)
-        pool_of[kinds] = pools
-        return distinct, pool_of, np.bincount(kinds, counts).astype(np.int64)
+        return distinct, np.bincount(kinds, counts).astype(np.int64)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in _runs(tally(*_tokens(batch["text"])[:2]) for batch in slices(batches)):
-            yield pa.record_batch(list(tally(*run)), ["word", "pool", "n"])
+        for run in _runs(tally(_tokens(batch["text"])[0]) for batch in slices(batches)):
+            yield pa.record_batch(list(tally(*run)), ["word", "n"])
 
-    counted = texts.mapInArrow(count, "word bigint, pool int, n bigint")
-    return counted.groupBy("word").agg(F.min("pool").alias("pool"), F.sum("n").alias("n"))
+    counted = texts.mapInArrow(count, "word bigint, n bigint")
+    return counted.groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def _count_bigrams(texts: DataFrame, clustered: np.ndarray) -> DataFrame:
@@ -116,47 +125,200 @@ def _count_bigrams(texts: DataFrame, clustered: np.ndarray) -> DataFrame:
     )
 
 
+def _count_contexts(
+    texts: DataFrame, clustered: np.ndarray, class_of: np.ndarray, classes: int, shards: int
+) -> DataFrame:
+    """Partial counts of the classes next to each pooled word, packed by the word's ``shard``.
+
+    Each of the ``words`` has as many ``cells`` and ``counts`` as its size says. A cell is a column
+    of the contexts that :func:`placement_gains` takes.
+    """
+    width = 2 * classes + 1
+
+    def occurrences(batch: pa.RecordBatch, index: pd.Index) -> tuple[np.ndarray, ...]:
+        tokens, pools, _ = _tokens(batch["text"])
+        earlier, units = _unit_pairs(tokens, pools, index)
+        after = np.where(tokens == np.roll(tokens, -1), 2 * classes, class_of[np.roll(units, -1)])
+        before = np.where(tokens == np.roll(tokens, 1), -1, classes + class_of[earlier])
+        pooled = np.flatnonzero(units >= len(clustered))
+        return tokens[pooled], *(part[pooled].astype(np.int32) for part in (pools, after, before))
+
+    def pack(tokens: np.ndarray, pools: np.ndarray, *sides: np.ndarray) -> pa.RecordBatch:
+        kinds, words = pd.factorize(tokens)
+        order = np.argsort(words % shards)
+        kinds, words = np.argsort(order)[kinds], words[order]
+        pool_of = np.empty(len(words), np.int32)
+        pool_of[kinds] = pools
+        keys = np.concatenate([(kinds * width + cells)[cells >= 0] for cells in sides])
+        keys, counts = np.unique(keys, return_counts=True)
+        sizes = np.bincount(keys // width)
+        filled, members = np.unique(words % shards, return_counts=True)
+        by_word = bounds_of(members)
+        bounds = [by_word] * 3 + [bounds_of(sizes)[by_word]] * 2
+        parts = zip(_CONTEXTS.items(), (words, pool_of, sizes, keys % width, counts), bounds)
+        packed = {name: as_blobs(part.astype(kind), cuts) for (name, kind), part, cuts in parts}
+        return pa.record_batch({"shard": filled, **packed})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = pd.Index(clustered)
+        runs = _runs((occurrences(batch, index) for batch in slices(batches)), _TALLIED_CONTEXTS)
+        yield from (pack(*run) for run in runs if len(run[0]))
+
+    blobs = ", ".join(f"{name} binary" for name in _CONTEXTS)
+    return texts.mapInArrow(count, f"shard bigint, {blobs}")
+
+
+def _place_words(counted: DataFrame, pool_classes: np.ndarray, seeded: np.ndarray) -> DataFrame:
+    """``(word, class, n)`` after each word's best move, given the seed's transitions."""
+    classes, width = len(seeded), 2 * len(seeded) + 1
+
+    def place(rows: pa.Table) -> pa.Table:
+        words, pools, sizes, cells, counts = (
+            np.frombuffer(b"".join(rows[name].to_pylist()), kind)
+            for name, kind in _CONTEXTS.items()
+        )
+        words, firsts, kinds = np.unique(words, return_index=True, return_inverse=True)
+        keys = np.repeat(kinds, sizes) * width + cells
+        order = np.argsort(keys)
+        keys, counts = keys[order], counts[order]
+        targets, totals = pool_classes[pools[firsts]], np.empty(len(words), np.int64)
+        for first in range(0, len(words), _WORDS_AT_ONCE):
+            end = min(first + _WORDS_AT_ONCE, len(words))
+            some = slice(*np.searchsorted(keys, [first * width, end * width]))
+            contexts = np.bincount(keys[some] - first * width, counts[some], (end - first) * width)
+            contexts = contexts.reshape(-1, width)
+            totals[first:end] = contexts[:, classes:].sum(axis=1)
+            gains = placement_gains(seeded, targets[first:end], contexts)
+            targets[first:end] = gains.argmax(axis=1)
+        return pa.table({"word": words, "class": targets, "n": totals})
+
+    return counted.groupBy("shard").applyInArrow(place, "word bigint, class int, n bigint")
+
+
+def _least_broadcast_count(vocabulary: DataFrame, most_words: int) -> int:
+    """A count that at most ``most_words`` words reach, from a histogram of some hundred steps."""
+    steps = vocabulary.groupBy(F.floor(8 * F.log2("n"))).agg(F.max("n"), F.count("*")).collect()
+    for _, highest, words in sorted(steps, reverse=True):
+        most_words -= words
+        if most_words < 0:
+            return highest + 1
+    return 1
+
+
+def _split_vocabulary(vocabulary: DataFrame, most_words: int) -> tuple[pa.Table, DataFrame]:
+    """The frequent words and the end token, to travel with the tasks, and the rare words."""
+    is_frequent = F.expr(f"n >= {_least_broadcast_count(vocabulary, most_words)} OR word = {_END}")
+    return vocabulary.where(is_frequent).toArrow(), vocabulary.where(~is_frequent)
+
+
+def _classified(
+    batches: Iterator[pa.RecordBatch], frequent: pa.Table, pool_classes: np.ndarray
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray, pa.RecordBatch]]:
+    """Each slice, its tokens' bounds, places among the frequent words and steps, and the rare ones.
+
+    A step is the pair of classes that leads to a token, and is -1 where a word is rare. Such a step
+    is left to the rare token's row. That has the class ``after`` it if the next word is frequent,
+    the ``previous`` word if that is rare, and the pools' classes for the rare words.
+    """
+    index = pd.Index(frequent["word"].to_numpy())
+    class_of = np.append(frequent["class"].to_numpy(), np.int32(-1))
+    for batch in slices(batches):
+        tokens, pools, bounds = _tokens(batch["text"])
+        places = index.get_indexer(tokens)
+        own, at = class_of[places], np.flatnonzero(places < 0)
+        before, after = own[at - 1], own.take(at + 1, mode="wrap")
+        rare = {
+            "word": tokens[at],
+            "own": pool_classes[pools[at]],
+            "previous": pa.array(tokens[at - 1], mask=before >= 0),
+            "before": np.where(before < 0, pool_classes[pools[at - 1]], before),
+            "after": pa.array(after, mask=after < 0),
+        }
+        yield batch, bounds, places, np.stack([np.roll(own, 1), own]), pa.record_batch(rare)
+
+
+def _look_up_rare(tokens: DataFrame, words: DataFrame) -> DataFrame:
+    """Put the seen words' own classes in place of their pools', and add their count ``n``."""
+    earlier = words.selectExpr("word AS previous", "class")
+    chained = lookup(tokens.where("previous IS NOT NULL"), earlier, "previous")
+    chained = chained.withColumn("before", F.coalesce("class", "before")).drop("class")
+    led = tokens.where("previous IS NULL").unionByName(chained).drop("previous")
+    found = lookup(led, words, "word", counted_in=tokens)
+    return found.withColumn("own", F.coalesce("class", "own"))
+
+
+def _count_transitions(
+    texts: DataFrame, frequent: pa.Table, others: DataFrame, pool_classes: np.ndarray, classes: int
+) -> np.ndarray:
+    """The class bigrams of the texts, with each word in the class that the vocabulary gives it."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, rare = np.zeros(classes**2, np.int64), None
+        for *_, steps, rare in _classified(batches, frequent, pool_classes):
+            pairs = (steps[0] * classes + steps[1])[steps.min(axis=0) >= 0]
+            total += np.bincount(pairs, minlength=classes**2)
+            rare = rare.append_column("times", pa.repeat(1, len(rare)))
+            yield rare
+        # The steps between frequent words need no lookup, so their rows name no word.
+        settled = [
+            {"before": pair // classes, "own": pair % classes, "times": total[pair]}
+            for pair in np.flatnonzero(total).tolist()
+        ]
+        if settled:
+            yield pa.RecordBatch.from_pylist(settled, rare.schema)
+
+    transitions = np.zeros(classes**2)
+    both = f"explode(array(before * {classes} + own, own * {classes} + after)) AS pair"
+    with staged(texts.mapInArrow(count, f"{_RARE}, times bigint")) as rows:
+        joined = _look_up_rare(rows.where("word IS NOT NULL"), others).selectExpr(both, "times")
+        steps = rows.where("word IS NULL").selectExpr(both, "times").union(joined).dropna()
+        pairs, counts = steps.groupBy("pair").sum("times").toArrow().columns
+    transitions[pairs.to_numpy()] = counts.to_numpy()
+    return transitions.reshape(classes, classes)
+
+
 def fit_class_model(
-    documents: DataFrame, classes: int = 64, clustered_words: int = 4096, passes: int = 8
+    documents: DataFrame,
+    classes: int = 64,
+    clustered_words: int = 4096,
+    passes: int = 8,
+    broadcast_words: int = BROADCAST_WORDS,
 ) -> ClassModel:
     """Learn a model from all tokens of all ``text`` values. A null text is the end token alone.
 
+    The seed takes ``passes`` over the ``clustered_words`` most frequent words and the pools. All
+    other words are then placed by their own contexts. ``broadcast_words`` changes only the plan.
+
     Repeated rows count as often as they occur. Without rows, all words are unknown and all pools
     equally likely.
     """
     texts = texts_of(documents).select("text")
-    vocabulary = materialize(_count_words(texts))
-    top = vocabulary.orderBy(F.desc("n"), "word").limit(clustered_words).toArrow()
-    pools = vocabulary.groupBy("pool").agg(F.count("*").alias("kinds"), F.sum("n").alias("n"))
-    pools = pools.toArrow()
+    with staged(_count_words(texts)) as counts:
+        top = counts.orderBy(F.desc("n"), "word").limit(clustered_words).toArrow()
+        tokens, distinct = counts.selectExpr("nvl(sum(n), 0)", "count(*)").first()
 
     clustered = top["word"].to_numpy()
-    class_of, transitions = cluster_words(
+    class_of, seeded = cluster_words(
         _count_bigrams(texts, clustered), len(clustered) + POOLS, classes, passes
     )
-
-    own_mass = top["n"].to_numpy() + 1.0
-    pooled_mass = np.ones(POOLS)
-    pooled_mass[pools["pool"].to_numpy()] += pools["n"].to_numpy() + pools["kinds"].to_numpy()
-    np.subtract.at(pooled_mass, top["pool"].to_numpy(), own_mass)
-    mass = np.bincount(class_of, np.concatenate([own_mass, pooled_mass]), classes)
+    top_classes, pool_classes = np.split(class_of.astype(np.int32), [len(clustered)])
+    seed = pa.table({"word": clustered, "class": top_classes, "n": top["n"].to_numpy()})
+    shards = max(1, ceil((tokens - top["n"].to_numpy().sum()) / _TOKENS_PER_SHARD))
+    contexts = _count_contexts(texts, clustered, class_of, classes, shards)
+    placed = _place_words(contexts, pool_classes, seeded)
+    vocabulary = materialize(placed.union(texts.sparkSession.createDataFrame(seed)))
+
+    frequent, others = _split_vocabulary(vocabulary, broadcast_words)
+    transitions = _count_transitions(texts, frequent, others, pool_classes, classes)
+    mass = np.bincount(pool_classes, minlength=classes).astype(float)
+    for number, seen_mass in vocabulary.groupBy("class").agg(F.expr("sum(n + 1)")).collect():
+        mass[number] += seen_mass
 
     followers = np.maximum(np.count_nonzero(transitions, axis=1, keepdims=True), 1)
     steps = (transitions / np.maximum(mass, 1) + followers / mass.sum()) / (
         transitions.sum(axis=1, keepdims=True) + followers
     )
-    tokens, distinct = (int(pools[name].to_numpy().sum()) for name in ("n", "kinds"))
-    return ClassModel(vocabulary, tokens, distinct, clustered, class_of, np.log10(steps))
-
-
-def _least_broadcast_count(vocabulary: DataFrame, most_words: int) -> int:
-    """A count that at most ``most_words`` words reach, from a histogram of some hundred steps."""
-    steps = vocabulary.groupBy(F.floor(8 * F.log2("n"))).agg(F.max("n"), F.count("*")).collect()
-    for _, highest, words in sorted(steps, reverse=True):
-        most_words -= words
-        if most_words < 0:
-            return highest + 1
-    return 1
+    return ClassModel(vocabulary, tokens, distinct, pool_classes, np.log10(steps))
 
 
 @tidy
@@ -167,47 +329,48 @@ def score_texts(
 
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (those seen in training), ``train_tokens``,
     ``base_score`` (the log10 probability under add-one unigrams), ``score`` (that under the model)
-    and ``perplexity``. The counts of up to ``broadcast_words`` frequent words travel with the
-    tasks; all other words are looked up by a join, which so has no frequent keys.
+    and ``perplexity``. The counts and classes of up to ``broadcast_words`` frequent words travel
+    with the tasks; all other words are looked up by a join, which so has no frequent keys.
 
     A null or empty text is the end token alone. Repeated rows and null ids each get their row.
     Other columns are ignored, and an empty table gives no rows.
     """
-    is_frequent = F.col("n") >= _least_broadcast_count(model.vocabulary, broadcast_words)
-    frequent = model.vocabulary.where(is_frequent).select("word", "n").toArrow()
-    clustered, class_of, log_steps = model.clustered, model.class_of, model.log_steps
+    frequent, others = _split_vocabulary(model.vocabulary, broadcast_words)
+    pool_classes, log_steps = model.pool_classes, model.log_steps
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        units, index = pd.Index(clustered), pd.Index(frequent["word"].to_numpy())
         log_counts = np.append(np.log10(frequent["n"].to_numpy() + 1), 0)
-        for batch in slices(batches):
-            tokens, pools, bounds = _tokens(batch["text"])
-            before, own = _unit_pairs(tokens, pools, units)
-            places = index.get_indexer(tokens)
-            steps = log_steps[class_of[before], class_of[own]]
+        for batch, bounds, places, pairs, rare in _classified(batches, frequent, pool_classes):
+            steps = np.where(pairs.min(axis=0) < 0, 0, log_steps[pairs[0], pairs[1]])
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "n_tokens": np.diff(bounds),
                     "steps": np.add.reduceat(steps, bounds[:-1]),
                     "counts": np.add.reduceat(log_counts[places], bounds[:-1]),
-                    "rare": as_lists(tokens[places < 0], bounds_of(places < 0)[bounds]),
+                    "rare": as_lists(rare.to_struct_array(), bounds_of(places < 0)[bounds]),
                 }
             )
 
-    schema = "doc_id bigint, n_tokens bigint, steps double, counts double, rare array<bigint>"
+    schema = f"doc_id long, n_tokens long, steps double, counts double, rare array<struct<{_RARE}>>"
     scored = texts_of(documents).mapInArrow(score, schema)
     scored = materialize(
         scored.selectExpr("*", "size(rare) AS n_rare", "monotonically_increasing_id() AS row")
     )
-    rare_counts = model.vocabulary.where(~is_frequent).select("word", "n")
+    table = F.lit(log_steps.ravel())
+    step_in, step_out = (
+        F.coalesce(table[F.col(first) * len(log_steps) + F.col(second)], F.lit(0.0))
+        for first, second in (("before", "own"), ("own", "after"))
+    )
     # A sum of decimals does not depend on the order in which the rows arrive.
     rare = (
-        lookup(scored.selectExpr("row", "explode(rare) AS word"), rare_counts, "word", "inner")
+        _look_up_rare(scored.selectExpr("row", "inline(rare)"), others)
+        .withColumn("step", step_in + step_out)
         .groupBy("row")
         .agg(
-            F.count("*").alias("rare_known"),
+            F.count("n").alias("rare_known"),
             F.expr("DOUBLE(sum(CAST(log10(n + 1) AS DECIMAL(18, 15)))) AS rare_counts"),
+            F.expr("DOUBLE(sum(CAST(step AS DECIMAL(18, 15)))) AS rare_steps"),
         )
     )
     unigram_mass = model.train_tokens + model.distinct_tokens + 1
@@ -217,6 +380,6 @@ def score_texts(
         "n_tokens - n_rare + nvl(rare_known, 0) AS n_known",
         f"{model.train_tokens}L AS train_tokens",
         f"counts + nvl(rare_counts, 0) - n_tokens * log10({unigram_mass}L) AS base_score",
-        "counts + nvl(rare_counts, 0) + steps AS score",
+        "counts + nvl(rare_counts, 0) + steps + nvl(rare_steps, 0) AS score",
         "pow(10, -score / n_tokens) AS perplexity",
     )

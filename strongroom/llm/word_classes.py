@@ -49,6 +49,33 @@ def move_gains(rest: np.ndarray, after: np.ndarray, before: np.ndarray, own: flo
     return gains
 
 
+def placement_gains(transitions: np.ndarray, homes: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """:func:`move_gains` for many words, each as if it alone moved, less a constant per word.
+
+    ``transitions`` count the words in their classes ``homes``. A row of ``contexts`` holds a word's
+    ``after``, ``before`` and ``own``, end to end.
+    """
+    classes = len(transitions)
+    after, before, own = np.split(contexts, [classes, 2 * classes], axis=1)
+    at_home = np.eye(classes)[homes]
+    inside = transitions.diagonal() - at_home * (after + before + own)
+    gains = _n_log_n(inside + after + before + own) + _n_log_n(inside)
+    gains -= _n_log_n(inside + after) + _n_log_n(inside + before)
+    for counts, ahead, behind in ((transitions, after, before), (transitions.T, before, after)):
+        for neighbour, is_met in enumerate((ahead > 0).T):
+            words = np.flatnonzero(is_met)
+            added = ahead[words, neighbour, None]
+            rest = counts[:, neighbour] - at_home[words] * added
+            is_member = homes[words] == neighbour
+            members = words[is_member]
+            rest[is_member] -= behind[members] + at_home[members] * own[members]
+            gains[words] += _n_log_n(rest + added) - _n_log_n(rest)
+        total = ahead.sum(axis=1, keepdims=True) + own
+        sizes = counts.sum(axis=1) - at_home * total
+        gains -= _n_log_n(sizes + total) - _n_log_n(sizes)
+    return gains
+
+
 def _sharded(bigrams: DataFrame, shards: int) -> DataFrame:
     """One row per shard. A ``side`` is twice a word's place there, plus one for its left side."""
 

@@ -5,10 +5,12 @@ from collections import Counter
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from strongroom.llm.perplexity import POOLS, fit_class_model, score_texts
-from strongroom.llm.word_classes import cluster_words, log_likelihood, move_gains
+from strongroom.llm.perplexity import POOLS, _tokens, fit_class_model, score_texts
+from strongroom.llm.word_classes import cluster_words, log_likelihood, move_gains, placement_gains
+from strongroom.llm.words import spaced_words
 from tests.llm.corpus import ODD_ROWS, numbered, prose, table, words_of
 
 GRAMMAR = ["the a this".split(), "cat dog bird fish".split(), "runs sleeps eats".split()]
@@ -72,10 +74,55 @@ def test_counts_and_base_score_equal_a_plain_count(strained, model):
 
 
 def test_probabilities_sum_to_one_after_every_class(model):
-    units = {word: unit for unit, word in enumerate(model.clustered)}
-    known = [(units.get(w, len(units) + pool), n + 1) for w, pool, n in model.vocabulary.collect()]
-    unit, weight = np.array(known + [(len(units) + pool, 1) for pool in range(POOLS)]).T
-    assert 10 ** model.log_steps[:, model.class_of[unit]] @ weight == pytest.approx(1)
+    known = [(number, n + 1) for _, number, n in model.vocabulary.collect()]
+    class_of, weight = np.array(known + [(model.pool_classes[pool], 1) for pool in range(POOLS)]).T
+    assert 10 ** model.log_steps[:, class_of] @ weight == pytest.approx(1)
+
+
+def test_the_gains_of_many_words_are_each_one_s_change_in_likelihood():
+    draw, class_of = np.random.default_rng(2), np.arange(9) % 3
+    bigrams = draw.integers(9, size=(9, 9)) * (draw.random((9, 9)) < 0.5)
+    others, member = bigrams - np.diag(bigrams.diagonal()), np.eye(3)[class_of]
+    contexts = np.column_stack([others @ member, others.T @ member, bigrams.diagonal()])
+    gains = placement_gains(class_counts(bigrams, class_of, 3), class_of, contexts)
+    for word in range(9):
+        moves = (np.where(np.arange(9) == word, target, class_of) for target in range(3))
+        reached = np.array([log_likelihood(class_counts(bigrams, moved, 3)) for moved in moves])
+        assert gains[word] - gains[word, 0] == pytest.approx(reached - reached[0])
+
+
+def test_words_beyond_the_seed_are_placed_by_their_contexts_and_not_their_endings(spark):
+    # These nouns and verbs are made up, and all end alike.
+    nouns, verbs = ([f"{kind}{n}en" for n in range(40)] for kind in ("noun", "verb"))
+    parts = [["the"], ["cat"] * 160 + nouns, ["often"], ["runs"] * 160 + verbs]
+    draw = random.Random(0)
+    texts = [" ".join(draw.choice(part) for part in parts * 100) for _ in range(30)]
+    fitted = fit_class_model(table(spark, numbered(texts)), classes=8, clustered_words=5, passes=4)
+    rows = numbered(["the noun1en often verb1en", "the verb1en often noun1en"])
+    fluent, swapped = score_texts(table(spark, rows), fitted).orderBy("doc_id").collect()
+    assert fluent.score > swapped.score + 3
+
+    class_of = dict(fitted.vocabulary.select("word", "class").collect())
+    of_nouns, of_verbs = (
+        {class_of[word] for word in spaced_words(pa.array(words)).hashes().view(np.int64)}
+        for words in (nouns, verbs)
+    )
+    assert of_nouns.isdisjoint(of_verbs)
+
+
+def test_joined_words_give_the_same_model_and_the_scores_of_a_plain_walk(strained, model):
+    joined = fit_class_model(table(strained, TRAINING), 6, 20, 4, broadcast_words=5)
+    assert joined.log_steps == pytest.approx(model.log_steps)
+
+    known = {word: (number, n) for word, number, n in model.vocabulary.collect()}
+    texts = [prose(1, 60), f"unseen {prose(3, 40)} the cat novel novel", ""]
+    scored = score_texts(table(strained, numbered(texts)), joined, 5).orderBy("doc_id").collect()
+    for row, text in zip(scored, texts, strict=True):
+        tokens, pools, _ = _tokens(pa.array([text]))
+        walk = [known.get(word, (model.pool_classes[pool], 0)) for word, pool in zip(tokens, pools)]
+        own, counts = np.array(walk).T
+        steps = model.log_steps[np.roll(own, 1), own] + np.log10(counts + 1)
+        assert row.score == pytest.approx(steps.sum())
 
 
 def test_word_order_matters_on_unseen_text(strained, model):

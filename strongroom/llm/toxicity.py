@@ -15,13 +15,14 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from math import ceil
+from tempfile import TemporaryFile
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.llm.arrays import chain, mix, owners, slices
+from strongroom.llm.arrays import as_blobs, bounds_of, chain, mix, owners, slices
 from strongroom.llm.frames import bounded_sample, texts_of
 from strongroom.llm.words import plain_words
 from strongroom.operators.frames import first_per
@@ -31,6 +32,7 @@ SHARD_BYTES = 16 * 2**20
 
 _FEATURE_BITS = 22
 _FEATURES = 2**_FEATURE_BITS
+_FEATURES_PER_BLOCK = 2**14
 _BIAS = 0
 _STEM_BYTES = range(4, 9)
 # A feature is counted as if so many average examples more had it, which tempers rare ones.
@@ -101,43 +103,75 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (distinct & (_FEATURES - 1)).astype(np.int32), bounds
 
 
-def _leanings(examples: list[np.ndarray], labels: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    """The bias and the recurring features that lean to toxic, and by what log odds they do."""
-    counts = np.zeros((2, _FEATURES), np.min_scalar_type(len(examples)))
-    for present, label in zip(examples, labels):
-        counts[label][present[1:]] += 1
-    features = np.flatnonzero(counts[1])
-    clean, toxic = counts[:, features]
-    shares = (np.bincount(labels, minlength=2) + 1) / (len(labels) + 2)
-    neutral_clean, neutral_toxic = _NEUTRAL_EXAMPLES * shares
-    leaning = np.log1p(toxic / neutral_toxic) - np.log1p(clean / neutral_clean)
-    telling = (leaning > 0) & (clean + toxic > 1)
-    return np.append(_BIAS, features[telling]), np.append(1.0, leaning[telling])
-
-
-def _fit_shard(batches: Iterator[pa.RecordBatch], ftrl: Ftrl) -> Iterator[pa.RecordBatch]:
-    """What each feature adds to the log odds, if anything, times the number of examples."""
-    examples, labels, draws = [], [], []
-    for batch in slices(batches):
-        features, bounds = _features(batch["text"])
-        examples += np.split(features, bounds[1:-1])
-        labels += batch["label"].to_pylist()
-        draws += batch["draw"].to_pylist()
-    if not examples:
-        return
-
-    telling, values = _leanings(examples, labels)
-    is_telling = np.zeros(_FEATURES, bool)
-    is_telling[telling] = True
-    # Examples are renumbered where they lie: thousands of new small arrays would pin the heap.
-    for row, present in enumerate(examples):
-        numbers = np.searchsorted(telling, present[is_telling[present]])
-        examples[row] = present[: len(numbers)]
-        examples[row][:] = numbers
-    order = np.argsort(draws, kind="stable")
-    weights = values * ftrl.fit([examples[n] for n in order], [labels[n] for n in order], values)
+def _leanings(examples: DataFrame, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bias and the recurring features that lean to toxic, and by what log odds they do.
+
+    Features are counted over all the examples, of which ``sizes`` are clean and toxic.
+    """
+    neutral_clean, neutral_toxic = _NEUTRAL_EXAMPLES * (sizes + 1) / (sizes.sum() + 2)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(2 * _FEATURES, np.int32)
+        for batch in slices(batches):
+            features, bounds = _features(batch["text"])
+            labels = np.repeat(batch["label"].to_numpy(), np.diff(bounds))
+            np.add.at(counts, 2 * features + labels, np.int32(1))
+        for block, part in enumerate(counts.reshape(-1, 2 * _FEATURES_PER_BLOCK)):
+            if part.any():
+                yield pa.record_batch({"block": [block], "counts": [part.tobytes()]})
+
+    def lean(rows: pa.Table) -> pa.Table:
+        counts = sum(np.frombuffer(part.as_buffer(), np.int32) for part in rows["counts"])
+        clean, toxic = counts.reshape(-1, 2).T
+        features = rows["block"][0].as_py() * _FEATURES_PER_BLOCK + np.arange(_FEATURES_PER_BLOCK)
+        leaning = np.log1p(toxic / neutral_toxic) - np.log1p(clean / neutral_clean)
+        telling = (leaning > 0) & (clean + toxic > 1) & (features != _BIAS)
+        return pa.table({"feature": features[telling], "leaning": leaning[telling]})
+
+    blocks = examples.mapInArrow(count, "block bigint, counts binary").groupBy("block")
+    found = blocks.applyInArrow(lean, "feature bigint, leaning double").toArrow().sort_by("feature")
+    features, leanings = (column.to_numpy() for column in found.columns)
+    return np.append(_BIAS, features), np.append(1.0, leanings)
+
+
+def _pruned(examples: DataFrame, telling: np.ndarray) -> DataFrame:
+    """Each example as the places of its features among the ``telling`` ones."""
+    marks = np.packbits(np.bincount(telling, minlength=_FEATURES))
+
+    def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        is_telling = np.unpackbits(marks).view(bool)
+        ranks = np.cumsum(is_telling, dtype=np.int32)
+        for batch in slices(batches):
+            features, bounds = _features(batch["text"])
+            kept = is_telling[features]
+            present = as_blobs(ranks[features[kept]] - 1, bounds_of(kept)[bounds])
+            yield batch.select(["draw", "label"]).append_column("present", present)
+
+    return examples.mapInArrow(prune, "draw bigint, label int, present binary")
+
+
+def _fit(
+    batches: Iterator[pa.RecordBatch], ftrl: Ftrl, values: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """What each telling feature adds to the log odds, if anything.
+
+    Between the epochs the examples wait on the task's disk, so they need not fit into memory.
+    """
+    sizes, labels, draws = [], [], []
+    with TemporaryFile() as spool:
+        for batch in batches:
+            sizes += [spool.write(present) // 4 for present in batch["present"].to_pylist()]
+            labels += batch["label"].to_pylist()
+            draws += batch["draw"].to_pylist()
+        if not sizes:
+            return
+
+        spool.flush()
+        examples = np.split(np.asarray(np.memmap(spool, np.int32, "r")), bounds_of(sizes)[1:-1])
+        order = np.argsort(draws, kind="stable")
+        weights = ftrl.fit([examples[n] for n in order], [labels[n] for n in order], values)
     used = np.flatnonzero(weights)
-    yield pa.record_batch({"feature": telling[used], "weight": weights[used] * len(examples)})
+    yield pa.record_batch({"place": used, "weight": weights[used] * values[used]})
 
 
 def fit_toxicity_model(
@@ -149,8 +183,9 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the whole texts of about ``sample_rows`` documents that have a label.
 
-    ``labels`` are rows ``(doc_id, toxic)``. The examples are dealt into shards of ``shard_bytes``,
-    each shard is fitted by a task, and the weights are averaged.
+    ``labels`` are rows ``(doc_id, toxic)``. Texts are turned into features in shards of about
+    ``shard_bytes``. The features are counted over the whole sample, and one task fits one model to
+    all the pruned examples, so the shards have no say in the result.
 
     Labels other than 0 and 1, and null ids, are ignored. A null text is empty. An id counts once
     per label, with the least of its texts if it has several. No examples give no weights.
@@ -162,15 +197,20 @@ def fit_toxicity_model(
         .join(texts.groupBy("doc_id").agg(F.expr("max(octet_length(text)) AS bytes")), "doc_id")
     )
     with staged(bounded_sample(known, sample_rows)) as sample:
-        rows, size = sample.selectExpr("count(*)", "nvl(sum(bytes), 0)").first()
+        size, *label_sizes = sample.selectExpr(
+            "nvl(sum(bytes), 0)", "count_if(label = 0)", "count_if(label = 1)"
+        ).first()
         shards = max(1, ceil(size / shard_bytes))
         examples = texts.join(F.broadcast(sample), "doc_id").selectExpr(
             "xxhash64(doc_id, label) AS draw", "label", "text"
         )
         dealt = first_per(examples, ["draw"], ["text"]).repartitionById(shards, F.hash("draw"))
-        fitted = dealt.mapInArrow(partial(_fit_shard, ftrl=ftrl), "feature bigint, weight double")
-        features, sums = fitted.groupBy("feature").sum("weight").toArrow().columns
-    return ToxicityModel(features.to_numpy(), sums.to_numpy() / max(rows, 1))
+        with staged(dealt) as stored:
+            telling, values = _leanings(stored, np.array(label_sizes))
+            fit = partial(_fit, ftrl=ftrl, values=values)
+            gathered = _pruned(stored, telling).repartition(1)
+            fitted = gathered.mapInArrow(fit, "place bigint, weight double").toArrow()
+    return ToxicityModel(telling[fitted["place"].to_numpy()], fitted["weight"].to_numpy())
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -54,6 +54,18 @@ def test_unseen_inflections_are_found_and_padding_hides_nothing(spark):
     assert [row.predicted for row in scored] == [1, 1, 0, 0]
 
 
+def test_the_model_does_not_depend_on_the_shards(spark):
+    # The insults are made up, and each is too rare to recur within most of the small shards.
+    insults = [f"{letter * 3}olt" for letter in "bcdfgjkmpq"]
+    texts = [f"{prose(n, 30)} {insults[n // 4 % 10] if n % 4 == 0 else ''}" for n in range(240)]
+    documents = table(spark, numbered(texts))
+    labels = table(spark, [(n, int(n % 4 == 0)) for n in range(240)], LABELS)
+    whole, dealt = (fit_toxicity_model(documents, labels, shard_bytes=n) for n in (10**6, 6000))
+    assert dict(zip(dealt.features, dealt.weights)) == dict(zip(whole.features, whole.weights))
+    new = table(spark, numbered(f"{prose(500, 30)} {insult}" for insult in insults))
+    assert all(row.predicted for row in score_toxicity(new, dealt).collect())
+
+
 def test_no_labels_and_no_documents(spark):
     documents = table(spark, ODD_ROWS)
     model = fit_toxicity_model(documents, table(spark, [], LABELS))

@@ -27,6 +27,8 @@ _TRIALS = 1000
 _CELLS_AT_ONCE = 2**21
 # Beyond a text's end lies this word, on which every walk stays.
 _PADDING = 0
+# Before a text's start lies this word, which a walk steps over like any other.
+_FILLER = 0x9E3779B9
 
 
 def _windows(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int) -> np.ndarray:
@@ -183,8 +185,9 @@ class ItemIndex:
     def search(self, texts: pa.Array) -> pd.DataFrame:
         """The closest match of each ``item`` in each ``text``: its ``edits`` and ``last_word``.
 
-        A window starts at every word. But an edit spoils at most two word pairs, so a window with
-        too few pairs that occur in any item cannot begin a match, and need not be embedded.
+        A window starts at every word, and also before a text, which may open with an item that
+        lacks its first words. But an edit spoils at most two word pairs, so a window with too few
+        pairs that occur in any item cannot begin a match, and need not be embedded.
         """
         split = plain_words(texts)
         words, text_of = split.hashes(), owners(split.bounds)
@@ -194,11 +197,20 @@ class ItemIndex:
         found = [np.empty((3, 0), np.int64)]
         for size in self.classes:
             pairs = known[size.width - 1 :][: len(words)] - known[: len(words)]
-            possible = np.flatnonzero(pairs >= size.width - 1 - 2 * size.edits)
+            least = size.width - 1 - 2 * size.edits
+            possible = np.flatnonzero(pairs >= least)
+            # A window that has so many fillers before the text has as many fewer pairs.
+            opens = possible == split.bounds[text_of[possible]]
+            variants = np.where(opens, min(2 * size.edits + 1, size.width), 1)
+            possible, leads = np.repeat(possible, variants), ranges(0 * possible, variants)
+            enough = known[possible + size.width - 1 - leads] - known[possible] >= least
+            possible, leads = possible[enough], leads[enough]
             for some in _portions(len(possible), size.width + TABLES_PER_WALK * MOST_WALKS):
                 starts = possible[some]
                 ends = split.bounds[text_of[starts] + 1]
-                windows, items = size.collisions(_windows(words, starts, ends, size.width))
+                passages = _windows(words, starts - leads[some], ends, size.width)
+                passages[np.arange(size.width) < leads[some, None]] = _FILLER
+                windows, items = size.collisions(passages)
                 found.extend(self._verified(words, split.bounds, size, starts[windows], items))
 
         last, item, edits = np.concatenate(found, axis=1)

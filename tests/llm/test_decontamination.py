@@ -47,6 +47,17 @@ def test_recall_at_the_edit_limit_and_no_false_match():
     assert len(found) >= 0.99 * len(wanted) and len(wanted) < len(texts)
 
 
+def test_recall_of_items_that_open_a_text_without_their_first_words():
+    for size in (15, 31, 49):
+        items, cut = [prose(n, size) for n in range(300)], size // 5
+        openings = (" ".join(item.split()[cut:]) for item in items)
+        texts = [f"{opening} {prose(1000 + n, n % 30)}" for n, opening in enumerate(openings)]
+        matches = ItemIndex(pa.array(items), 20, 0.99).search(pa.array(texts))
+        found = set(matches.itertuples(index=False))
+        assert found <= {(n, n, cut, size - cut - 1) for n in range(300)}
+        assert len(found) >= 0.99 * len(texts)
+
+
 def test_a_match_does_not_span_two_texts():
     words = prose(1, 30).split()
     index = ItemIndex(pa.array([" ".join(words)]), 20, 0.99)

@@ -27,6 +27,8 @@ END_OF_DOCUMENT = 0
 TOKENIZER = "word_bpe_49k.json"
 # The pages carry no time of capture, and a fixed one keeps the archives repeatable.
 CAPTURED_AT = datetime(2025, 1, 15)
+# Files roll only within a shard, so their limit lies below the compressed size of its 32 MB.
+ARCHIVE_FILE_BYTES = 4 * 2**20
 
 # What :func:`archived_pages` returns, in plain DuckDB SQL.
 ARCHIVE_RECORDS_SQL = """
@@ -74,7 +76,7 @@ def packed_pieces(
 def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive all pages, and describe each record as it is read back."""
     folder = out_dir or fresh_folder(spark, "archive")
-    warc.write_warc(read_table(spark, data_dir, "pages"), folder, CAPTURED_AT)
+    warc.write_warc(read_table(spark, data_dir, "pages"), folder, CAPTURED_AT, ARCHIVE_FILE_BYTES)
     return warc.read_warc(spark, folder).selectExpr(
         "page_id",
         "nvl(BIGINT(length(payload)), payload_bytes) AS payload_bytes",

@@ -2,11 +2,13 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import random
 import re
 from datetime import datetime
 
 import pytest
 
+from strongroom.llm import queries
 from strongroom.llm.warc import read_manifest, read_warc, write_warc
 from tests.llm.corpus import prose, table, unordered
 
@@ -41,6 +43,17 @@ def archive(strained, tmp_path_factory):
     return folder, write(table(strained, ROWS, PAGES), folder)
 
 
+def test_production_settings_roll_files_within_a_shard(spark, tmp_path):
+    # Made-up pages of random digits, which fill less than half a shard.
+    rows = [(n, None, random.Random(n).randbytes(100_000).hex()) for n in range(50)]
+    table(spark, rows, PAGES).write.parquet(str(tmp_path / "pages.parquet"))
+    records = queries.archived_pages(spark, str(tmp_path), str(tmp_path / "archive")).collect()
+    assert sorted(record.page_id for record in records) == list(range(50))
+    sizes = {file.name: file.stat().st_size for file in (tmp_path / "archive").glob("*.warc.gz")}
+    assert sorted(sizes) == [FIRST_FILE, "00000-00001.warc.gz"]
+    assert max(sizes.values()) <= queries.ARCHIVE_FILE_BYTES
+
+
 def test_every_page_is_read_back(spark, archive):
     records = read_warc(spark, str(archive[0])).collect()
     responses = {row.page_id: row.payload for row in records if row.record_type == "response"}

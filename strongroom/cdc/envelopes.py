@@ -3,6 +3,9 @@
 A message is flat (the row's columns beside ``__op``, ``__source_ts_ms`` and ``__source_lsn``) or
 nested (``before``, ``after``, ``op`` and ``source``). Its *image* is the row that it speaks of.
 
+A flat message is *regular* if it has plain values and just the members of its topic's table, in the
+connector's order. Those are read by position, because each lookup by name walks all members.
+
 Nothing here depends on other rows, so it serves batches and streams alike. Repeated deliveries
 are left in, as most consumers drop them for free with their own grouping.
 """
@@ -32,16 +35,36 @@ _TOPIC_TABLE = "substring_index(substring_index(concat(topic, '..'), '.', 3), '.
 # hold such a literal, the numbers outside strings are put in quotes first.
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?=[\s,}])"
 _UP_TO_A_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^":]++|:(?!\s*+{_NUMBER}))*+:\s*+)({_NUMBER})'
+_RESPELLED = r"-0|-?\d++[.eE]"
 _WITH_NUMBERS_AS_WRITTEN = rf"""IF(
-    message_value RLIKE r':\s*+(?:-0|-?\d++[.eE])',
+    NOT has_plain_values AND message_value RLIKE r':\s*+(?:{_RESPELLED})',
     regexp_replace(message_value, r'{_UP_TO_A_NUMBER}', '$1"$2"'),
     message_value)"""
 
+# True only if no member is such a number, an object or a list.
+_HAS_PLAIN_VALUES = rf"NOT message_value RLIKE r':\s*+(?:[{{\[]|{_RESPELLED})'"
+_TRAILER = ("__op", "__source_ts_ms", "__source_lsn", "__deleted")
+
+
+def _layout(table: SourceTable) -> str:
+    """A regular message's member names, after their number, so that one cannot pass for two."""
+    names = (table.serial_id, *table.columns, *_TRAILER)
+    return quoted(f"{len(names)} {' '.join(names)}")
+
+
+def _flat(name: str) -> str:
+    """SQL for the text of one of the members that a connector puts behind the columns."""
+    from_the_end = _TRAILER.index(name) - len(_TRAILER)
+    return f"IF(is_regular, try_element_at(map_values(body), {from_the_end}), body.{name})"
+
+
+_IS_REGULAR = f"""has_plain_values AND concat_ws(' ', STRING(size(body)), map_keys(body))
+    <=> {switch("topic_table", {table.name: _layout(table) for table in TABLES})}"""
 _DEFECT = """CASE
     WHEN nvl(message_value, '') = '' OR size(body) = 0 THEN 'tombstone'
     WHEN body IS NULL THEN 'malformed' END"""
 _OP = """CASE
-    WHEN body.__op != '' THEN body.__op
+    WHEN flat_op != '' THEN flat_op
     WHEN body.op != '' THEN body.op
     WHEN NOT map_contains_key(body, 'before') THEN 'c'
     WHEN map_contains_key(body, 'after') THEN 'u'
@@ -54,9 +77,9 @@ _IMAGE = f"""CASE
     WHEN op = 'd' THEN parts.before
     ELSE parts.after END"""
 _NESTED_TIME = wire.read_change_time("parts.source.ts_ms")
-_FLAT_TIME = wire.read_change_time("body.__source_ts_ms")
+_FLAT_TIME = wire.read_change_time(_flat("__source_ts_ms"))
 _NESTED_LSN = wire.read_integer("parts.source.lsn", "bigint")
-_FLAT_LSN = wire.read_integer("body.__source_lsn", "bigint")
+_FLAT_LSN = wire.read_integer(_flat("__source_lsn"), "bigint")
 
 
 def is_selected(table_name: str, tables: Sequence[SourceTable], strays: bool) -> str:
@@ -78,20 +101,24 @@ def _candidates(log: DataFrame, tables: Sequence[SourceTable], strays: bool) ->
 
 
 def _with_body(deliveries: DataFrame) -> DataFrame:
-    """Add the ``body``, null unless the value is one JSON object, and its nested ``parts``."""
+    """Add the ``body``, null unless the value is one JSON object, its ``parts`` and its ``op``."""
     # from_json ignores whatever follows the first value. Inside a list, with a marker behind it,
     # a value has to be exactly one complete object. A value that could close the list itself gets
     # its own digest as the marker, which it cannot contain.
     marker = "IF(contains(message_value, ']'), md5(message_value), '')"
-    listed = f"""concat('[', json, ',{{"__end":"', {marker}, '"}}]')"""
-    is_one_object = f"size(parsed) = 2 AND get(parsed, 1).__end = {marker}"
+    listed = """concat('[', json, ',{"__end":"', marker, '"}]')"""
+    is_one_object = "size(parsed) = 2 AND get(parsed, 1).__end = marker"
     is_nested = " OR ".join(f"map_contains_key(body, '{name}')" for name in _NESTED_MEMBERS)
-    parts = f"IF({is_nested}, from_json(json, '{_NESTED_PARTS}'), NULL)"
+    parts = f"IF(NOT is_regular AND ({is_nested}), from_json(json, '{_NESTED_PARTS}'), NULL)"
     return (
-        deliveries.selectExpr("*", f"{_WITH_NUMBERS_AS_WRITTEN} AS json")
+        deliveries.selectExpr("*", f"{_HAS_PLAIN_VALUES} AS has_plain_values")
+        .selectExpr("*", f"{_WITH_NUMBERS_AS_WRITTEN} AS json", f"{marker} AS marker")
         .selectExpr("*", f"from_json({listed}, 'array<{_OBJECT}>', {_STRICT}) AS parsed")
         .selectExpr("*", f"IF({is_one_object}, get(parsed, 0), NULL) AS body")
-        .selectExpr("*", f"{parts} AS parts")
+        .selectExpr("*", f"{_TOPIC_TABLE} AS topic_table")
+        .selectExpr("*", f"{_IS_REGULAR} AS is_regular")
+        .selectExpr("*", f"{_flat('__op')} AS flat_op")
+        .selectExpr("*", f"{parts} AS parts", f"{_OP} AS op")
     )
 
 
@@ -101,8 +128,7 @@ def open_envelopes(log: DataFrame, tables: Sequence[SourceTable], strays: bool)
     ``defect`` is tombstone, malformed or null. ``image`` maps the row's members to their texts.
     ``nested_time`` is the change time only if ``source`` states one.
     """
-    bodies = _with_body(_candidates(log, tables, strays))
-    return bodies.selectExpr("*", f"{_OP} AS op", f"{_TOPIC_TABLE} AS topic_table").selectExpr(
+    return _with_body(_candidates(log, tables, strays)).selectExpr(
         "*",
         f"{_DEFECT} AS defect",
         f"{_TABLE} AS source_table",

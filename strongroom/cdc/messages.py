@@ -53,14 +53,15 @@ def _with_fields(envelopes: DataFrame, tables: Sequence[SourceTable]) -> DataFra
     names = list_per_table(tables, lambda table: table.columns)
     # Connectors write the serial id and then the columns in order, which spares the lookups.
     sent = f"""CASE
-        WHEN slice(map_keys(image), 2, width) = {names} THEN slice(map_values(image), 2, width)
+        WHEN is_regular OR slice(map_keys(image), 2, width) = {names}
+            THEN slice(map_values(image), 2, width)
         WHEN image IS NOT NULL THEN transform({names}, name -> image[name]) END"""
 
     new = _scalar("text", f"nvl(body[{IMAGE_MEMBER}], message_value)")
     old = _scalar("parts.before[name]", "body.before")
     lacks_key = f"op = 'u' AND nvl({new}, '') = '' AND array_position({names}, name) <= key_size"
-    needs_care = """parts.before IS NOT NULL
-        OR contains(array_join(sent, ''), '{') OR contains(array_join(sent, ''), '[')"""
+    needs_care = """NOT is_regular AND (parts.before IS NOT NULL
+        OR contains(array_join(sent, ''), '{') OR contains(array_join(sent, ''), '['))"""
     with_care = f"zip_with(sent, {names}, (text, name) -> IF({lacks_key}, {old}, {new}))"
     return (
         envelopes.selectExpr(

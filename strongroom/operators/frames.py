@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Spark does not cut a file into splits smaller than this.
@@ -84,3 +85,23 @@ def gather_for_folders(rows: DataFrame, *by: str) -> DataFrame:
     if _leaves_cores_idle(rows):
         return rows.repartition(_cores(rows), *by)
     return rows.hint("rebalance", *by)
+
+
+def distinct_for_folders(
+    rows: DataFrame, by: Sequence[str], spread_by: str, part_rows: int = 100_000
+) -> DataFrame:
+    """Like :func:`gather_for_folders`, and drop repeated rows in the same shuffle and sort.
+
+    Rebalancing could part a row from its repeat. So a large folder is dealt into parts of about
+    ``part_rows`` by a hash of ``spread_by``. The rows are counted first, so they should be stored.
+    """
+    sizes = rows.groupBy(*by).agg(F.expr(f"ceil(count(*) / {part_rows}) AS _parts"))
+    large = sizes.where("_parts > 1").select(F.struct(*by).alias("_folder"), "_parts")
+    parted = (
+        rows.withColumn("_folder", F.struct(*by))
+        .join(F.broadcast(large), "_folder", "left")
+        .selectExpr(*rows.columns, f"pmod(hash({spread_by}), nvl(_parts, 1)) AS _part")
+    )
+    tasks = [_cores(rows)] if _leaves_cores_idle(rows) else []
+    columns = list(dict.fromkeys([*by, "_part", spread_by, *rows.columns]))
+    return first_per(parted.repartition(*tasks, *by, "_part"), columns, ["_part"]).drop("_part")

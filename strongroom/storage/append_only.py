@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
 from secrets import randbelow
 
@@ -54,7 +55,7 @@ class AppendOnlyTable:
         if fits_broadcast(stored.select(*self.identity, *precedence)):
             self._append(self._absent(rows, stored, precedence))
             return
-        with staged(rows) as batch:
+        with self._staged(rows) as batch:
             # An anti-join cannot broadcast its left side. Narrowing the table to the batch first
             # lets a small batch be broadcast, and then the table is scanned but never shuffled.
             keys = batch.select(*self.identity)
@@ -75,9 +76,14 @@ class AppendOnlyTable:
             covers.append(f"struct({old}) <= struct({new})")
         return rows.alias("new").join(stored.alias("old"), F.expr(" AND ".join(covers)), "anti")
 
+    def _staged(self, rows: DataFrame) -> AbstractContextManager[DataFrame]:
+        return staged(rows)
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        return gather_for_folders(rows, *self.partition_by) if self.partition_by else rows
+
     def _append(self, rows: DataFrame) -> None:
-        if self.partition_by:
-            rows = gather_for_folders(rows, *self.partition_by)
+        rows = self._gathered(rows)
         # Under the default attempt id, a job also commits the files that a killed one left behind.
         writer = rows.write.option("mapreduce.job.application.attempt.id", randbelow(2**31))
         writer.mode("append").partitionBy(*self.partition_by).parquet(self.path)

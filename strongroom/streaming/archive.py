@@ -3,28 +3,45 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strongroom.cdc.envelopes import read_envelopes
+from strongroom.cdc.messages import read_messages
 from strongroom.functions.sql import matches
 from strongroom.model.sources import SourceTable
+from strongroom.operators.frames import distinct_for_folders
 from strongroom.sources.change_log import LOG_COLUMNS, LOG_DDL, MESSAGE_ID
 from strongroom.storage.append_only import AppendOnlyTable
+from strongroom.storage.scratch import staged
 from strongroom.streaming.runner import run_stream
 
+MEANING = ("source_table", "kind", "change_time", "is_bare")
+
 _ARCHIVE_DDL = f"""
-    {LOG_DDL}, source_table string, defect string, table_folder string, arrival_date date"""
+    {LOG_DDL}, source_table string, kind string, change_time timestamp_ntz, is_bare boolean,
+    defect string, table_folder string, arrival_date date"""
+_AS_ARCHIVED = ("nvl(source_table, 'unrouted') AS source_table", *MEANING[1:])
 _FOLDER_NAME = "[A-Za-z0-9][A-Za-z0-9_-]{0,99}"
 
 
+class _MessageTable(AppendOnlyTable):
+    """Takes deliveries that are staged already, and drops their repeats as it writes them."""
+
+    def _staged(self, rows: DataFrame) -> AbstractContextManager[DataFrame]:
+        return nullcontext(rows)
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        return distinct_for_folders(rows, self.partition_by, spread_by="log_offset")
+
+
 class RawArchive:
     """Its rows have the change log's columns, so any load can be replayed from it."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self._table = AppendOnlyTable(
+        self._table = _MessageTable(
             spark,
             f"{folder}/raw_messages",
             _ARCHIVE_DDL,
@@ -36,17 +53,22 @@ class RawArchive:
         run_stream(stream, self.write_batch, self._folder, "raw_archive", every)
 
     def write_batch(self, log: DataFrame, _batch_id: int) -> None:
-        """A repeat has the broker time of its twin, so the archive's own day tells if it is one.
+        with staged(read_messages(log, strays=True).select(*LOG_COLUMNS, *MEANING)) as messages:
+            self.add(messages)
+
+    def add(self, messages: DataFrame) -> None:
+        """Store decoded and staged messages with their ``MEANING``, unless they are stored.
 
+        A repeat has the broker time of its twin, so the archive's own day tells if it is one.
         That catches repeats however late they come, without any state in the stream.
         """
         # A message may name any text as its table; only plain names become folders.
         folder = f"IF({matches('source_table', _FOLDER_NAME)}, source_table, 'other')"
-        rows = (
-            read_envelopes(log)
-            .selectExpr(*LOG_COLUMNS, "nvl(source_table, 'unrouted') AS source_table", "defect")
-            .distinct()
-            .selectExpr("*", f"{folder} AS table_folder", "DATE(broker_ts) AS arrival_date")
+        rows = messages.selectExpr(*LOG_COLUMNS, *_AS_ARCHIVED).selectExpr(
+            "*",
+            "IF(kind IN ('tombstone', 'malformed'), kind, NULL) AS defect",
+            f"{folder} AS table_folder",
+            "DATE(broker_ts) AS arrival_date",
         )
         self._table.insert(rows)
 
@@ -57,6 +79,13 @@ class RawArchive:
             rows = rows.where(F.col("table_folder").isin([table.name for table in tables]))
         return rows.select(*LOG_COLUMNS)
 
+    def meanings(self) -> DataFrame:
+        """Each message's id and ``MEANING``. Only those stored without one are decoded again."""
+        rows = self._table.read()
+        decoded = read_messages(rows.where("kind IS NULL").select(*LOG_COLUMNS), strays=True)
+        stored = rows.where("kind IS NOT NULL").select(*MESSAGE_ID, *MEANING)
+        return stored.union(decoded.selectExpr(*MESSAGE_ID, *_AS_ARCHIVED))
+
     def contents(self) -> DataFrame:
         """Counts per table and day, from the stored files."""
         return (

@@ -12,9 +12,10 @@ from strongroom.functions.sql import instant
 from strongroom.model.sources import ENTITY_TABLES
 from strongroom.model.vault import ENTITY_VAULT
 from strongroom.operators.timeline import Timeline
-from strongroom.sources.change_log import MESSAGE_ID, stream_broker
+from strongroom.sources.change_log import LOG_COLUMNS, MESSAGE_ID, stream_broker
 from strongroom.sources.exports import Exports
-from strongroom.streaming.archive import RawArchive
+from strongroom.storage.scratch import staged
+from strongroom.streaming.archive import MEANING, RawArchive
 from strongroom.streaming.runner import run_stream
 from strongroom.vault.load import Loader, register_systems
 from strongroom.vault.store import VERSION_TIES, Vault
@@ -39,9 +40,10 @@ def message_outcomes(archive: RawArchive, vault: Vault) -> DataFrame:
         WHEN is_bare THEN 'bare'
         WHEN hub_key IS NULL THEN 'same_time'
         ELSE 'loaded' END AS outcome"""
+    # The join sorts by its first key's leading bytes, which all topics share and offsets do not.
     return (
-        read_messages(archive.messages(), strays=True)
-        .join(loaded, list(MESSAGE_ID), "left")
+        archive.meanings()
+        .join(loaded, list(reversed(MESSAGE_ID)), "left")
         .selectExpr(*MESSAGE_ID, outcome, *_VERSION)
     )
 
@@ -57,15 +59,26 @@ def archive_and_load(
 
     ``broker`` is its address, or a stream of its records. Both tables share one reading position,
     and a batch is archived first, so the vault never holds what the archive could not rebuild.
+    Each message is decoded once, for the archive, the vault and the outcomes together.
     """
     register_systems(vault)
     archive = RawArchive(vault.spark, vault.path)
     loader = Loader(vault, ENTITY_VAULT, set_aside=True)
     taken_at = loader.load_snapshot(exports, export_time)
 
-    def write_batch(log: DataFrame, batch_id: int) -> None:
-        archive.write_batch(log, batch_id)
-        loader.load_changes(log, after=taken_at)
+    def write_batch(log: DataFrame, _batch_id: int) -> None:
+        decoded = read_messages(log, strays=True).selectExpr(
+            *LOG_COLUMNS,
+            *MEANING,
+            "lsn",
+            f"IF({loader.takes(after=taken_at)}, fields, NULL) AS fields",
+            f"IF({IS_REJECTED}, message_value, NULL) AS rejected_value",
+        )
+        with staged(decoded) as messages:
+            archive.add(messages)
+            # The loader keeps only the texts of rejected messages, so it need not scan the others.
+            lean = messages.withColumn("message_value", messages.rejected_value)
+            loader.load_messages(lean, after=taken_at)
 
     stream = stream_broker(vault.spark, broker)
     run_stream(stream, write_batch, vault.path, "archive_and_load", every)

@@ -14,6 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from strongroom.cdc.changes import POSITION
+from strongroom.cdc.envelopes import is_selected
 from strongroom.cdc.messages import IS_CHANGE, IS_REJECTED, read_messages, rejected
 from strongroom.functions import wire
 from strongroom.functions.sql import instant, per_table, places_of
@@ -119,6 +120,30 @@ def _staged_rows(stage: DataFrame, table: SourceTable, columns: Sequence[str]) -
     return stage.where(f"route = '{table.name}'").selectExpr(*typed, *_CHANGE_AS_SOURCE_ROW)
 
 
+def is_needed(tables: Sequence[SourceTable], set_aside: bool, after: datetime | None) -> str:
+    """SQL for whether a load of the tables takes a decoded message, be it to set it aside."""
+    is_wanted = f"{IS_CHANGE} AND change_time > {instant(after)}" if after else IS_CHANGE
+    is_taken = f"{is_wanted} OR {IS_REJECTED}" if set_aside else is_wanted
+    return f"{is_selected('source_table', tables, strays=set_aside)} AND ({is_taken})"
+
+
+@contextmanager
+def staged_batch(
+    messages: DataFrame,
+    targets: Sequence[VaultTable],
+    *,
+    set_aside: bool = False,
+    references: bool = False,
+    after: datetime | None = None,
+) -> Iterator[Batch]:
+    """Like :func:`decoded_batch`, for messages that are decoded already."""
+    columns = _columns_to_read(targets, references)
+    needed = messages.where(is_needed(list(columns), set_aside, after))
+    with staged(_for_staging(needed, columns, _event_kind(targets)), "route") as stage:
+        rows = {table: _staged_rows(stage, table, names) for table, names in columns.items()}
+        yield Batch(rows, rejected(stage) if set_aside else None)
+
+
 @contextmanager
 def decoded_batch(
     log: DataFrame,
@@ -136,18 +161,16 @@ def decoded_batch(
     """
     columns = _columns_to_read(targets, references)
     tables = list(columns)
-    is_wanted = f"{IS_CHANGE} AND change_time > {instant(after)}" if after else IS_CHANGE
 
     if len(targets) == 1 and not set_aside and not references:
         # A single reader gains nothing from staging.
         ((table, names),) = columns.items()
-        changes = read_messages(log, tables, names).where(is_wanted)
+        changes = read_messages(log, tables, names).where(is_needed(tables, set_aside, after))
         yield Batch({table: changes.selectExpr(*names, *_CHANGE_AS_SOURCE_ROW)})
         return
 
-    messages = read_messages(log, tables, strays=set_aside).where(
-        f"{is_wanted} OR {IS_REJECTED}" if set_aside else is_wanted
-    )
-    with staged(_for_staging(messages, columns, _event_kind(targets)), "route") as stage:
-        rows = {table: _staged_rows(stage, table, columns[table]) for table in tables}
-        yield Batch(rows, rejected(stage) if set_aside else None)
+    messages = read_messages(log, tables, strays=set_aside)
+    with staged_batch(
+        messages, targets, set_aside=set_aside, references=references, after=after
+    ) as batch:
+        yield batch

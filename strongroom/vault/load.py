@@ -13,7 +13,7 @@ from strongroom.model.vault import Hub, Link, Satellite, VaultTable
 from strongroom.session import run_together
 from strongroom.sources.exports import Exports
 from strongroom.vault import rows as vault_rows
-from strongroom.vault.batch import Batch, SourceRows, decoded_batch
+from strongroom.vault.batch import Batch, SourceRows, decoded_batch, is_needed, staged_batch
 from strongroom.vault.store import PRECEDENCE, Vault
 
 
@@ -42,6 +42,15 @@ class Loader:
         with decoded_batch(log, self.targets, set_aside=self.set_aside, after=after) as batch:
             self.load_batch(batch)
 
+    def takes(self, after: datetime | None = None) -> str:
+        """SQL for whether :meth:`load_messages` has any use for a message."""
+        return is_needed([target.table for target in self.targets], self.set_aside, after)
+
+    def load_messages(self, messages: DataFrame, after: datetime | None = None) -> None:
+        """Like :meth:`load_changes`, for messages that are decoded already."""
+        with staged_batch(messages, self.targets, set_aside=self.set_aside, after=after) as batch:
+            self.load_batch(batch)
+
     def load_with_exports(self, log: DataFrame, exports: Exports, taken_at: datetime) -> None:
         """Load exports and the change log together; where both have a row, the export's counts."""
         with decoded_batch(log, self.targets, set_aside=self.set_aside) as batch:

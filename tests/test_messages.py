@@ -5,7 +5,7 @@ from datetime import datetime, timezone
 
 import pytest
 
-from strongroom.cdc.envelopes import routes
+from strongroom.cdc.envelopes import open_envelopes, routes
 from strongroom.cdc.messages import read_messages
 from strongroom.model.sources import ORDERS, SHIPMENTS, USERS
 from strongroom.sources.change_log import TOPIC_PREFIX_SETTING, from_kafka_records
@@ -136,3 +136,20 @@ def test_kafka_records_keep_their_time_in_utc(strained):
         "key binary, value binary, topic string, partition int, offset long, timestamp timestamp",
     )
     assert from_kafka_records(records).collect() == [("t", 3, 7, day(1), "k", "é")]
+
+
+def test_reading_by_position_agrees_with_reading_by_name(spark, tmp_path, read):
+    said = {"__op": "u", "__source_ts_ms": millis(day(1)), "__source_lsn": 7, "__deleted": "false"}
+    whole = dict.fromkeys([USERS.serial_id, *USERS.columns]) | USER | said
+    plain = [{}, {"__op": ""}, {"__op": "d"}, {"__source_ts_ms": None}, {"status": "[x]"}]
+    others = [{"status": ["x"]}, {"status": {"a": 1}}, {"status": 1e30}, {"before": USER}]
+    values = [whole | members for members in (*plain, *others)]
+    fused = {name: text for name, text in whole.items() if name not in list(said)[2:]}
+    values.append(fused | {"__source_lsn __deleted": 7})
+
+    log = log_of(spark, tmp_path, [delivery("users", value) for value in values])
+    opened = open_envelopes(log, [USERS], strays=False).orderBy("log_offset").collect()
+    assert [row.is_regular for row in opened] == [n < len(plain) for n in range(len(values))]
+    columns = ("kind", "op", "change_time", "lsn", "is_bare", "fields")
+    backwards = [dict(reversed(value.items())) for value in values]
+    assert read(values, *columns) == read(backwards, *columns)

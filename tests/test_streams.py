@@ -14,6 +14,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from strongroom.cdc.envelopes import open_envelopes
 from strongroom.model.sources import ENTITY_TABLES
 from strongroom.model.vault import SAT_ORDER_FINANCIAL
 from strongroom.plans import streams
@@ -24,8 +25,8 @@ from strongroom.streaming.archive import RawArchive
 from strongroom.streaming.broker import archive_and_load
 from strongroom.vault.audit import integrity
 from strongroom.vault.store import Vault
-from tests.builders import change, day, delivery, land, land_messages, shop_of
-from tests.compare import assert_as_defined
+from tests.builders import change, day, delivery, land, land_messages, log_of, shop_of
+from tests.compare import assert_as_defined, assert_rows
 
 PARTS = 3
 STREAMED_TABLES = {
@@ -155,3 +156,43 @@ def test_one_broker_stream_feeds_archive_and_vault_across_a_crash(spark, tmp_pat
     land_messages(inbox, messages)
     found = run().orderBy("log_offset").select("outcome", "previous_load_date").collect()
     assert found == [outcome[1:] for outcome in outcomes]
+
+
+def test_archive_vault_and_outcomes_share_one_decoding(spark, tmp_path, monkeypatch):
+    # The broken texts are made up for the test.
+    messages = [
+        change("users", day(11), user_external_id="u1", status="active"),
+        delivery("users", "{cut"),
+        delivery("order_items", "{of a table that is not loaded"),
+    ]
+    inbox = land_messages(shop_of(tmp_path / "inbox"), messages)
+    records = stream_change_log(spark, inbox).selectExpr(
+        *("topic", "partition_id AS partition", "log_offset AS offset"),
+        *("BINARY(message_key) AS key", "BINARY(message_value) AS value"),
+        "TIMESTAMP(broker_ts) AS timestamp",
+    )
+    opened = []
+
+    def count_and_open(log, tables, strays):
+        opened.append(log.count())
+        return open_envelopes(log, tables, strays)
+
+    for module in ("envelopes", "messages"):
+        monkeypatch.setattr(f"strongroom.cdc.{module}.open_envelopes", count_and_open)
+    vault = Vault(spark, f"{tmp_path}/warehouse")
+    found = archive_and_load(vault, records, read_exports(spark, inbox, ENTITY_TABLES), day(10))
+    assert_rows(found.select("outcome"), [("loaded",), ("rejected",), ("rejected",)])
+    assert_rows(vault.rejected.read().select("reason", "message_value"), [("malformed", "{cut")])
+    assert sum(opened) == len(messages)
+
+
+def test_messages_archived_without_their_meaning_are_decoded_on_reading(spark, tmp_path):
+    old, new = (change("users", day(number), user_external_id="u1") for number in (1, 2))
+    folder = f"{tmp_path}/raw_messages/table_folder=users/arrival_date={old['broker_ts'].date()}"
+    log_of(spark, tmp_path, [old]).selectExpr("*", "'users' AS source_table").write.parquet(folder)
+    archive = RawArchive(spark, str(tmp_path))
+    archive.write_batch(log_of(spark, tmp_path, [old, new, new]), 0)
+    assert_rows(
+        archive.meanings().select("source_table", "kind", "change_time", "is_bare"),
+        [("users", "change", day(number), True) for number in (1, 2)],
+    )

@@ -7,7 +7,7 @@ optimizer their true size, and lets each later reader take only the columns it n
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import wraps
@@ -44,8 +44,13 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir.rstrip("/") if out_dir else fresh_folder(spark, "warehouse")
 
 
-def _write_down(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
+def _write_down(
+    rows: DataFrame, folder: str, *partition_by: str, plain: Sequence[str] = ()
+) -> DataFrame:
     writer = rows.write.option("parquet.block.size", ROW_GROUP_BYTES)
+    for name in plain:
+        writer.option(f"parquet.enable.dictionary#{name}", False)
+        writer.option(f"parquet.column.statistics.enabled#{name}", False)
     writer.partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
@@ -61,11 +66,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, but the folder made here is removed when the block ends."""
+def staged(rows: DataFrame, *partition_by: str, plain: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the folder made here is removed when the block ends.
+
+    ``plain`` columns get no dictionary or statistics, which are slow to build for texts.
+    """
     folder = fresh_folder(rows.sparkSession, "stage")
     try:
-        yield _write_down(rows, folder, *partition_by)
+        yield _write_down(rows, folder, *partition_by, plain=plain)
     finally:
         system, own_folder = files.locate(rows.sparkSession, folder)
         system.delete(own_folder, True)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,36 +25,74 @@ def _key_rows(vault: Vault, spec: VaultTable) -> DataFrame:
     return vault.table(spec).read().selectExpr(*spec.identity).distinct()
 
 
-def _key_uses(rows: DataFrame, name: str, parents: Sequence[str], has_key: bool) -> DataFrame:
-    """One row per hash key that a row defines or refers to; ``weight`` counts each row once."""
-    owners = [name, *parents] if has_key else parents
-    uses = ", ".join(f"'{owner}', {owner}_key, {int(n == 0)}" for n, owner in enumerate(owners))
-    return rows.selectExpr(
-        f"'{name}' AS table_name", f"stack({len(owners)}, {uses}) AS (owner, hash_key, weight)"
+def _owners(spec: VaultTable) -> tuple[str, ...]:
+    """The tables that define the hash keys in each of a table's rows."""
+    return spec.parent_names if isinstance(spec, Satellite) else (spec.name, *spec.parent_names)
+
+
+def _roles(owners: Mapping[str, Sequence[str]]) -> dict[str, dict[str, str]]:
+    """Per table and key column, SQL for two numbers: the key's ``owner``, and the table's ``slot``.
+
+    Slot 0 is the owner itself, and the tables that refer to it follow.
+    """
+    holders: dict[str, list[str]] = {}
+    roles: dict[str, dict[str, str]] = {name: {} for name in owners}
+    for name in owners:
+        for owner in owners[name]:
+            slots = holders.setdefault(owner, [owner])
+            if name != owner:
+                slots.append(name)
+            roles[name][f"{owner}_key"] = f"{list(holders).index(owner)}, {slots.index(name)}"
+    return roles
+
+
+def _key_uses(rows: DataFrame, roles: Mapping[str, str]) -> DataFrame:
+    """One row per hash key that a row defines or refers to."""
+    uses = ", ".join(f"{column}, {role}" for column, role in roles.items())
+    return rows.selectExpr(f"stack({len(roles)}, {uses}) AS (hash_key, owner, slot)")
+
+
+def _totals_per_role(uses: DataFrame, slots: range) -> DataFrame:
+    """Per owner and slot in use: all uses, those of absent keys, and the owner's repeated keys."""
+    totals = ", ".join(
+        f"""struct({n} AS slot, sum(uses_{n}) AS uses,
+            sum(IF(uses_0 = 0, uses_{n}, 0)) AS orphans)"""
+        for n in slots
+    )
+    return (
+        uses.groupBy("hash_key", "owner")
+        .agg(*(F.expr(f"count_if(slot = {n}) AS uses_{n}") for n in slots))
+        .groupBy("owner")
+        .agg(F.expr(f"array({totals}) AS slots"), F.expr("sum(greatest(uses_0 - 1, 0)) AS repeats"))
+        .selectExpr("owner", "repeats", "inline(slots)")
+        .where("uses > 0")
     )
 
 
 def integrity(vault: Vault, tables: Sequence[VaultTable] = WHOLE_VAULT) -> DataFrame:
     """Per non-empty table: its rows, its references to absent rows, and its repeated keys.
 
-    All uses of a hash key meet in one aggregation, instead of one join per reference. They are
+    All uses of a hash key meet in one row of counters, instead of one join per reference. They are
     counted before the shuffle, so a key that a third of all rows refer to costs nothing extra.
     """
-    uses = [_key_uses(vault.registry.read(), REGISTRY, (), has_key=True)] + [
-        _key_uses(_key_rows(vault, t), t.name, t.parent_names, not isinstance(t, Satellite))
-        for t in tables
-    ]
-    is_stored = "bool_or(table_name = owner) OVER (PARTITION BY owner, hash_key)"
+    rows = {REGISTRY: vault.registry.read()} | {t.name: _key_rows(vault, t) for t in tables}
+    roles = _roles({REGISTRY: (REGISTRY,)} | {t.name: _owners(t) for t in tables})
+    uses = union_all(_key_uses(rows[name], roles[name]) for name in rows)
+    referrers = Counter(parent for table in tables for parent in table.parent_names)
+    listed = ", ".join(
+        f"({role}, '{name}', {n == 0})"
+        for name in roles
+        for n, role in enumerate(roles[name].values())
+    )
+    names = vault.spark.sql(f"VALUES {listed} AS roles(owner, slot, table_name, is_first_key)")
     return (
-        union_all(uses)
-        .groupBy("owner", "hash_key", "table_name")
-        .agg(F.expr("count(*) AS uses"), F.expr("sum(weight) AS rows"))
-        .selectExpr("*", f"{is_stored} AS is_stored")
+        _totals_per_role(uses, range(1 + max(referrers.values(), default=0)))
+        .join(F.broadcast(names), ["owner", "slot"])
         .groupBy("table_name")
         .agg(
-            F.expr("sum(rows) AS row_count"),
-            F.expr("sum(IF(is_stored, 0, uses)) AS orphan_rows"),
-            F.expr("sum(IF(table_name = owner, uses - 1, 0)) AS repeated_keys"),
+            F.expr("sum(IF(is_first_key, uses, 0)) AS row_count"),
+            F.expr("sum(orphans) AS orphan_rows"),
+            F.expr("sum(IF(slot = 0, repeats, 0)) AS repeated_keys"),
         )
     )
 

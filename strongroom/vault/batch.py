@@ -12,13 +12,14 @@ from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from strongroom.cdc.changes import POSITION
 from strongroom.cdc.envelopes import is_selected
 from strongroom.cdc.messages import IS_CHANGE, IS_REJECTED, read_messages, rejected
 from strongroom.functions import wire
 from strongroom.functions.sql import instant, per_table, places_of
-from strongroom.model.sources import TABLES, SourceTable
+from strongroom.model.sources import TABLES, Field, SourceTable
 from strongroom.model.vault import POSITION_TYPE, Satellite, VaultTable
 from strongroom.operators.frames import union_all
 from strongroom.sources.change_log import ARRIVAL_ORDER
@@ -69,21 +70,27 @@ def _columns_to_read(targets: Sequence[VaultTable], references: bool) -> Columns
     }
 
 
-def _text(table: SourceTable, column: str) -> str:
-    return f"get(fields, {table.columns.index(column)})"
+def _event_kind(targets: Sequence[VaultTable]) -> str:
+    """SQL for a message's kind, which for an event without its time or status says so.
+
+    All tables share one test per type. With one per table, the generated method grows too large
+    for the JIT compiler, and every message is then staged by interpreted code.
+    """
+    by_type: dict[str, dict[SourceTable, Field]] = {}
+    for target in targets:
+        for name in target.mandatory if isinstance(target, Satellite) else ():
+            mandatory = target.table.field(name)
+            by_type.setdefault(mandatory.type, {})[target.table] = mandatory
+    faults = " ".join(map(_when_missing, by_type.values()))
+    return f"CASE {faults} ELSE kind END" if faults else "kind"
 
 
-def _event_kind(targets: Sequence[VaultTable]) -> str:
-    """SQL for a message's kind, which for an event without its time or status says so."""
-    faults = [
-        f"""WHEN {IS_CHANGE} AND source_table = '{target.table.name}'
-            AND {wire.read_field(_text(target.table, name), target.table.field(name))} IS NULL
-            THEN 'no_{name}'"""
-        for target in targets
-        if isinstance(target, Satellite)
-        for name in target.mandatory
-    ]
-    return f"CASE {' '.join(faults)} ELSE kind END" if faults else "kind"
+def _when_missing(fields: Mapping[SourceTable, Field]) -> str:
+    """A CASE branch for the changes that lack their table's field; all fields have one type."""
+    place = per_table(fields, lambda table: table.columns.index(fields[table].name))
+    value = wire.read_field(f"get(fields, {place})", next(iter(fields.values())))
+    reason = per_table(fields, lambda table: f"'no_{fields[table].name}'")
+    return f"WHEN {IS_CHANGE} AND {place} IS NOT NULL AND {value} IS NULL THEN {reason}"
 
 
 def _for_staging(messages: DataFrame, columns: ColumnsByTable, kind: str) -> DataFrame:
@@ -92,13 +99,13 @@ def _for_staging(messages: DataFrame, columns: ColumnsByTable, kind: str) -> Dat
     Numbered columns are shared by all tables, where named ones would be a hundred, mostly null.
     An incomplete event is rejected, but stays on its table's route as it still names its entity.
     """
-    places = per_table(columns, lambda table: places_of(table, columns[table]))
+    places = ", ".join(f"'{table.name}', {places_of(table, columns[table])}" for table in columns)
     widest = max(map(len, columns.values()))
     return messages.selectExpr(
         "* EXCEPT (kind)",
         f"IF({IS_CHANGE}, source_table, 'rejected') AS route",
         f"{kind} AS kind",
-        f"{places} AS places",
+        f"try_element_at(map({places}), source_table) AS places",
     ).selectExpr(
         *ARRIVAL_ORDER,
         "route",
@@ -117,7 +124,10 @@ def _staged_rows(stage: DataFrame, table: SourceTable, columns: Sequence[str]) -
         f"{wire.read_field(f'field_{place}', table.field(name))} AS {name}"
         for place, name in enumerate(columns)
     ]
-    return stage.where(f"route = '{table.name}'").selectExpr(*typed, *_CHANGE_AS_SOURCE_ROW)
+    rows = stage.where(f"route = '{table.name}'").selectExpr(*typed, *_CHANGE_AS_SOURCE_ROW)
+    # The lambda keeps a satellite's typed columns out of whole-stage code generation, which would
+    # put them into one method that is too large for the JIT compiler.
+    return rows.withColumn("origin", F.expr("transform(array(origin), text -> text)[0]"))
 
 
 def is_needed(tables: Sequence[SourceTable], set_aside: bool, after: datetime | None) -> str:
@@ -139,7 +149,9 @@ def staged_batch(
     """Like :func:`decoded_batch`, for messages that are decoded already."""
     columns = _columns_to_read(targets, references)
     needed = messages.where(is_needed(list(columns), set_aside, after))
-    with staged(_for_staging(needed, columns, _event_kind(targets)), "route") as stage:
+    routed = _for_staging(needed, columns, _event_kind(targets))
+    texts = [name for name in routed.columns if name.startswith("field_")]
+    with staged(routed, "route", plain=texts) as stage:
         rows = {table: _staged_rows(stage, table, names) for table, names in columns.items()}
         yield Batch(rows, rejected(stage) if set_aside else None)
 

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 from decimal import Decimal
 from functools import partial
 
@@ -9,12 +10,17 @@ from strongroom.model import vault as model
 from strongroom.plans import change_capture, history, vault_loads
 from strongroom.session import run_together
 from strongroom.sources.change_log import read_change_log
+from strongroom.storage.scratch import staged
 from strongroom.vault.audit import integrity
+from strongroom.vault.batch import decoded_batch
 from strongroom.vault.load import Loader, register_systems
+from strongroom.vault.rows import satellite_rows
 from strongroom.vault.store import Vault
 from tests.builders import cents, change, day, delivery, log_of
 from tests.compare import assert_as_defined, assert_rows
 
+LARGEST_COMPILED_METHOD_BYTES = 8000
+
 user = partial(change, "users", user_external_id="u1")
 product = partial(change, "products", product_sku="p1")
 
@@ -133,3 +139,38 @@ def test_a_merge_does_not_take_a_killed_first_load_for_a_finished_one(spark, mes
         (tmp_path / model.SAT_ORDER_DETAILS.name / leftover).mkdir(parents=True)
     merged = history.history_incremental_merge(spark, messy, str(tmp_path))
     assert_as_defined(merged, "history_incremental_merge", messy)
+
+
+def test_a_load_generates_no_method_too_large_to_compile(spark, tmp_path, monkeypatch, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+
+    def explain_and_stage(rows, *partition_by, **options):
+        rows.explain("codegen")
+        return staged(rows, *partition_by, **options)
+
+    monkeypatch.setattr("strongroom.vault.batch.staged", explain_and_stage)
+    log = log_of(session, tmp_path, [user(day(1), status="active")])
+    with decoded_batch(log, model.WHOLE_VAULT, set_aside=True) as batch:
+        for satellite in model.SATELLITES:
+            satellite_rows(satellite, batch.rows[satellite.table]).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) <= LARGEST_COMPILED_METHOD_BYTES
+
+
+def test_the_audit_counts_rows_orphans_and_repeats_in_one_shuffle_of_the_keys(vault, load, capsys):
+    tables = [model.HUB_ORDER, model.HUB_USER, model.LINK_ORDER_USER, model.SAT_ORDER_DETAILS]
+    order = partial(change, "orders", user_external_id="unknown")
+    register_systems(vault)
+    load(tables, *(order(day(n), order_external_id=key) for n, key in enumerate("aab", start=1)))
+    vault.table(model.HUB_ORDER).segments.add(vault.read(model.HUB_ORDER).limit(1))
+    counts = integrity(vault, tables)
+    counts.explain()
+    assert len(re.findall(r"Exchange hashpartitioning\(.*hash_key", capsys.readouterr().out)) == 1
+    expected = [
+        ("hub_source_system", 3, 0, 0),
+        ("hub_order", 3, 0, 1),
+        ("link_order_user", 2, 2, 0),
+        ("sat_order_details", 3, 0, 0),
+    ]
+    assert_rows(counts, expected)
